@@ -1,0 +1,203 @@
+"""Jobs over many working folders at once, from their raw files.
+
+The folder is just one more key in a single plan, so a million folders take no more Spark jobs than one.
+A folder with a bad input is listed with the reason and doesn't stop the others.
+"""
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from siteatlas.analysis.maps import source_point, with_lines
+from siteatlas.analysis.reports import assemble_report
+from siteatlas.functions.geometry import LINE, POINT, point
+from siteatlas.functions.style import palette_color, scaled_weight
+from siteatlas.functions.text import number
+from siteatlas.jobs import relation_map
+from siteatlas.jobs.entity_report import report_writes
+from siteatlas.jobs.exports import export_tables
+from siteatlas.operators.alignment import align_snapshots
+from siteatlas.operators.casting import INFERRED_TYPES, any_malformed, as_type, inferred_type
+from siteatlas.operators.frames import select_as, union_all
+from siteatlas.operators.joins import lookup
+from siteatlas.operators.keyed import dedupe_by_key, group_mean
+from siteatlas.operators.ranking import with_feature_ids
+from siteatlas.schema import (
+    ID_HEADERS,
+    ID_WORKBOOK,
+    MEASURES,
+    READING_FILE,
+    READING_HEADERS,
+    RELATION_FILE,
+    RELATION_HEADERS,
+    RELATION_NUMBERS,
+    SITE_FILE,
+    SITE_HEADERS,
+    SNAPSHOT_FILES,
+)
+from siteatlas.session import run_together
+from siteatlas.sinks.layers import describe_layers, layer_features, write_layers
+from siteatlas.sources.csv_files import read_csv_files
+from siteatlas.sources.files import Loaded, file_name, folder_name, in_folders
+from siteatlas.sources.workbooks import read_workbooks
+from siteatlas.storage.scratch import materialize
+from siteatlas.storage.versions import publish
+
+_SITE = ["folder", "site_id"]
+_MALFORMED_NUMBER = "malformed_number"
+
+
+def report_folders(workbooks: DataFrame, csv_files: DataFrame, output: str) -> DataFrame:
+    """Publish each folder's report as `csv`, `geojson` and `map`, list the `failed` folders, and return the rows.
+
+    A folder fails if its id workbook, location file or reading file is missing or rejected, or if one of its
+    measures is malformed.
+    """
+    spark = workbooks.sparkSession
+    measured = {name: READING_HEADERS[name] for name in ("site_id", *MEASURES)}
+    sites = read_csv_files(in_folders(csv_files, SITE_FILE), list(SITE_HEADERS.values()))
+    readings = read_csv_files(in_folders(csv_files, READING_FILE), list(measured.values()))
+    is_malformed = F.bool_or("is_malformed")
+    flagged = _by_folder(readings, measured).withColumn("is_malformed", any_malformed(MEASURES))
+    ids, means = run_together(
+        spark,
+        lambda: _read_ids(workbooks),
+        lambda: materialize(group_mean(flagged, _SITE, MEASURES, is_malformed=is_malformed)),
+    )
+
+    spoilt = means.where("is_malformed").select(
+        F.concat("folder", F.lit(f"/{READING_FILE}")).alias("file_path"), F.lit(_MALFORMED_NUMBER).alias("reason")
+    )
+    delivered = [files.selectExpr("file_path", "NULL AS reason") for files in (workbooks, csv_files)]
+    verdicts = union_all([ids.rejected, sites.rejected, readings.rejected, spoilt, *delivered])
+    folders = materialize(_judge_folders(verdicts, [ID_WORKBOOK, SITE_FILE, READING_FILE]))
+    sound = folders.where("reason IS NULL").select("folder")
+
+    listed = with_feature_ids(_by_folder(ids, {"row_no": "sheet_row", **ID_HEADERS}), "row_no", by="folder")
+    locations = dedupe_by_key(_by_folder(sites, {"record_no": "record_no", **SITE_HEADERS}), _SITE, "record_no")
+    report = materialize(
+        assemble_report(
+            lookup(listed, sound, "folder", "semi"), locations.drop("record_no"), means.drop("is_malformed"), _SITE
+        )
+    )
+    with publish(spark, output) as folder:
+        write_failures = partial(folders.where("reason IS NOT NULL").write.parquet, f"{folder}/failed")
+        run_together(spark, write_failures, *report_writes(report, folder, groups=sound))
+    return report
+
+
+def align_folders(workbooks: DataFrame, csv_files: DataFrame, output: str, *, strict: bool = False) -> DataFrame:
+    """Publish and return each folder's dated files aligned to its ids, as `rows`, and list `rejected` files.
+
+    With `strict`, a rejected workbook or file fails the run.
+    """
+    ids = _read_ids(workbooks)
+    snapshots = read_csv_files(in_folders(csv_files, SNAPSHOT_FILES), list(READING_HEADERS.values()), exact=True)
+    snapshots = Loaded(*run_together(csv_files.sparkSession, *(partial(materialize, part) for part in snapshots)))
+    if strict:
+        ids.require_all_accepted()
+        snapshots.require_all_accepted()
+
+    names = snapshots.accepted.select(folder_name(), file_name())
+    rows = select_as(snapshots.rows.select("*", folder_name(), file_name()), READING_HEADERS, keep=names.columns)
+    aligned = align_snapshots(_by_folder(ids, ID_HEADERS), names, rows, "site_id", within="folder")
+    return export_tables(output, rows=aligned, rejected=ids.rejected.unionByName(snapshots.rejected))[0]
+
+
+def map_folders(csv_files: DataFrame, output: str) -> DataFrame:
+    """Publish each folder's relation `map`, list the `failed` files, and return the styled lines.
+
+    Colours, weights and the types of the properties are worked out per file. A file fails if it is rejected
+    or holds a malformed coordinate or strength.
+    """
+    spark = csv_files.sparkSession
+    loaded = read_csv_files(in_folders(csv_files, RELATION_FILE), list(RELATION_HEADERS.values()), exact=True)
+    records = materialize(_by_folder(loaded, {"record_no": "record_no", **RELATION_HEADERS}))
+    files, legend = run_together(
+        spark, lambda: materialize(_describe_relation_files(loaded, records)), lambda: materialize(_legends(records))
+    )
+    maps = files.where("reason IS NULL").drop("file_path", "reason")
+    legend = lookup(legend, maps, "folder", "semi")
+
+    # The properties keep the files' headers, which would clash with the columns of the same name in lower case.
+    described = lookup(records, maps, "folder", "inner")
+    cells = F.struct(*(_as_inferred(name).alias(header) for name, header in RELATION_HEADERS.items()))
+    lines = lookup(with_lines(described.withColumn("cells", cells)), legend, ["folder", "rel_type"]).select(
+        "folder",
+        (F.col("record_no") - 1).cast("string").alias("feature_id"),
+        F.col("rel_type").alias("layer"),
+        "layer_order",
+        "color",
+        scaled_weight(F.col("strength"), F.col("min_strength"), F.col("max_strength")).alias("weight"),
+        "geometry",
+        source_point().alias("source"),
+        point(F.col("target_lon"), F.col("target_lat")).alias("target"),
+        "n_types",
+        "cells",
+    )
+
+    source_layer = {"layer_order": F.col("n_types"), "layer": F.lit(relation_map.SOURCE_LAYER)}
+    layers = describe_layers(legend.withColumnRenamed("rel_type", "layer"), LINE, by="folder").unionByName(
+        describe_layers(maps.withColumns(source_layer), POINT, by="folder")
+    )
+    flat = lines.select("*", "cells.*")
+    points = flat.withColumns({**source_layer, "geometry": F.col("source")})
+    features = relation_map.line_features(flat, list(RELATION_HEADERS.values()), ["folder"]).unionByName(
+        layer_features(points, [RELATION_HEADERS[name] for name in relation_map.SOURCE_PROPERTIES], "folder")
+    )
+    failed = files.where("reason IS NOT NULL").select("file_path", "reason")
+    with publish(spark, output) as folder:
+        run_together(
+            spark,
+            partial(write_layers, layers, features, f"{folder}/map", relation_map.ZOOM, "folder"),
+            partial(failed.write.parquet, f"{folder}/failed"),
+        )
+    return lines.drop("n_types", "cells")
+
+
+def _read_ids(workbooks: DataFrame) -> Loaded:
+    return read_workbooks(in_folders(workbooks, ID_WORKBOOK), ["ID"], optional=["MEMO"])
+
+
+def _by_folder(loaded: Loaded, headers: dict[str, str]) -> DataFrame:
+    return select_as(loaded.rows.select("*", folder_name()), headers, keep=["folder"])
+
+
+def _judge_folders(verdicts: DataFrame, required: list[str]) -> DataFrame:
+    """Each `folder` with the `reason` why the first of its required files can't be used, or null."""
+
+    def problem(path: str) -> Column:
+        is_this_file = F.col("file_path") == F.concat("folder", F.lit(f"/{path}"))
+        reason = F.when(F.bool_or(is_this_file), F.max(F.when(is_this_file, F.col("reason")))).otherwise("missing")
+        return F.concat(F.lit(f"{path}: "), reason)
+
+    filed = verdicts.where(F.col("file_path").contains("/")).select("*", folder_name())
+    return filed.groupBy("folder").agg(F.coalesce(*map(problem, required)).alias("reason"))
+
+
+def _describe_relation_files(loaded: Loaded, records: DataFrame) -> DataFrame:
+    """Per file: its verdict, number of types, range of strengths and inferred column types."""
+    contents = records.groupBy("folder").agg(
+        F.bool_or(any_malformed(RELATION_NUMBERS)).alias("is_malformed"),
+        F.count_distinct("rel_type").alias("n_types"),
+        F.min(number("strength")).alias("min_strength"),
+        F.max(number("strength")).alias("max_strength"),
+        F.struct(*(inferred_type(name).alias(name) for name in RELATION_HEADERS)).alias("types"),
+    )
+    files = loaded.files.select("*", folder_name()).join(contents, "folder", "left").fillna(0, ["n_types"])
+    reason = F.coalesce("reason", F.when(F.col("is_malformed"), _MALFORMED_NUMBER))
+    return files.withColumn("reason", reason).drop("is_malformed")
+
+
+def _legends(records: DataFrame) -> DataFrame:
+    types = records.where("rel_type IS NOT NULL").groupBy("folder", "rel_type").agg(F.min("record_no").alias("first"))
+    order = F.row_number().over(Window.partitionBy("folder").orderBy("first")) - 1
+    numbered = types.select("folder", "rel_type", order.cast("bigint").alias("layer_order"))
+    return numbered.withColumn("color", palette_color(F.col("layer_order")))
+
+
+def _as_inferred(name: str) -> Column:
+    """A text column in the type inferred for its own file. A variant lets that type differ between rows."""
+    inferred = F.col("types")[name]
+    return F.coalesce(*(F.when(inferred == kind, as_type(name, kind).cast("variant")) for kind in INFERRED_TYPES))
