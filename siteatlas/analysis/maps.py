@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteatlas.analysis.terms import drawable_relations, numbers, placed_sites, site_means
+from siteatlas.analysis.terms import END_COORDINATES, drawable_relations, numbers, placed_sites, site_means
 from siteatlas.functions.geometry import line, point
 from siteatlas.functions.globe import map_x, map_y, tile_x, tile_y
 from siteatlas.functions.style import map_values
@@ -15,7 +15,6 @@ from siteatlas.operators.joins import lookup
 from siteatlas.operators.ranking import with_position
 from siteatlas.operators.spatial.segments import ENDS, Box, bundle, clip_to_box, crossed_cells
 from siteatlas.operators.styling import scale_min_max
-from siteatlas.schema import RELATION_NUMBERS
 from siteatlas.storage.scratch import materialize, materialize_counted
 
 # A style that doesn't depend on the data: colours by relation type, and strength per pixel of weight.
@@ -27,7 +26,7 @@ _LINE_ENDS = dict(zip(("source_lon", "source_lat", "target_lon", "target_lat"),
 
 def with_lines(relations: DataFrame) -> DataFrame:
     """The relations with coordinates and strength as numbers, and a source-to-target line as `geometry`."""
-    typed = relations.withColumns(numbers(*RELATION_NUMBERS))
+    typed = derive(relations, **numbers(*END_COORDINATES)).withColumns(numbers("strength"))
     return typed.withColumn("geometry", line(*map(F.col, _LINE_ENDS)))
 
 
@@ -113,10 +112,10 @@ def strength_breaks(relations: DataFrame, rank_error: float = 0.001) -> DataFram
 def styled_site_points(sites: DataFrame, readings: DataFrame, n_classes: int = 5) -> DataFrame:
     """Each placed and measured site with a marker `weight` and one of equally filled classes, by mean value1."""
     measured = placed_sites(sites).join(site_means(readings, ["value1"]).where("value1 IS NOT NULL"), "site_id")
-    points = materialize(measured.selectExpr("site_id", "lon AS x", "lat AS y", "value1"))
+    points, n_points = materialize_counted(measured.selectExpr("site_id", "lon AS x", "lat AS y", "value1"))
     ties, n_means = materialize_counted(points.groupBy("value1").agg(F.count("*").alias("n_sites")))
-    ranked = with_position(ties, "value1", "n_lower", weight="n_sites", total="n_all", n_rows=n_means)
-    classes = ranked.selectExpr("value1", f"int({n_classes} * n_lower DIV n_all) + 1 AS value_class")
+    ranked = with_position(ties, "value1", "n_lower", weight="n_sites", n_rows=n_means)
+    classes = ranked.selectExpr("value1", f"int({n_classes} * n_lower DIV {n_points}) + 1 AS value_class")
     return lookup(scale_min_max(points, "value1"), classes, "value1")
 
 

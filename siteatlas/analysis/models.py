@@ -71,16 +71,14 @@ def forecast_value1(
     The forecast is the site's median for that weekday, which follows the weekly pattern and ignores spikes.
     The baseline is its plain mean.
     """
-    daily = _daily_values(readings).withColumn(
-        "seen", F.when(F.col("obs_day") <= F.lit(last_training_day), F.col("value1"))
-    )
+    daily = _daily_values(readings).withColumn("seen", F.expr(f"IF(obs_day <= '{last_training_day}', value1, NULL)"))
 
     def outlook(day: datetime.date) -> Column:
         return F.struct(
             F.lit(day).alias("obs_day"),
-            F.max(F.when(F.col("obs_day") == F.lit(day), F.col("value1"))).alias("actual"),
+            F.expr(f"max(value1) FILTER (WHERE obs_day = '{day}') AS actual"),
             F.avg("seen").alias("baseline"),
-            F.coalesce(_weekday_median("seen", day.weekday()), F.median("seen")).alias("forecast"),
+            F.coalesce(_weekday_median("seen", day.weekday()), F.avg("seen")).alias("forecast"),
         )
 
     days = (last_training_day + datetime.timedelta(ahead + 1) for ahead in range(horizon_days))
@@ -89,7 +87,9 @@ def forecast_value1(
 
 
 def _daily_values(readings: DataFrame) -> DataFrame:
-    return group_mean(dated_readings(readings), ["site_id", "obs_day"], "value1").where("value1 IS NOT NULL")
+    """Each site's mean value1 per day, partitioned by site, since medians can't be combined before a shuffle."""
+    daily = group_mean(dated_readings(readings), ["site_id", "obs_day"], "value1")
+    return daily.where("value1 IS NOT NULL").repartition("site_id")
 
 
 def _weekday_median(name: str, weekday: int) -> Column:
@@ -182,7 +182,7 @@ def classify_sites(readings: DataFrame, relations: DataFrame, held_out: Column,
 
 def _weekly_profiles(readings: DataFrame, shape: list[str], min_days: int) -> DataFrame:
     medians = (
-        F.coalesce(_weekday_median("value1", weekday), F.median("value1")).alias(name)
+        F.coalesce(_weekday_median("value1", weekday), F.avg("value1")).alias(name)
         for weekday, name in zip(WEEKDAYS, shape)
     )
     weeks = _daily_values(readings).groupBy("site_id").agg(F.count("*").alias("n_days"), *medians)

@@ -119,7 +119,7 @@ def communities(relations: DataFrame) -> DataFrame:
 def _name_groups(labels: DataFrame, label: str) -> DataFrame:
     labels = materialize(labels)
     groups = labels.groupBy(label).agg(F.min("node").alias(f"{label}_id"), F.count("*").alias(f"{label}_size"))
-    return lookup(labels, groups, label).drop(label).withColumnRenamed("node", "site_id")
+    return lookup(labels, materialize(groups), label).drop(label).withColumnRenamed("node", "site_id")
 
 
 def site_ranks(relations: DataFrame, iterations: int = 20) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteatlas.analysis.terms import has_valid_ends, listed_ids, numbers
+from siteatlas.analysis.terms import has_valid_ends, numbers
 from siteatlas.functions.globe import distance_m, is_valid_position
 from siteatlas.functions.names import column, columns
 from siteatlas.functions.text import clean_id, number

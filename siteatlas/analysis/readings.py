@@ -18,9 +18,9 @@ from siteatlas.analysis.terms import (
 from siteatlas.operators.frames import derive, union_all
 from siteatlas.operators.joins import attach_totals, lookup
 from siteatlas.operators.keyed import dedupe_by_key
-from siteatlas.operators.quantiles import count_values, exact_quantiles
+from siteatlas.operators.quantiles import exact_quantiles, large_groups
 from siteatlas.schema import MEASURES
-from siteatlas.storage.scratch import materialize, materialize_counted
+from siteatlas.storage.scratch import materialize
 
 # 2**14 registers: at most 16 KB per day, with a standard error of 0.8 %.
 SKETCH_PRECISION = 14
@@ -77,47 +77,38 @@ def location_history(readings: DataFrame) -> DataFrame:
 
 def value_distribution(readings: DataFrame) -> DataFrame:
     """Per site and measure: count, extremes, mean, exact median and 95th percentile, and sample deviation."""
-    group = ["site_id", "measure_name"]
-    parsed = readings.where("site_id IS NOT NULL").withColumns(numbers(*MEASURES))
-    values = parsed.unpivot("site_id", list(MEASURES), "measure_name", "value").where("value IS NOT NULL")
-    counts, n_counts = materialize_counted(count_values(values, group, "value"))
-    quantiles = exact_quantiles(counts, group, "value", {"median_value": 0.5, "p95_value": 0.95}, n_counts)
-
-    # Squares are summed around the median, which is never far from the mean, so no digits cancel.
-    centred = lookup(counts, quantiles, group).withColumn("offset", F.expr("value - median_value"))
-    summed = centred.groupBy(*group, "median_value", "p95_value").agg(
-        F.sum("frequency").alias("n_values"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.expr("sum(frequency * offset) AS offsets"),
-        F.expr("sum(frequency * offset * offset) AS squares"),
-    )
-    return summed.selectExpr(
-        *group,
-        "n_values",
-        "min_value",
-        "max_value",
-        "median_value + offsets / n_values AS mean_value",
-        "median_value",
-        "p95_value",
-        "sqrt(try_divide(squares - offsets * offsets / n_values, n_values - 1)) AS std_value",
+    values = readings.where("site_id IS NOT NULL").select("site_id", *MEASURES).withColumns(numbers(*MEASURES))
+    moments = {
+        f"{name}_{moment}": F.expr(f"{moment}({name})")
+        for name in MEASURES
+        for moment in ("count", "min", "max", "avg", "stddev")
+    }
+    wide = exact_quantiles(values, "site_id", MEASURES, [0.5, 0.95], large_groups(values, "site_id"), **moments)
+    per_measure = (
+        F.expr(
+            f"""struct('{name}' AS measure_name, {name}_count AS n_values,
+                {name}_min AS min_value, {name}_max AS max_value, {name}_avg AS mean_value,
+                {name}[0] AS median_value, {name}[1] AS p95_value, {name}_stddev AS std_value)"""
+        )
+        for name in MEASURES
     )
+    return wide.select("site_id", F.inline(F.array(*per_measure))).where("n_values > 0")
 
 
 def outliers(readings: DataFrame, measure: str = "value1", threshold: float = 6.0) -> DataFrame:
     """The readings further than `threshold` median absolute deviations from their site's median."""
     identified = readings.where("site_id IS NOT NULL").select("site_id", "obs_date", measure)
-    values = derive(identified, **numbers(measure)).where(F.col(measure).isNotNull())
-    deviation = F.abs(F.col(measure) - F.col("site_median"))
+    values, large = derive(identified, **numbers(measure)), large_groups(identified, "site_id")
 
-    counts, n_counts = materialize_counted(count_values(values, "site_id", measure))
-    medians = exact_quantiles(counts, "site_id", measure, {"site_median": 0.5}, n_counts)
-    deviations = lookup(counts, medians, "site_id").groupBy("site_id", "site_median", deviation.alias("deviation"))
-    deviations, n_deviations = materialize_counted(deviations.agg(F.sum("frequency").alias("frequency")))
-    spreads = exact_quantiles(deviations, ["site_id", "site_median"], "deviation", {"site_mad": 0.5}, n_deviations)
+    def medians(rows: DataFrame, value: str, name: str) -> DataFrame:
+        quantiles = exact_quantiles(rows.select("site_id", value), "site_id", value, [0.5], large)
+        return materialize(quantiles.select("site_id", F.col(value)[0].alias(name)))
 
-    judged = lookup(values, materialize(spreads.where("site_mad > 0")), "site_id", "inner")
-    return judged.where(deviation > threshold * F.col("site_mad"))
+    deviation = F.abs(F.col(measure) - F.col("site_median"))
+    centres = medians(values, measure, "site_median")
+    spreads = medians(lookup(values, centres, "site_id").withColumn("deviation", deviation), "deviation", "site_mad")
+    typical = materialize(centres.join(spreads.where("site_mad > 0"), "site_id"))
+    return lookup(values, typical, "site_id", "inner").where(deviation > threshold * F.col("site_mad"))
 
 
 def daily_site_sketches(*readings: DataFrame) -> DataFrame:

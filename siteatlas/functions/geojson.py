@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
-from siteatlas.functions.geometry import LINE, POINT, bounds
+from siteatlas.functions.geometry import POINT, bounds
 from siteatlas.functions.names import column
 
 
@@ -33,18 +33,16 @@ def feature(geometry: Column, members: Sequence[Column], *, bbox: bool = False,
     `extras` stand beside the properties, as `id` and `style` do. A null geometry is written as null and has
     no bounding box.
     """
-    head = [F.lit("Feature").alias("type"), *(value.alias(name) for name, value in extras.items())]
-    tail = F.struct(*members).alias("properties")
-    sides = bounds(geometry)
-    box = F.array(sides["min_x"], sides["min_y"], sides["max_x"], sides["max_y"]).alias("bbox")
-
-    def drawn(coordinates: Column) -> Column:
-        shape = F.struct(geometry["type"].alias("type"), coordinates.alias("coordinates"))
-        return json_object(*head, *([box] if bbox else []), shape.alias("geometry"), tail)
-
-    start, end = F.array(geometry["x1"], geometry["y1"]), F.array(geometry["x2"], geometry["y2"])
-    return (
-        F.when(geometry["type"] == POINT, drawn(start))
-        .when(geometry["type"] == LINE, drawn(F.array(start, end)))
-        .otherwise(json_object(*head, F.lit(None).cast("string").alias("geometry"), tail))
-    )
+    start, end = (_json_array(geometry[f"x{number}"], geometry[f"y{number}"]) for number in "12")
+    coordinates = F.when(geometry["type"] == POINT, start).otherwise(_json_array(start, end))
+    shape = F.concat(F.lit('{"type":"'), geometry["type"], F.lit('","coordinates":'), coordinates, F.lit("}"))
+    parts = [F.lit('{"type":"Feature"'), F.concat(F.lit('"geometry":'), F.coalesce(shape, F.lit("null")))]
+    if bbox:
+        parts.append(F.when(geometry.isNotNull(), F.concat(F.lit('"bbox":'), _json_array(*bounds(geometry)))))
+    # The nesting of the coordinates differs by type, which one `to_json` can't express. It writes the rest.
+    rest = json_object(*(value.alias(name) for name, value in extras.items()), F.struct(*members).alias("properties"))
+    return F.concat_ws(",", *parts, F.substr(rest.cast("binary"), F.lit(2)).cast("string"))
+
+
+def _json_array(*items: Column) -> Column:
+    return F.concat(F.lit("["), F.concat_ws(",", *items), F.lit("]"))

@@ -74,17 +74,13 @@ def _northing(lat: Column) -> Column:
     return MERCATOR_RADIUS_M * F.ln(F.tan(math.pi / 4 + F.radians(lat) / 2))
 
 
-def centroid(geometry: Column) -> Column:
-    """The planar centre, as `STRUCT<x, y>` in the geometry's own coordinates."""
-    x, y = (geometry[f"{axis}1"] / 2 + geometry[f"{axis}2"] / 2 for axis in "xy")
-    return F.when(geometry.isNotNull(), F.struct(x.alias("x"), y.alias("y")))
-
-
-def bounds(geometry: Column) -> Column:
-    """The bounding box, as `STRUCT<min_x, min_y, max_x, max_y>`."""
-    sides = [
-        pick(geometry[f"{axis}1"], geometry[f"{axis}2"]).alias(f"{side}_{axis}")
-        for side, pick in (("min", F.least), ("max", F.greatest))
-        for axis in "xy"
-    ]
-    return F.when(geometry.isNotNull(), F.struct(*sides))
+def centroid(geometry: Column) -> list[Column]:
+    """The planar centre as two columns, `x` and `y`, in the geometry's own coordinates."""
+    return [(geometry[f"{axis}1"] / 2 + geometry[f"{axis}2"] / 2).alias(axis) for axis in "xy"]
+
+
+def bounds(geometry: Column) -> list[Column]:
+    """The bounding box as four columns: `min_x`, `min_y`, `max_x` and `max_y`."""
+    ends = {axis: (geometry[f"{axis}1"], geometry[f"{axis}2"]) for axis in "xy"}
+    picks = {"min": F.least, "max": F.greatest}
+    return [pick(*ends[axis]).alias(f"{side}_{axis}") for side, pick in picks.items() for axis in ends]

@@ -23,7 +23,7 @@ def number(name: str) -> Column:
     # digit and has no exponent or hexadecimal mark needs none: there the cast accepts only decimals.
     plain = (
         f"{text} >= '+' AND {text} < ':' AND octet_length({text}) < 300"
-        f" AND contains('0123456789', substring({text}, -1))"
+        f" AND contains('0123456789', string(substring(binary({text}), -1)))"
         + "".join(f" AND NOT contains({text}, '{mark}')" for mark in "eExX")
     )
     finite_decimal = f"{text} RLIKE r'{_DECIMAL}' AND abs({value}) < double('Infinity')"

@@ -9,7 +9,8 @@ from siteatlas.functions.geometry import WGS84, to_web_mercator
 from siteatlas.jobs.exports import export_tables
 from siteatlas.operators.casting import any_malformed, cast_measures, require_numbers
 from siteatlas.schema import MEASURES
-from siteatlas.storage.scratch import materialize
+from siteatlas.storage.scratch import materialize, write_table
+from siteatlas.storage.versions import publish
 
 
 def type_readings(readings: DataFrame, output: str, *, strict: bool = False) -> list[DataFrame]:
@@ -37,5 +38,7 @@ def project_sites(sites: DataFrame, output: str, srid: int = WGS84) -> DataFrame
     `srid` says which coordinate system the `lat` and `lon` text is in.
     """
     projected = with_site_point(sites, srid).withColumn("geometry", to_web_mercator(F.col("geometry")))
-    unprojected = projected.where("geometry IS NULL").drop("geometry")
-    return export_tables(output, sites=projected, unprojected=unprojected)[0]
+    with publish(sites.sparkSession, output) as folder:
+        stored = write_table(projected, f"{folder}/sites")
+        stored.where("geometry IS NULL").drop("geometry").write.parquet(f"{folder}/unprojected")
+    return stored

@@ -18,11 +18,10 @@ from siteatlas.jobs import relation_map
 from siteatlas.jobs.entity_report import report_writes
 from siteatlas.jobs.exports import export_tables
 from siteatlas.operators.alignment import align_snapshots
-from siteatlas.operators.casting import INFERRED_TYPES, any_malformed, as_type, inferred_type
+from siteatlas.operators.casting import INFERRED_TYPES, any_malformed, inferred_type
 from siteatlas.operators.frames import select_as, union_all
 from siteatlas.operators.joins import lookup
 from siteatlas.operators.keyed import dedupe_by_key, group_mean
-from siteatlas.operators.ranking import with_feature_ids
 from siteatlas.schema import (
     ID_HEADERS,
     ID_WORKBOOK,
@@ -74,8 +73,8 @@ def report_folders(workbooks: DataFrame, csv_files: DataFrame, output: str) -> D
     folders = materialize(_judge_folders(verdicts, [ID_WORKBOOK, SITE_FILE, READING_FILE]))
     sound = folders.where("reason IS NULL").select("folder")
 
-    listed = with_feature_ids(_by_folder(ids, {"row_no": "sheet_row", **ID_HEADERS}), "row_no", by="folder")
-    locations = dedupe_by_key(_by_folder(sites, {"record_no": "record_no", **SITE_HEADERS}), _SITE, "record_no")
+    listed = _by_folder(ids, {"row_no": "sheet_row", **ID_HEADERS}).select("*", _feature_id())
+    locations = dedupe_by_key(_by_folder(sites, SITE_HEADERS), _SITE, "record_no")
     report = materialize(
         assemble_report(
             lookup(listed, sound, "folder", "semi"), locations.drop("record_no"), means.drop("is_malformed"), _SITE
@@ -113,7 +112,7 @@ def map_folders(csv_files: DataFrame, output: str) -> DataFrame:
     """
     spark = csv_files.sparkSession
     loaded = read_csv_files(in_folders(csv_files, RELATION_FILE), list(RELATION_HEADERS.values()), exact=True)
-    records = materialize(_by_folder(loaded, {"record_no": "record_no", **RELATION_HEADERS}))
+    records = materialize(_by_folder(loaded, RELATION_HEADERS))
     files, legend = run_together(
         spark, lambda: materialize(_describe_relation_files(loaded, records)), lambda: materialize(_legends(records))
     )
@@ -125,7 +124,7 @@ def map_folders(csv_files: DataFrame, output: str) -> DataFrame:
     cells = F.struct(*(_as_inferred(name).alias(header) for name, header in RELATION_HEADERS.items()))
     lines = lookup(with_lines(described.withColumn("cells", cells)), legend, ["folder", "rel_type"]).select(
         "folder",
-        (F.col("record_no") - 1).cast("string").alias("feature_id"),
+        _feature_id(),
         F.col("rel_type").alias("layer"),
         "layer_order",
         "color",
@@ -161,7 +160,11 @@ def _read_ids(workbooks: DataFrame) -> Loaded:
 
 
 def _by_folder(loaded: Loaded, headers: dict[str, str]) -> DataFrame:
-    return select_as(loaded.rows.select("*", folder_name()), headers, keep=["folder"])
+    return select_as(loaded.rows.select("*", folder_name()), headers, keep=["folder", "record_no"])
+
+
+def _feature_id() -> Column:
+    return F.expr("string(record_no - 1) AS feature_id")
 
 
 def _judge_folders(verdicts: DataFrame, required: list[str]) -> DataFrame:
@@ -178,13 +181,22 @@ def _judge_folders(verdicts: DataFrame, required: list[str]) -> DataFrame:
 
 def _describe_relation_files(loaded: Loaded, records: DataFrame) -> DataFrame:
     """Per file: its verdict, number of types, range of strengths and inferred column types."""
-    contents = records.groupBy("folder").agg(
-        F.bool_or(any_malformed(RELATION_NUMBERS)).alias("is_malformed"),
+    columns = (
+        records.unpivot("folder", list(RELATION_HEADERS), "name", "cell")
+        .groupBy("folder", "name")
+        .agg(inferred_type("cell").alias("kind"), F.expr("bool_or(cell = '') AS has_empty"))
+    )
+    not_numbers = F.col("name").isin(*RELATION_NUMBERS) & F.expr("kind = 'string' OR has_empty")
+    schemas = columns.groupBy("folder").agg(
+        F.bool_or(not_numbers).alias("is_malformed"),
+        F.expr("map_from_entries(collect_list(struct(name, kind))) AS types"),
+    )
+    ranges = records.withColumn("strength", number("strength")).groupBy("folder").agg(
         F.count_distinct("rel_type").alias("n_types"),
-        F.min(number("strength")).alias("min_strength"),
-        F.max(number("strength")).alias("max_strength"),
-        F.struct(*(inferred_type(name).alias(name) for name in RELATION_HEADERS)).alias("types"),
+        F.min("strength").alias("min_strength"),
+        F.max("strength").alias("max_strength"),
     )
+    contents = schemas.join(ranges, "folder")
     files = loaded.files.select("*", folder_name()).join(contents, "folder", "left").fillna(0, ["n_types"])
     reason = F.coalesce("reason", F.when(F.col("is_malformed"), _MALFORMED_NUMBER))
     return files.withColumn("reason", reason).drop("is_malformed")
@@ -200,4 +212,4 @@ def _legends(records: DataFrame) -> DataFrame:
 def _as_inferred(name: str) -> Column:
     """A text column in the type inferred for its own file. A variant lets that type differ between rows."""
     inferred = F.col("types")[name]
-    return F.coalesce(*(F.when(inferred == kind, as_type(name, kind).cast("variant")) for kind in INFERRED_TYPES))
+    return F.coalesce(*(F.when(inferred == kind, F.col(name).try_cast(kind).cast("variant")) for kind in INFERRED_TYPES))

@@ -15,7 +15,7 @@ from siteatlas.operators.ranking import with_feature_ids
 from siteatlas.operators.styling import assign_palette
 from siteatlas.session import run_together
 from siteatlas.sinks.layers import describe_layers, layer_features, write_layers
-from siteatlas.storage.scratch import materialize, materialize_counted
+from siteatlas.storage.scratch import materialize
 from siteatlas.storage.versions import publish
 
 # The layer of source points: its name and properties. Then the map's opening zoom.
@@ -40,17 +40,15 @@ def export_relation_map(relations: DataFrame, output: str, *, with_sources: bool
     `row_no` becomes a property of the line.
     """
     spark = relations.sparkSession
-    numbered, (legend, n_types) = run_together(
-        spark,
-        lambda: with_feature_ids(relations, "row_no"),
-        lambda: materialize_counted(assign_palette(relations, "rel_type", "row_no")),
+    numbered, legend = run_together(
+        spark, partial(with_feature_ids, relations, "row_no"), partial(assign_palette, relations, "rel_type", "row_no")
     )
     lines = materialize(lookup(with_strength_weight(with_lines(numbered), relations), legend, "rel_type"))
 
     layers = describe_layers(legend.withColumnRenamed("rel_type", "layer"), LINE)
     features = line_features(lines, [name for name in relations.columns if name != "row_no"])
     if with_sources:
-        source_layer, source_features = _source_layer(lines, n_types)
+        source_layer, source_features = _source_layer(lines, legend.count())
         layers, features = layers.unionByName(source_layer), features.unionByName(source_features)
 
     incomplete = lines.selectExpr(

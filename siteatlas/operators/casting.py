@@ -59,13 +59,8 @@ def inferred_type(name: str, where: Column | None = None) -> Column:
     return F.get(F.lit(list(INFERRED_TYPES)), F.coalesce(widest, F.lit(2)))
 
 
-def as_type(name: str, type_name: str) -> Column:
-    """A text column as one of the `INFERRED_TYPES`."""
-    return {"bigint": whole_number, "double": number, "string": column}[type_name](name)
-
-
 def infer_types(rows: DataFrame, names: Names) -> DataFrame:
     """Cast each named text column to the type inferred from all its cells, in one extra pass over the table."""
     names = name_list(names)
     types = rows.agg(*map(inferred_type, names)).first()
-    return rows.withColumns({name: as_type(name, type_name) for name, type_name in zip(names, types)})
+    return rows.withColumns({name: column(name).try_cast(type_name) for name, type_name in zip(names, types)})

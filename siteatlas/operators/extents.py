@@ -13,14 +13,14 @@ def extents(rows: DataFrame, by: Names = ()) -> DataFrame:
     The centre is the plain mean of the centroids, latitude first as a map view takes it.
     """
     geometry = F.col("geometry")
-    box, centre = bounds(geometry), centroid(geometry)
+    (min_x, min_y, max_x, max_y), (x, y) = bounds(geometry), centroid(geometry)
     return rows.groupBy(*map(quoted, name_list(by))).agg(
         F.count("*").alias("features"),
-        F.count(geometry).alias("drawn"),
-        F.min(box["min_x"]).alias("min_x"),
-        F.min(box["min_y"]).alias("min_y"),
-        F.max(box["max_x"]).alias("max_x"),
-        F.max(box["max_y"]).alias("max_y"),
-        F.avg(centre["y"]).alias("centre_lat"),
-        F.avg(centre["x"]).alias("centre_lon"),
+        F.count(geometry["x1"]).alias("drawn"),
+        F.min(min_x).alias("min_x"),
+        F.min(min_y).alias("min_y"),
+        F.max(max_x).alias("max_x"),
+        F.max(max_y).alias("max_y"),
+        F.avg(y).alias("centre_lat"),
+        F.avg(x).alias("centre_lon"),
     )

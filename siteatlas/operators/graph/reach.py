@@ -59,9 +59,10 @@ def _finish_small_pieces(edges: DataFrame, frontier: DataFrame, limit: int) -> t
     in_pieces = materialize(lookup(edges, connected_components(edges).toDF("src", "piece"), "src"))
     sizes = in_pieces.groupBy("piece").agg(F.count("*").alias("n_edges"))
     is_small = F.col("n_edges") <= limit
-    sized, n_small = materialize_measured(lookup(in_pieces, sizes, "piece"), F.count_if(is_small))
+    sizes, n_small = materialize_measured(sizes, F.sum(F.when(is_small, F.col("n_edges"))))
+    sized = lookup(in_pieces, sizes, "piece")
 
-    n_bundles = max(math.ceil(n_small / limit), edges.sparkSession.sparkContext.defaultParallelism)
+    n_bundles = max(math.ceil((n_small or 0) / limit), edges.sparkSession.sparkContext.defaultParallelism)
     small = lookup(sized.where(is_small), frontier.withColumnRenamed("node", "src"), "src")
     bundled = small.withColumn("bundle", F.pmod(F.xxhash64("piece"), F.lit(n_bundles)))
     finished = bundled.groupBy("bundle").applyInArrow(_search, frontier.schema)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from siteatlas.functions.names import Names, name_list, quoted
 from siteatlas.operators.frames import array_literal, rows_as_json
+from siteatlas.storage.scratch import materialize
 
 ITEMS_PER_PAGE = 2_000
 
@@ -21,6 +22,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left", suff
     execution cuts a hot key's rows into slices and gives each slice the key's match. It can only do so if
     both sides are shuffled for this very join, and not if one reuses the partitioning of an aggregate or an
     earlier join on the same key, which is the usual case. Joining on the key's hash as well rules that out.
+
+    If there may be only a few keys, `table` should be a stored one. Spark then knows in advance that it is small
+    and leaves `rows` where they are, instead of first shuffling them into one partition per key.
     """
     keys = name_list(on)
     route = F.xxhash64(*map(quoted, keys))
@@ -54,4 +58,5 @@ def repeat_for_each(rows: DataFrame, items: DataFrame, page_size: int = ITEMS_PE
         F.collect_list(item).alias("_items")
     )
     requests = rows.withColumn("_page", F.explode(F.sequence(F.lit(0), F.lit(n_pages - 1))))
-    return lookup(requests, pages, "_page", "inner").selectExpr(*map(quoted, rows.columns), "inline(_items)")
+    paged = lookup(requests, materialize(pages), "_page", "inner")
+    return paged.selectExpr(*map(quoted, rows.columns), "inline(_items)")

@@ -1,38 +1,67 @@
-"""Exact quantiles per group, however large a group is."""
+"""Exact quantiles per group, however large a group is.
 
-from collections.abc import Mapping
+Spark's `percentile` gathers all of a group's values in one task, so it only gets the groups of checked size.
+The values of larger groups are counted and ranked range by range, and only those at the wanted ranks meet.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteatlas.functions.names import Names, column, name_list, quoted
+from siteatlas.functions.names import Names, name_list, quoted
+from siteatlas.operators.joins import lookup
 from siteatlas.operators.ranking import with_position
+from siteatlas.storage.scratch import materialize, materialize_counted
+
+MAX_ROWS_PER_GROUP = 250_000
 
 
-def count_values(rows: DataFrame, by: Names, value: str) -> DataFrame:
-    """Each group's distinct values with their `frequency`."""
-    return rows.groupBy(*map(quoted, [*name_list(by), value])).agg(F.count("*").alias("frequency"))
+def large_groups(rows: DataFrame, by: Names) -> DataFrame | None:
+    """The keys that have too many rows for one task; None if no key has."""
+    sizes = rows.groupBy(*map(quoted, name_list(by))).agg(F.count("*").alias("_size"))
+    keys, n_keys = materialize_counted(sizes.where(F.col("_size") > MAX_ROWS_PER_GROUP).drop("_size"))
+    return keys if n_keys else None
 
 
 def exact_quantiles(
-    counts: DataFrame, by: Names, value: str, levels: Mapping[str, float], n_rows: int | None = None
+    rows: DataFrame, by: Names, values: Names, levels: Sequence[float], large: DataFrame | None, **totals: Column
 ) -> DataFrame:
-    """One row per group, with a column for each named level, interpolated between neighbouring values.
+    """Per non-null key: any `totals`, then for each value column an array of its quantiles, under its name.
 
-    `counts` is a stored result of `count_values`. Spark's `percentile` gathers all of a group's values in one
-    task; here they are ranked range by range, and only those at the wanted ranks meet.
+    Quantiles are interpolated between neighbouring values, and nulls are skipped. `large` is what
+    `large_groups` found in these rows, or in a table that they are a part of.
     """
-    ranked = with_position(counts, value, "_first", by=by, weight="frequency", total="_n", n_rows=n_rows)
-    first, last = F.col("_first"), F.col("_first") + F.col("frequency") - 1
+    keys, values = [quoted(name) for name in name_list(by)], name_list(values)
+    totals_by_name = [total.alias(name) for name, total in totals.items()]
+    small_rows = rows if large is None else lookup(rows, large, large.columns, "anti")
+    # Values can't be combined before the shuffle, so there is no gain in trying.
+    gathered = small_rows.repartition(*keys).groupBy(*keys)
+    result = gathered.agg(*totals_by_name, *(F.percentile(quoted(name), list(levels)).alias(name) for name in values))
+    if large is None:
+        return result
+
+    large_rows = materialize(lookup(rows, large, large.columns, "semi"))
+    summary = large_rows.groupBy(*keys).agg(F.count("*").alias("_size"), *totals_by_name).drop("_size")
+    for name in values:
+        summary = summary.join(_ranked_quantiles(large_rows, name_list(by), name, levels), name_list(by), "left")
+    return result.unionByName(summary)
+
+
+def _ranked_quantiles(rows: DataFrame, by: list[str], name: str, levels: Sequence[float]) -> DataFrame:
+    keys, value = [quoted(key) for key in by], quoted(name)
+    counts = rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).agg(F.count("*").alias("_copies"))
+    counts, n_counts = materialize_counted(counts)
+    ranked = with_position(counts, [*by, name], "_position", weight="_copies", n_rows=n_counts)
+    sizes, n_groups = materialize_counted(counts.groupBy(*keys).agg(F.sum("_copies").alias("_size")))
+    spans = with_position(sizes, by, "_start", weight="_size", n_rows=n_groups)
 
-    def at(rank: Column) -> Column:
-        return F.max(F.when(rank.between(first, last), column(value)))
+    def at(rank: str) -> str:
+        return f"max({value}) FILTER (WHERE _start + {rank} BETWEEN _position AND _position + _copies - 1)"
 
     def quantile(level: float) -> Column:
-        rank = (F.col("_n") - 1) * level
-        below, above, share = at(F.floor(rank)), at(F.ceil(rank)), F.max(rank - F.floor(rank))
-        return F.when(below == above, below).otherwise(below * (1 - share) + above * share)
+        rank = f"(_size - 1) * {level}D"
+        below, above, share = at(f"floor({rank})"), at(f"ceil({rank})"), f"max({rank} - floor({rank}))"
+        return F.expr(f"IF({below} = {above}, {below}, {below} * (1 - {share}) + {above} * {share})")
 
-    return ranked.groupBy(*map(quoted, name_list(by))).agg(
-        *(quantile(level).alias(name) for name, level in levels.items())
-    )
+    return lookup(ranked, spans, by).groupBy(*keys).agg(F.array(*map(quantile, levels)).alias(name))

@@ -1,9 +1,15 @@
-"""Positions in a sort order, without sorting a table or a hot group in one task.
+"""Positions in a sort order, without sorting a table in one task.
 
 The order is cut into ranges of about equal size. Each range is numbered by a window of its own and then
-shifted by the sizes of the ranges before it.
+shifted by the sizes of the ranges before it. Only the cuts and sizes, at most `MAX_RANGES` of each, leave the
+cluster. They enter the plan as constants, so a retried task puts every row in the same range.
+
+The table is read several times, mostly just its sort columns, so it should be a stored one.
 """
 
+import json
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,80 +22,30 @@ RANGES_PER_PARTITION = 4
 MAX_RANGES = 32_768
 SAMPLES_PER_RANGE = 16
 
-
-def range_number(rows: DataFrame, order_by: Names, n_rows: int | None = None) -> Column:
-    """An expression that numbers consecutive, about equally filled ranges of the sort order.
-
-    The cuts come from a sample of bounded size and enter the plan as constants, so a retried task puts every
-    row in the same range. If there are several ranges, each has at least `SAMPLES_PER_RANGE` rows, provided
-    that the order has no ties. Pass `n_rows` if it is known, to save counting.
-    """
-    n_rows = rows.count() if n_rows is None else n_rows
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_ranges = min(n_rows // MIN_ROWS_PER_RANGE, partitions * RANGES_PER_PARTITION, MAX_RANGES)
-    keys = rows.select(*map(quoted, name_list(order_by)))
-    cuts = _sample_cuts(keys, n_ranges * SAMPLES_PER_RANGE / n_rows) if n_ranges > 1 else []
-    return _count_at_most(array_literal(cuts, keys.schema), len(cuts), F.struct(*map(quoted, keys.columns)))
-
-
-def _sample_cuts(keys: DataFrame, fraction: float) -> list[str]:
-    ordered = F.sort_array(F.collect_list(F.struct("*")))
-    (sample,) = keys.sample(min(1.0, fraction), seed=0).agg(F.transform(ordered, lambda key: F.to_json(key))).first()
-    return sample[SAMPLES_PER_RANGE:-SAMPLES_PER_RANGE:SAMPLES_PER_RANGE]
-
-
-def _count_at_most(ascending: Column, size: int, key: Column) -> Column:
-    """Binary search: how many elements of a sorted array don't exceed `key`."""
-    strides = [2**bit for bit in reversed(range(max(size.bit_length(), 1)))]
-
-    def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(ascending, count + stride) <= key, count + stride).otherwise(count)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+# A key of nulls, as JSON. It sorts before every other, so it opens the first range.
+_LEAST_KEY = "{}"
 
 
 def with_position(
-    rows: DataFrame,
-    order_by: Names,
-    name: str,
-    *,
-    by: Names = (),
-    weight: str | None = None,
-    total: str | None = None,
-    n_rows: int | None = None,
+    rows: DataFrame, order_by: Names, name: str, *, weight: str | None = None, n_rows: int | None = None
 ) -> DataFrame:
-    """Add the column `name`: how many rows of the same `by` group come before the row, nulls first.
+    """Add the column `name`: how many rows come before the row, nulls first.
 
-    No two rows of a group may tie on `order_by`; count equal rows first and name that count as `weight`.
-    `total` names an optional column for the size of the whole group. `by` columns must not be null.
-    `rows` is read several times, so it should be a stored table.
+    No two rows may tie on `order_by`; count equal rows first and name that count as `weight`.
+    Pass `n_rows` if it is known, to save counting.
     """
-    groups, order = [quoted(key) for key in name_list(by)], [quoted(key) for key in name_list(order_by)]
     size = column(weight) if weight else F.lit(1)
-    ranged = rows.withColumn("_range", range_number(rows, [*name_list(by), *name_list(order_by)], n_rows))
-
-    # A group has at most MAX_RANGES rows here, which bounds these windows and the broadcast.
-    group = Window.partitionBy(*groups)
-    offsets = (
-        ranged.groupBy(*groups, "_range")
-        .agg(F.sum(size).alias("_size"))
-        .select(
-            *groups,
-            "_range",
-            (F.sum("_size").over(group.orderBy("_range")) - F.col("_size")).alias("_offset"),
-            *([F.sum("_size").over(group).alias(total)] if total else []),
-        )
-    )
-    shifted = ranged.join(offsets if groups else F.broadcast(offsets), [*name_list(by), "_range"])
-    so_far = Window.partitionBy(*groups, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    position = F.col("_offset") + F.sum(size).over(so_far) - size
-    return shifted.select(*map(quoted, rows.columns), position.alias(name), *([total] if total else []))
-
-
-def with_feature_ids(rows: DataFrame, order_by: Names, by: Names = ()) -> DataFrame:
-    """Add `feature_id`: the row's zero-based place in the whole table or its `by` group, as text."""
-    numbered = with_position(rows, order_by, "feature_id", by=by)
-    return numbered.withColumn("feature_id", F.col("feature_id").cast("string"))
+    cuts = _cuts(rows, order_by, n_rows)
+    ranged = _with_range(rows, order_by, "_range", cuts)
+    offset = _range_offset(ranged, size, len(cuts)) if len(cuts) > 1 else F.lit(0)
+    in_range = Window.partitionBy("_range").orderBy(*map(quoted, name_list(order_by)))
+    so_far = F.sum(size).over(in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return ranged.withColumn(name, offset + so_far - size).drop("_range")
+
+
+def with_feature_ids(rows: DataFrame, order_by: Names) -> DataFrame:
+    """Add `feature_id`: the row's zero-based place in the whole table, as text."""
+    return with_position(rows, order_by, "feature_id").withColumn("feature_id", F.expr("string(feature_id)"))
 
 
 def categories_in_order(rows: DataFrame, category: str, order_by: str, name: str) -> DataFrame:
@@ -97,3 +53,44 @@ def categories_in_order(rows: DataFrame, category: str, order_by: str, name: str
     firsts = rows.where(column(category).isNotNull()).groupBy(quoted(category))
     firsts, n_categories = materialize_counted(firsts.agg(F.min(quoted(order_by)).alias("_first")))
     return with_position(firsts, "_first", name, n_rows=n_categories).drop("_first")
+
+
+def with_sort_range(rows: DataFrame, order_by: Names, name: str, n_rows: int | None = None) -> DataFrame:
+    """Add the column `name`: the number of the row's range, for a window that only looks at close neighbours.
+
+    If there are several ranges and no ties, each range has at least `SAMPLES_PER_RANGE` rows.
+    """
+    return _with_range(rows, order_by, name, _cuts(rows, order_by, n_rows))
+
+
+def _cuts(rows: DataFrame, order_by: Names, n_rows: int | None) -> list[str]:
+    """The key that opens each range, as JSON, from a sample of bounded size."""
+    n_rows = rows.count() if n_rows is None else n_rows
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_ranges = min(n_rows // MIN_ROWS_PER_RANGE, partitions * RANGES_PER_PARTITION, MAX_RANGES)
+    if n_ranges < 2:
+        return [_LEAST_KEY]
+    keys = rows.select(F.struct(*map(quoted, name_list(order_by))).alias("key"))
+    sampled = keys.sample(min(1.0, n_ranges * SAMPLES_PER_RANGE / n_rows), seed=0)
+    (sample,) = sampled.selectExpr("transform(sort_array(collect_list(key)), k -> to_json(k))").first()
+    return [_LEAST_KEY, *sample[SAMPLES_PER_RANGE:-SAMPLES_PER_RANGE:SAMPLES_PER_RANGE]]
+
+
+def _with_range(rows: DataFrame, order_by: Names, name: str, cuts: list[str]) -> DataFrame:
+    """Count the cuts up to each row's key, by binary search with one projection per bit of the count.
+
+    A lambda function over one array would be shorter, but Spark interprets those, at ten times the cost.
+    """
+    keys = [quoted(key) for key in name_list(order_by)]
+    schema, key, count = rows.select(*keys).schema, F.struct(*keys), column(name)
+    rows = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        pivots = array_literal(cuts[2**bit - 1 :: 2 ** (bit + 1)], schema)
+        rows = rows.withColumn(name, count * 2 + F.when(F.get(pivots, count) <= key, 1).otherwise(0))
+    return rows
+
+
+def _range_offset(ranged: DataFrame, size: Column, n_ranges: int) -> Column:
+    sizes = dict(ranged.groupBy("_range").agg(F.sum(size)).collect())
+    offsets = accumulate((sizes.get(number, 0) for number in range(n_ranges)), initial=0)
+    return F.get(F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>"), "_range")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from siteatlas.functions.globe import distance_m
 from siteatlas.operators.frames import derive
 from siteatlas.operators.joins import lookup
-from siteatlas.operators.ranking import range_number
+from siteatlas.operators.ranking import with_sort_range
 from siteatlas.operators.spatial.grid import EQUATOR_M, cell_of, cells_within
 from siteatlas.storage.scratch import materialize_counted, materialize_measured
 
@@ -72,7 +72,7 @@ def _with_radius(points: DataFrame, k: int, n_points: int) -> DataFrame:
     order = ["z_order", "id"]
     along_curve = Window.partitionBy("stretch").orderBy(*order)
     offsets = [offset for offset in range(-k, k + 1) if offset]
-    beside = points.withColumn("stretch", range_number(points, order, n_points)).withColumns(
+    beside = with_sort_range(points, order, "stretch", n_points).withColumns(
         {f"{axis}{offset:+}": F.lead(axis, offset).over(along_curve) for offset in offsets for axis in ("lat", "lon")}
     )
     distances = F.array(*(distance_m("lat", "lon", f"lat{offset:+}", f"lon{offset:+}") for offset in offsets))

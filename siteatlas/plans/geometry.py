@@ -69,7 +69,7 @@ def write_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location table exported as GeoJSON collections, as read back from the files."""
     sites = read_table(spark, data_dir, "site_info")
     folder = export_geojson(with_site_point(sites), new_location(spark, "write_geojson"), "sites")
-    features = read_geojson(spark, folder, sites.schema).withColumn("xy", F.from_json("coordinates", "array<double>"))
+    features = read_geojson(spark, folder, sites.schema).withColumn("xy", F.col("coordinates").cast("array<double>"))
     return features.selectExpr(*sites.columns, "geometry_type", "xy[0] AS x", "xy[1] AS y", "collection_name", "crs_name")
 
 
@@ -92,8 +92,7 @@ LEFT JOIN (SELECT row_no, x1, y1, x2, y2, 4326 AS srid FROM {sql.LINES} WHERE ha
 
 def centroid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The midpoint of every relation's line, in degrees."""
-    centred = _lines(spark, data_dir).withColumn("centre", geometry.centroid(F.col("geometry")))
-    return centred.select("row_no", "centre.*")
+    return _lines(spark, data_dir).select("row_no", *geometry.centroid(F.col("geometry")))
 
 
 CENTROID_SQL = f"""
@@ -103,7 +102,7 @@ SELECT row_no, if(has_line, (x1 + x2) / 2, NULL) AS x, if(has_line, (y1 + y2) /
 
 def feature_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bounding box of every relation's line, in degrees."""
-    return _lines(spark, data_dir).withColumn("box", geometry.bounds(F.col("geometry"))).select("row_no", "box.*")
+    return _lines(spark, data_dir).select("row_no", *geometry.bounds(F.col("geometry")))
 
 
 FEATURE_BOUNDS_SQL = f"""
@@ -127,9 +126,10 @@ FROM ({FEATURE_BOUNDS_SQL}) JOIN relations USING (row_no) WHERE rel_type IS NOT
 
 def line_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each relation line's midpoint and bounding box in Web Mercator, to place its label and index it."""
-    projected = _lines(spark, data_dir).withColumn("line", geometry.to_web_mercator(F.col("geometry")))
-    measured = projected.withColumns({"centre": geometry.centroid(F.col("line")), "box": geometry.bounds(F.col("line"))})
-    return measured.selectExpr("row_no", "centre.x AS centre_x", "centre.y AS centre_y", "box.*")
+    line = F.col("geometry")
+    projected = _lines(spark, data_dir).withColumn("geometry", geometry.to_web_mercator(line))
+    x, y = geometry.centroid(line)
+    return projected.select("row_no", x.alias("centre_x"), y.alias("centre_y"), *geometry.bounds(line))
 
 
 LINE_CENTROIDS_SQL = f"""
@@ -146,5 +146,4 @@ def to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every relation as a GeoJSON Feature with id, bounding box and typed properties."""
     lines = with_lines(with_feature_ids(read_table(spark, data_dir, "relations"), "row_no"))
     text = feature(F.col("geometry"), columns(list(RELATION_HEADERS)), bbox=True, id=F.col("feature_id"))
-    rendered = lines.withColumns({"box": geometry.bounds(F.col("geometry")), "feature": text})
-    return rendered.select("row_no", "feature_id", "box.*", "feature")
+    return lines.select("row_no", "feature_id", *geometry.bounds(F.col("geometry")), text.alias("feature"))

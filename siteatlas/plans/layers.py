@@ -128,7 +128,7 @@ SCALE_MIN_MAX_SQL = f"SELECT row_no, s AS strength, {sql.weight('s')} AS weight
 def feature_style(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of every relation's style record: its type's colour and its scaled weight."""
     relations = _strengths(spark, data_dir)
-    legend = materialize(styling.assign_palette(relations, "rel_type", "row_no"))
+    legend = styling.assign_palette(relations, "rel_type", "row_no")
     styled = lookup(styling.scale_min_max(relations, "strength"), legend, "rel_type")
     return styled.withColumn("style", style.feature_style(F.col("color"), F.col("weight"))).select("row_no", "style.*")
 

@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from siteatlas.plans import sql_terms as sql
-from siteatlas.sources.tables import read_table, read_tables
+from siteatlas.sources.tables import read_table, read_tables, table_location
 from siteatlas.storage.scratch import new_location
 from siteatlas.streaming import listed, summaries
 from siteatlas.streaming.running import replay
 
 
+def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return replay(spark, table_location(data_dir, name))
+
+
 def stream_entity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report kept current as dated rows arrive, without reading earlier readings again."""
-    rows, *static = read_tables(spark, data_dir, "snapshot_rows", "id_list", "site_info", "measurements")
+    static = read_tables(spark, data_dir, "id_list", "site_info", "measurements")
     location = new_location(spark, "stream_entity_report")
-    listed.maintain_report(replay(rows), *static, location).awaitTermination()
+    listed.maintain_report(_stream(spark, data_dir, "snapshot_rows"), *static, location).awaitTermination()
     return listed.read_report(spark, location)
 
 
@@ -28,9 +32,9 @@ GROUP BY ALL
 
 def stream_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed ids' readings ingested as they arrive, each re-sent one stored only once."""
-    rows, ids = read_tables(spark, data_dir, "snapshot_rows", "id_list")
+    ids = read_table(spark, data_dir, "id_list")
     location = new_location(spark, "stream_snapshot_ingest")
-    listed.maintain_readings(replay(rows), ids, location).awaitTermination()
+    listed.maintain_readings(_stream(spark, data_dir, "snapshot_rows"), ids, location).awaitTermination()
     return listed.read_readings(spark, location)
 
 
@@ -43,7 +47,7 @@ WHERE obs_day IS NOT NULL AND site_id IN {sql.LISTED}
 def stream_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily means per quarter-degree cell, kept current however late readings come."""
     location = new_location(spark, "stream_daily_means")
-    summaries.maintain_daily_means(replay(read_table(spark, data_dir, "measurements")), location).awaitTermination()
+    summaries.maintain_daily_means(_stream(spark, data_dir, "measurements"), location).awaitTermination()
     return summaries.read_daily_means(spark, location)
 
 
@@ -57,7 +61,7 @@ FROM {sql.READINGS} WHERE obs_day IS NOT NULL AND {sql.valid("y", "x")} GROUP BY
 def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's newest reading, kept current for a live map, and how long the site has been silent."""
     location = new_location(spark, "stream_latest_readings")
-    summaries.maintain_latest_readings(replay(read_table(spark, data_dir, "snapshot_rows")), location).awaitTermination()
+    summaries.maintain_latest_readings(_stream(spark, data_dir, "snapshot_rows"), location).awaitTermination()
     return summaries.read_latest_readings(spark, location)
 
 
@@ -71,7 +75,7 @@ QUALIFY row_number() OVER (PARTITION BY site_id ORDER BY obs_day DESC, file_name
 def stream_layer_legend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relation map's legend kept current as relations arrive."""
     location = new_location(spark, "stream_layer_legend")
-    summaries.maintain_legend(replay(read_table(spark, data_dir, "relations")), location).awaitTermination()
+    summaries.maintain_legend(_stream(spark, data_dir, "relations"), location).awaitTermination()
     return summaries.read_legend(spark, location)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from siteatlas.operators.frames import gather_groups
 from siteatlas.operators.joins import lookup
 from siteatlas.sources.csv_scan import STRICT_OPTIONS
 
@@ -37,7 +38,7 @@ def write_csv_bom(rows: DataFrame, folder: str, groups: DataFrame | None = None)
         marked.write.options(**_OPTIONS).csv(folder, header=True)
         return
 
-    marked.hint("rebalance", *by).write.options(**_OPTIONS).partitionBy(*by).csv(folder, header=True)
+    gather_groups(marked, by).write.options(**_OPTIONS).partitionBy(*by).csv(folder, header=True)
     empty_groups = lookup(groups, rows.select(*by).distinct(), by, "anti")
     header_lines = empty_groups.select(*by, *(F.lit(name).alias(name) for name in header))
     header_lines.write.options(**_OPTIONS).partitionBy(*by).csv(folder, mode="append")

@@ -10,15 +10,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType, VariantType
 
 from siteatlas.functions.geojson import feature, properties
 from siteatlas.functions.geometry import WGS84, checked_srid
+from siteatlas.operators.frames import gather_groups
 from siteatlas.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MAX_CHARACTERS_PER_FILE = 32_000_000
+MAX_CHARACTERS_PER_FILE = 16_000_000
 
 
 def write_geojson(
@@ -43,7 +44,7 @@ def write_geojson(
     # A null feature asks for a collection without adding to it.
     placeholder = F.lit(None).cast("string").alias("text")
     if groups is not None:
-        features = features.union(groups.select(*by, placeholder)).hint("rebalance", *by).sortWithinPartitions(*by)
+        features = gather_groups(features.union(groups.select(*by, placeholder)), by)
     elif rows.isEmpty():
         features = rows.sparkSession.range(1, numPartitions=1).select(placeholder)
 
@@ -79,8 +80,8 @@ def _wrap_features(
 
 
 def read_geojson(spark: SparkSession, folder: str, property_schema: StructType) -> DataFrame:
-    """One row per feature: its properties, `geometry_type`, `coordinates` as JSON, and its file's labels."""
-    geometry = StructType().add("type", StringType()).add("coordinates", StringType())
+    """One row per feature: its properties, `geometry_type`, `coordinates` as a variant, and its file's labels."""
+    geometry = StructType().add("type", StringType()).add("coordinates", VariantType())
     features = ArrayType(StructType().add("geometry", geometry).add("properties", property_schema))
     crs = StructType().add("properties", StructType().add("name", StringType()))
     schema = StructType().add("name", StringType()).add("crs", crs).add("features", features)

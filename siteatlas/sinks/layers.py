@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from siteatlas.functions.geojson import feature, properties
 from siteatlas.functions.names import Names, name_list
 from siteatlas.operators.extents import extents
-from siteatlas.operators.joins import attach_totals
+from siteatlas.operators.frames import gather_groups
 from siteatlas.session import run_together
-from siteatlas.storage.scratch import materialize
 
 
 def layer_features(
@@ -45,30 +44,30 @@ def describe_layers(
 def write_layers(layers: DataFrame, features: DataFrame, folder: str, zoom: int, by: Names = ()) -> DataFrame:
     """Write a map and return its manifest.
 
-    The manifest adds to each layer its counts, bounds and centre, and the opening view: the first layer's
-    centre, latitude first, at `zoom`.
+    The manifest adds to each layer its counts, bounds and centre. The first layer's line also holds the map's
+    opening view: its centre as `view_centre`, latitude first, and the `zoom`.
 
     With `by` there is one map per value of those columns. Each then gets one folder that holds its layers in
-    order, since a folder per map and layer would make a great many tiny files.
+    order, since a folder per map and layer would make a great many tiny files. A single map isn't shuffled.
     """
     spark, maps = features.sparkSession, name_list(by)
     layer = [*maps, "layer_order"]
 
-    def write_features() -> None:
-        folders = maps or layer
-        ordered = features.select(*layer, "feature").hint("rebalance", *folders).sortWithinPartitions(*layer)
-        ordered.select(*folders, "feature").write.partitionBy(*folders).text(f"{folder}/features")
-
-    def write_manifest() -> DataFrame:
-        measured = layers.join(extents(features, layer), layer, "left").fillna(0, ["features", "drawn"])
-        measured = materialize(measured)
-        first_centre = F.min_by(F.array("centre_lat", "centre_lon"), "layer_order").alias("view_centre")
-        manifest = attach_totals(measured, measured.groupBy(*maps).agg(first_centre), maps)
-        manifest = manifest.withColumn("zoom", F.lit(zoom))
-        manifest.write.json(f"{folder}/manifest", ignoreNullFields=False)
-        return manifest
-
-    return run_together(spark, write_manifest, write_features)[0]
+    texts = features.select(*layer, "feature")
+    if maps:
+        texts = gather_groups(texts, maps, ["layer_order"]).drop("layer_order")
+    measured = layers.join(extents(features, layer), layer, "left").fillna(0, ["features", "drawn"])
+    manifest = measured.selectExpr(
+        "*",
+        "IF(layer_order = 0, array(centre_lat, centre_lon), NULL) AS view_centre",
+        f"IF(layer_order = 0, {zoom}, NULL) AS zoom",
+    )
+    run_together(
+        spark,
+        lambda: texts.write.partitionBy(*(maps or layer)).text(f"{folder}/features"),
+        lambda: manifest.write.json(f"{folder}/manifest", ignoreNullFields=False),
+    )
+    return spark.read.json(f"{folder}/manifest", manifest.schema)
 
 
 def read_layer(spark: SparkSession, folder: str, layer_order: int) -> DataFrame:

@@ -73,8 +73,8 @@ def read_csv_files(
     raw = records.selectExpr(
         "file_path", "record_no", *(f"get(fields, places[{index}]) AS _{index}" for index in range(len(wanted)))
     )
-    cells = (_unquote(F.col(f"_{index}")).alias(name) for index, name in enumerate(wanted))
-    return Loaded(raw.select("file_path", "record_no", *cells), judged.select("file_path", "reason"))
+    cells = derive(raw, **{name: _unquote(F.col(name)) for name in raw.columns[2:]})
+    return Loaded(cells.toDF("file_path", "record_no", *wanted), judged.select("file_path", "reason"))
 
 
 def infer_file_schemas(files: DataFrame, encoding: str = CSV_ENCODING) -> DataFrame:

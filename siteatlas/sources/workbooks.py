@@ -23,7 +23,13 @@ ship_with_tasks(__name__)
 
 # Each workbook gives one entry without a `sheet_row`, for its verdict, and one entry per data row.
 _ENTRY = pa.schema(
-    {"file_path": pa.string(), "reason": pa.string(), "sheet_row": pa.int32(), "cells": pa.list_(pa.string())}
+    {
+        "file_path": pa.string(),
+        "reason": pa.string(),
+        "record_no": pa.int64(),
+        "sheet_row": pa.int32(),
+        "cells": pa.list_(pa.string()),
+    }
 )
 # What a damaged archive or part can raise.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, RuntimeError)
@@ -37,7 +43,7 @@ def read_workbooks(
     sheet: str | None = ID_SHEET,
     skip_rows: int = ID_SHEET_TITLE_ROWS,
 ) -> Loaded:
-    """Read the columns with these headers, as text, after `file_path` and the physical `sheet_row`.
+    """Read the columns with these headers, as text, after `file_path`, `record_no` and the physical `sheet_row`.
 
     The header is the row after the first `skip_rows` of the named `sheet`, or of the first sheet if that is
     None. Cells read as stored, without number formats; empty cells are null and empty rows are skipped.
@@ -50,7 +56,7 @@ def read_workbooks(
     entries = materialize(workbooks.mapInArrow(unpack, from_arrow_schema(_ENTRY)))
     cells = (F.col("cells")[index].alias(name) for index, name in enumerate(wanted))
     return Loaded(
-        rows=entries.where("sheet_row IS NOT NULL").select("file_path", "sheet_row", *cells),
+        rows=entries.where("sheet_row IS NOT NULL").select("file_path", "record_no", "sheet_row", *cells),
         files=entries.where("sheet_row IS NULL").select("file_path", "reason"),
     )
 
@@ -73,10 +79,10 @@ def _entries(content: bytes, sheet: str | None, header_row: int, required: list[
     missing = [name for name in required if name not in places]
     if missing:
         return [{"reason": f"missing_columns: {', '.join(missing)}"}]
+    data_rows = sorted(number for number in rows if number > header_row)
     return [{"reason": None}] + [
-        {"sheet_row": number, "cells": [cells.get(places.get(name)) for name in wanted]}
-        for number, cells in rows.items()
-        if number > header_row
+        {"record_no": record_no, "sheet_row": number, "cells": [rows[number].get(places.get(name)) for name in wanted]}
+        for record_no, number in enumerate(data_rows, 1)
     ]
 
 

@@ -23,7 +23,7 @@ from siteatlas.session import run_together
 from siteatlas.storage import versions
 from siteatlas.storage.scratch import materialize, materialize_measured
 from siteatlas.storage.upserts import UpsertTable
-from siteatlas.streaming.running import start, table_location
+from siteatlas.streaming.running import result_location, start
 
 _READING = ("site_id", "obs_day", *MEASURES, "lat", "lon")
 
@@ -59,7 +59,7 @@ def read_report(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _report_table(spark: SparkSession, location: str) -> UpsertTable:
-    return UpsertTable(spark, table_location(location), ("site_id",))
+    return UpsertTable(spark, result_location(location), ("site_id",))
 
 
 def maintain_readings(rows: DataFrame, ids: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
@@ -67,7 +67,7 @@ def maintain_readings(rows: DataFrame, ids: DataFrame, location: str, interval:
 
     Rows without an id or a day go to a quarantine.
     """
-    spark, output = rows.sparkSession, table_location(location)
+    spark, output = rows.sparkSession, result_location(location)
     listed = materialize(listed_ids(ids))
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
@@ -96,9 +96,9 @@ def _without_stored(readings: DataFrame, stored: DataFrame) -> DataFrame:
 
 def read_readings(spark: SparkSession, location: str) -> DataFrame | None:
     """The readings stored so far; None before the first batch."""
-    return versions.read_accumulated(spark, table_location(location), "readings")
+    return versions.read_accumulated(spark, result_location(location), "readings")
 
 
 def read_quarantine(spark: SparkSession, location: str) -> DataFrame | None:
     """The rows set aside so far; None before the first batch."""
-    return versions.read_accumulated(spark, table_location(location), "quarantine")
+    return versions.read_accumulated(spark, result_location(location), "quarantine")

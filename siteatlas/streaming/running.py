@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from siteatlas.storage.scratch import new_location
@@ -11,7 +11,7 @@ from siteatlas.storage.scratch import new_location
 REPLAY_BATCHES = 3
 
 
-def table_location(location: str) -> str:
+def result_location(location: str) -> str:
     """Where a stream keeps its result."""
     return f"{location}/table"
 
@@ -28,11 +28,15 @@ def start(
     return writer.option("checkpointLocation", f"{location}/checkpoint").start()
 
 
-def replay(table: DataFrame, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-    """All the rows of a table as a stream of about `n_batches` batches, to backfill a streaming result."""
-    spark = table.sparkSession
-    landing = new_location(spark, "replay")
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches)).parquet(landing)
-    n_files = len(spark.read.schema(table.schema).parquet(landing).inputFiles())
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(n_files / n_batches))
-    return reader.parquet(landing)
+def replay(spark: SparkSession, location: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
+    """All the rows of a Parquet table as a stream of about `n_batches` batches, to backfill a streaming result.
+
+    A batch is a set of whole files, so a table with too few is first copied into smaller ones.
+    """
+    table = spark.read.parquet(location)
+    if len(table.inputFiles()) < n_batches:
+        location = new_location(spark, "replay")
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches)).parquet(location)
+        table = spark.read.schema(table.schema).parquet(location)
+    files_per_batch = math.ceil(len(table.inputFiles()) / n_batches)
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(location)

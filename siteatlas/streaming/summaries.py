@@ -17,7 +17,7 @@ from siteatlas.schema import MEASURES
 from siteatlas.storage.scratch import materialize_counted
 from siteatlas.storage.upserts import UpsertTable
 from siteatlas.storage.versions import current_folder
-from siteatlas.streaming.running import start, table_location
+from siteatlas.streaming.running import result_location, start
 
 CELLS_PER_DEGREE = 4
 
@@ -37,7 +37,7 @@ def maintain_daily_means(readings: DataFrame, location: str, interval: str | Non
 
 def read_daily_means(spark: SparkSession, location: str) -> DataFrame:
     """The means per day and cell so far."""
-    return UpsertTable(spark, table_location(location), _DAY_AND_CELL).read()
+    return UpsertTable(spark, result_location(location), _DAY_AND_CELL).read()
 
 
 def maintain_latest_readings(rows: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
@@ -49,12 +49,12 @@ def maintain_latest_readings(rows: DataFrame, location: str, interval: str | Non
 
 def read_latest_readings(spark: SparkSession, location: str) -> DataFrame:
     """The newest readings so far, with `silent_days` since each, counted up to the newest day of any site."""
-    latest = UpsertTable(spark, table_location(location), _SITE).read()
+    latest = UpsertTable(spark, result_location(location), _SITE).read()
     return latest.withColumn("silent_days", F.datediff(latest.agg(F.max("obs_day")).scalar(), "obs_day"))
 
 
 def _upsert_changes(changes: DataFrame, location: str, keys: tuple[str, ...], interval: str | None) -> StreamingQuery:
-    table = UpsertTable(changes.sparkSession, table_location(location), keys)
+    table = UpsertTable(changes.sparkSession, result_location(location), keys)
     return start(changes, location, "update", lambda batch, _: table.upsert(batch), interval)
 
 
@@ -72,14 +72,14 @@ def maintain_legend(relations: DataFrame, location: str, interval: str | None =
     )
 
     def publish_legend(batch: DataFrame, _: int) -> None:
-        export_tables(table_location(location), legend=_legend(batch))
+        export_tables(result_location(location), legend=_legend(batch))
 
     return start(summary, location, "complete", publish_legend, interval)
 
 
 def read_legend(spark: SparkSession, location: str) -> DataFrame:
     """The legend so far."""
-    return spark.read.parquet(f"{current_folder(spark, table_location(location))}/legend")
+    return spark.read.parquet(f"{current_folder(spark, result_location(location))}/legend")
 
 
 def _legend(summary: DataFrame) -> DataFrame:

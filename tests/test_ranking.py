@@ -5,11 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from siteatlas.functions.style import PALETTE
-from siteatlas.operators.quantiles import count_values, exact_quantiles
-from siteatlas.operators.ranking import range_number, with_position
+from siteatlas.operators import quantiles
+from siteatlas.operators.ranking import with_position, with_sort_range
 from siteatlas.operators.styling import assign_palette, scale_min_max
+from siteatlas.plans.catalog import sql_statement
+from siteatlas.plans.readings import measurement_outliers, site_value_distribution
 from tests.brute_force import grouped
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 
 @pytest.mark.parametrize("n_partitions", [1, 7])
@@ -21,19 +23,26 @@ def test_positions_follow_code_points_however_rows_are_stored(spark, many_ranges
 
 def test_ranges_stay_even_when_one_group_and_a_narrow_band_hold_most_rows(spark):
     rows = spark.range(200_000).selectExpr("IF(id % 3 = 0, 0, id) AS site", "1 + id * 1e-12 AS value")
-    sizes = [size for _, size in rows.groupBy(range_number(rows, ["site", "value"])).count().collect()]
+    sizes = [size for _, size in with_sort_range(rows, ["site", "value"], "range").groupBy("range").count().collect()]
     assert len(sizes) > 20
     assert max(sizes) < 20_000
 
 
-def test_quantiles_are_exact_for_a_group_spread_over_many_ranges(spark, many_ranges):
+def test_quantiles_are_exact_for_a_group_spread_over_many_ranges(spark, many_ranges, monkeypatch):
+    monkeypatch.setattr(quantiles, "MAX_ROWS_PER_GROUP", 5)
     rng = random.Random(1)
     values = [("hot", rng.choice([5.0, rng.gauss(0, 10)])) for _ in range(2_000)]
     values += [(str(rng.randrange(40)), float(rng.randrange(9))) for _ in range(200)] + [("lone", -1.5)]
-    counts = count_values(spark.createDataFrame(values, ["site", "value"]), "site", "value")
-    levels = {"least": 0.0, "lower": 0.25, "median": 0.5, "high": 0.95, "greatest": 1.0}
-    expected = [(site, *map(float, np.quantile(group, list(levels.values())))) for site, group in grouped(values).items()]
-    assert_same_rows(exact_quantiles(counts, "site", "value", levels), expected)
+    rows, levels = spark.createDataFrame(values, ["site", "value"]), [0.0, 0.25, 0.5, 0.95, 1.0]
+    expected = [(site, *np.quantile(group, levels).tolist()) for site, group in grouped(values).items()]
+    found = quantiles.exact_quantiles(rows, "site", "value", levels, quantiles.large_groups(rows, "site"))
+    assert_same_rows([(site, *numbers) for site, numbers in found.collect()], expected)
+
+
+@pytest.mark.parametrize("query", [site_value_distribution, measurement_outliers])
+def test_results_stay_the_same_when_a_site_is_too_large_for_one_task(spark, odd_dir, many_ranges, monkeypatch, query):
+    monkeypatch.setattr(quantiles, "MAX_ROWS_PER_GROUP", 20)
+    assert_matches_sql(query(spark, odd_dir), sql_statement(query), odd_dir)
 
 
 def test_the_eleventh_category_takes_the_first_colour_again(spark):

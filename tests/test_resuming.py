@@ -8,10 +8,10 @@ from pyspark.errors import StreamingQueryException
 from siteatlas.jobs import snapshots
 from siteatlas.plans import snapshots as snapshot_plans
 from siteatlas.plans import streams as stream_plans
-from siteatlas.sources.tables import read_table, read_tables
+from siteatlas.sources.tables import read_table, read_tables, table_location
 from siteatlas.storage import filesystem, versions
 from siteatlas.streaming import listed, summaries
-from siteatlas.streaming.running import replay, table_location
+from siteatlas.streaming.running import replay, result_location
 from tests.brute_force import day
 from tests.building import stored_rows
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -100,14 +100,14 @@ STREAMS = {
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_loses_and_doubles_nothing_over_stops(spark, odd_dir, output, name):
     maintain, read, (streamed, *static) = STREAMS[name]
-    inputs = [replay(read_table(spark, odd_dir, streamed)), *(read_table(spark, odd_dir, table) for table in static)]
+    inputs = [replay(spark, table_location(odd_dir, streamed)), *(read_table(spark, odd_dir, table) for table in static)]
     with stopping(2, published=False):
         maintain(*inputs, output).awaitTermination()
     with stopping(3, published=True):
         maintain(*inputs, output).awaitTermination()
     maintain(*inputs, output).awaitTermination()
 
-    assert len(list(versions.published(spark, table_location(output)))) >= 3
+    assert len(list(versions.published(spark, result_location(output)))) >= 3
     assert_matches_sql(read(spark, output), getattr(stream_plans, f"{name.upper()}_SQL"), odd_dir)
     if name == "stream_snapshot_ingest":
         assert_same_rows(listed.read_quarantine(spark, output), undated(stored_rows(odd_dir, "snapshot_rows")))

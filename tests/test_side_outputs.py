@@ -65,10 +65,11 @@ def test_written_layers_agree_with_their_manifest(spark, odd_dir, output):
     published = current_folder(spark, output)
     *lines, points = layers = sorted(json_lines(f"{published}/map/manifest"), key=lambda layer: layer["layer_order"])
     assert {"A->B", "A->B ", "a->b", "A/B", "不明", "loc", ""} <= {layer["layer"] for layer in lines}
+    first_centre = [lines[0]["centre_lat"], lines[0]["centre_lon"]]
+    assert [layer["view_centre"] for layer in layers] == [first_centre] + [None] * len(lines)
     for layer in layers:
         features = json_lines(f"{published}/map/features/layer_order={layer['layer_order']}")
         assert (len(features), sum("bbox" in item for item in features)) == (layer["features"], layer["drawn"])
-        assert layer["view_centre"] == [lines[0]["centre_lat"], lines[0]["centre_lon"]]
         if layer is points:
             assert list(features[0]["properties"]) == ["source_id", "source_type", "source_lat", "source_lon"]
         else:
