@@ -1,7 +1,6 @@
 """Models of sites and relations. Each is fitted from aggregates, so no group's rows gather in one task."""
 
 import datetime
-from itertools import combinations_with_replacement
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -19,11 +18,10 @@ from siteatlas.analysis.terms import (
 from siteatlas.operators.frames import derive
 from siteatlas.operators.joins import attach_totals, lookup, repeat_for_each
 from siteatlas.operators.keyed import dedupe_by_key, group_mean
+from siteatlas.operators.regression import least_squares
 from siteatlas.storage.scratch import materialize, materialize_counted
 
 WEEKDAYS = range(7)
-# A regressor counts as redundant if the others explain all but this share of its variance.
-COLLINEARITY_TOLERANCE = 1e-12
 
 
 def site_areas(sites: DataFrame, n_areas: int = 10, seed: int = 0) -> DataFrame:
@@ -32,7 +30,7 @@ def site_areas(sites: DataFrame, n_areas: int = 10, seed: int = 0) -> DataFrame:
     if n_points == 0:
         return points.selectExpr("*", "0 AS area_no", "x AS centre_x", "y AS centre_y")
     vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points)
-    model = KMeans(k=n_areas, seed=seed, maxIter=100, predictionCol="area_no").fit(vectors)
+    model = KMeans(k=n_areas, seed=seed, maxIter=100, tol=1e-7, predictionCol="area_no").fit(vectors)
     centres = {
         f"centre_{axis}": F.get(F.lit([float(value) for value in values]), "area_no")
         for axis, values in zip("xy", zip(*model.clusterCenters()))
@@ -45,7 +43,10 @@ def value2_lines(readings: DataFrame) -> DataFrame:
     parsed = readings.where("site_id IS NOT NULL").withColumns(numbers("value1", "value2"))
     fits = (
         parsed.selectExpr(
-            "site_id", "value2", "IF(value2 IS NULL, NULL, value1) AS paired", "IF(value2 IS NULL, value1, NULL) AS lone"
+            "site_id",
+            "value2",
+            "IF(value2 IS NULL, NULL, value1) AS paired",
+            "IF(value2 IS NULL, value1, NULL) AS lone",
         )
         .groupBy("site_id")
         .agg(
@@ -102,7 +103,8 @@ def strength_model(relations: DataFrame, readings: DataFrame, min_lines: int = 3
 
     A site's load is its mean value1. The coefficients and `rmse` are null where the fit isn't unique.
     """
-    loads = materialize(site_means(readings, ["value1"]).where("value1 > 0").select("site_id", F.ln("value1").alias("load")))
+    means = site_means(readings, ["value1"]).where("value1 > 0")
+    loads = materialize(means.selectExpr("site_id", "ln(value1) AS load"))
     lines = derive(drawable_relations(relations.where("rel_type IS NOT NULL")), **numbers("strength"))
     samples = lines.where("strength > 0").select(
         "rel_type",
@@ -117,37 +119,6 @@ def strength_model(relations: DataFrame, readings: DataFrame, min_lines: int = 3
     return fits.withColumnRenamed("n_rows", "n_lines").where(F.col("n_lines") >= min_lines)
 
 
-def least_squares(rows: DataFrame, by: str, regressors: list[str], outcome: str) -> DataFrame:
-    """Per group: `n_rows`, `intercept`, `b_<regressor>` and `rmse`, from one pass for means and covariances."""
-    names = [*regressors, outcome]
-    size, last = len(names), len(regressors)
-    upper = list(combinations_with_replacement(range(size), 2))
-    fits = rows.groupBy(by).agg(
-        F.count("*").alias("n_rows"),
-        *(F.avg(name).alias(f"mean_{i}") for i, name in enumerate(names)),
-        *(F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i, j in upper),
-    )
-    # The second term stops floating-point noise in a constant regressor from passing as variance.
-    noise = f"{COLLINEARITY_TOLERANCE} * (c_{{0}}_{{0}} + {COLLINEARITY_TOLERANCE} * pow(mean_{{0}}, 2)) AS noise_{{0}}"
-    fits = fits.selectExpr("*", *map(noise.format, range(last)))
-
-    # Gaussian elimination of the covariance matrix. It leaves the residual variance in the last corner, and
-    # a pivot that is only noise turns everything after it null.
-    for k in range(last):
-        pivot = f"IF(c_{k}_{k} > noise_{k}, c_{k}_{k}, NULL)"
-        fits = fits.withColumns(
-            {f"c_{i}_{j}": F.expr(f"c_{i}_{j} - c_{k}_{i} * c_{k}_{j} / {pivot}") for i, j in upper if i > k}
-        )
-    for k in reversed(range(last)):
-        explained = "".join(f" - c_{k}_{j} * b_{names[j]}" for j in range(k + 1, last))
-        coefficient = f"IF(c_{last}_{last} IS NULL, NULL, (c_{k}_{last}{explained}) / c_{k}_{k})"
-        fits = fits.withColumn(f"b_{names[k]}", F.expr(coefficient))
-
-    intercept = f"mean_{last}" + "".join(f" - b_{name} * mean_{i}" for i, name in enumerate(regressors))
-    coefficients = (f"b_{name}" for name in regressors)
-    return fits.selectExpr(by, "n_rows", f"{intercept} AS intercept", *coefficients, f"sqrt(abs(c_{last}_{last})) AS rmse")
-
-
 def classify_sites(readings: DataFrame, relations: DataFrame, held_out: Column, min_days: int = 14) -> DataFrame:
     """Predict each site's type from the shape of its week, learning from the sites that relations give a type.
 

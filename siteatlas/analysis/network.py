@@ -75,7 +75,9 @@ def length_bands(relations: DataFrame, bands_m: Sequence[int] = LENGTH_BANDS_M)
     lines = typed.select("rel_type", relation_length_m().alias("length_m"), number("strength").alias("strength"))
     band = F.coalesce(*(F.when(F.col("length_m") >= start, start) for start in sorted(bands_m, reverse=True)))
     bands = lines.groupBy("rel_type", band.alias("band_from_m")).agg(
-        F.count("*").alias("n_lines"), F.avg("length_m").alias("mean_length_m"), F.avg("strength").alias("mean_strength")
+        F.count("*").alias("n_lines"),
+        F.avg("length_m").alias("mean_length_m"),
+        F.avg("strength").alias("mean_strength"),
     )
     of_type = Window.partitionBy("rel_type")
     share = F.sum("n_lines").over(of_type.orderBy("band_from_m")) / F.sum("n_lines").over(of_type)

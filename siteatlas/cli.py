@@ -8,9 +8,10 @@ from pyspark.sql import SparkSession
 
 from siteatlas.errors import InputError
 from siteatlas.functions.geometry import SUPPORTED_SRIDS, WGS84
-from siteatlas.jobs import folders
 from siteatlas.jobs.entity_report import run_entity_report
 from siteatlas.jobs.exports import export_csv, export_tables
+from siteatlas.jobs.folder_maps import map_folders
+from siteatlas.jobs.folder_reports import align_folders, report_folders
 from siteatlas.jobs.relation_map import export_relation_map
 from siteatlas.jobs.snapshots import align_snapshot_folder
 from siteatlas.plans.catalog import named_queries
@@ -18,6 +19,7 @@ from siteatlas.schema import CSV_ENCODING
 from siteatlas.session import get_session
 from siteatlas.sources.files import read_files
 from siteatlas.sources.inputs import read_ids, read_relations
+from siteatlas.storage.scratch import scratch_scope
 from siteatlas.storage.versions import current_folder
 
 _INPUT = "a Parquet table, or a path or pattern ending in .xlsx or .csv"
@@ -57,18 +59,18 @@ def _map(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report_folders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run `report` for every working folder."""
-    folders.report_folders(read_files(spark, args.root, "*.xlsx"), read_files(spark, args.root, "*.csv"), args.output)
+    report_folders(read_files(spark, args.root, "*.xlsx"), read_files(spark, args.root, "*.csv"), args.output)
 
 
 def _align_folders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run `align` for every working folder, into one Parquet table."""
     inputs = (read_files(spark, args.root, pattern) for pattern in ("*.xlsx", "*.csv"))
-    folders.align_folders(*inputs, args.output, strict=args.strict)
+    align_folders(*inputs, args.output, strict=args.strict)
 
 
 def _map_folders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run `map` for every working folder."""
-    folders.map_folders(read_files(spark, args.root, "*.csv"), args.output)
+    map_folders(read_files(spark, args.root, "*.csv"), args.output)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -100,7 +102,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     spark = get_session()
     try:
-        args.run(spark, args)
+        with scratch_scope(spark):
+            args.run(spark, args)
     except InputError as error:
         print(f"siteatlas: {error}", file=sys.stderr)
         return 1

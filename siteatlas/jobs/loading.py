@@ -17,6 +17,7 @@ from siteatlas.schema import (
     ID_SHEET,
     ID_SHEET_TITLE_ROWS,
     READING_HEADERS,
+    RELATION_FILE_HEADERS,
     RELATION_HEADERS,
     RELATION_NUMBERS,
     SITE_HEADERS,
@@ -62,7 +63,7 @@ def load_relation_files(files: DataFrame, output: str, *, strict: bool = False)
     The two type columns stay named after their headers, `target_type` and `target_type_1`, so that the table
     can be checked against the files. The first describes the source.
     """
-    loaded = read_csv_files(files, list(RELATION_HEADERS.values()), exact=True)
+    loaded = read_csv_files(files, list(RELATION_FILE_HEADERS.values()), exact=True)
     as_headed = {"source_type": "target_type", "target_type": "target_type_1"}
     headers = {as_headed.get(name, name): header for name, header in RELATION_HEADERS.items()}
     typed = select_as(loaded.rows, headers, keep=_RECORD).withColumns(numbers(*RELATION_NUMBERS))

@@ -9,20 +9,19 @@ from siteatlas.functions.globe import is_valid_position
 from siteatlas.functions.names import Names
 from siteatlas.functions.text import number
 from siteatlas.operators.alignment import align_snapshots
-from siteatlas.operators.frames import derive, union_all
+from siteatlas.operators.frames import derive
 from siteatlas.operators.joins import lookup
 from siteatlas.operators.keyed import dedupe_by_key
 from siteatlas.schema import CSV_ENCODING, MEASURES, READING_HEADERS, SNAPSHOT_NAMES
 from siteatlas.session import run_together
-from siteatlas.sinks.csv import read_csv_bom, write_csv_bom
+from siteatlas.sinks.csv import write_csv_bom
 from siteatlas.sources.csv_scan import list_file_names, scan_csv
 from siteatlas.storage import versions
-from siteatlas.storage.scratch import materialize, materialize_counted
+from siteatlas.storage.scratch import materialize, materialize_counted, write_table
 from siteatlas.storage.upserts import UpsertTable
 
 MAX_FILES_PER_MERGE = 1_000
 
-_SNAPSHOT_REPORT = "file_name STRING, site_id STRING, lat STRING, lon STRING, n_rows BIGINT, value1 DOUBLE, value2 DOUBLE"
 _READING_KEY = ("site_id", "obs_day")
 _CURRENT_READING = (*_READING_KEY, *MEASURES, "lat", "lon", "file_name")
 
@@ -50,10 +49,10 @@ def report_new_snapshots(ids: DataFrame, sites: DataFrame, files: DataFrame, row
     spark, names = files.sparkSession, files.select("file_name")
     reported = versions.read_accumulated(spark, output, "files")
     pending, n_pending = materialize_counted(names if reported is None else names.join(reported, "file_name", "anti"))
-    if n_pending:
-        reports = snapshot_reports(ids, sites, pending, rows)
-        headed = materialize(reports.withColumnsRenamed({**READING_HEADERS, "n_rows": "ROWS"}))
+    if n_pending or reported is None:
         with versions.publish(spark, output) as folder:
+            reports = write_table(snapshot_reports(ids, sites, pending, rows), f"{folder}/rows")
+            headed = reports.withColumnsRenamed({**READING_HEADERS, "n_rows": "ROWS"})
             run_together(
                 spark,
                 lambda: write_csv_bom(headed, f"{folder}/csv", groups=pending),
@@ -62,11 +61,9 @@ def report_new_snapshots(ids: DataFrame, sites: DataFrame, files: DataFrame, row
     return n_pending
 
 
-def read_snapshot_reports(spark: SparkSession, output: str) -> DataFrame:
-    """All the reports that `report_new_snapshots` has written."""
-    none = spark.createDataFrame([], _SNAPSHOT_REPORT).limit(0)
-    runs = (read_csv_bom(spark, f"{run.folder}/csv", none.schema) for run in versions.published(spark, output))
-    return union_all([none, *runs])
+def read_snapshot_reports(spark: SparkSession, output: str) -> DataFrame | None:
+    """All the reports that `report_new_snapshots` has made, from their Parquet copy; None before its first run."""
+    return versions.read_accumulated(spark, output, "rows")
 
 
 def current_readings(spark: SparkSession, location: str) -> UpsertTable:

@@ -47,12 +47,6 @@ def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, quoted(key)) if len(rows.inputFiles()) < cores else rows
 
 
-def gather_groups(rows: DataFrame, by: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
-    """Bring each group's rows together for a write with a folder per group. A large group takes several tasks."""
-    keys = [quoted(name) for name in by]
-    return rows.hint("rebalance", *keys).sortWithinPartitions(*keys, *map(quoted, order_by))
-
-
 def rows_as_json(rows: DataFrame) -> list[str]:
     """Fetch a table that the caller has bounded in size, for `array_literal`."""
     return [text for (text,) in rows.select(F.to_json(F.struct("*"))).collect()]

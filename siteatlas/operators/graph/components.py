@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from siteatlas.operators.joins import lookup
 from siteatlas.session import ship_with_tasks
-from siteatlas.storage.scratch import materialize_counted
+from siteatlas.storage.scratch import materialize_measured
 
 ship_with_tasks(__name__)
 
@@ -29,14 +29,14 @@ def connected_components(edges: DataFrame, max_edges_in_memory: int = MAX_EDGES_
 
     Edges must have no null end. An edge from a node to itself just introduces the node.
     """
-    levels = [_local_roots(edges, max_edges_in_memory)[0]]
+    levels = []
     while True:
-        ties = lookup(levels[-1], _lowest_roots(levels[-1]), "node", "inner").where("root != component")
-        ties = ties.selectExpr("root AS src", "component AS dst").distinct()
-        roots, n_roots = _local_roots(ties, max_edges_in_memory)
-        if n_roots == 0:
-            break
+        roots, n_chunks = _local_roots(edges, max_edges_in_memory)
         levels.append(roots)
+        if n_chunks <= 1:
+            break
+        ties = lookup(roots, _lowest_roots(roots), "node", "inner").where("root != component")
+        edges = ties.selectExpr("root AS src", "component AS dst").distinct()
 
     labels = _lowest_roots(levels.pop())
     for roots in reversed(levels):
@@ -50,7 +50,7 @@ def _lowest_roots(roots: DataFrame) -> DataFrame:
 
 
 def _local_roots(edges: DataFrame, limit: int) -> tuple[DataFrame, int]:
-    """Each `node` with its `root` in every task that holds one of its edges."""
+    """Each `node` with its `root` in every chunk that holds one of its edges, and the number of chunks."""
     node_type = edges.schema["src"].dataType.simpleString()
     # Rebalancing keeps a node's edges together, but spreads those of a hub over several tasks.
     both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").hint("rebalance", "src")
@@ -60,7 +60,8 @@ def _local_roots(edges: DataFrame, limit: int) -> tuple[DataFrame, int]:
         for chunk in _chunks(batches, limit):
             yield from _contract(chunk).to_batches()
 
-    return materialize_counted(ranked.mapInArrow(contract, f"node {node_type}, root {node_type}"))
+    roots = ranked.mapInArrow(contract, f"node {node_type}, root {node_type}, opens_chunk boolean")
+    return materialize_measured(roots, F.count_if("opens_chunk"))
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
@@ -88,4 +89,4 @@ def _contract(edges: pa.Table) -> pa.Table:
             root = root[root]
         apart = root[src] != root[dst]
         src, dst = root[src[apart]], root[dst[apart]]
-    return pa.table({"node": nodes, "root": nodes.take(root)})
+    return pa.table({"node": nodes, "root": nodes.take(root), "opens_chunk": np.arange(len(nodes)) == 0})

@@ -1,56 +1,55 @@
-"""Weighted PageRank."""
+"""Weighted PageRank.
+
+Whatever part of a score doesn't travel over a link is shared out equally: the undamped part, and all of a node
+without targets. That total would make every iteration wait for a sum over the one before. So it is held by an
+extra node, the pool, and a node's score is what it received over links plus its share of the pool. The pool's
+own links lead where those shares would go next. An iteration is then one join and one aggregate, and several
+run as one Spark job, which shuffles the links once.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteatlas.operators.joins import lookup
-from siteatlas.storage.scratch import materialize, materialize_counted, materialize_measured
+from siteatlas.storage.scratch import materialize, materialize_counted
+
+ITERATIONS_PER_JOB = 5
 
-MAX_LINKS_PER_SLICE = 100_000
+_POOL = -1
 
 
-def pagerank(
-    edges: DataFrame, iterations: int, damping: float = 0.85, max_links_per_slice: int = MAX_LINKS_PER_SLICE
-) -> DataFrame:
+def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """Each `node` with its `score` after exactly `iterations`, from equal scores. Scores add up to 1.
 
-    `edges` has one row per directed pair, with a positive `weight`. The links are partitioned once, so an
-    iteration shuffles only scores. A node with very many links has them cut into slices, and its score is
-    sent to each slice.
+    `edges` has one row per directed pair, with a positive `weight`.
     """
     edges = materialize(edges)
     ends = edges.selectExpr("stack(2, src, weight, dst, NULL) AS (node, weight)")
-    nodes, n_nodes = materialize_counted(
-        ends.groupBy("node").agg(
-            F.sum("weight").alias("out_weight"), F.ceil(F.count("weight") / max_links_per_slice).alias("n_slices")
-        )
-    )
-    if n_nodes == 0:
-        return nodes.select("node", F.lit(0.0).alias("score"))
-
-    shares = lookup(edges, nodes.withColumnRenamed("node", "src"), "src").selectExpr(
-        "src", "pmod(xxhash64(dst), n_slices) AS slice", "dst AS node", "weight / out_weight AS share"
-    )
-    links = lookup(shares, nodes.select("node", "n_slices"), "node")
-    links = links.repartition("src", "slice").sortWithinPartitions("src", "slice").persist()
-
-    # A score is what the node received over links plus a `base` that is the same for all. The base spreads
-    # whatever didn't travel over a link: the undamped part, and the scores of nodes without targets.
-    received, base = nodes.select("node", "n_slices", F.lit(0.0).alias("received")), 1 / n_nodes
-    try:
-        for _ in range(iterations):
-            received, total = materialize_measured(_pass_on(links, received, base, damping), F.sum("received"))
-            base = (1 - total) / n_nodes
-    finally:
-        links.unpersist()
-    scored = nodes.join(received, "node", "left")
-    return scored.select("node", (F.coalesce("received", F.lit(0.0)) + base).alias("score"))
-
-
-def _pass_on(links: DataFrame, received: DataFrame, base: float, damping: float) -> DataFrame:
-    senders = received.where("n_slices > 0").selectExpr(
-        "node AS src", "explode(sequence(0L, n_slices - 1)) AS slice", "received"
+    totals = ends.groupBy("node").agg(F.sum("weight").alias("out_weight"))
+    # Iterations move numbers instead of names. Being written once, the numbers can't change on a retry.
+    nodes, n_nodes = materialize_counted(totals.withColumn("number", F.monotonically_increasing_id()))
+    links = _links(edges, nodes, n_nodes, damping)
+
+    held = edges.sparkSession.range(1, numPartitions=1).selectExpr(f"bigint({_POOL}) AS src", "1D AS amount")
+    for done in range(1, iterations + 1):
+        sent = lookup(links, held, "src", "inner")
+        held = sent.groupBy(F.col("dst").alias("src")).agg(F.expr("sum(share * amount) AS amount"))
+        if done % ITERATIONS_PER_JOB == 0 or done == iterations:
+            held = materialize(held)
+
+    pool = held.where(f"src = {_POOL}").select("amount").scalar()
+    received = nodes.join(held.toDF("number", "amount"), "number", "left")
+    return received.select("node", (F.expr("coalesce(amount, 0)") + pool / n_nodes).alias("score"))
+
+
+def _links(edges: DataFrame, nodes: DataFrame, n_nodes: int, damping: float) -> DataFrame:
+    """The `share` of its amount that each node, and the pool, passes to each other."""
+    numbered = lookup(edges, nodes.selectExpr("node AS src", "number AS sender", "out_weight"), "src")
+    numbered = lookup(numbered, nodes.selectExpr("node AS dst", "number AS receiver"), "dst")
+    direct = numbered.selectExpr("sender AS src", "receiver AS dst", f"{damping}D * weight / out_weight AS share")
+    to_pool = nodes.selectExpr("number", f"bigint({_POOL})", f"IF(out_weight IS NULL, 1, 1 - {damping}D)")
+    from_nodes = materialize(direct.union(to_pool))
+    from_pool = from_nodes.groupBy(F.expr(f"bigint({_POOL}) AS src"), "dst").agg(
+        F.expr(f"sum(share) / {n_nodes} AS share")
     )
-    passed_on = F.expr("coalesce(sum(share * received), 0)") + F.sum("share") * base
-    sent = links.join(senders, ["src", "slice"], "left")
-    return sent.groupBy("node", "n_slices").agg((passed_on * damping).alias("received"))
+    return from_nodes.union(materialize(from_pool))

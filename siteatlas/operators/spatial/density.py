@@ -29,7 +29,7 @@ def density_clusters(points: DataFrame, radius_m: float, min_neighbours: int) ->
     n_columns = columns_for(radius_m / math.sqrt(2) * 0.999)
     points = materialize(points.withColumn("home", cell_of(n_columns)))
     spots = points.groupBy("home", *_SPOT).agg(F.count("*").alias("n_points"), F.min("id").alias("first_id"))
-    spots = materialize(_mark_cores(spots, radius_m, n_columns, min_neighbours + 1))
+    spots = materialize(_mark_cores(materialize(spots), radius_m, n_columns, min_neighbours + 1))
 
     cores = spots.where("is_core")
     cells = materialize(_summarise_cells(cores))

@@ -23,7 +23,21 @@ from siteatlas.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (reports, tables, files, snapshots, geometry, layers, maps, quality, readings, network, proximity, models, streams)
+_MODULES = (
+    reports,
+    tables,
+    files,
+    snapshots,
+    geometry,
+    layers,
+    maps,
+    quality,
+    readings,
+    network,
+    proximity,
+    models,
+    streams,
+)
 
 
 def named_queries() -> dict[str, Query]:

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siteatlas.jobs import folders, loading
+from siteatlas.jobs import loading
+from siteatlas.jobs.folder_maps import map_folders
+from siteatlas.jobs.folder_reports import align_folders, report_folders
 from siteatlas.plans.tables import TAG_HEADER, TAG_VALUE
 from siteatlas.schema import MEASURES, READING_FILE, READING_HEADERS, RELATION_FILE, SITE_FILE, SNAPSHOT_FILES
 from siteatlas.sources.csv_files import audit_csv_files, infer_file_schemas
@@ -57,18 +59,18 @@ def tag_and_transcode_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each working folder's report, built from its raw files and exported."""
     inputs = read_tables(spark, data_dir, "workbook_files", "csv_files")
-    report = folders.report_folders(*inputs, new_location(spark, "entity_report_from_files"))
+    report = report_folders(*inputs, new_location(spark, "entity_report_from_files"))
     return report.selectExpr("folder", "row_no AS sheet_row", "site_id", "lat", "lon", *MEASURES)
 
 
 def align_snapshots_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each working folder's dated files, stacked and aligned to the ids of its workbook."""
     inputs = read_tables(spark, data_dir, "workbook_files", "csv_files")
-    return folders.align_folders(*inputs, new_location(spark, "align_snapshots_from_files"))
+    return align_folders(*inputs, new_location(spark, "align_snapshots_from_files"))
 
 
 def relation_map_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each working folder's relations with their style and both ends, exported as that folder's map."""
     files, output = read_table(spark, data_dir, "csv_files"), new_location(spark, "relation_map_from_files")
     ends = ("source.x1 AS x1", "source.y1 AS y1", "target.x1 AS x2", "target.y1 AS y2")
-    return folders.map_folders(files, output).selectExpr("folder", "feature_id", "layer", "color", "weight", *ends)
+    return map_folders(files, output).selectExpr("folder", "feature_id", "layer", "color", "weight", *ends)

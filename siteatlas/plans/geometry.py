@@ -70,7 +70,8 @@ def write_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     sites = read_table(spark, data_dir, "site_info")
     folder = export_geojson(with_site_point(sites), new_location(spark, "write_geojson"), "sites")
     features = read_geojson(spark, folder, sites.schema).withColumn("xy", F.col("coordinates").cast("array<double>"))
-    return features.selectExpr(*sites.columns, "geometry_type", "xy[0] AS x", "xy[1] AS y", "collection_name", "crs_name")
+    position = ("geometry_type", "xy[0] AS x", "xy[1] AS y")
+    return features.selectExpr(*sites.columns, *position, "collection_name", "crs_name")
 
 
 WRITE_GEOJSON_SQL = f"""

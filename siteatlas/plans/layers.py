@@ -23,13 +23,14 @@ def relation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every relation as a line, coloured by type and weighted by strength, exported as one layer per type."""
     relations, output = read_table(spark, data_dir, "relations"), new_location(spark, "relation_lines")
     lines = export_relation_map(relations, output, with_sources=False).lines
-    styled = lines.selectExpr("row_no", "feature_id", "rel_type AS layer", "layer_order", "color", "weight", "geometry.*")
-    return styled.drop("type", "srid")
+    ends = ("geometry.x1", "geometry.y1", "geometry.x2", "geometry.y2")
+    return lines.selectExpr("row_no", "feature_id", "rel_type AS layer", "layer_order", "color", "weight", *ends)
 
 
 RELATION_LINES_SQL = f"""
 SELECT row_no, {sql.FEATURE_ID} AS feature_id, rel_type AS layer, layer_order, color, {sql.weight("s")} AS weight,
-    if(has_line, x1, NULL) AS x1, if(has_line, y1, NULL) AS y1, if(has_line, x2, NULL) AS x2, if(has_line, y2, NULL) AS y2
+    if(has_line, x1, NULL) AS x1, if(has_line, y1, NULL) AS y1,
+    if(has_line, x2, NULL) AS x2, if(has_line, y2, NULL) AS y2
 FROM {sql.LINES} LEFT JOIN {sql.LEGEND} USING (rel_type)
 """
 

@@ -56,7 +56,8 @@ def viewport_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 VIEWPORT_LINES_SQL = f"""
-WITH lines AS (SELECT *, {sql.weight("s")} AS weight, nullif(x2 - x1, 0) AS dx, nullif(y2 - y1, 0) AS dy FROM {sql.LINES}),
+WITH lines AS (
+    SELECT *, {sql.weight("s")} AS weight, nullif(x2 - x1, 0) AS dx, nullif(y2 - y1, 0) AS dy FROM {sql.LINES}),
 spans AS (
     SELECT *, greatest(0, (if(dx > 0, 137, 139) - x1) / dx, (if(dy > 0, 35.5, 37) - y1) / dy) AS t1,
         least(1, (if(dx > 0, 139, 137) - x1) / dx, (if(dy > 0, 37, 35.5) - y1) / dy) AS t2

@@ -41,7 +41,8 @@ def two_way_relations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TWO_WAY_RELATIONS_SQL = f"""
-WITH directed AS (SELECT source_id, target_id, count(*) AS n, sum(s) AS s FROM {sql.LINES} GROUP BY source_id, target_id),
+WITH directed AS (
+    SELECT source_id, target_id, count(*) AS n, sum(s) AS s FROM {sql.LINES} GROUP BY source_id, target_id),
 ab AS (SELECT source_id AS site_a, target_id AS site_b, n, s FROM directed WHERE source_id < target_id),
 ba AS (SELECT target_id AS site_a, source_id AS site_b, n, s FROM directed WHERE source_id > target_id)
 SELECT site_a, site_b, coalesce(ab.n, 0) AS rows_ab, coalesce(ba.n, 0) AS rows_ba,

@@ -89,7 +89,9 @@ def relation_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RELATION_VALIDATION_SQL = f"""
 WITH lines AS {sql.LINES},
-ends AS (SELECT row_no, source_id AS site_id, x1 AS x, y1 AS y FROM lines UNION ALL SELECT row_no, target_id, x2, y2 FROM lines)
+ends AS (
+    SELECT row_no, source_id AS site_id, x1 AS x, y1 AS y FROM lines
+    UNION ALL SELECT row_no, target_id, x2, y2 FROM lines)
 SELECT row_no, 'missing_id' AS rule_name FROM ends WHERE site_id IS NULL
 UNION SELECT row_no, 'unknown_site' FROM ends ANTI JOIN site_info USING (site_id) WHERE site_id IS NOT NULL
 UNION SELECT row_no, 'bad_position' FROM lines WHERE NOT drawable

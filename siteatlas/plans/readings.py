@@ -34,7 +34,8 @@ span AS (SELECT unnest(generate_series(min(obs_day), max(obs_day), INTERVAL 1 DA
 missing AS (
     SELECT *, obs_day - (row_number() OVER (PARTITION BY site_id ORDER BY obs_day))::INT AS run
     FROM (SELECT * FROM {sql.LISTED}, span) ANTI JOIN dated USING (site_id, obs_day))
-SELECT site_id, min(obs_day) AS gap_start, max(obs_day) AS gap_end, count(*)::INT AS n_days FROM missing GROUP BY site_id, run
+SELECT site_id, min(obs_day) AS gap_start, max(obs_day) AS gap_end, count(*)::INT AS n_days
+FROM missing GROUP BY site_id, run
 """
 
 
@@ -51,7 +52,8 @@ WITH daily AS (
 runs AS (
     SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY obs_day)
         - row_number() OVER (PARTITION BY site_id, y, x ORDER BY obs_day) AS run FROM daily)
-SELECT site_id, min(obs_day) AS valid_from, lead(min(obs_day)) OVER (PARTITION BY site_id ORDER BY min(obs_day)) AS valid_to,
+SELECT site_id, min(obs_day) AS valid_from,
+    lead(min(obs_day)) OVER (PARTITION BY site_id ORDER BY min(obs_day)) AS valid_to,
     y AS lat, x AS lon, count(*) AS n_days
 FROM runs GROUP BY site_id, y, x, run
 """
@@ -76,7 +78,8 @@ def measurement_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MEASUREMENT_OUTLIERS_SQL = f"""
-SELECT site_id, obs_date, v1 AS value1, site_median, median(abs(v1 - site_median)) OVER (PARTITION BY site_id) AS site_mad
+SELECT site_id, obs_date, v1 AS value1, site_median,
+    median(abs(v1 - site_median)) OVER (PARTITION BY site_id) AS site_mad
 FROM (SELECT *, median(v1) OVER (PARTITION BY site_id) AS site_median FROM {sql.READINGS} WHERE site_id IS NOT NULL)
 QUALIFY site_mad > 0 AND abs(v1 - site_median) > 6 * site_mad
 """

@@ -69,7 +69,8 @@ def monthly_entity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MONTHLY_ENTITY_REPORT_SQL = f"""
-WITH dated AS (SELECT *, date_trunc('month', obs_day)::DATE AS month_start FROM {sql.READINGS} WHERE obs_day IS NOT NULL),
+WITH dated AS (
+    SELECT *, date_trunc('month', obs_day)::DATE AS month_start FROM {sql.READINGS} WHERE obs_day IS NOT NULL),
 monthly AS (
     SELECT site_id, month_start, count(obs_day) AS n_rows, avg(v1) AS value1, avg(v2) AS value2
     FROM (SELECT * FROM {sql.LISTED}, (SELECT DISTINCT month_start FROM dated))

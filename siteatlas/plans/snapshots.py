@@ -93,7 +93,7 @@ FROM versions LEFT JOIN shared USING (site_id, obs_day, file_name, previous_file
 
 
 def entity_report_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report once per dated file, each written as CSV of its own, as read back."""
+    """The report once per dated file, each exported as CSV of its own."""
     inputs = read_tables(spark, data_dir, "id_list", "site_info", "snapshot_files", "snapshot_rows")
     output = new_location(spark, "entity_report_per_snapshot")
     jobs.report_new_snapshots(*inputs, output)

@@ -1,5 +1,7 @@
 """The inputs: what their columns are called in tables and in delivered files, and where those files lie."""
 
+from siteatlas.functions.names import number_repeats
+
 MEASURES = ("value1", "value2")
 
 # Column name in a table -> header in a file, in file order.
@@ -13,19 +15,20 @@ READING_HEADERS = {
     "lat": "LAT",
     "lon": "LONG",
 }
-# Relation files head both site types TARGET_TYPE. The readers number the second one.
-RELATION_HEADERS = {
+# Relation files head both site types TARGET_TYPE. The readers call the second one TARGET_TYPE.1.
+RELATION_FILE_HEADERS = {
     "source_id": "SOURCE_ID",
     "source_type": "TARGET_TYPE",
     "source_lat": "SOURCE_LAT",
     "source_lon": "SOURCE_LONG",
     "target_id": "TARGET_ID",
-    "target_type": "TARGET_TYPE.1",
+    "target_type": "TARGET_TYPE",
     "target_lat": "TARGET_LAT",
     "target_lon": "TARGET_LONG",
     "rel_type": "TYPE",
     "strength": "RELATION",
 }
+RELATION_HEADERS = dict(zip(RELATION_FILE_HEADERS, number_repeats(RELATION_FILE_HEADERS.values())))
 RELATION_NUMBERS = ("source_lat", "source_lon", "target_lat", "target_lon", "strength")
 
 # `row_no` is a row's place in its source: unique and ascending, but with gaps.

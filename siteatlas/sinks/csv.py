@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siteatlas.operators.frames import gather_groups
 from siteatlas.operators.joins import lookup
+from siteatlas.sinks.grouping import gather_groups
 from siteatlas.sources.csv_scan import STRICT_OPTIONS
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 # A spreadsheet holds 1,048,576 rows.
 MAX_ROWS_PER_FILE = 1_000_000
 

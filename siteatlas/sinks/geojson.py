@@ -14,8 +14,8 @@ from pyspark.sql.types import ArrayType, StringType, StructType, VariantType
 
 from siteatlas.functions.geojson import feature, properties
 from siteatlas.functions.geometry import WGS84, checked_srid
-from siteatlas.operators.frames import gather_groups
 from siteatlas.session import ship_with_tasks
+from siteatlas.sinks.grouping import gather_groups
 
 ship_with_tasks(__name__)
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from siteatlas.functions.geojson import feature, properties
 from siteatlas.functions.names import Names, name_list
 from siteatlas.operators.extents import extents
-from siteatlas.operators.frames import gather_groups
 from siteatlas.session import run_together
+from siteatlas.sinks.grouping import gather_groups
 
 
 def layer_features(

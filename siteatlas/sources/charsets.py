@@ -3,10 +3,12 @@
 import codecs
 
 UTF8 = "UTF-8"
-REPLACEMENT_CHARACTER = "�"
+REPLACEMENT_CHARACTER = "\ufffd"
 
 # Without this setting Spark accepts only Unicode, ASCII and Latin-1.
 ALLOW_ALL_CHARSETS = "spark.sql.legacy.javaCharsets"
+# Without this one, `decode` fails the whole job on one invalid byte.
+REPLACE_INVALID_BYTES = "spark.sql.legacy.codingErrorAction"
 
 # To the JVM, "cp932" is an IBM code page that silently corrupts characters such as 髙, ① and ～.
 _JAVA_NAMES = {"cp932": "windows-31j", "utf-8": UTF8, "utf-8-sig": UTF8}

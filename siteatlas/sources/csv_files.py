@@ -14,12 +14,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteatlas.functions.names import number_repeats_in_array
+from siteatlas.functions.names import number_repeats, number_repeats_in_array
 from siteatlas.operators.casting import inferred_type
 from siteatlas.operators.frames import derive, use_all_cores
 from siteatlas.schema import CSV_ENCODING
 from siteatlas.session import scoped_settings
-from siteatlas.sources.charsets import ALLOW_ALL_CHARSETS, REPLACEMENT_CHARACTER, UTF8, java_charset
+from siteatlas.sources.charsets import (
+    ALLOW_ALL_CHARSETS,
+    REPLACE_INVALID_BYTES,
+    REPLACEMENT_CHARACTER,
+    UTF8,
+    java_charset,
+)
 from siteatlas.sources.files import Loaded
 
 # Every repetition is possessive, so matching takes linear time and no stack however long a file is.
@@ -57,15 +63,16 @@ def read_csv_files(
     if it is unsound or lacks one of `headers`; with `exact`, also if it has others or another order.
     An `optional` column is null where a file lacks it.
     """
-    required, wanted = F.lit(list(headers)), [*headers, *optional]
-    names = F.col("names")
-    missing = F.array_except(required, names)
+    required, header, names = number_repeats(headers), F.col("header"), F.col("names")
+    wanted = [*required, *optional]
+    missing = F.array_except(F.lit(required), names)
+    differs = F.lit(exact) & (header != F.lit(list(headers)))
     reason = (
         F.when(F.col("status") != "ok", F.col("status"))
         .when(F.size(missing) > 0, F.concat(F.lit("missing_columns: "), F.array_join(missing, ", ")))
-        .when(F.lit(exact) & (names != required), F.concat(F.lit("other_header: "), F.array_join(names, ", ")))
+        .when(differs, F.concat(F.lit("other_header: "), F.array_join(header, ", ")))
     )
-    named = _inspect(files, encoding).withColumn("names", number_repeats_in_array(F.col("header")))
+    named = _inspect(files, encoding).withColumn("names", number_repeats_in_array(header))
     places = F.transform(F.lit(wanted), lambda name: F.array_position(names, name).cast("int") - 1)
     judged = derive(named, reason=reason, places=places)
 
@@ -115,9 +122,9 @@ def _decode(files: DataFrame, encoding: str) -> DataFrame:
     charset = java_charset(encoding)
     if charset == UTF8:
         valid = F.try_validate_utf8(F.col("file_bytes").cast("string"))
-        return files.withColumn("text", F.regexp_replace(valid, r"\A﻿", ""))
-    # `decode` takes these settings when it is analysed: any charset, and U+FFFD instead of failing the job.
-    with scoped_settings(files.sparkSession, {ALLOW_ALL_CHARSETS: "true", "spark.sql.legacy.codingErrorAction": "true"}):
+        return files.withColumn("text", F.regexp_replace(valid, r"\A\ufeff", ""))
+    # `decode` takes these settings when it is analysed, so the session needn't keep them.
+    with scoped_settings(files.sparkSession, {ALLOW_ALL_CHARSETS: "true", REPLACE_INVALID_BYTES: "true"}):
         decoded = files.withColumn("text", F.decode("file_bytes", charset))
     return decoded.withColumn("text", F.when(~F.col("text").contains(REPLACEMENT_CHARACTER), F.col("text")))
 

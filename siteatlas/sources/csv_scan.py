@@ -18,7 +18,7 @@ STRICT_OPTIONS = {
     # A pruned scan doesn't notice records with too few or too many fields.
     "columnPruning": "false",
     # By default a quoted empty field is null too. With a marker that no text holds, only an unquoted one is.
-    "nullValue": "￿",
+    "nullValue": "\uffffnull",
 }
 
 

@@ -1,13 +1,16 @@
 """Many delivered files as one table of `file_path` and `file_bytes`, each file judged by itself."""
 
 import re
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteatlas.errors import InputError
+from siteatlas.session import run_together
 from siteatlas.storage import filesystem
+from siteatlas.storage.scratch import materialize
 
 
 class Loaded(NamedTuple):
@@ -29,6 +32,10 @@ class Loaded(NamedTuple):
         """The files that gave no rows, with the reason."""
         return self.files.where("reason IS NOT NULL")
 
+    def stored(self) -> "Loaded":
+        """This result computed once, for callers that read it several times."""
+        return Loaded(*run_together(self.rows.sparkSession, *(partial(materialize, part) for part in self)))
+
     def require_all_accepted(self) -> "Loaded":
         """This result itself, unless a file was rejected."""
         offender = self.rejected.first()

@@ -9,10 +9,11 @@ from functools import partial
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from siteatlas.errors import InputError
 from siteatlas.operators.frames import use_all_cores
 from siteatlas.schema import ID_SHEET, ID_SHEET_TITLE_ROWS
 from siteatlas.session import ship_with_tasks
@@ -21,7 +22,7 @@ from siteatlas.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
-# Each workbook gives one entry without a `sheet_row`, for its verdict, and one entry per data row.
+# Each workbook gives one entry without a `sheet_row`, for its verdict and header, and one entry per data row.
 _ENTRY = pa.schema(
     {
         "file_path": pa.string(),
@@ -32,7 +33,32 @@ _ENTRY = pa.schema(
     }
 )
 # What a damaged archive or part can raise.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, RuntimeError)
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    OSError,
+    RuntimeError,
+    ValueError,
+)
+
+
+def scan_workbooks(
+    spark: SparkSession, path: str, *, sheet: str | None = ID_SHEET, skip_rows: int = ID_SHEET_TITLE_ROWS
+) -> DataFrame:
+    """Read a workbook, or a folder or glob pattern of them, with all the columns that the first one has.
+
+    Unlike `read_workbooks`, this fails if a workbook can't be read or lacks one of those columns.
+    """
+    found = spark.read.load(path, format="binaryFile")
+    files = found.selectExpr("path AS file_path", "content AS file_bytes")
+    first = files.where(F.col("file_path") == found.agg(F.min("path")).scalar())
+    verdict = _unpack_all(first, [], [], sheet, skip_rows).where("sheet_row IS NULL").first()
+    if verdict is None or not verdict.cells:
+        raise InputError(f"Can't read {path}: {verdict and verdict.reason or 'no header'}")
+    return read_workbooks(files, verdict.cells, sheet=sheet, skip_rows=skip_rows).require_all_accepted().rows
 
 
 def read_workbooks(
@@ -51,9 +77,7 @@ def read_workbooks(
     The workbooks are opened once, when this is called.
     """
     wanted = [*headers, *optional]
-    unpack = partial(_unpack, sheet=sheet, header_row=skip_rows + 1, required=list(headers), wanted=wanted)
-    workbooks = use_all_cores(files.select("file_path", "file_bytes"), "file_path")
-    entries = materialize(workbooks.mapInArrow(unpack, from_arrow_schema(_ENTRY)))
+    entries = materialize(_unpack_all(files, list(headers), wanted, sheet, skip_rows))
     cells = (F.col("cells")[index].alias(name) for index, name in enumerate(wanted))
     return Loaded(
         rows=entries.where("sheet_row IS NOT NULL").select("file_path", "record_no", "sheet_row", *cells),
@@ -61,6 +85,14 @@ def read_workbooks(
     )
 
 
+def _unpack_all(
+    files: DataFrame, required: list[str], wanted: list[str], sheet: str | None, skip_rows: int
+) -> DataFrame:
+    unpack = partial(_unpack, sheet=sheet, header_row=skip_rows + 1, required=required, wanted=wanted)
+    workbooks = use_all_cores(files.select("file_path", "file_bytes"), "file_path")
+    return workbooks.mapInArrow(unpack, from_arrow_schema(_ENTRY))
+
+
 def _unpack(batches: Iterator[pa.RecordBatch], **layout) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
@@ -80,7 +112,7 @@ def _entries(content: bytes, sheet: str | None, header_row: int, required: list[
     if missing:
         return [{"reason": f"missing_columns: {', '.join(missing)}"}]
     data_rows = sorted(number for number in rows if number > header_row)
-    return [{"reason": None}] + [
+    return [{"cells": sorted(places, key=places.get)}] + [
         {"record_no": record_no, "sheet_row": number, "cells": [rows[number].get(places.get(name)) for name in wanted]}
         for record_no, number in enumerate(data_rows, 1)
     ]

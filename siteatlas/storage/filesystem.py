@@ -1,5 +1,9 @@
 """The few file operations that Spark has no Python API for, on any storage that Hadoop can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -33,3 +37,15 @@ def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, failing if there already is one."""
     filesystem, path = _locate(spark, location)
     filesystem.create(path, False).close()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new, unique name, and remove just that folder when the block ends."""
+    location = f"{parent}/temporary-{uuid.uuid4().hex}"
+    filesystem, path = _locate(spark, location)
+    filesystem.mkdirs(path)
+    try:
+        yield location
+    finally:
+        filesystem.delete(path, True)

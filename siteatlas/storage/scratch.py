@@ -2,13 +2,20 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from siteatlas.storage.filesystem import temporary_folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without that setting."""
@@ -24,7 +31,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_location(spark: SparkSession, name: str) -> str:
     """An unused location in this application's part of the shared folder."""
-    return f"{shared_folder(spark)}/siteatlas-{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or _application_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that the block writes when it ends. DataFrames made in it don't outlive it.
+
+    Outside any scope they stay, since a caller may read a returned DataFrame at any later time.
+    """
+    with temporary_folder(spark, _application_folder(spark)) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/siteatlas-{spark.sparkContext.applicationId}"
 
 
 def write_table(rows: DataFrame, location: str, partition_by: tuple[str, ...] = ()) -> DataFrame:

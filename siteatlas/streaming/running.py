@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from siteatlas.storage.scratch import new_location
+from siteatlas.storage.scratch import new_location, scratch_scope
 
 REPLAY_BATCHES = 3
 
@@ -23,8 +23,13 @@ def start(
 
     After a stop Spark hands over the last batch again, so `on_batch` must be safe to repeat.
     """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            on_batch(batch, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(process).trigger(**trigger)
     return writer.option("checkpointLocation", f"{location}/checkpoint").start()
 
 

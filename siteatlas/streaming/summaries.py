@@ -28,8 +28,8 @@ _SITE = ("site_id",)
 def maintain_daily_means(readings: DataFrame, location: str, interval: str | None = None) -> StreamingQuery:
     """Keep the mean measures per day and map cell, correcting past days when late readings come."""
     placed = at_valid_position(with_day(readings).where("obs_day IS NOT NULL"))
-    cells = placed.withColumns(
-        {cell: F.floor(F.col(name) * CELLS_PER_DEGREE).cast("int") for cell, name in (("cell_x", "lon"), ("cell_y", "lat"))}
+    cells = placed.selectExpr(
+        "*", f"int(floor(lon * {CELLS_PER_DEGREE})) AS cell_x", f"int(floor(lat * {CELLS_PER_DEGREE})) AS cell_y"
     )
     means = group_mean(cells, _DAY_AND_CELL, MEASURES, n_rows=F.count("*"))
     return _upsert_changes(means, location, _DAY_AND_CELL, interval)

@@ -63,7 +63,9 @@ def workbook_bytes(sheets, shared_strings=""):
     entries = "".join(f'<sheet name="{name}" r:id="link{index}"/>' for index, name in enumerate(sheets))
     # Parts are numbered backwards, so that a reader has to follow the links.
     parts = {f"link{index}": f"worksheets/sheet{len(sheets) - index}.xml" for index in range(len(sheets))}
-    links = "".join(f'<Relationship Id="{link}" Type="{_LINKS}/worksheet" Target="{part}"/>' for link, part in parts.items())
+    links = "".join(
+        f'<Relationship Id="{link}" Type="{_LINKS}/worksheet" Target="{part}"/>' for link, part in parts.items()
+    )
     links += f'<Relationship Id="strings" Type="{_LINKS}/sharedStrings" Target="/xl/sharedStrings.xml"/>'
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
@@ -82,14 +84,15 @@ def sheet_rows(rows, first_row=6):
     def cell(address, text):
         return "" if text is None else f'<c r="{address}" t="inlineStr"><is><t>{escape(text)}</t></is></c>'
 
-    return "".join(
-        f'<row r="{number}">' + "".join(cell(f"{letter}{number}", text) for letter, text in zip("ABCDEFGH", row)) + "</row>"
-        for number, row in enumerate(rows, first_row)
-    )
+    def cells(number, row):
+        return "".join(cell(f"{letter}{number}", text) for letter, text in zip("ABCDEFGH", row))
+
+    return "".join(f'<row r="{number}">{cells(number, row)}</row>' for number, row in enumerate(rows, first_row))
 
 
 def id_workbook(ids):
-    return workbook_bytes({"sample": sheet_rows([("ID", "MEMO"), *((site, f"memo {n}") for n, site in enumerate(ids))])})
+    rows = [(site, f"memo {n}") for n, site in enumerate(ids)]
+    return workbook_bytes({"sample": sheet_rows([("ID", "MEMO"), *rows])})
 
 
 def part_files(folder):

@@ -58,11 +58,15 @@ def make():
     memos = [None, "", " padded ", 'say "hi", twice', "back\\slash\\", "two\nlines", "two\r\nlines", "髙①😀", "m" * 9000]
     resent = [reading() for _ in range(60)]
     snapshot_rows = [
-        (name, *row) for name in [*FILES[:3], "stray.csv"] for row in rng.sample(resent, 45) + [reading() for _ in range(15)]
+        (name, *row)
+        for name in [*FILES[:3], "stray.csv"]
+        for row in rng.sample(resent, 45) + [reading() for _ in range(15)]
     ]
     return {
         "id_list": numbered([(site(), rng.choice(memos)) for _ in range(25)] + [("unknown", None), (" 002.0", None)]),
-        "site_info": numbered([(site(), *position()) for _ in range(45)] + [(f"quiet{n}", *position()) for n in range(15)]),
+        "site_info": numbered(
+            [(site(), *position()) for _ in range(45)] + [(f"quiet{n}", *position()) for n in range(15)]
+        ),
         "measurements": [reading() for _ in range(500)] + resent * 2,
         "snapshot_files": [(name, datetime.datetime(2026, 2, 5, hour)) for hour, name in enumerate(FILES)],
         "snapshot_rows": numbered(snapshot_rows),

@@ -57,7 +57,7 @@ def run(spark, output, capsys):
 
 
 def report_inputs(folder, readings="model/sample.csv"):
-    return ["--ids", f"{folder}/input/id.xlsx", "--sites", f"{folder}/model/info.csv", "--readings", f"{folder}/{readings}"]
+    return [f"--ids={folder}/input/id.xlsx", f"--sites={folder}/model/info.csv", f"--readings={folder}/{readings}"]
 
 
 def csv_records(folder):
@@ -115,7 +115,8 @@ def test_report_of_every_folder(run, folder, tmp_path):
 
 
 def test_malformed_measures_are_reported_or_stop_a_strict_run(spark, run, folder, tmp_path, output):
-    write_files(tmp_path / "root/tokyo", {"dirty.csv": b"ID,VALUE1,VALUE2\n1,N/A,2\n1,4,\n", "narrow.csv": b"ID,VALUE1\n1,2\n"})
+    files = {"dirty.csv": b"ID,VALUE1,VALUE2\n1,N/A,2\n1,4,\n", "narrow.csv": b"ID,VALUE1\n1,2\n"}
+    write_files(tmp_path / "root/tokyo", files)
     assert main(["report", *report_inputs(folder, "narrow.csv"), "--output", output]) == 1
     assert main(["report", *report_inputs(folder, "dirty.csv"), "--strict", "--output", output]) == 1
     assert versions.newest(spark, output) is None
@@ -127,14 +128,16 @@ def test_malformed_measures_are_reported_or_stop_a_strict_run(spark, run, folder
 def test_map(spark, run, folder):
     published = run("map", "--relations", f"{folder}/model/id_id_relation.csv")
     assert_tokyo_map(published)
-    assert sorted(json.loads(row.feature)["id"] for row in read_layer(spark, f"{published}/map", 1).collect()) == ["1", "2"]
+    second_layer = read_layer(spark, f"{published}/map", 1).collect()
+    assert sorted(json.loads(row.feature)["id"] for row in second_layer) == ["1", "2"]
 
 
 def test_map_of_every_folder(run, folder, tmp_path):
     published = run("map-folders", "--root", str(tmp_path / "root"))
     assert_tokyo_map(published)
-    first = min(json_lines(f"{published}/map/features"), key=lambda item: (item["layer_order"], item["id"]))["properties"]
-    assert [repr(first[name]) for name in ("SOURCE_ID", "TARGET_TYPE.1", "RELATION")] == ["1", "'B'", "100"]
+    first = min(json_lines(f"{published}/map/features"), key=lambda item: (item["layer_order"], item["id"]))
+    typed = [repr(first["properties"][name]) for name in ("SOURCE_ID", "TARGET_TYPE.1", "RELATION")]
+    assert typed == ["1", "'B'", "100"]
 
 
 def test_align(run, folder):

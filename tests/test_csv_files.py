@@ -32,7 +32,7 @@ def test_audit_agrees_with_a_plain_parser_on_all_short_files(spark, short_texts)
 
 
 def test_fields_agree_with_a_plain_parser_on_all_short_bodies(spark, short_texts):
-    contents = {f"{header}{index}": header + body for header in (b"X\n", b"X,Y\n") for index, body in enumerate(short_texts)}
+    contents = {repr(header + body): header + body for header in (b"X\n", b"X,Y\n") for body in short_texts}
     expected = [
         (path, number, *(record + [None])[:2])
         for path, content in contents.items()
@@ -43,7 +43,8 @@ def test_fields_agree_with_a_plain_parser_on_all_short_bodies(spark, short_texts
 
 def test_vendor_characters_and_leading_zeros_survive(spark):
     record = ("001", " 髙橋①表ソ～ｿｳﾁ\\")
-    assert_same_rows(read_csv_files(files(spark, a=csv_bytes("ID,名前", [record])), ["ID", "名前"]).rows, [("a", 1, *record)])
+    loaded = read_csv_files(files(spark, a=csv_bytes("ID,名前", [record])), ["ID", "名前"])
+    assert_same_rows(loaded.rows, [("a", 1, *record)])
 
 
 def test_a_long_file_needs_no_deep_stack(spark):
@@ -53,7 +54,9 @@ def test_a_long_file_needs_no_deep_stack(spark):
 
 
 def test_each_rejected_file_has_its_reason(spark):
-    delivered = files(spark, good=b"A,B\n", swapped=b"B,A\n1,2", short=b"A\n1", ragged=b"A,B\n1", bad=b"\x82 ", none=b"\n")
+    delivered = files(
+        spark, good=b"A,B\n", swapped=b"B,A\n1,2", short=b"A\n1", ragged=b"A,B\n1", bad=b"\x82 ", none=b"\n"
+    )
     loaded = read_csv_files(delivered, ["A", "B"], exact=True)
     assert dict(loaded.files.collect()) == {
         "good": None,
@@ -69,8 +72,8 @@ def test_each_rejected_file_has_its_reason(spark):
 
 
 def test_utf8_files_may_start_with_a_byte_order_mark(spark):
-    loaded = read_csv_files(files(spark, a="ID\n😀�".encode("utf-8-sig"), b=b"ID\n\xff"), ["ID"], encoding="utf-8")
-    assert_same_rows(loaded.rows, [("a", 1, "😀�")])
+    loaded = read_csv_files(files(spark, a="ID\n😀\ufffd".encode("utf-8-sig"), b=b"ID\n\xff"), ["ID"], encoding="utf-8")
+    assert_same_rows(loaded.rows, [("a", 1, "😀\ufffd")])
     assert_same_rows(loaded.rejected, [("b", "bad_encoding")])
 
 

@@ -45,7 +45,8 @@ def test_a_repeated_header_is_numbered_and_types_can_be_inferred(spark, tmp_path
 
 
 def test_row_order_survives_splitting_a_file(spark, tmp_path, many_ranges):
-    root = write_files(tmp_path, {f"{n}.csv": csv_bytes("N", [(n * 2000 + row,) for row in range(2000)]) for n in range(2)})
+    records = [(number,) for number in range(4000)]
+    root = write_files(tmp_path, {"a.csv": csv_bytes("N", records[:2000]), "b.csv": csv_bytes("N", records[2000:])})
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         rows = scan_csv(spark, root, order_column="row_no")
         assert_same_rows(rows, [(str(number), number) for number in range(4000)])

@@ -6,7 +6,8 @@ from urllib.parse import unquote
 
 from siteatlas.functions.names import number_repeats
 from siteatlas.functions.style import PALETTE
-from siteatlas.jobs import folders
+from siteatlas.jobs.folder_maps import map_folders
+from siteatlas.jobs.folder_reports import report_folders
 from siteatlas.plans import files as queries
 from siteatlas.sources.tables import read_table, read_tables
 from siteatlas.storage.versions import current_folder
@@ -27,8 +28,11 @@ def sound_files(data_dir, pattern):
 
 
 def by_name(data_dir, pattern, names, optional=()):
+    def picked(header, record):
+        return [record[header.index(name)] if name in header else None for name in (*names, *optional)]
+
     return {
-        path: [[record[header.index(name)] if name in header else None for name in (*names, *optional)] for record in records]
+        path: [picked(header, record) for record in records]
         for path, header, records in sound_files(data_dir, pattern)
         if set(names) <= set(header)
     }
@@ -108,7 +112,8 @@ def test_reports(spark, data_dir):
         if located is None or measured is None or not all(all_numbers(record[1:]) for record in measured):
             continue
         for row in rows:
-            spots, values = ([r[1:] for r in records if r[0] == row.site_id is not None] for records in (located, measured))
+            spots = [spot for site, *spot in located if site is not None and site == row.site_id]
+            values = [pair for site, *pair in measured if site is not None and site == row.site_id]
             means = (mean(number(pair[index]) for pair in values) for index in range(2))
             expected.append((folder, row.sheet_row, row.site_id, *(spots[0] if spots else (None, None)), *means))
     assert expected
@@ -119,7 +124,8 @@ def test_alignment(spark, data_dir):
     listed, expected = listed_rows(spark, data_dir), []
     for path, records in with_header(data_dir, SNAPSHOTS, READING_HEADER).items():
         for site in {row.site_id for row in listed[folder_of(path)]}:
-            for date, _, *rest in [record for record in records if record[1] == site is not None] or [[None] * 6]:
+            matches = [record for record in records if site is not None and record[1] == site]
+            for date, _, *rest in matches or [[None] * 6]:
                 expected.append((folder_of(path), path.rpartition("/")[2], site, date, *rest))
     assert_same_rows(queries.align_snapshots_from_files(spark, data_dir), expected)
 
@@ -149,7 +155,7 @@ def subfolders(folder):
 
 
 def test_each_sound_folder_gets_its_report_and_each_other_its_reason(spark, odd_dir, output):
-    report = folders.report_folders(*read_tables(spark, odd_dir, "workbook_files", "csv_files"), output)
+    report = report_folders(*read_tables(spark, odd_dir, "workbook_files", "csv_files"), output)
     published = current_folder(spark, output)
     failed = dict(spark.read.parquet(f"{published}/failed").collect())
     assert failed.pop("cut").startswith("input/id.xlsx: unreadable")
@@ -175,7 +181,7 @@ def test_each_sound_folder_gets_its_report_and_each_other_its_reason(spark, odd_
 
 
 def test_each_folders_map_has_its_line_layers_and_then_its_points(spark, odd_dir, output):
-    folders.map_folders(read_table(spark, odd_dir, "csv_files"), output)
+    map_folders(read_table(spark, odd_dir, "csv_files"), output)
     published = current_folder(spark, output)
     assert dict(spark.read.parquet(f"{published}/failed").collect()) == {
         "bad_measure/model/id_id_relation.csv": "malformed_number",
@@ -187,7 +193,8 @@ def test_each_folders_map_has_its_line_layers_and_then_its_points(spark, odd_dir
     layers = sorted(manifests["plain"], key=lambda layer: layer["layer_order"])
     assert [layer["geometry_type"] for layer in layers] == ["LineString"] * (len(layers) - 1) + ["Point"]
     features = json_lines(subfolders(f"{published}/map/features")["plain"])
-    assert [item["layer_order"] for item in features] == [n for n, layer in enumerate(layers) for _ in range(layer["features"])]
+    in_order = [order for order, layer in enumerate(layers) for _ in range(layer["features"])]
+    assert [item["layer_order"] for item in features] == in_order
     assert list(features[0]["properties"]) == [*number_repeats(RELATION_HEADER.split(",")), "color", "weight"]
     assert {name: type(value) for name, value in features[-1]["properties"].items()}.items() >= {
         ("TARGET_TYPE", str),

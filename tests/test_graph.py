@@ -62,14 +62,18 @@ def partition(labels):
 
 
 def test_components_of_the_relations(spark, data_dir):
-    edges = [(b if a is None else a, a if b is None else b) for a, b in relation_ends(data_dir) if (a, b) != (None, None)]
+    known_ends = ([end for end in ends if end is not None] for ends in relation_ends(data_dir))
+    edges = [(ends[0], ends[-1]) for ends in known_ends if ends]
     expected = [(node, min(group), len(group)) for node, group in plain_components(edges).items()]
     assert_same_rows(network.relation_components(spark, data_dir), expected)
 
 
 def test_components_when_no_task_sees_more_than_a_sliver_of_a_chain_or_hub(spark):
     edges = [(n, n + 1) for n in range(1_500)] + [(-1, -n) for n in range(2, 800)] + [(5_000, 5_000), (6_000, 6_001)]
-    slivers = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "20"}
+    slivers = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "20",
+    }
     with scoped_settings(spark, slivers):
         labels = connected_components(spark.createDataFrame(edges, ["src", "dst"]), max_edges_in_memory=20)
         assert partition(labels) == set(map(frozenset, plain_components(edges).values()))
@@ -95,10 +99,10 @@ def test_pagerank_of_the_relations(spark, odd_dir):
     assert_same_rows(network.relation_pagerank(spark, odd_dir), plain_pagerank(pair_strengths(odd_dir), 20))
 
 
-def test_pagerank_with_a_hub_cut_into_slices(spark):
+def test_pagerank_with_nodes_that_have_no_targets_or_no_sources(spark):
     weights = {(0, n): float(n) for n in range(1, 60)} | {(n, n % 7): 1.0 for n in range(7, 30)} | {(99, 0): 2.0}
     edges = spark.createDataFrame([(*pair, weight) for pair, weight in weights.items()], ["src", "dst", "weight"])
-    assert_same_rows(pagerank(edges, 3, max_links_per_slice=5), plain_pagerank(weights, 3))
+    assert_same_rows(pagerank(edges, 3), plain_pagerank(weights, 3))
 
 
 def test_communities_recover_cliques_joined_by_weak_ties(spark):

@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 
 from siteatlas.analysis.maps import sample_lines
-from siteatlas.analysis.models import forecast_value1, least_squares, site_areas
+from siteatlas.analysis.models import forecast_value1, site_areas
 from siteatlas.functions import text
+from siteatlas.operators.regression import least_squares
 from siteatlas.plans import models
 from siteatlas.plans.maps import approx_strength_breaks, sample_layer_lines
 from siteatlas.plans.readings import approx_reporting_sites
@@ -56,7 +57,8 @@ def test_forecast_beats_the_baseline_without_seeing_the_week(spark, larger_dir):
     assert_same_rows([row[:4] for row in rows], expected)
 
     known = [row for row in rows if row.actual is not None]
-    assert sum(abs(row.forecast - row.actual) for row in known) <= 0.8 * sum(abs(row.baseline - row.actual) for row in known)
+    errors = {name: sum(abs(row[name] - row.actual) for row in known) for name in ("forecast", "baseline")}
+    assert errors["forecast"] <= 0.8 * errors["baseline"]
     blind = forecast_value1(read_table(spark, larger_dir, "measurements").where(text.day("obs_date") <= last), last)
     assert_same_rows(blind.select("site_id", "obs_day", "forecast"), [(*row[:2], row.forecast) for row in rows])
 
@@ -66,7 +68,8 @@ def test_strength_model_equals_a_plain_least_squares_fit(spark, larger_dir):
     loads = {site: mean(group) for site, group in values.items() if site is not None}
     samples = []
     for row in stored_rows(larger_dir, "relations"):
-        ends, sizes = (position(*row[3:5]), position(*row[7:9])), (loads.get(row[1]), loads.get(row[5]), number(row[10]))
+        ends = position(*row[3:5]), position(*row[7:9])
+        sizes = loads.get(row[1]), loads.get(row[5]), number(row[10])
         if row[9] is not None and all(ends) and all(size and size > 0 for size in sizes):
             source, target, strength = map(math.log, sizes)
             samples.append((row[9], [1, source, target, math.log1p(distance(*ends) / 1000), strength]))
@@ -95,7 +98,8 @@ def test_classifier_beats_the_commonest_type_on_held_out_sites(spark, larger_dir
     known = {site: max(sorted(types), key=types.count) for site, types in claims.items()}
     regular = [site for site, values in daily_values(larger_dir).items() if len(values) >= 14]
     rows = models.site_type_classifier(spark, larger_dir).collect()
-    assert_same_rows([row[:3] for row in rows], [(site, known.get(site), site.endswith(("0", "5"))) for site in regular])
+    expected = [(site, known.get(site), site.endswith(("0", "5"))) for site in regular]
+    assert_same_rows([row[:3] for row in rows], expected)
 
     taught = Counter(row.known_type for row in rows if row.known_type and not row.held_out)
     assert {row.predicted_type for row in rows} <= set(taught)
@@ -112,7 +116,9 @@ def test_site_counts_are_within_five_percent(spark, request, folder):
     seen = [(day(date), site) for date, site, *_ in rows if site is not None and day(date)]
     first = min(seen)[0]
     periods = grouped(
-        (period, site) for date, site in seen for period in (("day", date), ("month", date.replace(day=1)), ("all", first))
+        (period, site)
+        for date, site in seen
+        for period in (("day", date), ("month", date.replace(day=1)), ("all", first))
     )
     estimates = approx_reporting_sites(spark, data_dir).collect()
     assert_same_rows([row[:3] for row in estimates], [(*period, len(sites)) for period, sites in periods.items()])

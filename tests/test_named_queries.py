@@ -1,28 +1,41 @@
 """Every named query against the SQL beside it, and on tables without rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from siteatlas.operators import ranking
 from siteatlas.plans.catalog import named_queries, sql_statement
 from tests.comparing import assert_matches_sql
 
 QUERIES = named_queries()
 STATED = [name for name, query in QUERIES.items() if sql_statement(query)]
-SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+CASES = [(name, folder) for folder in ("sample_dir", "odd_dir") for name in STATED]
+CASES += [(name, "empty_dir") for name in QUERIES]
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, data_dir, many_ranges, capsys, name):
+def check(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, sql_statement(QUERIES[name]), data_dir)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_takes_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
     if name in STATED:
-        assert_matches_sql(result, sql_statement(QUERIES[name]), empty_dir)
+        assert_matches_sql(result, sql_statement(QUERIES[name]), data_dir)
     else:
         assert result.collect() == []
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
+@pytest.fixture(scope="module")
+def checks(spark, request):
+    """The selected cases, running side by side: a query over tiny tables keeps only one core busy."""
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    folders = {folder: request.getfixturevalue(folder) for _, folder in selected}
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
+        patch.setattr(ranking, "MIN_ROWS_PER_RANGE", 10)
+        yield {(name, folder): pool.submit(check, spark, name, folders[folder]) for name, folder in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query(checks, case):
+    checks[case].result()

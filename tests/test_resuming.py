@@ -100,7 +100,8 @@ STREAMS = {
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_loses_and_doubles_nothing_over_stops(spark, odd_dir, output, name):
     maintain, read, (streamed, *static) = STREAMS[name]
-    inputs = [replay(spark, table_location(odd_dir, streamed)), *(read_table(spark, odd_dir, table) for table in static)]
+    inputs = [replay(spark, table_location(odd_dir, streamed))]
+    inputs += [read_table(spark, odd_dir, table) for table in static]
     with stopping(2, published=False):
         maintain(*inputs, output).awaitTermination()
     with stopping(3, published=True):

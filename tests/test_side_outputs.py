@@ -46,7 +46,8 @@ def test_the_history_needs_all_six_columns(spark, sample_dir):
 
 
 def test_one_zoom_can_be_read_alone(spark, sample_dir, output):
-    export_partitioned(tile_pyramid(*read_tables(spark, sample_dir, "site_info", "measurements")), output, "tiles", "zoom")
+    tiles = tile_pyramid(*read_tables(spark, sample_dir, "site_info", "measurements"))
+    export_partitioned(tiles, output, "tiles", "zoom")
     world = spark.read.parquet(f"{current_folder(spark, output)}/tiles/zoom=0")
     assert_same_rows(world.select("tile_x", "tile_y"), [(0, 0)])
 
@@ -56,7 +57,7 @@ def test_transcoded_files_end_with_the_tag(spark, output):
     transcode_reading_files(files, output, {"テスト": "あ"})
     published = current_folder(spark, output)
     longest = max((path.read_text("utf-8") for path in part_files(f"{published}/csv")), key=len)
-    assert longest == f"﻿FOLDER,{READING_HEADER},テスト\na,髙,1,2,3,4,5,あ\n"
+    assert longest == f"\ufeffFOLDER,{READING_HEADER},テスト\na,髙,1,2,3,4,5,あ\n"
     assert_same_rows(spark.read.parquet(f"{published}/rejected"), [("b/x.csv", "empty")])
 
 

@@ -14,7 +14,8 @@ from tests.brute_force import number, parse_csv
 from tests.building import json_documents, part_files, stored_rows
 from tests.comparing import assert_same_rows
 
-AWKWARD = [None, "", " a ", "a,b", '"', '""', "a\\", '\\"', "a\nb", "a\r\nb", "\r", "\t", "#x", "007", "髙😀", "x" * 70_000]
+AWKWARD = [None, "", " a ", "a,b", '"', '""', "a\\", '\\"', "a\nb", "a\r\nb", "\r", "\t", "#x"]
+AWKWARD += ["007", "髙😀", "x" * 70_000]
 
 
 def points(spark, n_points):
@@ -27,7 +28,7 @@ def test_each_csv_file_can_be_read_by_itself(spark, output):
     rows = spark.createDataFrame(records, ["名前", "n", "a.b"]).repartition(3)
     write_csv_bom(rows, output)
     parsed = [parse_csv(path.read_bytes(), "utf-8")[1] for path in part_files(output)]
-    assert [header for header, *_ in parsed] == [["﻿名前", "n", "a.b"]] * 3
+    assert [header for header, *_ in parsed] == [["\ufeff名前", "n", "a.b"]] * 3
     assert_same_rows([record for _, *body in parsed for record in body], records)
     assert_same_rows(read_csv_bom(spark, output, rows.schema), records)
 
@@ -37,6 +38,13 @@ def test_an_empty_table_gives_a_header_only_file(spark, output):
     assert [path.read_bytes() for path in part_files(folder)] == [b"\xef\xbb\xbfid\n"]
 
 
+def test_groups_whose_values_cannot_name_a_folder_stay_apart(spark, output):
+    names = ["", "a/b", "/" * 80, "長" * 200, "長" * 201]
+    rows = spark.createDataFrame(list(enumerate(names)), ["n", "group"])
+    write_csv_bom(rows, output, groups=rows.select("group"))
+    assert len({path.parent for path in part_files(output)}) == len(names)
+
+
 def test_a_first_header_that_needs_quotes_is_refused(spark, output):
     with pytest.raises(ValueError, match="byte-order mark"):
         write_csv_bom(spark.range(1).toDF("a,b"), output)
@@ -49,15 +57,16 @@ def test_every_geojson_file_is_a_complete_collection_of_bounded_size(spark, outp
     assert all(path.stat().st_size < 1_400 for path in part_files(output))
     labels = {(item["type"], item["name"], item["crs"]["properties"]["name"]) for item in collections}
     assert labels == {("FeatureCollection", 'a "name"', "urn:ogc:def:crs:EPSG::6668")}
-    features = sorted((feature for item in collections for feature in item["features"]), key=lambda f: f["properties"]["id"])
-    assert features == [
+    features = [feature for item in collections for feature in item["features"]]
+    assert sorted(features, key=lambda feature: feature["properties"]["id"]) == [
         {"type": "Feature", "geometry": {"type": "Point", "coordinates": [n, 35.5]}, "properties": {"id": n}}
         for n in range(50, 100)
     ]
 
 
 def test_nulls_and_values_that_json_lacks_are_written_as_null(spark, output):
-    rows = points(spark, 1).selectExpr("geometry", "string(NULL) AS text", "double('NaN') AS `a.b`", "double('-inf') AS c")
+    values = ("string(NULL) AS text", "double('NaN') AS `a.b`", "double('-inf') AS c")
+    rows = points(spark, 1).selectExpr("geometry", *values)
     features = [feature for item in json_documents(export_geojson(rows, output, "x")) for feature in item["features"]]
     assert features == [{"type": "Feature", "geometry": None, "properties": {"text": None, "a.b": None, "c": None}}]
 
@@ -82,7 +91,8 @@ def test_reprojection_is_idempotent_and_refuses_unknown_labels(spark):
 def test_features_carry_id_bounds_and_typed_properties(spark, data_dir):
     expected = {}
     for place, (row_no, *cells) in enumerate(sorted(stored_rows(data_dir, "relations"))):
-        typed = {name: number(cell) if name in RELATION_NUMBERS else cell for name, cell in zip(RELATION_HEADERS, cells)}
+        typed = dict(zip(RELATION_HEADERS, cells))
+        typed |= {name: number(typed[name]) for name in RELATION_NUMBERS}
         ends = [[typed[f"{end}_lon"], typed[f"{end}_lat"]] for end in ("source", "target")]
         expected[row_no] = {"type": "Feature", "id": str(place), "geometry": None, "properties": typed}
         if None not in ends[0] + ends[1]:

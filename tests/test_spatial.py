@@ -127,7 +127,8 @@ def test_clipping_keeps_direction_and_borders(spark):
         (1.5, 3.0, 3.0, 1.5): None,
         (3.0, 3.0, 3.0, 3.0): None,
     }
-    assert_same_rows(clip_to_box(spark.createDataFrame(list(cases), ENDS), Box(0, 0, 2, 2)), filter(None, cases.values()))
+    clipped = clip_to_box(spark.createDataFrame(list(cases), ENDS), Box(0, 0, 2, 2))
+    assert_same_rows(clipped, filter(None, cases.values()))
 
 
 def test_lines_that_run_alike_share_a_trunk_in_either_direction(spark):

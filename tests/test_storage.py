@@ -1,11 +1,12 @@
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from siteatlas.session import run_together
-from siteatlas.storage import versions
-from siteatlas.storage.scratch import materialize_counted, shared_folder
+from siteatlas.session import run_together, scoped_settings
+from siteatlas.storage import filesystem, versions
+from siteatlas.storage.scratch import materialize, materialize_counted, scratch_scope, shared_folder
 from siteatlas.storage.upserts import UpsertTable
 from tests.comparing import assert_same_rows
 
@@ -16,6 +17,16 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_scope_removes_only_its_own_scratch_tables(spark):
+    def written():
+        return materialize(spark.range(1)).inputFiles()[0]
+
+    before = written()
+    with scratch_scope(spark):
+        inside = [written(), *run_together(spark, written)]
+    assert [filesystem.exists(spark, path) for path in (before, *inside, written())] == [True, False, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -56,6 +67,15 @@ def test_upserts_replace_all_rows_of_a_key_before_and_after_compaction(spark, ou
     assert_same_rows(table.log("steps"), spark.range(len(steps)))
 
 
+def test_a_setting_holds_until_the_last_overlapping_scope_ends(spark):
+    name = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as later:
+        with scoped_settings(spark, {name: "7"}):
+            later.enter_context(scoped_settings(spark, {name: "7"}))
+        assert spark.conf.get(name) == "7"
+    assert spark.conf.get(name) == "0"
+
+
 def test_one_failing_action_fails_them_all(spark):
     assert run_together(spark, spark.range(2).count, spark.range(3).count) == [2, 3]
     with pytest.raises(ZeroDivisionError):

@@ -27,7 +27,8 @@ def test_number_agrees_with_its_definition_on_all_short_texts(spark):
 
 
 def test_day_takes_only_real_dates(spark):
-    calendar = [f"{year}/{month}/{date}" for year in ("0001", "1582", "1900", "2024") for month in range(14) for date in range(33)]
+    years = ("0001", "1582", "1900", "2024")
+    calendar = [f"{year}/{month}/{date}" for year in years for month in range(14) for date in range(33)]
     texts = [*calendar, *odd_tables.DAYS, *odd_tables.NOT_DAYS, "2026/1/2 3", "２０２６/1/2", "9999/12/31"]
     assert evaluate(spark, day, texts) == [brute_force.day(text) for text in texts]
 

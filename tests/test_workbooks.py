@@ -5,9 +5,9 @@ import pytest
 from siteatlas import InputError
 from siteatlas.jobs.loading import load_id_workbooks
 from siteatlas.plans.files import read_excel
-from siteatlas.sources.workbooks import read_workbooks
+from siteatlas.sources.workbooks import read_workbooks, scan_workbooks
 from siteatlas.storage import versions
-from tests.building import id_workbook, sheet_rows, table, workbook_bytes, write_tables
+from tests.building import id_workbook, sheet_rows, table, workbook_bytes, write_files, write_tables
 from tests.comparing import assert_same_rows
 
 
@@ -36,8 +36,18 @@ def test_cells_of_every_kind_stay_in_their_columns(spark, tmp_path):
 def test_sheet_and_skipped_rows_are_parameters(spark):
     sheets = {name: sheet_rows([("K",), (name,)], first_row=2) for name in ("first", "second")}
     files = workbooks(spark, a=workbook_bytes(sheets))
-    assert_same_rows(read_workbooks(files, ["K"], sheet="second", skip_rows=1).rows, [("a", 3, "second")])
-    assert_same_rows(read_workbooks(files, ["K"], sheet=None, skip_rows=1).rows, [("a", 3, "first")])
+    assert_same_rows(read_workbooks(files, ["K"], sheet="second", skip_rows=1).rows, [("a", 1, 3, "second")])
+    assert_same_rows(read_workbooks(files, ["K"], sheet=None, skip_rows=1).rows, [("a", 1, 3, "first")])
+
+
+def test_workbooks_on_storage_take_their_columns_from_the_first(spark, tmp_path):
+    grids = {"a.xlsx": [("名前", None, "a.b"), ("x", "stray", "1")], "b.xlsx": [("a.b", "名前"), ("2", "y")]}
+    root = write_files(tmp_path, {name: workbook_bytes({"sample": sheet_rows(grid)}) for name, grid in grids.items()})
+    rows = scan_workbooks(spark, f"{root}/*.xlsx").drop("file_path", "record_no", "sheet_row")
+    assert rows.columns == ["名前", "a.b"]
+    assert_same_rows(rows, [("x", "1"), ("y", "2")])
+    with pytest.raises(InputError, match="missing_sheet"):
+        scan_workbooks(spark, root, sheet="other")
 
 
 def test_unsound_workbooks_are_listed_or_fail_a_strict_run(spark, output):
@@ -56,4 +66,9 @@ def test_unsound_workbooks_are_listed_or_fail_a_strict_run(spark, output):
     assert_same_rows(load_id_workbooks(files, output), [("good", 7, "1", "memo 0")])
     rejected = spark.read.parquet(f"{versions.current_folder(spark, output)}/rejected").collect()
     reasons = {path: reason.partition(":")[0] for path, reason in rejected}
-    assert reasons == {"cut": "unreadable", "torn": "unreadable", "other": "missing_sheet", "shifted": "missing_columns"}
+    assert reasons == {
+        "cut": "unreadable",
+        "torn": "unreadable",
+        "other": "missing_sheet",
+        "shifted": "missing_columns",
+    }
