@@ -56,29 +56,30 @@ def _singletons(graph: DataFrame, total: float) -> tuple[DataFrame, float]:
 
 
 def _move(graph: DataFrame, members: DataFrame, total: float, sweep: int) -> DataFrame:
-    volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
-    placed = lookup(members, volumes, "community")
-    offers = placed.selectExpr("node AS dst", "community AS offer", "volume AS offer_volume")
-    ties = (
-        lookup(graph.where("src != dst"), offers, "dst", "inner")
-        .groupBy(F.col("src").alias("node"), "offer")
-        .agg(F.sum("weight").alias("tie"), F.max("offer_volume").alias("offer_volume"))
-    )
-    options = lookup(ties, members, "node", "inner")
-    is_own = F.col("offer") == F.col("community")
-    pull = F.col("tie") - F.col("degree") * F.col("offer_volume") / total
-    best = options.groupBy("node").agg(
-        F.max(F.when(is_own, F.col("tie"))).alias("own_tie"),
-        F.max(F.when(~is_own, F.struct(pull.alias("pull"), "offer_volume", "offer"))).alias("best"),
+    """One sweep. A community's `pull` on a node is the modularity that it gains by having the node."""
+    others_volume = F.col("volume") - F.expr("IF(offer = community, degree, 0)")
+    pull = F.col("tie") - F.col("degree") * others_volume / total
+    options = lookup(_ties(graph, members), members, "node", "inner").withColumn("pull", pull)
+    choices = options.groupBy("node", "degree").agg(
+        F.expr("max(struct(pull, volume, offer)) FILTER (WHERE offer = community) AS own"),
+        F.expr("max(struct(pull, volume, offer)) AS best"),
     )
-    hold = F.coalesce("own_tie", F.lit(0.0)) - F.col("degree") * (F.col("volume") - F.col("degree")) / total
     # If all nodes moved at once, neighbours would swap places for ever. So a node may always join a larger
     # community, but a smaller one only when its coin for this sweep says so.
-    upward = F.expr("best.offer_volume > volume OR (best.offer_volume = volume AND best.offer < community)")
+    upward = F.expr("best.volume > own.volume OR (best.volume = own.volume AND best.offer < own.offer)")
     coin = (F.xxhash64("node", F.lit(sweep)) > 0) & F.lit(sweep > 0)
-    moves = (F.col("best.pull") > hold) & (upward | coin)
-    chosen = F.when(moves, F.col("best.offer")).otherwise(F.col("community"))
-    return placed.join(best, "node", "left").select("node", "degree", chosen.alias("community"))
+    moves = F.expr("best.pull > own.pull") & (upward | coin)
+    chosen = F.when(moves, F.col("best.offer")).otherwise(F.col("own.offer"))
+    return choices.select("node", "degree", chosen.alias("community"))
+
+
+def _ties(graph: DataFrame, members: DataFrame) -> DataFrame:
+    """Each node's `tie` to every community on `offer`, which includes its own, and that community's `volume`."""
+    volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
+    offers = lookup(members, volumes, "community").selectExpr("node AS dst", "community AS offer", "volume")
+    neighbours = graph.where("src != dst").union(members.selectExpr("node", "node", "0D"))
+    per_offer = lookup(neighbours, offers, "dst").groupBy(F.col("src").alias("node"), "offer")
+    return per_offer.agg(F.sum("weight").alias("tie"), F.max("volume").alias("volume"))
 
 
 def _contract(graph: DataFrame, members: DataFrame) -> DataFrame:

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteatlas.functions.names import Names, name_list, quoted
-from siteatlas.operators.frames import array_literal, rows_as_json
+from siteatlas.operators.frames import array_literal, rows_as_json, union_all
+from siteatlas.session import shuffle_partitions
 from siteatlas.storage.scratch import materialize
 
 ITEMS_PER_PAGE = 2_000
+ROWS_PER_BLOCK = 1_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left", suffix: str = "_right") -> DataFrame:
@@ -28,13 +30,41 @@ def lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left", suff
     """
     keys = name_list(on)
     route = F.xxhash64(*map(quoted, keys))
-    clashes = {name: name + suffix for name in table.columns if name in rows.columns and name not in keys}
-    table = table.withColumnsRenamed(clashes) if clashes else table
+    table = _rename_clashes(table, rows, keys, suffix)
     joined = rows.withColumn("_route", route).join(table.withColumn("_route", route), [*keys, "_route"], how)
     attached = [] if how in ("semi", "anti") else [name for name in table.columns if name not in keys]
     return joined.selectExpr(*map(quoted, [*rows.columns, *attached]))
 
 
+def join_in_blocks(left: DataFrame, right: DataFrame, on: Names, suffix: str = "_right") -> DataFrame:
+    """An inner join in which a key may have many rows on both sides. Each side is read twice.
+
+    Adaptive execution goes by the bytes that enter a task and can't see that few rows make many matches. So a
+    key's rows are cut into blocks on both sides, and the pairs of blocks are spread over a fixed number of tasks.
+    """
+    keys = name_list(on)
+    right = _rename_clashes(right, left, keys, suffix)
+    sides = {"_left": left, "_right": right}
+    tagged = union_all(rows.selectExpr(*map(quoted, keys), f"'{side}' AS _side") for side, rows in sides.items())
+    counts = (F.expr(f"ceil(count_if(_side = '{side}') / {ROWS_PER_BLOCK}) AS {side}") for side in sides)
+    n_blocks = materialize(tagged.groupBy(*map(quoted, keys)).agg(*counts).where("_left > 0 AND _right > 0"))
+    n_tasks = shuffle_partitions(left.sparkSession)
+
+    def in_blocks(side: str, other: str) -> DataFrame:
+        own_block = F.pmod(F.xxhash64(*map(quoted, sides[side].columns)), side)
+        placed = lookup(sides[side], n_blocks, keys, "inner").withColumn(side, own_block)
+        repeated = placed.withColumn(other, F.expr(f"explode(sequence(0L, {other} - 1))"))
+        return repeated.repartition(n_tasks, *map(quoted, [*keys, *sides]))
+
+    blocks = in_blocks("_right", "_left").hint("merge")
+    return in_blocks("_left", "_right").join(blocks, [*keys, *sides]).drop(*sides)
+
+
+def _rename_clashes(table: DataFrame, other: DataFrame, keys: list[str], suffix: str) -> DataFrame:
+    clashes = {name: name + suffix for name in table.columns if name in other.columns and name not in keys}
+    return table.withColumnsRenamed(clashes) if clashes else table
+
+
 def attach_totals(rows: DataFrame, totals: DataFrame, by: Names = ()) -> DataFrame:
     """Give every row the totals of its group, or without `by` the single row of `totals`."""
     if by:

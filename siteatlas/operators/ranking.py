@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from siteatlas.functions.names import Names, column, name_list, quoted
 from siteatlas.operators.frames import array_literal
+from siteatlas.session import shuffle_partitions
 from siteatlas.storage.scratch import materialize_counted
 
 MIN_ROWS_PER_RANGE = 5_000
@@ -66,7 +67,7 @@ def with_sort_range(rows: DataFrame, order_by: Names, name: str, n_rows: int | N
 def _cuts(rows: DataFrame, order_by: Names, n_rows: int | None) -> list[str]:
     """The key that opens each range, as JSON, from a sample of bounded size."""
     n_rows = rows.count() if n_rows is None else n_rows
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     n_ranges = min(n_rows // MIN_ROWS_PER_RANGE, partitions * RANGES_PER_PARTITION, MAX_RANGES)
     if n_ranges < 2:
         return [_LEAST_KEY]

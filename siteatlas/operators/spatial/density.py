@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteatlas.functions.globe import EARTH_RADIUS_M, distance_m
+from siteatlas.operators.frames import derive
 from siteatlas.operators.graph.components import connected_components
-from siteatlas.operators.joins import lookup
+from siteatlas.operators.joins import join_in_blocks, lookup
 from siteatlas.operators.spatial.grid import cell_of, cells_within, columns_for
 from siteatlas.storage.scratch import materialize
 
@@ -62,11 +63,9 @@ def _mark_cores(spots: DataFrame, radius_m: float, n_columns: int, min_points: i
 
 
 def _summarise_cells(cores: DataFrame) -> DataFrame:
-    """Per cell: the box around its core spots, and one of them as its delegate."""
+    """Per cell: its smallest core id and the box around its core spots."""
     return cores.groupBy(F.col("home").alias("cell")).agg(
         F.min("first_id").alias("first_id"),
-        F.min_by("lat", "first_id").alias("delegate_lat"),
-        F.min_by("lon", "first_id").alias("delegate_lon"),
         F.min("lat").alias("south"),
         F.max("lat").alias("north"),
         F.min("lon").alias("west"),
@@ -77,33 +76,31 @@ def _summarise_cells(cores: DataFrame) -> DataFrame:
 def _link_cells(cores: DataFrame, cells: DataFrame, radius_m: float, n_columns: int) -> DataFrame:
     """The pairs of cells that hold two core spots near each other, and each cell with itself.
 
-    Most links show when a spot is near the other cell's delegate. Only for the remaining pairs are spots
-    compared with spots, and only those that are near the other cell's box.
+    Nearly every link shows between the two spots that are closest to each other's box. Only for the remaining
+    pairs of cells are more spots compared, and only those that are near the other cell's box.
     """
     probes = cells_within(cores.select("home", *_SPOT), radius_m, n_columns).where("cell != home")
     facing = materialize(
-        lookup(probes, cells, "cell", "inner")
-        .where(_may_reach_box(radius_m))
-        .select(
-            F.least("home", "cell").alias("src"),
-            F.greatest("home", "cell").alias("dst"),
-            "home",
-            *_SPOT,
-            (distance_m("lat", "lon", "delegate_lat", "delegate_lon") <= radius_m).alias("is_proof"),
-        )
+        derive(lookup(probes, cells, "cell", "inner"), gap_m=_gap_to_box_m())
+        .where(F.col("gap_m") <= radius_m)
+        .selectExpr("least(home, cell) AS src", "greatest(home, cell) AS dst", "home", "gap_m", *_SPOT)
     )
-    proven = facing.where("is_proof").select(*_LINK).distinct()
-    undecided = lookup(facing, proven, _LINK, "anti")
-    far_side = undecided.where("home = dst").selectExpr("src AS s", "dst AS d", "lat AS far_lat", "lon AS far_lon")
-    touches = F.expr("src = s AND dst = d") & (distance_m("lat", "lon", "far_lat", "far_lon") <= radius_m)
-    found = undecided.where("home = src").join(far_side, touches, "semi").select(*_LINK).distinct()
-    return proven.union(found).union(cells.select("cell", "cell"))
+    closest = (F.expr(f"min(struct(gap_m, lat, lon)) FILTER (WHERE home = {end}) AS at_{end}") for end in _LINK)
+    fronts = facing.groupBy(*_LINK).agg(*closest)
+    fronts = fronts.selectExpr(*_LINK, "at_src.*", "at_dst.lat AS lat_right", "at_dst.lon AS lon_right")
+    touches = distance_m("lat", "lon", "lat_right", "lon_right") <= radius_m
+    verdicts = materialize(fronts.select(*_LINK, touches.alias("is_proven")))
 
+    undecided = lookup(facing, verdicts.where("NOT is_proven"), _LINK, "semi")
+    compared = join_in_blocks(undecided.where("home = src"), undecided.where("home = dst"), _LINK)
+    found = compared.where(touches).select(*_LINK).distinct()
+    return verdicts.where("is_proven").select(*_LINK).union(found).union(cells.select("cell", "cell"))
 
-def _may_reach_box(radius_m: float) -> Column:
-    """A lower bound on the haversine from the spot to any position in the box, compared with the radius."""
+
+def _gap_to_box_m() -> Column:
+    """A lower bound on the distance from the spot to any position in the box."""
     lat_gap = "greatest(south - lat, lat - north, 0)"
     lon_gap = "IF(lon BETWEEN west AND east, 0, least(pmod(west - lon, 360), pmod(lon - east, 360)))"
     narrowest = "cos(radians(lat)) * cos(radians(greatest(abs(south), abs(north))))"
-    bound = F.expr(f"pow(sin(radians({lat_gap}) / 2), 2) + {narrowest} * pow(sin(radians({lon_gap}) / 2), 2)")
-    return bound <= math.sin(radius_m / EARTH_RADIUS_M / 2) ** 2 * 1.000001
+    haversine = f"pow(sin(radians({lat_gap}) / 2), 2) + {narrowest} * pow(sin(radians({lon_gap}) / 2), 2)"
+    return F.expr(f"2 * {EARTH_RADIUS_M} * asin(sqrt({haversine}) * 0.999999D)")

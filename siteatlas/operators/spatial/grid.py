@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from siteatlas.functions.globe import EARTH_RADIUS_M, distance_m
 from siteatlas.functions.names import quoted
 from siteatlas.operators.frames import derive
-from siteatlas.operators.joins import lookup
+from siteatlas.operators.joins import join_in_blocks
 
 EQUATOR_M = 2 * math.pi * EARTH_RADIUS_M
-MAX_POINTS_PER_SLICE = 256
 
 
 def columns_for(side_m: float) -> int:
@@ -49,20 +48,11 @@ def cells_within(points: DataFrame, radius_m: float | str, n_columns: int | str)
 def pairs_within(points: DataFrame, others: DataFrame, radius_m: float) -> DataFrame:
     """Every point with each of the `others` at most `radius_m` away, and their `distance_m`.
 
-    The others' position comes as `lat_right` and `lon_right`. Their rows must be distinct, and they are read
-    twice. A crowded cell is cut into slices, so that no join key has more than a few hundred partners.
+    The others' position comes as `lat_right` and `lon_right`. Both tables are read twice.
     """
     n_columns = columns_for(radius_m)
-    placed = others.withColumn("cell", cell_of(n_columns))
-    occupied = placed.groupBy("cell").agg(F.ceil(F.count("*") / MAX_POINTS_PER_SLICE).alias("n_slices"))
-    own_slice = F.pmod(F.xxhash64(*map(quoted, others.columns)), "n_slices")
-    sliced = lookup(placed, occupied, "cell", "inner").withColumn("slice", own_slice).drop("n_slices")
-
-    # Few bytes of points make many pairs, so they are spread by count, not by size.
-    spread = points.repartition(int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    probes = lookup(cells_within(spread, radius_m, n_columns), occupied, "cell", "inner")
-    probes = probes.withColumn("slice", F.expr("explode(sequence(0L, n_slices - 1))")).drop("n_slices")
-    candidates = lookup(probes, sliced, ["cell", "slice"], "inner").drop("cell", "slice")
+    probes = cells_within(points, radius_m, n_columns)
+    candidates = join_in_blocks(probes, others.withColumn("cell", cell_of(n_columns)), "cell").drop("cell")
     measured = derive(candidates, distance_m=distance_m("lat", "lon", "lat_right", "lon_right"))
     return measured.where(F.col("distance_m") <= radius_m)
 

@@ -6,18 +6,15 @@ from siteatlas.plans import sql_terms as sql
 from siteatlas.sources.tables import read_table, read_tables, table_location
 from siteatlas.storage.scratch import new_location
 from siteatlas.streaming import listed, summaries
-from siteatlas.streaming.running import replay
-
-
-def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return replay(spark, table_location(data_dir, name))
+from siteatlas.streaming.running import backfill
 
 
 def stream_entity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report kept current as dated rows arrive, without reading earlier readings again."""
     static = read_tables(spark, data_dir, "id_list", "site_info", "measurements")
     location = new_location(spark, "stream_entity_report")
-    listed.maintain_report(_stream(spark, data_dir, "snapshot_rows"), *static, location).awaitTermination()
+    table = table_location(data_dir, "snapshot_rows")
+    backfill(spark, table, lambda stream: listed.maintain_report(stream, *static, location))
     return listed.read_report(spark, location)
 
 
@@ -34,7 +31,8 @@ def stream_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed ids' readings ingested as they arrive, each re-sent one stored only once."""
     ids = read_table(spark, data_dir, "id_list")
     location = new_location(spark, "stream_snapshot_ingest")
-    listed.maintain_readings(_stream(spark, data_dir, "snapshot_rows"), ids, location).awaitTermination()
+    table = table_location(data_dir, "snapshot_rows")
+    backfill(spark, table, lambda stream: listed.maintain_readings(stream, ids, location))
     return listed.read_readings(spark, location)
 
 
@@ -47,7 +45,8 @@ WHERE obs_day IS NOT NULL AND site_id IN {sql.LISTED}
 def stream_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily means per quarter-degree cell, kept current however late readings come."""
     location = new_location(spark, "stream_daily_means")
-    summaries.maintain_daily_means(_stream(spark, data_dir, "measurements"), location).awaitTermination()
+    table = table_location(data_dir, "measurements")
+    backfill(spark, table, lambda stream: summaries.maintain_daily_means(stream, location))
     return summaries.read_daily_means(spark, location)
 
 
@@ -61,7 +60,8 @@ FROM {sql.READINGS} WHERE obs_day IS NOT NULL AND {sql.valid("y", "x")} GROUP BY
 def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's newest reading, kept current for a live map, and how long the site has been silent."""
     location = new_location(spark, "stream_latest_readings")
-    summaries.maintain_latest_readings(_stream(spark, data_dir, "snapshot_rows"), location).awaitTermination()
+    table = table_location(data_dir, "snapshot_rows")
+    backfill(spark, table, lambda stream: summaries.maintain_latest_readings(stream, location))
     return summaries.read_latest_readings(spark, location)
 
 
@@ -75,7 +75,8 @@ QUALIFY row_number() OVER (PARTITION BY site_id ORDER BY obs_day DESC, file_name
 def stream_layer_legend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relation map's legend kept current as relations arrive."""
     location = new_location(spark, "stream_layer_legend")
-    summaries.maintain_legend(_stream(spark, data_dir, "relations"), location).awaitTermination()
+    table = table_location(data_dir, "relations")
+    backfill(spark, table, lambda stream: summaries.maintain_legend(stream, location))
     return summaries.read_legend(spark, location)
 
 

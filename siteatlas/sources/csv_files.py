@@ -28,10 +28,15 @@ from siteatlas.sources.charsets import (
 )
 from siteatlas.sources.files import Loaded
 
+MAX_UNCUT_BYTES = 500_000
+RECORDS_PER_BLOCK = 10_000
+
 # Every repetition is possessive, so matching takes linear time and no stack however long a file is.
 _FIELD = r'(?:(?:"[^"]*+")++|(?!")[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+)'
 _RECORD_END = r"(?:\r?\n|\z)"
-_NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+){_RECORD_END}"
+_RECORD = rf"(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+){_RECORD_END}"
+_NEXT_RECORD = rf"\G{_RECORD}"
+_NEXT_BLOCK = rf"\G(?:{_RECORD}){{1,{RECORDS_PER_BLOCK}}}+"
 _NEXT_FIELD = rf"\G({_FIELD}),"
 # A whole file in which every record has %d commas between its fields.
 _SOUND_FILE = rf"\A(?:\r?\n|{_FIELD}(?:,{_FIELD}){{%d}}+{_RECORD_END})*+\z"
@@ -134,11 +139,16 @@ def _records() -> Column:
 
 
 def _split(sound_files: DataFrame, carried: str) -> DataFrame:
-    """One row per record with its still quoted `fields`. The header has `record_no` 0."""
-    records = sound_files.select("file_path", carried, F.posexplode(_records()).alias("record_no", "record"))
-    return records.select(
-        "file_path", carried, F.col("record_no").cast("bigint"), _fields(F.col("record")).alias("fields")
-    )
+    """One row per record with its still quoted `fields`. The header has `record_no` 0.
+
+    Files differ greatly in size, so large ones are cut into blocks of records and all are dealt out evenly.
+    """
+    is_small = F.octet_length("text") <= MAX_UNCUT_BYTES
+    pieces = F.when(is_small, F.array("text")).otherwise(F.regexp_extract_all("text", F.lit(_NEXT_BLOCK), 0))
+    blocks = sound_files.select("file_path", carried, F.posexplode(pieces).alias("block", "text"))
+    records = blocks.hint("rebalance", "file_path", "block").select("*", F.posexplode(_records()))
+    record_no = F.expr(f"block * {RECORDS_PER_BLOCK}L + pos AS record_no")
+    return records.select("file_path", carried, record_no, _fields(F.col("col")).alias("fields"))
 
 
 def _fields(record: Column) -> Column:

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from siteatlas.session import SHUFFLE_PARTITIONS, scoped_settings, shuffle_partitions
 from siteatlas.storage.scratch import new_location, scratch_scope
 
 REPLAY_BATCHES = 3
@@ -33,8 +34,20 @@ def start(
     return writer.option("checkpointLocation", f"{location}/checkpoint").start()
 
 
+def backfill(spark: SparkSession, table: str, maintain: Callable[[DataFrame], StreamingQuery]) -> None:
+    """Replay the Parquet table at `table` through a new stream, and wait for it to finish.
+
+    Adaptive execution can't merge a stream's partitions and each one writes state files in every batch, so a
+    small table gets no more of them than it has splits, or the cluster has cores.
+    """
+    useful = max(spark.read.parquet(table).rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    with scoped_settings(spark, {SHUFFLE_PARTITIONS: str(min(shuffle_partitions(spark), useful))}):
+        query = maintain(replay(spark, table))
+    query.awaitTermination()
+
+
 def replay(spark: SparkSession, location: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-    """All the rows of a Parquet table as a stream of about `n_batches` batches, to backfill a streaming result.
+    """All the rows of a Parquet table as a stream of about `n_batches` batches.
 
     A batch is a set of whole files, so a table with too few is first copied into smaller ones.
     """

@@ -5,6 +5,7 @@ from fractions import Fraction
 
 import pytest
 
+from siteatlas.operators import joins
 from siteatlas.operators.spatial import grid
 from siteatlas.operators.spatial.density import density_clusters
 from siteatlas.operators.spatial.nearest import nearest_neighbours
@@ -70,7 +71,7 @@ def plain_cells(*ends):
 
 @pytest.mark.parametrize("radius", [700, 3_000_000])
 def test_pairs_within_a_radius(spark, scattered, monkeypatch, radius):
-    monkeypatch.setattr(grid, "MAX_POINTS_PER_SLICE", 16)
+    monkeypatch.setattr(joins, "ROWS_PER_BLOCK", 16)
     points = as_points(spark, scattered)
     pairs = grid.pairs_within(points, points, radius).select("id", "id_right").collect()
     near = [(a, b) for a, b in itertools.product(scattered, repeat=2) if distance(scattered[a], scattered[b]) <= radius]
@@ -95,6 +96,16 @@ def test_density_clusters(spark, scattered, radius):
     assert_same_rows(density_clusters(as_points(spark, scattered), radius, 3), expected)
 
 
+@pytest.mark.parametrize("with_bridge", [False, True])
+def test_cells_whose_facing_spots_are_too_far_apart_are_still_compared(spark, with_bridge):
+    metres = [(10, 345), (12, 340), (14, 335), (16, 330), (345, 760), (343, 765), (341, 770), (339, 775)]
+    metres += [(340, 320 if with_bridge else 20), (12, 1050)]
+    spots = {f"s{index}": (north / 111_195, east / 111_195 - 180) for index, (north, east) in enumerate(metres)}
+    expected = list(plain_density(spots, 500, 3))
+    assert len({cluster for *_, cluster in expected}) == (1 if with_bridge else 2)
+    assert_same_rows(density_clusters(as_points(spark, spots), 500, 3), expected)
+
+
 def test_density_clusters_of_the_sites(spark, odd_dir):
     assert_same_rows(site_density_clusters(spark, odd_dir), plain_density(placed_sites(odd_dir), 500, 3))
 
