@@ -11,19 +11,20 @@ from siteatlas.functions.names import column, columns
 from siteatlas.functions.text import clean_id, number
 from siteatlas.operators.frames import derive, union_all
 from siteatlas.operators.joins import lookup
+from siteatlas.operators.ranking import first_rows
 from siteatlas.schema import RELATION_HEADERS, RELATION_NUMBERS
 
 
 def preview(tables: Mapping[str, DataFrame], n_rows: int = 5) -> DataFrame:
     """The first rows of each named table by `row_no`, with their other cells joined by `|`."""
 
-    def first_rows(name: str, table: DataFrame) -> DataFrame:
+    def head(name: str, table: DataFrame) -> DataFrame:
         cells = (F.coalesce(cell.cast("string"), F.lit("null")) for cell in columns(table.drop("row_no").columns))
-        head = table.orderBy("row_no").limit(n_rows)
-        return head.select(F.lit(name).alias("table_name"), "row_no", F.concat_ws("|", *cells).alias("cells"))
+        rows = first_rows(table, "row_no", n_rows)
+        return rows.select(F.lit(name).alias("table_name"), "row_no", F.concat_ws("|", *cells).alias("cells"))
 
     rank = F.row_number().over(Window.partitionBy("table_name").orderBy("row_no"))
-    heads = union_all(first_rows(name, table) for name, table in tables.items())
+    heads = union_all(head(name, table) for name, table in tables.items())
     return heads.select("table_name", rank.alias("row_rank"), "row_no", "cells")
 
 

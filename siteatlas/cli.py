@@ -4,6 +4,7 @@ import argparse
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from siteatlas.errors import InputError
@@ -104,7 +105,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             args.run(spark, args)
-    except InputError as error:
+    except (InputError, AnalysisException) as error:
         print(f"siteatlas: {error}", file=sys.stderr)
         return 1
     print(current_folder(spark, args.output))

@@ -29,6 +29,11 @@ def checked_srid(srid: int) -> int:
     return srid
 
 
+def crs_name(srid: int) -> str:
+    """How GeoJSON names a coordinate system."""
+    return f"urn:ogc:def:crs:EPSG::{checked_srid(srid)}"
+
+
 def _geometry(kind: Column, x1: Column, y1: Column, x2: Column, y2: Column, srid: int) -> Column:
     ends = (x1.alias("x1"), y1.alias("y1"), x2.alias("x2"), y2.alias("y2"))
     return F.struct(kind.alias("type"), *ends, F.lit(checked_srid(srid)).alias("srid"))

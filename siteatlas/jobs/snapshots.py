@@ -93,7 +93,9 @@ def merge_snapshots(files: DataFrame, rows: DataFrame, location: str, max_files:
     if n_waiting == 0:
         return 0
     taken = waiting.orderBy("arrived_at", "file_name").limit(max_files).select("file_name", "arrived_at")
-    delivered = rows.join(F.broadcast(taken), "file_name", "semi").select("file_name", *READING_HEADERS)
+    # As constants, the few names let the scan skip the rows of all other files.
+    (names,) = taken.agg(F.collect_list("file_name")).first()
+    delivered = rows.where(F.col("file_name").isin(names)).select("file_name", *READING_HEADERS)
 
     # The base measurements lose to any file, so only the stored rows that came from files are read.
     claim = [*_READING_KEY, "file_name"]

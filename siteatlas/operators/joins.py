@@ -29,6 +29,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left", suff
     and leaves `rows` where they are, instead of first shuffling them into one partition per key.
     """
     keys = name_list(on)
+    if any(dict(rows.dtypes)[key] != dict(table.dtypes)[key] for key in keys):
+        raise TypeError(f"The key {', '.join(keys)} must have the same type on both sides")
     route = F.xxhash64(*map(quoted, keys))
     table = _rename_clashes(table, rows, keys, suffix)
     joined = rows.withColumn("_route", route).join(table.withColumn("_route", route), [*keys, "_route"], how)

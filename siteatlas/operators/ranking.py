@@ -49,6 +49,15 @@ def with_feature_ids(rows: DataFrame, order_by: Names) -> DataFrame:
     return with_position(rows, order_by, "feature_id").withColumn("feature_id", F.expr("string(feature_id)"))
 
 
+def first_rows(rows: DataFrame, order_by: str, n_rows: int) -> DataFrame:
+    """The first rows by a unique, non-null column.
+
+    That column alone is read to find the last of them, which lets the scan skip nearly all of the others.
+    """
+    key = column(order_by)
+    return rows.where(key <= rows.select(key).orderBy(key).limit(n_rows).agg(F.max(key)).scalar())
+
+
 def categories_in_order(rows: DataFrame, category: str, order_by: str, name: str) -> DataFrame:
     """The distinct non-null values of `category`, numbered from 0 in `name` by their first appearance."""
     firsts = rows.where(column(category).isNotNull()).groupBy(quoted(category))

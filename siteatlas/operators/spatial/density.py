@@ -48,7 +48,8 @@ def density_clusters(points: DataFrame, radius_m: float, min_neighbours: int) ->
 
 def _near(sparse: DataFrame, spots: DataFrame, carried: str, radius_m: float, n_columns: int) -> DataFrame:
     """Each spot of a sparse cell with the `carried` column of every spot near it. A cell has few such callers."""
-    callers = cells_within(sparse.select(*_SPOT), radius_m, n_columns)
+    # Spark's size estimates don't grow with `explode`, so it could take the callers for few enough to broadcast.
+    callers = cells_within(sparse.select(*_SPOT), radius_m, n_columns).hint("merge")
     others = spots.selectExpr("home AS cell", "lat AS other_lat", "lon AS other_lon", carried)
     pairs = lookup(others, callers, "cell", "inner")
     return pairs.where(distance_m("lat", "lon", "other_lat", "other_lon") <= radius_m).select(*_SPOT, carried)

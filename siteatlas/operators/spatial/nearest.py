@@ -48,7 +48,9 @@ def nearest_neighbours(points: DataFrame, wanted: DataFrame, k: int) -> DataFram
         .select("neighbour_id", "lat", "lon", F.explode(F.lit(sorted(grids)).cast("array<bigint>")).alias("n_columns"))
         .withColumn("cell", cell_of("n_columns"))
     )
-    pairs = lookup(candidates, cells_within(searches, "radius_m", "n_columns"), ["n_columns", "cell"], "inner")
+    # Spark's size estimates don't grow with `explode`, so it could take either side for small enough to broadcast.
+    probes = cells_within(searches, "radius_m", "n_columns").hint("merge")
+    pairs = lookup(candidates, probes, ["n_columns", "cell"], "inner")
     pairs = derive(pairs.where("id != neighbour_id"), distance_m=distance_m("lat_right", "lon_right", "lat", "lon"))
     rank = F.row_number().over(Window.partitionBy("id").orderBy("distance_m", "neighbour_id"))
     return (

@@ -51,7 +51,7 @@ LEFT JOIN (SELECT row_no, x1 AS x, y1 AS y, 4326 AS srid FROM {sql.LINES} WHERE
 def write_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole relation map exported; the result is its manifest of layers with sizes, bounds and centres."""
     exported = export_relation_map(read_table(spark, data_dir, "relations"), new_location(spark, "write_layers"))
-    return exported.manifest.drop("popup_fields", "view_centre", "zoom")
+    return exported.manifest.drop("crs", "popup_fields", "view_centre", "zoom")
 
 
 WRITE_LAYERS_SQL = f"""

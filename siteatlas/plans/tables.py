@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from siteatlas.jobs.cleaning import type_readings
 from siteatlas.jobs.exports import export_csv
 from siteatlas.operators import casting
-from siteatlas.operators.ranking import with_position
+from siteatlas.operators.ranking import first_rows, with_position
 from siteatlas.plans import sql_terms as sql
 from siteatlas.schema import MEASURES
 from siteatlas.sinks.csv import read_csv_bom
@@ -63,7 +63,7 @@ SORT_BY_KEY_SQL = "SELECT row_number() OVER (ORDER BY site_id NULLS FIRST, row_n
 
 def head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five relations."""
-    return read_table(spark, data_dir, "relations").orderBy("row_no").limit(5)
+    return first_rows(read_table(spark, data_dir, "relations"), "row_no", 5)
 
 
 HEAD_SQL = "SELECT * FROM relations ORDER BY row_no LIMIT 5"

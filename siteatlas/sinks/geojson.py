@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StringType, StructType, VariantType
 
 from siteatlas.functions.geojson import feature, properties
-from siteatlas.functions.geometry import WGS84, checked_srid
+from siteatlas.functions.geometry import WGS84, crs_name
 from siteatlas.session import ship_with_tasks
 from siteatlas.sinks.grouping import gather_groups
 
@@ -48,7 +48,7 @@ def write_geojson(
     elif rows.isEmpty():
         features = rows.sparkSession.range(1, numPartitions=1).select(placeholder)
 
-    crs = {"type": "name", "properties": {"name": f"urn:ogc:def:crs:EPSG::{checked_srid(srid)}"}}
+    crs = {"type": "name", "properties": {"name": crs_name(srid)}}
     head = f'{{"type": "FeatureCollection", "name": {json.dumps(name)}, "crs": {json.dumps(crs)}, "features": [\n'
     wrap = partial(_wrap_features, head=head, limit=max_characters, schema=to_arrow_schema(features.schema))
     documents = features.mapInArrow(wrap, features.schema)

@@ -1,4 +1,4 @@
-"""The data behind a web map: ordered layers of features, and a manifest that describes them.
+"""The data behind a web map: ordered layers of features in EPSG:4326, and a manifest that describes them.
 
     features/layer_order=N/   one GeoJSON Feature per line
     manifest/                 one JSON line per layer
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteatlas.functions.geojson import feature, properties
+from siteatlas.functions.geometry import WGS84, crs_name
 from siteatlas.functions.names import Names, name_list
 from siteatlas.operators.extents import extents
 from siteatlas.session import run_together
@@ -37,6 +38,7 @@ def describe_layers(
         F.col("layer_order").cast("bigint"),
         "layer",
         F.lit(geometry_type).alias("geometry_type"),
+        F.lit(crs_name(WGS84)).alias("crs"),
         F.lit(list(popup_fields)).cast("array<string>").alias("popup_fields"),
     )
 

@@ -45,7 +45,10 @@ class Loaded(NamedTuple):
 
 
 def read_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """The files at any depth under `root` whose names match `pattern`, with paths relative to `root`."""
+    """The files at any depth under `root` whose names match `pattern`, with paths relative to `root`.
+
+    Spark doesn't list files of no bytes, or names that start with a dot or an underscore.
+    """
     found = spark.read.load(root, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
     prefix = r"\A" + re.escape(filesystem.qualified(spark, root)) + "/"
     return found.select(F.regexp_replace("path", prefix, "").alias("file_path"), F.col("content").alias("file_bytes"))

@@ -1,10 +1,13 @@
 """The library's terms in the plainest Python, to hold the Spark jobs against."""
 
 import datetime
+import io
 import math
 import re
 import statistics
+import zipfile
 from collections import defaultdict
+from xml.dom import minidom
 
 from tests.building import stored_rows
 
@@ -59,6 +62,34 @@ def pair_strengths(data_dir):
     return {pair: sum(strengths) for pair, strengths in grouped(usable).items()}
 
 
+def listed_in_workbook(content):
+    """The (sheet row, ID, MEMO) rows of a workbook whose cells all have an address; none if it is unsound."""
+    if not zipfile.is_zipfile(io.BytesIO(content)):
+        return []
+    archive = zipfile.ZipFile(io.BytesIO(content))
+
+    def tags(part, name):
+        path = part[1:] if part.startswith("/") else f"xl/{part}"
+        return minidom.parseString(archive.read(path)).getElementsByTagName(name) if path in archive.namelist() else []
+
+    def text(element, name):
+        nodes = (node for node in element.getElementsByTagName(name) if node.parentNode.tagName != "rPh")
+        return "".join(child.data for node in nodes for child in node.childNodes)
+
+    links = tags("_rels/workbook.xml.rels", "Relationship")
+    parts = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
+    sheets = {sheet.getAttribute("name"): parts[sheet.getAttribute("r:id")] for sheet in tags("workbook.xml", "sheet")}
+    shared, grid = [text(item, "t") for item in tags("sharedStrings.xml", "si")], defaultdict(dict)
+    for cell in tags(sheets.get("sample", ""), "c"):
+        letters, row = re.fullmatch("([A-Z]+)([0-9]+)", cell.getAttribute("r")).groups()
+        value = shared[int(text(cell, "v"))] if cell.getAttribute("t") == "s" else text(cell, "v") or text(cell, "t")
+        if value:
+            grid[int(row)][letters] = value
+    places = {name: letters for letters, name in reversed(grid[6].items())}
+    rows = [(row, cells.get(places.get("ID")), cells.get(places.get("MEMO"))) for row, cells in grid.items() if row > 6]
+    return rows if "ID" in places else []
+
+
 def parse_csv(content, encoding="cp932"):
     """A file's status and its records, header first, read one character at a time."""
     try:

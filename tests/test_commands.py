@@ -125,6 +125,11 @@ def test_malformed_measures_are_reported_or_stop_a_strict_run(spark, run, folder
     assert_same_rows(spark.read.parquet(f"{published}/malformed").select("site_id", "value1"), [("1", "N/A")])
 
 
+def test_a_missing_input_is_reported_without_a_traceback(spark, folder, output, capsys):
+    assert main(["map", "--relations", f"{folder}/absent.csv", "--output", output]) == 1
+    assert "absent.csv" in capsys.readouterr().err
+
+
 def test_map(spark, run, folder):
     published = run("map", "--relations", f"{folder}/model/id_id_relation.csv")
     assert_tokyo_map(published)

@@ -41,6 +41,11 @@ def test_lookup_keeps_the_rows_and_marks_clashing_names(spark):
     assert_same_rows(joined, [("1", "a", "first"), ("1", "b", "first"), ("001", "c", None), (None, "d", None)])
 
 
+def test_lookup_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="same type"):
+        lookup_join(spark.range(2), spark.range(2).selectExpr("string(id) AS id", "1 AS value"), "id")
+
+
 def test_dedupe_never_mixes_rows(spark):
     rows = spark.createDataFrame([("k", None, "b"), ("k", "a", None)], ["key", "x", "y"])
     assert_same_rows(dedupe_by_key(rows, "key"), [("k", None, "b")])

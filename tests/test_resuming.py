@@ -97,6 +97,14 @@ STREAMS = {
 }
 
 
+def test_a_table_of_many_files_is_streamed_where_it_lies_and_new_files_are_picked_up(spark, odd_dir, tmp_path, output):
+    readings, landing = read_table(spark, odd_dir, "measurements"), str(tmp_path / "landing")
+    for delivery in ("site_id <=> '1'", "NOT site_id <=> '1'"):
+        readings.where(delivery).repartition(3).write.parquet(landing, mode="append")
+        summaries.maintain_daily_means(replay(spark, landing), output).awaitTermination()
+    assert_matches_sql(summaries.read_daily_means(spark, output), stream_plans.STREAM_DAILY_MEANS_SQL, odd_dir)
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_loses_and_doubles_nothing_over_stops(spark, odd_dir, output, name):
     maintain, read, (streamed, *static) = STREAMS[name]

@@ -7,7 +7,8 @@ from siteatlas.jobs.loading import load_id_workbooks
 from siteatlas.plans.files import read_excel
 from siteatlas.sources.workbooks import read_workbooks, scan_workbooks
 from siteatlas.storage import versions
-from tests.building import id_workbook, sheet_rows, table, workbook_bytes, write_files, write_tables
+from tests.brute_force import listed_in_workbook
+from tests.building import id_workbook, sheet_rows, stored_rows, table, workbook_bytes, write_files, write_tables
 from tests.comparing import assert_same_rows
 
 
@@ -33,6 +34,14 @@ def test_cells_of_every_kind_stay_in_their_columns(spark, tmp_path):
     assert_same_rows(read_excel(spark, write_tables(tmp_path, workbook_files=[("a", content)])), expected)
 
 
+@pytest.mark.parametrize("folder", ["larger_dir", "odd_dir"])
+def test_all_workbooks_read_as_with_a_plain_reader(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    files = stored_rows(data_dir, "workbook_files")
+    expected = [(path, *row) for path, content in files for row in listed_in_workbook(content)]
+    assert_same_rows(read_excel(spark, data_dir), expected)
+
+
 def test_sheet_and_skipped_rows_are_parameters(spark):
     sheets = {name: sheet_rows([("K",), (name,)], first_row=2) for name in ("first", "second")}
     files = workbooks(spark, a=workbook_bytes(sheets))
