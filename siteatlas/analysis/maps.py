@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteatlas.analysis.terms import END_COORDINATES, drawable_relations, numbers, placed_sites, site_means
+from siteatlas.functions.constants import map_values
 from siteatlas.functions.geometry import line, point
 from siteatlas.functions.globe import map_x, map_y, tile_x, tile_y
-from siteatlas.functions.style import map_values
 from siteatlas.functions.text import number
 from siteatlas.operators.frames import derive
 from siteatlas.operators.joins import lookup

@@ -16,7 +16,7 @@ from siteatlas.analysis.terms import (
     site_means,
 )
 from siteatlas.operators.frames import derive
-from siteatlas.operators.joins import attach_totals, lookup, repeat_for_each
+from siteatlas.operators.joins import attach_totals, hot_keys, lookup, repeat_for_each
 from siteatlas.operators.keyed import dedupe_by_key, group_mean
 from siteatlas.operators.regression import least_squares
 from siteatlas.storage.scratch import materialize, materialize_counted
@@ -114,7 +114,8 @@ def strength_model(relations: DataFrame, readings: DataFrame, min_lines: int = 3
         F.ln("strength").alias("strength"),
     )
     for end in ("source", "target"):
-        samples = lookup(samples, loads.toDF(f"{end}_id", end), f"{end}_id", "inner")
+        key = f"{end}_id"
+        samples = lookup(samples, loads.toDF(key, end), key, "inner", hot=hot_keys(relations, key))
     fits = least_squares(samples, "rel_type", ["source", "target", "distance"], "strength")
     return fits.withColumnRenamed("n_rows", "n_lines").where(F.col("n_lines") >= min_lines)
 

@@ -18,7 +18,7 @@ from siteatlas.operators.graph.communities import find_communities
 from siteatlas.operators.graph.components import connected_components
 from siteatlas.operators.graph.pagerank import pagerank
 from siteatlas.operators.graph.reach import shortest_reach
-from siteatlas.operators.joins import lookup
+from siteatlas.operators.joins import hot_keys, lookup
 from siteatlas.storage.scratch import materialize
 
 LENGTH_BANDS_M = (0, 100, 1_000, 10_000, 100_000)
@@ -102,9 +102,9 @@ def listed_relations(ids: DataFrame, readings: DataFrame, relations: DataFrame)
     facts = materialize(listed.join(site_means(readings, ["value1"]), "site_id", "full"))
     sources = facts.where("listed").selectExpr("site_id AS source_id", "value1 AS source_value1")
     targets = facts.toDF("target_id", "target_listed", "target_value1")
-    return lookup(lookup(relations, sources, "source_id", "inner"), targets, "target_id").fillna(
-        False, ["target_listed"]
-    )
+    leaving = lookup(relations, sources, "source_id", "inner", hot=hot_keys(relations, "source_id"))
+    both_ends = lookup(leaving, targets, "target_id", hot=hot_keys(relations, "target_id"))
+    return both_ends.fillna(False, ["target_listed"])
 
 
 def components(relations: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ from siteatlas.functions.globe import distance_m, is_valid_position
 from siteatlas.functions.names import column, columns
 from siteatlas.functions.text import clean_id, number
 from siteatlas.operators.frames import derive, union_all
-from siteatlas.operators.joins import lookup
+from siteatlas.operators.joins import hot_keys, lookup
 from siteatlas.operators.ranking import first_rows
 from siteatlas.schema import RELATION_HEADERS, RELATION_NUMBERS
+from siteatlas.storage.scratch import materialize
 
 
 def preview(tables: Mapping[str, DataFrame], n_rows: int = 5) -> DataFrame:
@@ -87,7 +88,7 @@ def suggest_ids(ids: DataFrame, sites: DataFrame) -> DataFrame:
     mentions = ids.selectExpr("site_id", "false AS is_known").union(sites.selectExpr("site_id", "true"))
     distinct = mentions.where("site_id IS NOT NULL").groupBy("site_id").agg(F.max("is_known").alias("is_known"))
     known, unmatched = (
-        distinct.where(condition).select("site_id", clean_id("site_id").alias("clean_id"))
+        derive(distinct.where(condition).select("site_id"), clean_id=clean_id("site_id"))
         for condition in ("is_known", "NOT is_known")
     )
     candidates = known.groupBy("clean_id").agg(
@@ -147,14 +148,16 @@ def _location_rules(relations: DataFrame, sites: DataFrame) -> DataFrame:
     ends = relations.selectExpr(
         "row_no",
         "stack(2, source_id, source_lat, source_lon, target_id, target_lat, target_lon) AS (site_id, lat, lon)",
-    )
-    ends = derive(ends.where("site_id IS NOT NULL"), **numbers("lat", "lon"))
+    ).where("site_id IS NOT NULL")
+    # Most relations of a site give the same position, so each distinct end is judged once.
+    ends = ends.selectExpr("row_no", "struct(site_id, lat, lon) AS end")
+    distinct = derive(ends.select("end").distinct().select("end", "end.*"), **numbers("lat", "lon"))
     recorded = derive(sites.select("site_id", "lat", "lon"), **numbers("lat", "lon")).distinct()
-    unrecorded = lookup(ends, recorded, ["site_id", "lat", "lon"], "anti")
+    unrecorded = lookup(distinct, recorded, ["site_id", "lat", "lon"], "anti")
     checked = lookup(unrecorded, sites.selectExpr("site_id", "true AS is_known").distinct(), "site_id")
-    is_known = F.col("is_known").isNotNull()
-    rules = _names_of_true(unknown_site=~is_known, position_mismatch=is_known & is_valid_position("lat", "lon"))
-    return checked.select("row_no", rules)
+    rule = F.when(F.isnull("is_known"), "unknown_site").when(is_valid_position("lat", "lon"), "position_mismatch")
+    faulty = materialize(checked.select("end", rule.alias("rule_name")).where("rule_name IS NOT NULL"))
+    return lookup(ends, faulty, "end", "inner", hot=hot_keys(ends, "end")).drop("end")
 
 
 def _names_of_true(**rules: Column) -> Column:

@@ -16,7 +16,7 @@ from siteatlas.analysis.terms import (
     with_day,
 )
 from siteatlas.operators.frames import derive, union_all
-from siteatlas.operators.joins import attach_totals, lookup
+from siteatlas.operators.joins import attach_totals, hot_keys, lookup
 from siteatlas.operators.keyed import dedupe_by_key
 from siteatlas.operators.quantiles import exact_quantiles, large_groups
 from siteatlas.schema import MEASURES
@@ -98,7 +98,8 @@ def value_distribution(readings: DataFrame) -> DataFrame:
 def outliers(readings: DataFrame, measure: str = "value1", threshold: float = 6.0) -> DataFrame:
     """The readings further than `threshold` median absolute deviations from their site's median."""
     identified = readings.where("site_id IS NOT NULL").select("site_id", "obs_date", measure)
-    values, large = derive(identified, **numbers(measure)), large_groups(identified, "site_id")
+    values = derive(identified, **numbers(measure))
+    large, hot = large_groups(identified, "site_id"), hot_keys(identified, "site_id")
 
     def medians(rows: DataFrame, value: str, name: str) -> DataFrame:
         quantiles = exact_quantiles(rows.select("site_id", value), "site_id", value, [0.5], large)
@@ -106,9 +107,10 @@ def outliers(readings: DataFrame, measure: str = "value1", threshold: float = 6.
 
     deviation = F.abs(F.col(measure) - F.col("site_median"))
     centres = medians(values, measure, "site_median")
-    spreads = medians(lookup(values, centres, "site_id").withColumn("deviation", deviation), "deviation", "site_mad")
+    centred = lookup(values, centres, "site_id", hot=hot)
+    spreads = medians(centred.withColumn("deviation", deviation), "deviation", "site_mad")
     typical = materialize(centres.join(spreads.where("site_mad > 0"), "site_id"))
-    return lookup(values, typical, "site_id", "inner").where(deviation > threshold * F.col("site_mad"))
+    return lookup(values, typical, "site_id", "inner", hot=hot).where(deviation > threshold * F.col("site_mad"))
 
 
 def daily_site_sketches(*readings: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from siteatlas.functions.names import Names
 from siteatlas.functions.text import number
 from siteatlas.operators.alignment import align_snapshots
 from siteatlas.operators.frames import derive
-from siteatlas.operators.joins import lookup
+from siteatlas.operators.joins import hot_keys, lookup
 from siteatlas.operators.keyed import dedupe_by_key
 from siteatlas.schema import CSV_ENCODING, MEASURES, READING_HEADERS, SNAPSHOT_NAMES
 from siteatlas.session import run_together
@@ -68,7 +68,7 @@ def read_snapshot_reports(spark: SparkSession, output: str) -> DataFrame | None:
 
 def current_readings(spark: SparkSession, location: str) -> UpsertTable:
     """The table that `merge_snapshots` keeps. Its logs are `applied` and `quarantine`."""
-    return UpsertTable(spark, location, _READING_KEY)
+    return UpsertTable(spark, location, _READING_KEY, repeated_keys=True)
 
 
 def store_base_readings(measurements: DataFrame, location: str) -> None:
@@ -100,10 +100,10 @@ def merge_snapshots(files: DataFrame, rows: DataFrame, location: str, max_files:
     # The base measurements lose to any file, so only the stored rows that came from files are read.
     claim = [*_READING_KEY, "file_name"]
     offered = dated_readings(delivered).select(*_CURRENT_READING)
-    claims = offered.select(*claim).union(table.read().where("file_name IS NOT NULL").select(*claim))
+    claims = offered.select(*claim).union(table.read_with_replaced().where("file_name IS NOT NULL").select(*claim))
     winners = claims.groupBy(*_READING_KEY).agg(F.max("file_name").alias("file_name"))
     logs = {"applied": taken, "quarantine": undated_readings(delivered)}
-    table.upsert(lookup(offered, winners, claim, "semi"), logs=logs)
+    table.upsert(lookup(offered, winners, claim, "semi", hot=hot_keys(offered, claim)), logs=logs)
     return max(n_waiting - max_files, 0)
 
 

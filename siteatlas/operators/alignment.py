@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from siteatlas.functions.names import Names, name_list, quoted
-from siteatlas.operators.joins import lookup, repeat_for_each
+from siteatlas.operators.joins import hot_keys, lookup, repeat_for_each
 
 
 def align_snapshots(
@@ -35,7 +35,8 @@ def align_snapshots(
     wanted = keys.select(*map(quoted, [*scope, *key])).distinct()
     slots = lookup(wanted, snapshots, scope, "inner") if scope else repeat_for_each(wanted, snapshots)
     slot = [*snapshots.columns, *key]
-    matches = lookup(lookup(rows, wanted, [*scope, *key], "semi"), snapshots, snapshots.columns, "semi")
+    delivered = lookup(rows, snapshots, snapshots.columns, "semi")
+    matches = lookup(delivered, wanted, wanted.columns, "semi", hot=hot_keys(rows, wanted.columns))
     padding = lookup(slots, rows.select(*map(quoted, slot)).distinct(), slot, "anti")
 
     others = [name for name in rows.columns if name not in slot]

@@ -4,8 +4,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from siteatlas.errors import InputError
 from siteatlas.functions.names import quoted
@@ -45,13 +43,3 @@ def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
     """Spread a stored table over the cluster before heavy per-row work, if it has fewer files than cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, quoted(key)) if len(rows.inputFiles()) < cores else rows
-
-
-def rows_as_json(rows: DataFrame) -> list[str]:
-    """Fetch a table that the caller has bounded in size, for `array_literal`."""
-    return [text for (text,) in rows.select(F.to_json(F.struct("*"))).collect()]
-
-
-def array_literal(json_rows: Sequence[str], schema: StructType) -> Column:
-    """A constant array of structs. It enters the plan as one value, not as an expression per field."""
-    return F.from_json(F.lit("[" + ",".join(json_rows) + "]"), ArrayType(schema))

@@ -19,7 +19,7 @@ def find_communities(
 ) -> DataFrame:
     """Label every `node` with a `community`. Edges have a positive `weight`; direction doesn't matter.
 
-    Levels are added until one raises modularity by less than `min_gain`. The result is repeatable.
+    Levels are added until one raises modularity by less than `min_gain`.
     """
     both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
     graph, total = materialize_measured(_merge_parallel(both_ways), F.sum("weight"))

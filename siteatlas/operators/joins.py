@@ -1,29 +1,49 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siteatlas.functions.constants import array_literal, map_values
 from siteatlas.functions.names import Names, name_list, quoted
-from siteatlas.operators.frames import array_literal, rows_as_json, union_all
+from siteatlas.operators.frames import union_all
 from siteatlas.session import shuffle_partitions
 from siteatlas.storage.scratch import materialize
 
-ITEMS_PER_PAGE = 2_000
+HOT_KEY_SAMPLE = 0.01
+MIN_SAMPLES_PER_SLICE = 20
+MAX_HOT_KEYS = 16
 ROWS_PER_BLOCK = 1_000
+ITEMS_PER_PAGE = 2_000
+
+# The hash of each hot key, with the number of slices to cut its rows into.
+HotKeys = Mapping[int, int]
+
+
+def hot_keys(rows: DataFrame, on: Names) -> HotKeys:
+    """The keys that would fill more than one shuffle partition, from a sample of the key columns, for `lookup`."""
+    sample = rows.select(_key_hash(name_list(on)).alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
+    per_slice = max(counts.pop(None, 0) / shuffle_partitions(rows.sparkSession), MIN_SAMPLES_PER_SLICE)
+    return {key: math.ceil(count / per_slice) for key, count in counts.items() if count > per_slice}
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left", suffix: str = "_right") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Names, how: str = "left", suffix: str = "_right", hot: HotKeys | None = None
+) -> DataFrame:
     """Join `rows`, whose keys may be skewed, to a `table` that has one or a few rows per key.
 
     `how` is `left`, `inner`, `semi` or `anti`. Null keys match nothing. The result has the columns of `rows`,
-    then those of `table`, with `suffix` on names that both have.
+    then those of `table`, with `suffix` on names that both have. Nothing is forced to be broadcast: Spark does
+    that when it finds `table` small. Otherwise a key with many rows is split in two ways:
 
-    Nothing is forced to be broadcast: Spark does that when it finds `table` small. Otherwise adaptive
-    execution cuts a hot key's rows into slices and gives each slice the key's match. It can only do so if
-    both sides are shuffled for this very join, and not if one reuses the partitioning of an aggregate or an
-    earlier join on the same key, which is the usual case. Joining on the key's hash as well rules that out.
+    - The `hot` keys are salted with the partition that each row comes from, which parts even exact copies and is
+      the same on a retry. Pass them where rows may be copies: those compress so well that Spark, which goes by
+      bytes, overlooks them.
+    - Adaptive execution splits any other. It can only do so if both sides are shuffled for this very join, not
+      if one reuses the partitioning of an aggregate on the same key. Joining on the key's hash rules that out.
 
     If there may be only a few keys, `table` should be a stored one. Spark then knows in advance that it is small
     and leaves `rows` where they are, instead of first shuffling them into one partition per key.
@@ -31,13 +51,28 @@ def lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left", suff
     keys = name_list(on)
     if any(dict(rows.dtypes)[key] != dict(table.dtypes)[key] for key in keys):
         raise TypeError(f"The key {', '.join(keys)} must have the same type on both sides")
-    route = F.xxhash64(*map(quoted, keys))
     table = _rename_clashes(table, rows, keys, suffix)
-    joined = rows.withColumn("_route", route).join(table.withColumn("_route", route), [*keys, "_route"], how)
+    row_route, table_route = _routes(keys, hot)
+    routed = table.withColumn("_route", table_route)
+    joined = rows.withColumn("_route", row_route).join(routed, [*keys, "_route"], how)
     attached = [] if how in ("semi", "anti") else [name for name in table.columns if name not in keys]
     return joined.selectExpr(*map(quoted, [*rows.columns, *attached]))
 
 
+def _key_hash(keys: list[str]) -> Column:
+    return F.xxhash64(*map(quoted, keys))
+
+
+def _routes(keys: list[str], hot: HotKeys | None) -> tuple[Column, Column]:
+    """The extra join key of each side. A hot key's row takes one of its salts, and its match takes them all."""
+    key_hash = _key_hash(keys)
+    if not hot:
+        return key_hash, key_hash
+    n_slices = F.coalesce(map_values(key_hash, hot), F.lit(1))
+    every_salt = F.transform(F.sequence(F.lit(0), n_slices - 1), lambda salt: key_hash.bitwiseXOR(salt))
+    return key_hash.bitwiseXOR(F.spark_partition_id() % n_slices), F.explode(every_salt)
+
+
 def join_in_blocks(left: DataFrame, right: DataFrame, on: Names, suffix: str = "_right") -> DataFrame:
     """An inner join in which a key may have many rows on both sides. Each side is read twice.
 
@@ -67,10 +102,8 @@ def _rename_clashes(table: DataFrame, other: DataFrame, keys: list[str], suffix:
     return table.withColumnsRenamed(clashes) if clashes else table
 
 
-def attach_totals(rows: DataFrame, totals: DataFrame, by: Names = ()) -> DataFrame:
-    """Give every row the totals of its group, or without `by` the single row of `totals`."""
-    if by:
-        return lookup(rows, totals, by)
+def attach_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
+    """Give every row the columns of `totals`, an aggregate of one row. It is a scalar subquery, not a join."""
     single_row = totals.select(F.struct("*")).scalar()
     return rows.withColumn("_totals", single_row).selectExpr(*map(quoted, rows.columns), "_totals.*")
 
@@ -81,7 +114,7 @@ def repeat_for_each(rows: DataFrame, items: DataFrame, page_size: int = ITEMS_PE
     Items that fit on one page become a constant that each row expands in place, without a shuffle. More
     items are cut into pages of about that size, which the rows then look up one by one.
     """
-    first_page = rows_as_json(items.limit(page_size + 1))
+    first_page = [item for (item,) in items.select(F.to_json(F.struct("*"))).take(page_size + 1)]
     if len(first_page) <= page_size:
         return rows.select("*", F.inline(array_literal(first_page, items.schema)))
     n_pages = math.ceil(items.count() / page_size)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from siteatlas.functions.names import Names, name_list, quoted
 from siteatlas.functions.text import number
-from siteatlas.operators.joins import lookup
+from siteatlas.operators.joins import hot_keys, lookup
 
 
 def dedupe_by_key(
@@ -42,9 +42,10 @@ def group_mean(rows: DataFrame, keys: Names, measures: Names, **totals: Column)
 
 def lookup_join(rows: DataFrame, dimension: DataFrame, keys: Names, order_by: Names = ()) -> DataFrame:
     """Attach each key's first `dimension` row, without its ordering columns. The row count is unchanged."""
-    return lookup(rows, dedupe_by_key(dimension, keys, order_by).drop(*name_list(order_by)), keys)
+    firsts = dedupe_by_key(dimension, keys, order_by).drop(*name_list(order_by))
+    return lookup(rows, firsts, keys, hot=hot_keys(rows, keys))
 
 
 def aggregate_join(rows: DataFrame, facts: DataFrame, keys: Names, measures: Names) -> DataFrame:
     """Attach each key's mean measures in `facts`; null where it has none. The row count is unchanged."""
-    return lookup(rows, group_mean(facts, keys, measures), keys)
+    return lookup(rows, group_mean(facts, keys, measures), keys, hot=hot_keys(rows, keys))

@@ -14,7 +14,7 @@ from siteatlas.operators.joins import lookup
 from siteatlas.operators.ranking import with_position
 from siteatlas.storage.scratch import materialize, materialize_counted
 
-MAX_ROWS_PER_GROUP = 250_000
+MAX_ROWS_PER_GROUP = 100_000
 
 
 def large_groups(rows: DataFrame, by: Names) -> DataFrame | None:

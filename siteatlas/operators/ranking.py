@@ -7,14 +7,14 @@ cluster. They enter the plan as constants, so a retried task puts every row in t
 The table is read several times, mostly just its sort columns, so it should be a stored one.
 """
 
-import json
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from siteatlas.functions.constants import array_literal
 from siteatlas.functions.names import Names, column, name_list, quoted
-from siteatlas.operators.frames import array_literal
 from siteatlas.session import shuffle_partitions
 from siteatlas.storage.scratch import materialize_counted
 
@@ -103,4 +103,4 @@ def _with_range(rows: DataFrame, order_by: Names, name: str, cuts: list[str]) ->
 def _range_offset(ranged: DataFrame, size: Column, n_ranges: int) -> Column:
     sizes = dict(ranged.groupBy("_range").agg(F.sum(size)).collect())
     offsets = accumulate((sizes.get(number, 0) for number in range(n_ranges)), initial=0)
-    return F.get(F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>"), "_range")
+    return F.get(array_literal(list(map(str, offsets)), LongType()), "_range")

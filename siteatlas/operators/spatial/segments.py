@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from siteatlas.functions.names import quoted
 from siteatlas.operators.frames import derive
-from siteatlas.operators.joins import lookup
+from siteatlas.operators.joins import hot_keys, lookup
+from siteatlas.storage.scratch import materialize
 
 ENDS = ("x1", "y1", "x2", "y2")
 
@@ -83,17 +84,7 @@ def bundle(segments: DataFrame, key: str, spread: float = 1.0, trunk: float = 0.
     the trunk to `leave_x, leave_y`, and on to its end; a lone segment stays straight. `bundle_id` is the
     bundle's smallest `key`.
     """
-    side = f"pow(2, floor(log2(hypot(x2 - x1, y2 - y1)))) * {spread}D"
-    cells = segments.selectExpr("*", f"{side} AS _side").selectExpr(
-        "*", *(f"struct(floor(x{end} / _side) AS x, floor(y{end} / _side) AS y) AS _cell{end}" for end in "12")
-    )
-    oriented = cells.selectExpr(
-        *map(quoted, segments.columns),
-        "_cell1 <= _cell2 AS _forward",
-        # A segment without length has no grid, and is keyed by itself.
-        f"struct(_side, least(_cell1, _cell2), greatest(_cell1, _cell2), IF(_side IS NULL, {quoted(key)}, NULL))"
-        " AS _bundle",
-    )
+    oriented = materialize(_with_bundle_key(segments, key, spread))
     mean_ends = (
         F.expr(f"avg(IF(_forward, {axis}{end}, {axis}{other})) AS _{axis}{end}")
         for end, other in ("12", "21")
@@ -107,5 +98,19 @@ def bundle(segments: DataFrame, key: str, spread: float = 1.0, trunk: float = 0.
         for name, sign in (("join", "-"), ("leave", "+"))
         for axis in "xy"
     )
-    routed = lookup(oriented, trunks, "_bundle")
+    routed = lookup(oriented, trunks, "_bundle", hot=hot_keys(oriented, "_bundle"))
     return routed.selectExpr(*map(quoted, segments.columns), "bundle_id", "bundle_size", *waypoints)
+
+
+def _with_bundle_key(segments: DataFrame, key: str, spread: float) -> DataFrame:
+    """Add `_bundle`, the grid and the unordered pair of end cells, and whether the segment runs `_forward` in it."""
+    side = f"pow(2, floor(log2(hypot(x2 - x1, y2 - y1)))) * {spread}D"
+    cells = (f"struct(floor(x{end} / _side) AS x, floor(y{end} / _side) AS y) AS _cell{end}" for end in "12")
+    placed = segments.selectExpr("*", f"{side} AS _side").selectExpr("*", *cells)
+    # A segment without length has no grid, and is keyed by itself.
+    alone = f"IF(_side IS NULL, {quoted(key)}, NULL)"
+    return placed.selectExpr(
+        *map(quoted, segments.columns),
+        "_cell1 <= _cell2 AS _forward",
+        f"struct(_side, least(_cell1, _cell2), greatest(_cell1, _cell2), {alone}) AS _bundle",
+    )

@@ -10,7 +10,7 @@ from siteatlas.operators.casting import infer_types
 from siteatlas.operators.ranking import with_position
 from siteatlas.schema import CSV_ENCODING
 from siteatlas.sources.charsets import ALLOW_ALL_CHARSETS, REPLACEMENT_CHARACTER, UTF8, java_charset
-from siteatlas.storage.scratch import materialize_counted
+from siteatlas.storage.scratch import materialize, materialize_counted
 
 STRICT_OPTIONS = {
     "escape": '"',
@@ -27,17 +27,19 @@ def scan_csv(
     path: str,
     *,
     encoding: str = CSV_ENCODING,
-    multi_line: bool = False,
+    multi_line: bool | None = None,
     infer: bool = False,
     file_column: str | None = None,
     order_column: str | None = None,
 ) -> DataFrame:
     """Read a file, a folder or a glob pattern of CSV files with a header; all text, unless `infer` is set.
 
-    A repeated header is numbered as in `X.1`. The job fails on invalid bytes, on a record with the wrong
-    number of fields and on files whose headers differ. `multi_line` allows line breaks inside quotes, but then
-    each file is read by one task. `file_column` names a column for each row's file name, and `order_column`
-    one for its place in the input, from 0.
+    A repeated header is numbered as in `X.1`. The job fails on a record with the wrong number of fields, on
+    files whose headers differ and, except in UTF-8, on invalid bytes. `file_column` names a column for each row's
+    file name, and `order_column` one for its place in the input, from 0.
+
+    A file can only be split if no field holds a line break. Unless `multi_line` says whether one does, an extra
+    pass over the raw lines finds out.
 
     For an encoding other than UTF-8 this lifts Spark's restriction on charsets for the whole session, since
     the scan checks it again whenever it runs.
@@ -45,20 +47,10 @@ def scan_csv(
     charset = java_charset(encoding)
     if charset != UTF8:
         spark.conf.set(ALLOW_ALL_CHARSETS, "true")
-    options = {**STRICT_OPTIONS, "encoding": charset, "multiLine": multi_line}
-
-    records = spark.read.options(**options).csv(path)
-    first_record = records.first()
-    if first_record is None:
-        raise InputError(f"{path} has no header")
-    header = [name or "" for name in first_record]
-    names = number_repeats(header)
-    # Spark compares each file's header with the schema, which can't hold a name twice.
-    spark_checks_headers = names == header
-    if not spark_checks_headers:
-        _require_header_in_every_file(records, header)
-    schema = StructType([StructField(name, StringType()) for name in names])
-    rows = spark.read.options(**options).csv(path, schema, header=True, enforceSchema=not spark_checks_headers)
+    if multi_line is None:
+        multi_line = _has_open_quote(spark, path)
+    rows = _scan_as_text(spark, path, {**STRICT_OPTIONS, "encoding": charset, "multiLine": str(multi_line)})
+    names = rows.columns
 
     extras = {file_column: _file_name()} if file_column else {}
     if order_column:
@@ -66,12 +58,10 @@ def scan_csv(
         extras["_place"] = F.struct(*split, F.monotonically_increasing_id().alias("sequence"))
     rows = rows.withColumns(extras)
     if charset != UTF8:
-        text = F.concat_ws(",", *columns(names))
-        message = F.concat(F.lit(f"Invalid {encoding} bytes in the record: "), text)
-        rows = rows.where(F.assert_true(~text.contains(REPLACEMENT_CHARACTER), message).isNull())
+        rows = _fail_on_invalid_bytes(rows, names, encoding)
     if order_column:
         stored, n_rows = materialize_counted(rows)
-        rows = with_position(stored, "_place", order_column, n_rows=n_rows).drop("_place")
+        rows = materialize(with_position(stored, "_place", order_column, n_rows=n_rows).drop("_place"))
     return infer_types(rows, names) if infer else rows
 
 
@@ -80,6 +70,34 @@ def list_file_names(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.load(path, format="binaryFile").select(_file_name().alias("file_name")).distinct()
 
 
+def _has_open_quote(spark: SparkSession, path: str) -> bool:
+    """Whether any line ends inside quotes, going by an odd number of them."""
+    line = F.col("value")
+    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return not spark.read.text(path).where(n_quotes.bitwiseAND(1) == 1).isEmpty()
+
+
+def _scan_as_text(spark: SparkSession, path: str, options: dict[str, str]) -> DataFrame:
+    records = spark.read.options(**options).csv(path)
+    first_record = records.first()
+    if first_record is None:
+        raise InputError(f"{path} has no header")
+    header = [name or "" for name in first_record]
+    names = number_repeats(header)
+    # Spark compares each file's header with the schema, which can't hold a name twice.
+    spark_checks_headers = names == header
+    if not spark_checks_headers:
+        _require_header_in_every_file(records, header)
+    schema = StructType([StructField(name, StringType()) for name in names])
+    return spark.read.options(**options).csv(path, schema, header=True, enforceSchema=not spark_checks_headers)
+
+
+def _fail_on_invalid_bytes(rows: DataFrame, names: list[str], encoding: str) -> DataFrame:
+    text = F.concat_ws(",", *columns(names))
+    message = F.concat(F.lit(f"Invalid {encoding} bytes in the record: "), text)
+    return rows.where(F.assert_true(~text.contains(REPLACEMENT_CHARACTER), message).isNull())
+
+
 def _file_name() -> Column:
     # Spark reports the name URI-encoded, where a plus sign stands for itself.
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))

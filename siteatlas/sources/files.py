@@ -44,14 +44,20 @@ class Loaded(NamedTuple):
         return self
 
 
+def files_at(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """A file, or the files of a folder or glob pattern, with their full paths."""
+    found = spark.read.load(path, format="binaryFile", **options)
+    return found.selectExpr("path AS file_path", "content AS file_bytes")
+
+
 def read_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     """The files at any depth under `root` whose names match `pattern`, with paths relative to `root`.
 
     Spark doesn't list files of no bytes, or names that start with a dot or an underscore.
     """
-    found = spark.read.load(root, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    found = files_at(spark, root, recursiveFileLookup="true", pathGlobFilter=pattern)
     prefix = r"\A" + re.escape(filesystem.qualified(spark, root)) + "/"
-    return found.select(F.regexp_replace("path", prefix, "").alias("file_path"), F.col("content").alias("file_bytes"))
+    return found.withColumn("file_path", F.regexp_replace("file_path", prefix, ""))
 
 
 def in_folders(files: DataFrame, pattern: str) -> DataFrame:

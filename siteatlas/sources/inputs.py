@@ -9,17 +9,18 @@ from siteatlas.operators.frames import require_columns, select_as
 from siteatlas.operators.ranking import with_position
 from siteatlas.schema import CSV_ENCODING, ID_HEADERS, READING_HEADERS, RELATION_HEADERS, SITE_HEADERS
 from siteatlas.sources.csv_scan import scan_csv
+from siteatlas.sources.files import files_at
 from siteatlas.sources.workbooks import read_workbooks
 
 
 def read_ids(spark: SparkSession, location: str, encoding: str = CSV_ENCODING) -> DataFrame:
     """The id list: `row_no`, `site_id` and `memo`."""
-    return _read(spark, location, ID_HEADERS, encoding, optional=["memo"], multi_line=True)
+    return _read(spark, location, ID_HEADERS, encoding, optional=["memo"])
 
 
 def read_sites(spark: SparkSession, location: str, encoding: str = CSV_ENCODING) -> DataFrame:
-    """Site locations: `row_no`, `site_id`, `lat` and `lon`. Their files often have memos with line breaks."""
-    return _read(spark, location, SITE_HEADERS, encoding, multi_line=True)
+    """Site locations: `row_no`, `site_id`, `lat` and `lon`."""
+    return _read(spark, location, SITE_HEADERS, encoding)
 
 
 def read_readings(spark: SparkSession, location: str, encoding: str = CSV_ENCODING) -> DataFrame:
@@ -40,7 +41,6 @@ def _read(
     *,
     optional: Sequence[str] = (),
     ordered: bool = True,
-    multi_line: bool = False,
 ) -> DataFrame:
     """Read workbooks or CSV files if the location ends in `.xlsx` or `.csv`, and else a Parquet table."""
     order = ["row_no"] if ordered else []
@@ -51,12 +51,11 @@ def _read(
     spare = [headers[name] for name in optional]
 
     if suffix == "xlsx":
-        files = spark.read.load(location, format="binaryFile").selectExpr("path AS file_path", "content AS file_bytes")
-        sheets = read_workbooks(files, required, optional=spare).require_all_accepted()
+        sheets = read_workbooks(files_at(spark, location), required, optional=spare).require_all_accepted()
         rows = with_position(sheets.rows, ["file_path", "sheet_row"], "row_no")
     elif suffix == "csv":
         order_column = "row_no" if ordered else None
-        rows = scan_csv(spark, location, encoding=encoding, multi_line=multi_line, order_column=order_column)
+        rows = scan_csv(spark, location, encoding=encoding, order_column=order_column)
     else:
         rows = spark.read.parquet(location)
 

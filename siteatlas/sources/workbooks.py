@@ -17,7 +17,7 @@ from siteatlas.errors import InputError
 from siteatlas.operators.frames import use_all_cores
 from siteatlas.schema import ID_SHEET, ID_SHEET_TITLE_ROWS
 from siteatlas.session import ship_with_tasks
-from siteatlas.sources.files import Loaded
+from siteatlas.sources.files import Loaded, files_at
 from siteatlas.storage.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -52,9 +52,8 @@ def scan_workbooks(
 
     Unlike `read_workbooks`, this fails if a workbook can't be read or lacks one of those columns.
     """
-    found = spark.read.load(path, format="binaryFile")
-    files = found.selectExpr("path AS file_path", "content AS file_bytes")
-    first = files.where(F.col("file_path") == found.agg(F.min("path")).scalar())
+    files = files_at(spark, path)
+    first = files.where(F.col("file_path") == files.agg(F.min("file_path")).scalar())
     verdict = _unpack_all(first, [], [], sheet, skip_rows).where("sheet_row IS NULL").first()
     if verdict is None or not verdict.cells:
         raise InputError(f"Can't read {path}: {verdict and verdict.reason or 'no header'}")

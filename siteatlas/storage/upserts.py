@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteatlas.operators.joins import lookup
+from siteatlas.operators.frames import union_all
+from siteatlas.operators.joins import hot_keys, lookup
 from siteatlas.session import run_together
 from siteatlas.storage import versions
 
@@ -19,13 +20,15 @@ _CHANGES = "changes"
 class UpsertTable:
     """One whole copy of the table followed by sets of changes, each published as a version.
 
-    A key's rows are those of the newest version that holds the key. A key may have several rows, but no
-    null part. After `max_change_sets` upserts the table is written whole again, which keeps reading cheap.
+    A key's rows are those of the newest version that holds the key. Keys have no null part. Set
+    `repeated_keys` if one may have very many rows. After `max_change_sets` upserts the table is written whole
+    again, which keeps reading cheap.
     """
 
     spark: SparkSession
     location: str
     keys: tuple[str, ...]
+    repeated_keys: bool = False
     max_change_sets: int = 16
 
     def exists(self) -> bool:
@@ -41,6 +44,10 @@ class UpsertTable:
         """The current rows."""
         return self._merge(self._read_parts())
 
+    def read_with_replaced(self) -> DataFrame:
+        """The current rows and some that they replaced. This needs no join, so use it where those do no harm."""
+        return union_all(self._read_parts())
+
     def upsert(self, changes: DataFrame, tag: str = "", logs: Mapping[str, DataFrame] | None = None) -> None:
         """Replace the rows of the keys in `changes`, and add to the named `logs` in the same atomic step."""
         n_parts = len(self._live_folders())
@@ -74,10 +81,8 @@ class UpsertTable:
         if len(parts) == 1:
             return parts[0]
         whole, *change_sets = (part.withColumn("_part", F.lit(index)) for index, part in enumerate(parts))
-        changes = reduce(DataFrame.unionByName, change_sets)
+        changes = union_all(change_sets)
         winners = changes.groupBy(*self.keys).agg(F.max("_part").alias("_winner"))
-        return (
-            lookup(whole.unionByName(changes), winners, self.keys)
-            .where("_part = coalesce(_winner, 0)")
-            .drop("_part", "_winner")
-        )
+        rows = whole.unionByName(changes)
+        judged = lookup(rows, winners, self.keys, hot=hot_keys(rows, self.keys) if self.repeated_keys else None)
+        return judged.where("_part = coalesce(_winner, 0)").drop("_part", "_winner")

@@ -19,7 +19,7 @@ def test_every_column_stays_text(spark, tmp_path, line_end, multi_line):
     records = [("001", "髙橋①"), ("1", "表ソ～\\"), (" 1 ", 'a,"b"'), (None, ""), ("#2", None)]
     records += [("3", "two\nlines")] if multi_line else []
     root = write_files(tmp_path, {"a.csv": csv_bytes("ID,名前", records, line_end)})
-    rows = scan_csv(spark, f"{root}/a.csv", multi_line=multi_line)
+    rows = scan_csv(spark, f"{root}/a.csv")
     assert rows.columns == ["ID", "名前"]
     assert_same_rows(rows, records)
 
@@ -52,6 +52,15 @@ def test_row_order_survives_splitting_a_file(spark, tmp_path, many_ranges):
         assert_same_rows(rows, [(str(number), number) for number in range(4000)])
 
 
+def test_a_file_with_quotes_is_split_unless_a_field_holds_a_line_break(spark, tmp_path):
+    records = [(str(number), '表"a,b"') for number in range(1000)]
+    files = {"a.csv": csv_bytes("N,M", records), "b.csv": csv_bytes("N,M", [*records, ("last", "表\nb")])}
+    root = write_files(tmp_path, files)
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert scan_csv(spark, f"{root}/a.csv").rdd.getNumPartitions() > 10
+        assert_same_rows(scan_csv(spark, f"{root}/b.csv"), [*records, ("last", "表\nb")])
+
+
 def test_file_names_come_unescaped_and_include_files_without_rows(spark, tmp_path):
     root = write_files(tmp_path, {"a 再送+%.csv": b"A\n1\n", "b.csv": b"A\n", "c.bak": b"A\n2\n"})
     assert_same_rows(scan_csv(spark, f"{root}/*.csv", file_column="file"), [("1", "a 再送+%.csv")])

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from siteatlas.operators.alignment import align_snapshots
-from siteatlas.operators.joins import repeat_for_each
+from siteatlas.operators.joins import hot_keys, lookup, repeat_for_each
 from siteatlas.operators.keyed import dedupe_by_key, lookup_join
 from siteatlas.session import scoped_settings
 from tests.comparing import assert_same_rows
@@ -20,19 +20,43 @@ AS_IF_LARGE = {
 }
 
 
-@pytest.mark.parametrize("hot_key", ["'hot'", "NULL"])
-def test_a_key_with_a_third_of_the_rows_is_split_between_tasks(spark, hot_key):
+def skewed(spark, hot_key, payload):
     key = f"IF(id % 3 = 0, {hot_key}, string(id % 1000)) AS key"
-    facts = spark.range(300_000, numPartitions=16).selectExpr(key, "md5(string(id)) AS payload")
-    dimension = spark.range(2_000).selectExpr("IF(id = 0, 'hot', string(id % 1000)) AS key", "id AS value")
+    facts = spark.range(300_000, numPartitions=16).selectExpr(key, f"{payload} AS payload")
+    return facts, spark.range(900).selectExpr("IF(id = 0, 'hot', string(id)) AS key", "id AS value")
+
+
+def rows_per_task(joined):
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("payload"), F.max("value")).collect()
+    return [task[1] for task in tasks]
+
+
+@pytest.mark.parametrize("hot_key", ["'hot'", "NULL"])
+def test_spark_splits_a_key_with_a_third_of_the_rows_even_beside_an_aggregate(spark, hot_key):
+    facts, dimension = skewed(spark, hot_key, "md5(string(id))")
     with scoped_settings(spark, AS_IF_LARGE):
-        joined = lookup_join(facts, dimension, "key")
-        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("payload"), F.max("value")).collect()
-    sizes = [task[1] for task in tasks]
+        sizes = rows_per_task(lookup(facts, dedupe_by_key(dimension, "key"), "key"))
     assert sum(sizes) == 300_000
     assert max(sizes) < 30_000
 
 
+@pytest.mark.parametrize("hot_key", ["'hot'", "NULL"])
+def test_salting_parts_exact_copies_without_help_from_spark(spark, hot_key):
+    with scoped_settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        sizes = rows_per_task(lookup_join(*skewed(spark, hot_key, "'same'"), "key"))
+    assert sum(sizes) == 300_000
+    assert max(sizes) < 40_000
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_salting_changes_no_result(spark, how):
+    facts, dimension = skewed(spark, "'hot'", "'same'")
+    hot = hot_keys(facts, "key")
+    assert len(hot) == 1
+    salted, plain = lookup(facts, dimension, "key", how, hot=hot), facts.join(dimension, "key", how)
+    assert_same_rows(*(joined.groupBy(*joined.columns).count() for joined in (salted, plain)))
+
+
 def test_lookup_keeps_the_rows_and_marks_clashing_names(spark):
     ids = spark.createDataFrame([("1", "a"), ("1", "b"), ("001", "c"), (None, "d")], ["I.D", "LAT"])
     sites = spark.createDataFrame([("1", "second", 2), ("1", "first", 1), (None, "null", 3)], ["I.D", "LAT", "n"])
