@@ -11,6 +11,7 @@ from siteatlas.functions.names import column, columns
 from siteatlas.functions.text import clean_id, number
 from siteatlas.operators.frames import derive, union_all
 from siteatlas.operators.joins import hot_keys, lookup
+from siteatlas.operators.keyed import dedupe_by_key
 from siteatlas.operators.ranking import first_rows
 from siteatlas.schema import RELATION_HEADERS, RELATION_NUMBERS
 from siteatlas.storage.scratch import materialize
@@ -124,6 +125,31 @@ def location_conflicts(sites: DataFrame) -> DataFrame:
     )
 
 
+def unplaced_sites(sites: DataFrame) -> DataFrame:
+    """The sites that no map shows, with the `problem` of their first row and a usable position if there is one.
+
+    That is the first row's own with latitude and longitude swapped back, or else the first valid later row's.
+    """
+    rows = derive(sites.where("site_id IS NOT NULL"), y=number("lat"), x=number("lon"))
+    is_valid, is_swapped = is_valid_position("y", "x"), is_valid_position("x", "y")
+    problem = (
+        F.when(is_valid, None)
+        .when(is_swapped, "swapped")
+        .when(F.expr("lat IS NULL OR lon IS NULL"), "missing")
+        .when(F.expr("y IS NULL OR x IS NULL"), "malformed")
+        .when(F.expr("y = 0 AND x = 0"), "zero")
+        .otherwise("out_of_range")
+    )
+    first_valid = F.expr("min(struct(row_no, lat, lon)) FILTER (WHERE problem IS NULL)")
+    judged = rows.select("site_id", "row_no", "lat", "lon", problem.alias("problem"))
+    unplaced = dedupe_by_key(judged, "site_id", "row_no", valid=first_valid).where("problem IS NOT NULL")
+    return unplaced.selectExpr(
+        *judged.columns,
+        "IF(problem = 'swapped', lon, valid.lat) AS usable_lat",
+        "IF(problem = 'swapped', lat, valid.lon) AS usable_lon",
+    )
+
+
 def broken_rules(relations: DataFrame, sites: DataFrame) -> DataFrame:
     """The `row_no` of each relation that breaks a rule, with the sorted names of its `rules`.
 
@@ -131,7 +157,7 @@ def broken_rules(relations: DataFrame, sites: DataFrame) -> DataFrame:
     """
     own_rules = relations.withColumns(numbers(*RELATION_NUMBERS)).select(
         "row_no",
-        _names_of_true(
+        _name_if_broken(
             missing_id=F.expr("source_id IS NULL OR target_id IS NULL"),
             bad_position=~has_valid_ends(),
             bad_type=F.expr("(rel_type = concat(source_type, '->', target_type)) IS NOT TRUE"),
@@ -140,7 +166,7 @@ def broken_rules(relations: DataFrame, sites: DataFrame) -> DataFrame:
     )
     originals = relations.groupBy(*RELATION_HEADERS).agg(F.min("row_no").alias("row_no"))
     repeats = relations.select("row_no").join(originals, "row_no", "anti").withColumn("rule_name", F.lit("repeated"))
-    failures = union_all([own_rules, _location_rules(relations, sites), repeats])
+    failures = union_all([own_rules, _location_rules(relations, sites), repeats]).where("rule_name IS NOT NULL")
     return failures.groupBy("row_no").agg(F.sort_array(F.collect_set("rule_name")).alias("rules"))
 
 
@@ -160,6 +186,6 @@ def _location_rules(relations: DataFrame, sites: DataFrame) -> DataFrame:
     return lookup(ends, faulty, "end", "inner", hot=hot_keys(ends, "end")).drop("end")
 
 
-def _names_of_true(**rules: Column) -> Column:
-    names = F.array(*(F.when(broken, name) for name, broken in rules.items()))
-    return F.explode(F.array_compact(names)).alias("rule_name")
+def _name_if_broken(**rules: Column) -> Column:
+    """One row per rule, with its name if it is broken and else null."""
+    return F.explode(F.array(*(F.when(broken, name) for name, broken in rules.items()))).alias("rule_name")

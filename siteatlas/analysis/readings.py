@@ -15,6 +15,7 @@ from siteatlas.analysis.terms import (
     numbers,
     with_day,
 )
+from siteatlas.functions.text import number
 from siteatlas.operators.frames import derive, union_all
 from siteatlas.operators.joins import attach_totals, hot_keys, lookup
 from siteatlas.operators.keyed import dedupe_by_key
@@ -75,6 +76,21 @@ def location_history(readings: DataFrame) -> DataFrame:
     )
 
 
+def stuck_periods(readings: DataFrame, measure: str = "value1", min_days: int = 4) -> DataFrame:
+    """The runs of a site's successive reporting days on which a measure never changed, as from a frozen sensor."""
+    values = dated_readings(readings).withColumn("value", number(measure))
+    daily = values.groupBy("site_id", "obs_day").agg(F.min("value").alias("low"), F.max("value").alias("high"))
+
+    days = Window.partitionBy("site_id").orderBy("obs_day")
+    steady = daily.where("low IS NOT NULL").withColumn(measure, F.expr("IF(low = high, low, NULL)"))
+    marked = steady.withColumn("changed", ~F.col(measure).eqNullSafe(F.lag(measure).over(days)))
+    runs = marked.withColumn("run", F.count_if("changed").over(days)).groupBy("site_id", "run", measure)
+    periods = runs.agg(
+        F.min("obs_day").alias("first_day"), F.max("obs_day").alias("last_day"), F.count("*").alias("n_days")
+    )
+    return periods.where(F.col(measure).isNotNull() & (F.col("n_days") >= min_days)).drop("run")
+
+
 def value_distribution(readings: DataFrame) -> DataFrame:
     """Per site and measure: count, extremes, mean, exact median and 95th percentile, and sample deviation."""
     values = readings.where("site_id IS NOT NULL").select("site_id", *MEASURES).withColumns(numbers(*MEASURES))

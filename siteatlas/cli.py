@@ -34,6 +34,7 @@ _OPTIONS = {
     "--root": {"required": True, "help": "the folder that holds the working folders"},
     "--data": {"required": True, "help": "the folder that holds the Parquet tables"},
     "--name": {"required": True, "choices": list(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "--carry": {"nargs": "+", "default": (), "metavar": "HEADER", "help": "further id list columns to export"},
     "--encoding": {"default": CSV_ENCODING, "help": "the encoding of CSV inputs (default: %(default)s)"},
     "--srid": {"type": int, "default": WGS84, "choices": SUPPORTED_SRIDS, "help": "the GeoJSON's EPSG label"},
     "--strict": {"action": "store_true", "help": "fail on bad input instead of setting it aside"},
@@ -44,7 +45,9 @@ _OPTIONS = {
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Report each listed id's location and mean measures as CSV, GeoJSON and a map layer."""
     inputs = (args.ids, args.sites, args.readings)
-    run_entity_report(spark, *inputs, args.output, strict=args.strict, srid=args.srid, encoding=args.encoding)
+    run_entity_report(
+        spark, *inputs, args.output, carry=args.carry, strict=args.strict, srid=args.srid, encoding=args.encoding
+    )
 
 
 def _align(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -80,7 +83,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], Sequence[str]]] = {
-    "report": (_report, ["--ids", "--sites", "--readings", "--encoding", "--srid", "--strict"]),
+    "report": (_report, ["--ids", "--sites", "--readings", "--carry", "--encoding", "--srid", "--strict"]),
     "align": (_align, ["--ids", "--snapshots", "--encoding"]),
     "map": (_map, ["--relations", "--encoding"]),
     "report-folders": (_report_folders, ["--root"]),

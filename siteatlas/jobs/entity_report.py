@@ -1,12 +1,13 @@
 """The report job: every listed id with its location and mean measures, as CSV, GeoJSON and a map layer."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteatlas.analysis.reports import entity_report
+from siteatlas.errors import InputError
 from siteatlas.functions.geometry import POINT, WGS84
 from siteatlas.operators.casting import any_malformed, require_numbers
 from siteatlas.operators.frames import select_as
@@ -23,6 +24,7 @@ from siteatlas.storage.versions import publish
 # Header in the exports -> column of the report.
 REPORT_COLUMNS = {"ID": "site_id", "MEMO": "memo", "LAT": "lat", "LONG": "lon", "VALUE1": "value1", "VALUE2": "value2"}
 COLLECTION_NAME = "report"
+_UNEXPORTED = ("row_no", "feature_id", "geometry")
 
 # The report's map: the name of its only layer, what a click on a point shows, and the opening zoom.
 LAYER_NAME = "id"
@@ -37,6 +39,7 @@ def run_entity_report(
     readings: str,
     output: str,
     *,
+    carry: Sequence[str] = (),
     strict: bool = False,
     srid: int = WGS84,
     encoding: str = CSV_ENCODING,
@@ -45,11 +48,15 @@ def run_entity_report(
 
     Each input may be a Parquet table, `.xlsx` workbooks or `.csv` files. The output holds `csv`, `geojson`,
     `map`, and in `malformed` the readings with a measure that isn't a number, which the means skip.
-    With `strict`, such a reading fails the run. `srid` is the label of the GeoJSON.
+    With `strict`, such a reading fails the run. `srid` is the label of the GeoJSON. `carry` names further columns
+    of the id list to add to every export.
     """
+    taken = {name.lower() for name in (*REPORT_COLUMNS, *REPORT_COLUMNS.values(), *_UNEXPORTED)}
+    if clashes := [name for name in carry if name.lower() in taken]:
+        raise InputError(f"The report already has the column(s) {', '.join(clashes)}")
     id_rows, site_rows, reading_rows = run_together(
         spark,
-        partial(read_ids, spark, ids, encoding),
+        partial(read_ids, spark, ids, encoding, carry),
         partial(read_sites, spark, sites, encoding),
         partial(read_readings, spark, readings, encoding),
     )
@@ -86,7 +93,7 @@ def report_writes(
     """The actions that write a numbered report as `csv`, `geojson` and `map`; with `groups`, one of each per group."""
     by = [] if groups is None else groups.columns
     # Within each file, rows keep the order of the id list.
-    headed = select_as(report.sortWithinPartitions(*by, "row_no"), REPORT_COLUMNS, keep=[*by, "geometry"])
+    headed = select_as(report.sortWithinPartitions(*by, "row_no"), _exported(report, by), keep=[*by, "geometry"])
     return [
         partial(write_csv_bom, headed.drop("geometry"), f"{folder}/csv", groups),
         partial(write_geojson, headed, f"{folder}/geojson", COLLECTION_NAME, srid, groups),
@@ -94,10 +101,17 @@ def report_writes(
     ]
 
 
+def _exported(report: DataFrame, by: Sequence[str]) -> dict[str, str]:
+    """The usual columns by header, then any others that the id list brought along."""
+    known = {*REPORT_COLUMNS.values(), *_UNEXPORTED, *by}
+    return {**REPORT_COLUMNS, **{name: name for name in report.columns if name not in known}}
+
+
 def _write_map(report: DataFrame, folder: str, groups: DataFrame | None) -> DataFrame:
     by = [] if groups is None else groups.columns
     maps = report.sparkSession.range(1, numPartitions=1) if groups is None else groups
     layer = {"layer_order": F.lit(0).cast("bigint"), "layer": F.lit(LAYER_NAME)}
-    points = select_as(report, REPORT_COLUMNS, keep=[*by, "feature_id", "geometry"]).withColumns(layer)
+    exported = _exported(report, by)
+    points = select_as(report, exported, keep=[*by, "feature_id", "geometry"]).withColumns(layer)
     layers = describe_layers(maps.withColumns(layer), POINT, POPUP_FIELDS, by)
-    return write_layers(layers, layer_features(points, list(REPORT_COLUMNS), by), folder, ZOOM, by)
+    return write_layers(layers, layer_features(points, list(exported), by), folder, ZOOM, by)

@@ -29,8 +29,7 @@ def find_communities(
     members, modularity = _singletons(graph, total)
     labels = members.select("node", "community")
     while True:
-        for sweep in range(sweeps):
-            members = materialize(_move(graph, members, total, sweep))
+        members = _settle(graph, members, total, sweeps)
         graph = materialize(_contract(graph, members))
         merged = members.selectExpr("node AS community", "community AS merged")
         members, improved = _singletons(graph, total)
@@ -55,6 +54,15 @@ def _singletons(graph: DataFrame, total: float) -> tuple[DataFrame, float]:
     return stored.selectExpr("node", "degree", "node AS community"), modularity
 
 
+def _settle(graph: DataFrame, members: DataFrame, total: float, max_sweeps: int) -> DataFrame:
+    for sweep in range(max_sweeps):
+        moved, n_unsettled = materialize_measured(_move(graph, members, total, sweep), F.count_if("had_better"))
+        members = moved.drop("had_better")
+        if n_unsettled == 0:
+            break
+    return members
+
+
 def _move(graph: DataFrame, members: DataFrame, total: float, sweep: int) -> DataFrame:
     """One sweep. A community's `pull` on a node is the modularity that it gains by having the node."""
     others_volume = F.col("volume") - F.expr("IF(offer = community, degree, 0)")
@@ -68,9 +76,9 @@ def _move(graph: DataFrame, members: DataFrame, total: float, sweep: int) -> Dat
     # community, but a smaller one only when its coin for this sweep says so.
     upward = F.expr("best.volume > own.volume OR (best.volume = own.volume AND best.offer < own.offer)")
     coin = (F.xxhash64("node", F.lit(sweep)) > 0) & F.lit(sweep > 0)
-    moves = F.expr("best.pull > own.pull") & (upward | coin)
-    chosen = F.when(moves, F.col("best.offer")).otherwise(F.col("own.offer"))
-    return choices.select("node", "degree", chosen.alias("community"))
+    had_better = F.expr("best.pull > own.pull")
+    chosen = F.when(had_better & (upward | coin), F.col("best.offer")).otherwise(F.col("own.offer"))
+    return choices.select("node", "degree", chosen.alias("community"), had_better.alias("had_better"))
 
 
 def _ties(graph: DataFrame, members: DataFrame) -> DataFrame:

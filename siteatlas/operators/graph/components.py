@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siteatlas.operators.joins import lookup
+from siteatlas.operators.joins import HotKeys, hot_keys, lookup, salted_hash
 from siteatlas.session import ship_with_tasks
 from siteatlas.storage.scratch import materialize_measured
 
@@ -28,10 +28,11 @@ def connected_components(edges: DataFrame, max_edges_in_memory: int = MAX_EDGES_
     """Label every `node` with a `component`, which is one of its members. Direction doesn't matter.
 
     Edges must have no null end. An edge from a node to itself just introduces the node.
+    The edges are read twice.
     """
-    levels = []
+    levels, hubs = [], hot_keys(_both_ways(edges), "src")
     while True:
-        roots, n_chunks = _local_roots(edges, max_edges_in_memory)
+        roots, n_chunks = _local_roots(edges, hubs, max_edges_in_memory)
         levels.append(roots)
         if n_chunks <= 1:
             break
@@ -45,16 +46,20 @@ def connected_components(edges: DataFrame, max_edges_in_memory: int = MAX_EDGES_
     return labels
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+
+
 def _lowest_roots(roots: DataFrame) -> DataFrame:
     return roots.groupBy("node").agg(F.min(F.struct(F.xxhash64("root"), "root"))["root"].alias("component"))
 
 
-def _local_roots(edges: DataFrame, limit: int) -> tuple[DataFrame, int]:
+def _local_roots(edges: DataFrame, hubs: HotKeys, limit: int) -> tuple[DataFrame, int]:
     """Each `node` with its `root` in every chunk that holds one of its edges, and the number of chunks."""
     node_type = edges.schema["src"].dataType.simpleString()
-    # Rebalancing keeps a node's edges together, but spreads those of a hub over several tasks.
-    both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").hint("rebalance", "src")
-    ranked = both_ways.selectExpr("src", "xxhash64(src) AS src_rank", "dst", "xxhash64(dst) AS dst_rank")
+    # A node's edges stay together, unless it is one of the input's hubs or has grown into one by contraction.
+    routed = _both_ways(edges).withColumn("route", salted_hash("src", hubs)).hint("rebalance", "route")
+    ranked = routed.selectExpr("src", "xxhash64(src) AS src_rank", "dst", "xxhash64(dst) AS dst_rank")
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, limit):

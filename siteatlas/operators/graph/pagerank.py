@@ -4,7 +4,7 @@ Whatever part of a score doesn't travel over a link is shared out equally: the u
 without targets. That total would make every iteration wait for a sum over the one before. So it is held by an
 extra node, the pool, and a node's score is what it received over links plus its share of the pool. The pool's
 own links lead where those shares would go next. An iteration is then one join and one aggregate, and several
-run as one Spark job, which shuffles the links once.
+run as one plan, in which they share the shuffled links.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from siteatlas.operators.joins import lookup
 from siteatlas.storage.scratch import materialize, materialize_counted
 
-ITERATIONS_PER_JOB = 5
+ITERATIONS_PER_PLAN = 5
 
 _POOL = -1
 
@@ -34,7 +34,7 @@ def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFr
     for done in range(1, iterations + 1):
         sent = lookup(links, held, "src", "inner")
         held = sent.groupBy(F.col("dst").alias("src")).agg(F.expr("sum(share * amount) AS amount"))
-        if done % ITERATIONS_PER_JOB == 0 or done == iterations:
+        if done % ITERATIONS_PER_PLAN == 0 or done == iterations:
             held = materialize(held)
 
     pool = held.where(f"src = {_POOL}").select("amount").scalar()

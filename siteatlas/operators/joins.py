@@ -30,6 +30,15 @@ def hot_keys(rows: DataFrame, on: Names) -> HotKeys:
     return {key: math.ceil(count / per_slice) for key, count in counts.items() if count > per_slice}
 
 
+def salted_hash(on: Names, hot: HotKeys | None) -> Column:
+    """A hash of the key to shuffle by, which takes several values for a hot key.
+
+    The salt is the partition that a row comes from. That parts even exact copies, and is the same on a retry.
+    """
+    keys = name_list(on)
+    return _key_hash(keys).bitwiseXOR(F.spark_partition_id() % _n_slices(keys, hot)) if hot else _key_hash(keys)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Names, how: str = "left", suffix: str = "_right", hot: HotKeys | None = None
 ) -> DataFrame:
@@ -39,9 +48,8 @@ def lookup(
     then those of `table`, with `suffix` on names that both have. Nothing is forced to be broadcast: Spark does
     that when it finds `table` small. Otherwise a key with many rows is split in two ways:
 
-    - The `hot` keys are salted with the partition that each row comes from, which parts even exact copies and is
-      the same on a retry. Pass them where rows may be copies: those compress so well that Spark, which goes by
-      bytes, overlooks them.
+    - The `hot` keys are salted. Pass them where rows may be copies: those compress so well that Spark, which
+      goes by bytes, overlooks them.
     - Adaptive execution splits any other. It can only do so if both sides are shuffled for this very join, not
       if one reuses the partitioning of an aggregate on the same key. Joining on the key's hash rules that out.
 
@@ -52,9 +60,8 @@ def lookup(
     if any(dict(rows.dtypes)[key] != dict(table.dtypes)[key] for key in keys):
         raise TypeError(f"The key {', '.join(keys)} must have the same type on both sides")
     table = _rename_clashes(table, rows, keys, suffix)
-    row_route, table_route = _routes(keys, hot)
-    routed = table.withColumn("_route", table_route)
-    joined = rows.withColumn("_route", row_route).join(routed, [*keys, "_route"], how)
+    routed = table.withColumn("_route", _every_salted_hash(keys, hot))
+    joined = rows.withColumn("_route", salted_hash(keys, hot)).join(routed, [*keys, "_route"], how)
     attached = [] if how in ("semi", "anti") else [name for name in table.columns if name not in keys]
     return joined.selectExpr(*map(quoted, [*rows.columns, *attached]))
 
@@ -63,14 +70,16 @@ def _key_hash(keys: list[str]) -> Column:
     return F.xxhash64(*map(quoted, keys))
 
 
-def _routes(keys: list[str], hot: HotKeys | None) -> tuple[Column, Column]:
-    """The extra join key of each side. A hot key's row takes one of its salts, and its match takes them all."""
-    key_hash = _key_hash(keys)
+def _n_slices(keys: list[str], hot: HotKeys) -> Column:
+    return F.coalesce(map_values(_key_hash(keys), hot), F.lit(1))
+
+
+def _every_salted_hash(keys: list[str], hot: HotKeys | None) -> Column:
+    """Repeats a hot key's row for each value that `salted_hash` can take."""
     if not hot:
-        return key_hash, key_hash
-    n_slices = F.coalesce(map_values(key_hash, hot), F.lit(1))
-    every_salt = F.transform(F.sequence(F.lit(0), n_slices - 1), lambda salt: key_hash.bitwiseXOR(salt))
-    return key_hash.bitwiseXOR(F.spark_partition_id() % n_slices), F.explode(every_salt)
+        return _key_hash(keys)
+    salts = F.sequence(F.lit(0), _n_slices(keys, hot) - 1)
+    return F.explode(F.transform(salts, lambda salt: _key_hash(keys).bitwiseXOR(salt)))
 
 
 def join_in_blocks(left: DataFrame, right: DataFrame, on: Names, suffix: str = "_right") -> DataFrame:

@@ -34,7 +34,7 @@ def density_clusters(points: DataFrame, radius_m: float, min_neighbours: int) ->
 
     cores = spots.where("is_core")
     cells = materialize(_summarise_cells(cores))
-    links = _link_cells(cores, cells, radius_m, n_columns)
+    links = materialize(_link_cells(cores, cells, radius_m, n_columns))
     grouped = cells.join(connected_components(links).toDF("cell", "component"), "cell")
     names = grouped.groupBy("component").agg(F.min("first_id").alias("cluster_id"))
     clusters = materialize(lookup(grouped, names, "component").selectExpr("cell AS home", "cluster_id"))

@@ -80,6 +80,24 @@ WHERE site_id IS NOT NULL GROUP BY site_id HAVING n_variants > 1
 """
 
 
+def unplaced_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sites that no map shows: what is wrong with their first location, and a position to use instead."""
+    return quality.unplaced_sites(read_table(spark, data_dir, "site_info"))
+
+
+UNPLACED_SITES_SQL = f"""
+WITH usable AS (
+    SELECT * FROM {sql.SITES} WHERE {sql.valid("y", "x")}
+    QUALIFY row_number() OVER (PARTITION BY site_id ORDER BY row_no) = 1)
+SELECT site_id, f.row_no, f.lat, f.lon,
+    CASE WHEN f.lat IS NULL OR f.lon IS NULL THEN 'missing' WHEN NOT f.has_point THEN 'malformed'
+        WHEN f.x = 0 AND f.y = 0 THEN 'zero' WHEN {sql.valid("f.x", "f.y")} THEN 'swapped'
+        ELSE 'out_of_range' END AS problem,
+    if(problem = 'swapped', f.lon, u.lat) AS usable_lat, if(problem = 'swapped', f.lat, u.lon) AS usable_lon
+FROM {sql.FIRST_SITES} f ANTI JOIN {sql.PLACED} USING (site_id) LEFT JOIN usable u USING (site_id)
+"""
+
+
 def relation_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each relation with every rule that it breaks, after splitting them into clean ones and a quarantine."""
     inputs = read_tables(spark, data_dir, "relations", "site_info")

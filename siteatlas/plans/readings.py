@@ -59,6 +59,23 @@ FROM runs GROUP BY site_id, y, x, run
 """
 
 
+def stuck_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of four or more reporting days on which a site's value1 never changed, which bias its mean."""
+    return readings.stuck_periods(read_table(spark, data_dir, "measurements"))
+
+
+STUCK_READINGS_SQL = f"""
+WITH daily AS (
+    SELECT site_id, obs_day, if(count(DISTINCT v1) = 1, min(v1), NULL) AS value1 FROM {sql.READINGS}
+    WHERE site_id IS NOT NULL AND obs_day IS NOT NULL AND v1 IS NOT NULL GROUP BY site_id, obs_day),
+runs AS (
+    SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY obs_day)
+        - row_number() OVER (PARTITION BY site_id, value1 ORDER BY obs_day) AS run FROM daily)
+SELECT site_id, value1, min(obs_day) AS first_day, max(obs_day) AS last_day, count(*) AS n_days
+FROM runs WHERE value1 IS NOT NULL GROUP BY site_id, value1, run HAVING n_days >= 4
+"""
+
+
 def site_value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread behind each site's means: exact median, 95th percentile, extremes and standard deviation."""
     return readings.value_distribution(read_table(spark, data_dir, "measurements"))

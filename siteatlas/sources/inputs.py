@@ -13,9 +13,11 @@ from siteatlas.sources.files import files_at
 from siteatlas.sources.workbooks import read_workbooks
 
 
-def read_ids(spark: SparkSession, location: str, encoding: str = CSV_ENCODING) -> DataFrame:
-    """The id list: `row_no`, `site_id` and `memo`."""
-    return _read(spark, location, ID_HEADERS, encoding, optional=["memo"])
+def read_ids(
+    spark: SparkSession, location: str, encoding: str = CSV_ENCODING, carry: Sequence[str] = ()
+) -> DataFrame:
+    """The id list: `row_no`, `site_id`, `memo`, and the further columns named in `carry`, under those names."""
+    return _read(spark, location, {**ID_HEADERS, **dict(zip(carry, carry))}, encoding, optional=["memo"])
 
 
 def read_sites(spark: SparkSession, location: str, encoding: str = CSV_ENCODING) -> DataFrame:

@@ -22,7 +22,7 @@ class UpsertTable:
 
     A key's rows are those of the newest version that holds the key. Keys have no null part. Set
     `repeated_keys` if one may have very many rows. After `max_change_sets` upserts the table is written whole
-    again, which keeps reading cheap.
+    again, which keeps reading cheap. Any number of jobs may read the table, but only one may write it at a time.
     """
 
     spark: SparkSession

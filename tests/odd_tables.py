@@ -57,6 +57,8 @@ def make():
 
     memos = [None, "", " padded ", 'say "hi", twice', "back\\slash\\", "two\nlines", "two\r\nlines", "髙①😀", "m" * 9000]
     resent = [reading() for _ in range(60)]
+    frozen_days = [(1, "7"), (2, "7.0"), (3, None), (5, "7"), (6, "7"), (7, "7"), (7, "8"), (8, "7"), (9, "7")]
+    frozen = [(f"2026/1/{day}", "frozen", text, None, None, None) for day, text in frozen_days]
     snapshot_rows = [
         (name, *row)
         for name in [*FILES[:3], "stray.csv"]
@@ -67,7 +69,7 @@ def make():
         "site_info": numbered(
             [(site(), *position()) for _ in range(45)] + [(f"quiet{n}", *position()) for n in range(15)]
         ),
-        "measurements": [reading() for _ in range(500)] + resent * 2,
+        "measurements": [reading() for _ in range(500)] + resent * 2 + frozen,
         "snapshot_files": [(name, datetime.datetime(2026, 2, 5, hour)) for hour, name in enumerate(FILES)],
         "snapshot_rows": numbered(snapshot_rows),
         "relations": numbered([(*end(), *end(), rng.choice(TYPES), value()) for _ in range(200)]),

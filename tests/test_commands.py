@@ -110,6 +110,15 @@ def test_report_and_its_rerun(run, folder):
     assert json_documents(f"{second}/geojson")[0]["crs"]["properties"]["name"] == "urn:ogc:def:crs:EPSG::3857"
 
 
+def test_further_columns_of_the_id_list_can_be_carried_along(run, folder, tmp_path, output):
+    sheet = sheet_rows([("担当 No.", "ID", "LAT"), ("007", "2", "x")])
+    write_files(tmp_path / "root/tokyo", {"input/id.xlsx": workbook_bytes({"sample": sheet})})
+    assert main(["report", *report_inputs(folder), "--carry", "LAT", "--output", output]) == 1
+    published = run("report", *report_inputs(folder), "--carry", "担当 No.")
+    assert csv_records(f"{published}/csv") == [["2", None, *SITES["2"], "250.0", "75.0", "007"]]
+    assert [point["properties"]["担当 No."] for point in json_lines(f"{published}/map/features")] == ["007"]
+
+
 def test_report_of_every_folder(run, folder, tmp_path):
     assert_tokyo_report(run("report-folders", "--root", str(tmp_path / "root")))
 
