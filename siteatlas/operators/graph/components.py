@@ -4,7 +4,8 @@ Every task merges the edges that it holds into groups and names each after its l
 that several tasks saw ties their roots together, and those ties are the next, smaller graph. Nodes are ordered
 by a hash, so even a long chain loses a constant share of its nodes in every pass. This is the min-selection
 and pruning of Lulli et al., "Fast Connected Components Computation in Large Graphs by Vertex Pruning" (2017),
-with a task's whole partition in place of one node's neighbourhood.
+with a task's whole partition in place of one node's neighbourhood. Once the edges that are left have been
+counted to fit in one task's memory, that task finishes.
 """
 
 from collections.abc import Iterator
@@ -15,29 +16,37 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siteatlas.operators.joins import HotKeys, hot_keys, lookup, salted_hash
+from siteatlas.operators.joins import hot_keys, lookup, salted_hash
 from siteatlas.session import ship_with_tasks
-from siteatlas.storage.scratch import materialize_measured
+from siteatlas.storage.scratch import materialize_counted, materialize_measured
 
 ship_with_tasks(__name__)
 
 MAX_EDGES_IN_MEMORY = 2_000_000
 
 
-def connected_components(edges: DataFrame, max_edges_in_memory: int = MAX_EDGES_IN_MEMORY) -> DataFrame:
+def connected_components(
+    edges: DataFrame, max_edges_in_memory: int = MAX_EDGES_IN_MEMORY, n_edges: int | None = None
+) -> DataFrame:
     """Label every `node` with a `component`, which is one of its members. Direction doesn't matter.
 
     Edges must have no null end. An edge from a node to itself just introduces the node.
-    The edges are read twice.
+    The edges are read twice. Pass `n_edges` if they are a stored table of known size.
     """
-    levels, hubs = [], hot_keys(_both_ways(edges), "src")
+    levels, hubs = [], None
     while True:
-        roots, n_chunks = _local_roots(edges, hubs, max_edges_in_memory)
+        if n_edges is not None and n_edges < max_edges_in_memory:
+            routed = edges.coalesce(1)
+        else:
+            # A node's edges stay together, unless it is one of the input's hubs or has grown into one by contraction.
+            hubs = hot_keys(_both_ways(edges), "src") if hubs is None else hubs
+            routed = _both_ways(edges).withColumn("route", salted_hash("src", hubs)).hint("rebalance", "route")
+        roots, n_chunks = _local_roots(routed, max_edges_in_memory)
         levels.append(roots)
         if n_chunks <= 1:
             break
         ties = lookup(roots, _lowest_roots(roots), "node", "inner").where("root != component")
-        edges = ties.selectExpr("root AS src", "component AS dst").distinct()
+        edges, n_edges = materialize_counted(ties.selectExpr("root AS src", "component AS dst").distinct())
 
     labels = _lowest_roots(levels.pop())
     for roots in reversed(levels):
@@ -54,12 +63,10 @@ def _lowest_roots(roots: DataFrame) -> DataFrame:
     return roots.groupBy("node").agg(F.min(F.struct(F.xxhash64("root"), "root"))["root"].alias("component"))
 
 
-def _local_roots(edges: DataFrame, hubs: HotKeys, limit: int) -> tuple[DataFrame, int]:
+def _local_roots(edges: DataFrame, limit: int) -> tuple[DataFrame, int]:
     """Each `node` with its `root` in every chunk that holds one of its edges, and the number of chunks."""
     node_type = edges.schema["src"].dataType.simpleString()
-    # A node's edges stay together, unless it is one of the input's hubs or has grown into one by contraction.
-    routed = _both_ways(edges).withColumn("route", salted_hash("src", hubs)).hint("rebalance", "route")
-    ranked = routed.selectExpr("src", "xxhash64(src) AS src_rank", "dst", "xxhash64(dst) AS dst_rank")
+    ranked = edges.selectExpr("src", "xxhash64(src) AS src_rank", "dst", "xxhash64(dst) AS dst_rank")
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, limit):
