@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 # The arrays made from this much text stay in the processor's cache.
 CHUNK_BYTES = 1 << 19
 
-NOT_SPACE = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
+LETTER_OR_DIGIT = bytes(byte > 0x7F or bytes([byte]).isalnum() for byte in range(256))
+_NOT_SPACE = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
+
+# How the Latin-1 signs, general punctuation and CJK punctuation start in UTF-8, and how many bytes they take.
+_SIGN_BLOCKS = ((b"\xc2", 2), (b"\xe2\x80", 3), (b"\xe3\x80", 3))
+_OPENS_SIGN = bytes(any(prefix[0] == byte for prefix, _ in _SIGN_BLOCKS) for byte in range(256))
 
 # The increment and multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -145,10 +150,24 @@ class Words(NamedTuple):
         return owners(n_windows), ranges(self.offsets[:-1], n_windows)
 
 
-def split_words(texts: pa.Array, word_bytes: bytes = NOT_SPACE) -> Words:
-    """Find the runs of `word_bytes` in each text."""
+def split_words(texts: pa.Array) -> Words:
+    """The words of each text, unchanged."""
     data, offsets = raw_bytes(surrounded(texts, " ", " "))
-    inside = marked(data, word_bytes)
+    return _runs(data, offsets, marked(data, _NOT_SPACE))
+
+
+def folded_words(texts: pa.Array) -> Words:
+    """The runs of letters and digits in each text, in lower case. Beyond ASCII, all but common signs are letters."""
+    data, offsets = raw_bytes(surrounded(pc.utf8_lower(texts), " ", "  "))
+    inside = marked(data, LETTER_OR_DIGIT).copy()
+    leads = np.flatnonzero(marked(data, _OPENS_SIGN))
+    for prefix, n_bytes in _SIGN_BLOCKS:
+        signs = leads[np.all([data[leads + index] == byte for index, byte in enumerate(prefix)], axis=0)]
+        inside[signs[:, None] + np.arange(n_bytes)] = False
+    return _runs(data, offsets, inside)
+
+
+def _runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, ends = edges[0::2].copy(), edges[1::2].copy()
     return Words(data, starts, ends, np.searchsorted(starts, offsets))

@@ -11,17 +11,29 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteatlas.llm.decontamination import find_leaks
+from siteatlas.llm.documents import words
+from siteatlas.llm.language import identify_languages, train_language_model
 from siteatlas.llm.mixing import plan_mix
+from siteatlas.llm.near_duplicates import find_near_duplicates
 from siteatlas.llm.quality import MEASURES, judge_quality
+from siteatlas.llm.repeats import remove_repeats
 from siteatlas.llm.secrets import find_secrets
+from siteatlas.llm.token_counts import apply_edits, replacements
 from siteatlas.llm.token_files import read_tokens, write_tokens
 from siteatlas.llm.tokenizing import vocabulary_path
+from siteatlas.llm.toxicity import score_toxicity, train_toxicity_model
+from siteatlas.llm.training import fold
 from siteatlas.sources.tables import table_location
 from siteatlas.storage.scratch import new_location
 
 OUTPUT_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
 SOURCE_WEIGHTS = (1, 2, 3)
+COUNTING_VOCABULARY = "byte_bpe_50k.json"
+# Words that are masked before a corpus is released: those with an @ inside, or with a number of four digits or more.
+MASKED_WORD = r"(?<!\S)(?=\S*?(?:\S@\S|[0-9]{4}))\S++"
+MASK = "[masked]"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -29,9 +41,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(table_location(data_dir, name))
 
 
-def export_tokens(docs: DataFrame) -> DataFrame:
-    """Write token files to the shared folder, and read back each document's place, size and checksum."""
-    output = new_location(docs.sparkSession, "tokens")
+def export_tokens(docs: DataFrame, output: str | None = None) -> DataFrame:
+    """Write token files, by default to the shared folder, and read back each document's place, size and checksum."""
+    output = output or new_location(docs.sparkSession, "tokens")
     write_tokens(docs, output, vocabulary_path(OUTPUT_VOCABULARY), END_OF_DOCUMENT_ID)
     checksum = F.arrow_udf(_ids_crc32, "long")("ids")
     return read_tokens(docs.sparkSession, output).select("doc_id", "start", "n_tokens", checksum.alias("ids_crc32"))
@@ -47,6 +59,13 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_tokens(read_corpus_table(spark, data_dir))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses as repeats of earlier ones, with a digest of the words that it keeps."""
+    digest = F.sha2(F.array_join(words("kept_text"), " "), 256).alias("kept_sha256")
+    n_repeats = F.size("repeats").cast("long").alias("n_repeats")
+    return remove_repeats(read_corpus_table(spark, data_dir)).select("doc_id", "n_words", "n_removed", digest, n_repeats)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, whether it is kept, and how much boilerplate of its source it holds."""
     judged = judge_quality(read_corpus_table(spark, data_dir))
@@ -59,6 +78,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document leaks items of the benchmark, how many and which, and how much of the likeliest."""
+    found = find_leaks(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+    measures = ("score", "question_overlap", "answer_overlap")
+    return found.select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").cast("long").alias("n_leaks"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("leaked_items"),
+        *(F.coalesce(F.array_max(F.col("leaks")[name]), F.lit(0.0)).alias(name) for name in measures),
+    )
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, named by its lowest id."""
+    return find_near_duplicates(read_corpus_table(spark, data_dir)).select("doc_id", "class_id", "class_size", "is_duplicate")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's credentials: counts and a digest of those that patterns find, and all spans as text."""
 
@@ -76,3 +113,25 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         listed(F.col("secrets")).alias("spans"),
         F.size(of_kinds("random")).cast("long").alias("n_random"),
     )
+
+
+def masked_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's tokens as it is, and after masking its addresses and long numbers."""
+    edits = replacements("text", MASKED_WORD, MASK)
+    edited = apply_edits(read_corpus_table(spark, data_dir), edits, vocabulary_path(COUNTING_VOCABULARY))
+    counts = ("n_tokens_before AS n_tokens", "n_tokens AS n_tokens_masked")
+    return edited.selectExpr("doc_id", *counts, "n_edits", "n_reencoded_chars")
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language by a model that hasn't seen the fifth of them that is `held_out`."""
+    docs = read_corpus_table(spark, data_dir).withColumn("held_out", fold(5) == 0)
+    model = train_language_model(docs.where("NOT held_out"))
+    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity by a model that hasn't seen the third of them that is `held_out`."""
+    docs, held_out = read_corpus_table(spark, data_dir), fold(3) == 1
+    model = train_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
