@@ -60,7 +60,7 @@ class LanguageModel:
         starts = offsets[text] + ranges(0, n_windows) * WINDOW_BYTES
         windows = _windows(data, starts, offsets[text + 1] - starts)
         batches = (windows[first : first + BATCH_WINDOWS] for first in range(0, len(windows), BATCH_WINDOWS))
-        pooled = np.concatenate([self.responses(batch).max(axis=0) for batch in batches])
+        pooled = np.concatenate([self.responses(batch).max(axis=0) for batch in batches], dtype=float)
         by_window = softmax(np.maximum(pooled + self.filter_bias, 0) @ self.output + self.output_bias)
         weights = marked(windows, LETTER_OR_DIGIT).reshape(windows.shape).sum(axis=1, keepdims=True) + 1e-6
         totals = np.add.reduceat(by_window * weights, offsets_of(n_windows)[:-1])
