@@ -81,7 +81,8 @@ def find_leaks(docs: DataFrame, test_set: DataFrame, rules: LeakRules = LeakRule
 def drop_contaminated(docs: DataFrame, test_set: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The rows of `docs`, unchanged, in which `find_leaks` finds nothing."""
     work = working_form(docs)
-    return result_form(find_leaks(work, test_set, rules).where("NOT contaminated"), docs)
+    leaking = materialize(_leaks(work, test_set, rules).select("row_key").distinct())
+    return result_form(lookup(work, leaking, "row_key", "anti"), docs)
 
 
 def _leaks(work: DataFrame, test_set: DataFrame, rules: LeakRules) -> DataFrame:
