@@ -106,6 +106,23 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of bytes, which reads it eight at a time."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight_bytes = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+
+    def hashed(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return mix((eight_bytes[at] & _LOW_BYTES[np.minimum(left, 8)]) + left.view(np.uint64) * GOLDEN)
+
+    lengths = ends - starts
+    hashes = hashed(starts, lengths)
+    long = np.flatnonzero(lengths > 8)
+    n_more = (lengths[long] - 1) // 8
+    owner, skipped = np.repeat(long, n_more), ranges(1, n_more) * 8
+    np.add.at(hashes, owner, hashed(starts[owner] + skipped, lengths[owner] - skipped))
+    return hashes
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of the `width` values from each position. Windows that pass the end are filled with zeros."""
     padded = np.concatenate([hashes, np.zeros(width, np.uint64)])
@@ -123,26 +140,19 @@ class Words(NamedTuple):
     starts: np.ndarray
     ends: np.ndarray
     offsets: np.ndarray
+    text_offsets: np.ndarray
+
+    def text_bounds(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each text starts and ends in `data`, which has a space on either side of it."""
+        return self.text_offsets[:-1] + 1, self.text_offsets[1:] - 1
 
     def counts(self) -> np.ndarray:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, which reads it eight bytes at a time."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eight_bytes = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
-
-        def hashed(at: np.ndarray, left: np.ndarray) -> np.ndarray:
-            return mix((eight_bytes[at] & _LOW_BYTES[np.minimum(left, 8)]) + left.view(np.uint64) * GOLDEN)
-
-        lengths = self.ends - self.starts
-        hashes = hashed(self.starts, lengths)
-        long = np.flatnonzero(lengths > 8)
-        n_more = (lengths[long] - 1) // 8
-        word, skipped = np.repeat(long, n_more), ranges(1, n_more) * 8
-        np.add.at(hashes, word, hashed(self.starts[word] + skipped, lengths[word] - skipped))
-        return hashes
+        """A 64-bit hash of each word."""
+        return range_hashes(self.data, self.starts, self.ends)
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """For every `width` consecutive words of one text: the number of the text and that of the first word."""
@@ -158,7 +168,7 @@ def split_words(texts: pa.Array) -> Words:
 
 def folded_words(texts: pa.Array) -> Words:
     """The runs of letters and digits in each text, in lower case. Beyond ASCII, all but common signs are letters."""
-    data, offsets = raw_bytes(surrounded(pc.utf8_lower(texts), " ", "  "))
+    data, offsets = raw_bytes(surrounded(pc.utf8_lower(texts), " ", " "))
     inside = marked(data, LETTER_OR_DIGIT).copy()
     leads = np.flatnonzero(marked(data, _OPENS_SIGN))
     for prefix, n_bytes in _SIGN_BLOCKS:
@@ -170,4 +180,4 @@ def folded_words(texts: pa.Array) -> Words:
 def _runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, ends = edges[0::2].copy(), edges[1::2].copy()
-    return Words(data, starts, ends, np.searchsorted(starts, offsets))
+    return Words(data, starts, ends, np.searchsorted(starts, offsets), offsets)

@@ -6,21 +6,23 @@ frequent words, which a worker then looks up instead of encoding them again.
 """
 
 import os
-from array import array
 from collections.abc import Callable
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from siteatlas.llm.batches import marked, raw_bytes
+from siteatlas.llm.batches import marked, offsets_of, range_hashes, raw_bytes
 
-ENCODE_CHUNK_BYTES = 1 << 22
-MAX_CACHED_PIECES = 1_000_000
-MAX_CACHED_PIECE_BYTES = 40
+ENCODE_CHUNK_BYTES = 1 << 21
+CACHE_BYTES = 48 << 20
+CACHE_SLOT_BITS = 22
+PIECES_PER_CALL = 64
 
 # Whether a text is cut before a character depends on that character and on this many to either side.
 CUT_CONTEXT = 1
@@ -31,6 +33,8 @@ _PUNCTUATION = bytes(byte in b".,;:!?" for byte in range(256))
 # All white space beyond ASCII starts with one of these four bytes in UTF-8.
 _OPENS_VISIBLE = bytes(byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256))
 
+# A rare word that vocabularies have as one token. It stands between the pieces that are encoded in one call.
+_SEPARATOR = " quartz"
 _PROBE = "It's 12,345.6 km,  or so...\n\n  Ünï ΟΔΟΣ.Α é ́x   y!? 日本 語 a.b\r\n'tis (ok):\n\tend \n"
 
 
@@ -48,6 +52,31 @@ class Encoded(NamedTuple):
     id_offsets: np.ndarray
 
 
+class _GrowingValues:
+    """Binary values in one buffer that grows at its end. The first value is empty."""
+
+    def __init__(self) -> None:
+        self._data, self._offsets = bytearray(), bytearray(16)
+
+    def __len__(self) -> int:
+        return len(self._offsets) // 8 - 1
+
+    def n_bytes(self) -> int:
+        return len(self._data) + len(self._offsets)
+
+    def take(self, rows: np.ndarray) -> pa.Array:
+        return _binary_values(self._data, np.frombuffer(self._offsets, np.int64)).take(rows)
+
+    def extend(self, values: pa.Array) -> None:
+        data, offsets = raw_bytes(values)
+        self._offsets += (offsets[1:] + len(self._data)).tobytes()
+        self._data += data.tobytes()
+
+    def truncate(self, n_values: int) -> None:
+        del self._offsets[8 * (n_values + 1) :]
+        del self._data[np.frombuffer(self._offsets[-8:], np.int64)[0] :]
+
+
 class PieceEncoder:
     """Gives the ids that the tokenizer gives for each whole text, without added special tokens.
 
@@ -59,11 +88,15 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache: dict[bytes, bytes] = {}
+        self._separator_ids = self._tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
+        # The cache. A piece's hash picks a slot, which names the row of the last piece that was put there.
+        self._slots = np.zeros(1 << CACHE_SLOT_BITS, np.int32)
+        self._pieces, self._ids = _GrowingValues(), _GrowingValues()
         self._may_cut = True
         probe = " ".join([_PROBE, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())])
         whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
         self._may_cut = self.encode(pa.array([probe])).ids.tolist() == whole
+        self._forget_from(1)
 
     def encode(self, texts: pa.Array) -> Encoded:
         """Cut and encode non-null texts."""
@@ -71,27 +104,56 @@ class PieceEncoder:
         is_cut = _safe_cuts(data) if self._may_cut else np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        distinct = self._packed_ids(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        id_bytes, id_offsets = raw_bytes(pa.array(distinct, pa.large_binary()).take(pieces.indices))
+        pieces = _binary_values(data, cuts).dictionary_encode()
+        id_bytes, id_offsets = raw_bytes(self._ids.take(self._cached_rows(pieces.dictionary)).take(pieces.indices))
+        # Frequent pieces are met early, so the newest are the ones to give up.
+        while self._pieces.n_bytes() + self._ids.n_bytes() > CACHE_BYTES:
+            self._forget_from(max(len(self._pieces) * 3 // 4, 1))
         return Encoded(data, id_bytes.view(np.int32), np.searchsorted(cuts, offsets), cuts, id_offsets // 4)
 
-    def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
-        packed = list(map(self._cache.get, pieces))
-        missing = [index for index, ids in enumerate(packed) if ids is None]
-        if len(self._cache) + len(missing) > MAX_CACHED_PIECES:
-            # Frequent pieces are met early, so the newest entries are the ones to give up.
-            while len(self._cache) > MAX_CACHED_PIECES * 3 // 4:
-                self._cache.popitem()
-        for first in range(0, len(missing), 1024):
-            some = missing[first : first + 1024]
-            texts = [pieces[index].decode() for index in some]
-            for index, encoding in zip(some, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                packed[index] = array("i", encoding.ids).tobytes()
-                if len(pieces[index]) <= MAX_CACHED_PIECE_BYTES:
-                    self._cache[pieces[index]] = packed[index]
-        return packed
+    def _cached_rows(self, pieces: pa.Array) -> np.ndarray:
+        data, offsets = raw_bytes(pieces)
+        slots = (range_hashes(data, offsets[:-1], offsets[1:]) >> np.uint64(64 - CACHE_SLOT_BITS)).view(np.int64)
+        rows = self._slots[slots]
+        is_new = pc.not_equal(self._pieces.take(rows), pieces).to_numpy(zero_copy_only=False)
+        # A piece can follow the separator if it would be cut off from it.
+        first, second = data[offsets[:-1]], data[np.minimum(offsets[:-1] + 1, offsets[1:] - 1)]
+        may_join = (first == ord("\n")) | ((first == ord(" ")) & marked(second, _OPENS_VISIBLE))
+        may_join &= self._may_cut and len(self._separator_ids) == 1
+        for chosen, encode in ((is_new & may_join, self._encode_joined), (is_new & ~may_join, self._encode_apart)):
+            if len(new := pieces.filter(chosen)):
+                self._slots[slots[chosen]] = rows[chosen] = len(self._pieces) + np.arange(len(new))
+                self._ids.extend(encode(new))
+                self._pieces.extend(new)
+        return rows
+
+    def _encode_joined(self, pieces: pa.Array) -> pa.Array:
+        """A call costs the tokenizer more than a word does, so pieces share one, unless one has the separator's id."""
+        bounds = np.append(np.arange(0, len(pieces), PIECES_PER_CALL), len(pieces))
+        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, pieces), pa.scalar(_SEPARATOR, pieces.type))
+        parts = []
+        for start, end, packed in zip(bounds, bounds[1:], self._encode_apart(texts)):
+            ids = np.frombuffer(packed.as_buffer(), np.int32)
+            is_own = ids != self._separator_ids[0]
+            lengths = np.diff(np.flatnonzero(~is_own), prepend=-1, append=len(ids)) - 1
+            is_clear = len(lengths) == end - start
+            parts.append(_binary_values(ids[is_own], 4 * offsets_of(lengths)) if is_clear else self._encode_apart(pieces[start:end]))
+        return pa.concat_arrays(parts)
+
+    def _encode_apart(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece, packed as 32-bit integers."""
+        texts = pieces.cast(pa.large_string()).to_pylist()
+        ids = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+        return _binary_values(np.fromiter(chain.from_iterable(ids), np.int32), 4 * offsets_of(list(map(len, ids))))
+
+    def _forget_from(self, row: int) -> None:
+        self._pieces.truncate(row)
+        self._ids.truncate(row)
+        self._slots[self._slots >= row] = 0
+
+
+def _binary_values(data: np.ndarray | bytearray, offsets: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
