@@ -27,7 +27,12 @@ _LINE_ENDS = dict(zip(("source_lon", "source_lat", "target_lon", "target_lat"),
 def with_lines(relations: DataFrame) -> DataFrame:
     """The relations with coordinates and strength as numbers, and a source-to-target line as `geometry`."""
     typed = derive(relations, **numbers(*END_COORDINATES)).withColumns(numbers("strength"))
-    return typed.withColumn("geometry", line(*map(F.col, _LINE_ENDS)))
+    return typed.withColumn("geometry", relation_line())
+
+
+def relation_line() -> Column:
+    """The line from source to target of a relation whose coordinates are numbers."""
+    return line(*map(F.col, _LINE_ENDS))
 
 
 def source_point() -> Column:

@@ -24,13 +24,18 @@ from siteatlas.storage.scratch import materialize, materialize_counted
 WEEKDAYS = range(7)
 
 
-def site_areas(sites: DataFrame, n_areas: int = 10, seed: int = 0) -> DataFrame:
-    """Each placed site with the nearest of `n_areas` centres, learnt by k-means on plain degrees."""
+def site_areas(sites: DataFrame, n_areas: int = 10, seed: int = 0, max_iterations: int = 10_000) -> DataFrame:
+    """Each placed site with the nearest of `n_areas` centres, learnt by k-means on plain degrees.
+
+    Fails if the centres haven't settled within `max_iterations`.
+    """
     points, n_points = materialize_counted(placed_sites(sites).selectExpr("site_id", "lon AS x", "lat AS y"))
     if n_points == 0:
         return points.selectExpr("*", "0 AS area_no", "x AS centre_x", "y AS centre_y")
     vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points)
-    model = KMeans(k=n_areas, seed=seed, maxIter=100, tol=1e-7, predictionCol="area_no").fit(vectors)
+    model = KMeans(k=n_areas, seed=seed, maxIter=max_iterations, tol=1e-7, predictionCol="area_no").fit(vectors)
+    if model.summary.numIter >= max_iterations:
+        raise RuntimeError(f"The centres were still moving after {max_iterations} iterations")
     centres = {
         f"centre_{axis}": F.get(F.lit([float(value) for value in values]), "area_no")
         for axis, values in zip("xy", zip(*model.clusterCenters()))

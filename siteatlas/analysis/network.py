@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteatlas.analysis.terms import (
+    dated_readings,
     drawable_relations,
     listed_ids,
     numbers,
@@ -13,12 +14,14 @@ from siteatlas.analysis.terms import (
     relation_length_m,
     site_means,
 )
+from siteatlas.functions.means import mean
 from siteatlas.functions.text import number
+from siteatlas.operators.frames import derive
 from siteatlas.operators.graph.communities import find_communities
 from siteatlas.operators.graph.components import connected_components
 from siteatlas.operators.graph.pagerank import pagerank
 from siteatlas.operators.graph.reach import shortest_reach
-from siteatlas.operators.joins import hot_keys, lookup
+from siteatlas.operators.joins import hot_keys, is_small, lookup, salted_lookup
 from siteatlas.storage.scratch import materialize
 
 LENGTH_BANDS_M = (0, 100, 1_000, 10_000, 100_000)
@@ -96,14 +99,40 @@ def neighbour_means(relations: DataFrame, readings: DataFrame, measure: str = "v
     return beside.select("site_id", f"own_{measure}", "n_neighbours", f"neighbour_{measure}")
 
 
+def related_correlations(relations: DataFrame, readings: DataFrame, measure: str = "value1") -> DataFrame:
+    """Per unordered pair of related sites: the `n_days` on which both report, and their daily means' `correlation`.
+
+    That is null with under two days, or if either site's means on those days are all equal. A site's days
+    travel as one map, so a pair is shuffled once and not once per day.
+    """
+    values = derive(dated_readings(readings), value=number(measure)).where("value IS NOT NULL")
+    # Held within the day's range, the mean of equal readings is exactly that reading.
+    daily_mean = F.least(F.greatest(mean(F.col("value")), F.min("value")), F.max("value"))
+    daily = values.groupBy("site_id", "obs_day").agg(daily_mean.alias("value"))
+    # Counting in a power of two near the site's largest value keeps squares from overflowing.
+    unit = F.pow(2.0, F.coalesce(F.floor(F.log2(F.max(F.abs("value")) / 4)), F.lit(0)))
+    days = F.map_from_entries(F.collect_list(F.struct("obs_day", "value")))
+    series = materialize(daily.groupBy("site_id").agg(days.alias("days"), unit.alias("unit")))
+
+    pairs = two_way_pairs(relations).select("site_a", "site_b")
+    for end in "ab":
+        pairs = lookup(pairs, series.toDF(f"site_{end}", f"days_{end}", f"unit_{end}"), f"site_{end}")
+    side_by_side = "map_values(map_zip_with(days_a, days_b, (day, a, b) -> struct(a / unit_a AS a, b / unit_b AS b)))"
+    shared = pairs.selectExpr("site_a", "site_b", f"inline_outer(filter({side_by_side}, day -> day.a + day.b IS NOT NULL))")
+    coefficient = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    return shared.groupBy("site_a", "site_b").agg(
+        F.count("a").alias("n_days"), F.when(F.abs(coefficient) > 1, F.sign(coefficient)).otherwise(coefficient).alias("correlation")
+    )
+
+
 def listed_relations(ids: DataFrame, readings: DataFrame, relations: DataFrame) -> DataFrame:
     """The relations that leave a listed site, with `target_listed` and the mean value1 at both ends."""
     listed = listed_ids(ids).withColumn("listed", F.lit(True))
     facts = materialize(listed.join(site_means(readings, ["value1"]), "site_id", "full"))
     sources = facts.where("listed").selectExpr("site_id AS source_id", "value1 AS source_value1")
     targets = facts.toDF("target_id", "target_listed", "target_value1")
-    leaving = lookup(relations, sources, "source_id", "inner", hot=hot_keys(relations, "source_id"))
-    both_ends = lookup(leaving, targets, "target_id", hot=hot_keys(relations, "target_id"))
+    leaving = salted_lookup(relations, sources, "source_id", "inner")
+    both_ends = lookup(leaving, targets, "target_id", hot=None if is_small(targets) else hot_keys(relations, "target_id"))
     return both_ends.fillna(False, ["target_listed"])
 
 
@@ -114,8 +143,13 @@ def components(relations: DataFrame) -> DataFrame:
 
 
 def communities(relations: DataFrame) -> DataFrame:
-    """Each site's community: sites tied more strongly to each other than their total strengths predict."""
-    return _name_groups(find_communities(pair_strengths(relations).toDF("src", "dst", "weight")), "community")
+    """Each site's community: sites tied more strongly to each other than their total strengths predict.
+
+    A site without a positive strength to or from another is a community of its own.
+    """
+    labels = find_communities(pair_strengths(relations).toDF("src", "dst", "weight"))
+    sites = relations.selectExpr("explode(array(source_id, target_id)) AS node").where("node IS NOT NULL").distinct()
+    return _name_groups(lookup(sites, labels, "node").selectExpr("node", "coalesce(community, node) AS community"), "community")
 
 
 def _name_groups(labels: DataFrame, label: str) -> DataFrame:

@@ -10,11 +10,11 @@ from siteatlas.functions.globe import distance_m, is_valid_position
 from siteatlas.functions.names import column, columns
 from siteatlas.functions.text import clean_id, number
 from siteatlas.operators.frames import derive, union_all
-from siteatlas.operators.joins import hot_keys, lookup
+from siteatlas.operators.joins import counted_hot_keys, lookup, salted_lookup
 from siteatlas.operators.keyed import dedupe_by_key
 from siteatlas.operators.ranking import first_rows
 from siteatlas.schema import RELATION_HEADERS, RELATION_NUMBERS
-from siteatlas.storage.scratch import materialize
+from siteatlas.storage.scratch import materialize, materialize_measured
 
 
 def preview(tables: Mapping[str, DataFrame], n_rows: int = 5) -> DataFrame:
@@ -150,11 +150,25 @@ def unplaced_sites(sites: DataFrame) -> DataFrame:
     )
 
 
-def broken_rules(relations: DataFrame, sites: DataFrame) -> DataFrame:
-    """The `row_no` of each relation that breaks a rule, with the sorted names of its `rules`.
+def with_broken_rules(relations: DataFrame, sites: DataFrame) -> DataFrame:
+    """Add the sorted names of the `rules` that each relation breaks.
 
-    Each check passes on only the row numbers that fail it, so whole relations are shuffled just to find repeats.
+    Copies of a relation break the same rules, so those are checked on the distinct ones. The relations are read
+    to find these, and once more to get their verdicts.
     """
+    keyed = relations.withColumn("cells", F.struct(*RELATION_HEADERS))
+    distinct, n_rows = materialize_measured(
+        keyed.groupBy("cells").agg(F.min("row_no").alias("row_no"), F.count("*").alias("count")), F.sum("count")
+    )
+    broken = _broken_rules(distinct.select("row_no", "cells.*"), sites)
+    verdicts = distinct.join(broken, "row_no", "left").where("rules IS NOT NULL OR count > 1")
+    faulty = materialize(verdicts.selectExpr("cells", "row_no AS first_row", "rules"))
+    judged = lookup(keyed, faulty, "cells", hot=counted_hot_keys(distinct, "cells", n_rows or 0))
+    rules = F.expr("sort_array(concat(coalesce(rules, array()), IF(row_no > first_row, array('repeated'), array())))")
+    return judged.select(*columns(relations.columns), rules.alias("rules"))
+
+
+def _broken_rules(relations: DataFrame, sites: DataFrame) -> DataFrame:
     own_rules = relations.withColumns(numbers(*RELATION_NUMBERS)).select(
         "row_no",
         _name_if_broken(
@@ -164,9 +178,7 @@ def broken_rules(relations: DataFrame, sites: DataFrame) -> DataFrame:
             bad_strength=F.expr("(strength >= 0) IS NOT TRUE"),
         ),
     )
-    originals = relations.groupBy(*RELATION_HEADERS).agg(F.min("row_no").alias("row_no"))
-    repeats = relations.select("row_no").join(originals, "row_no", "anti").withColumn("rule_name", F.lit("repeated"))
-    failures = union_all([own_rules, _location_rules(relations, sites), repeats]).where("rule_name IS NOT NULL")
+    failures = own_rules.unionByName(_location_rules(relations, sites)).where("rule_name IS NOT NULL")
     return failures.groupBy("row_no").agg(F.sort_array(F.collect_set("rule_name")).alias("rules"))
 
 
@@ -183,7 +195,7 @@ def _location_rules(relations: DataFrame, sites: DataFrame) -> DataFrame:
     checked = lookup(unrecorded, sites.selectExpr("site_id", "true AS is_known").distinct(), "site_id")
     rule = F.when(F.isnull("is_known"), "unknown_site").when(is_valid_position("lat", "lon"), "position_mismatch")
     faulty = materialize(checked.select("end", rule.alias("rule_name")).where("rule_name IS NOT NULL"))
-    return lookup(ends, faulty, "end", "inner", hot=hot_keys(ends, "end")).drop("end")
+    return salted_lookup(ends, faulty, "end", "inner").drop("end")
 
 
 def _name_if_broken(**rules: Column) -> Column:

@@ -3,6 +3,8 @@
 One site may send a large share of all readings. Windows therefore only ever see one row per site and day.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from siteatlas.operators.joins import attach_totals, hot_keys, lookup
 from siteatlas.operators.keyed import dedupe_by_key
 from siteatlas.operators.quantiles import exact_quantiles, large_groups
 from siteatlas.schema import MEASURES
+from siteatlas.session import run_together
 from siteatlas.storage.scratch import materialize
 
 # 2**14 registers: at most 16 KB per day, with a standard error of 0.8 %.
@@ -114,8 +117,8 @@ def value_distribution(readings: DataFrame) -> DataFrame:
 def outliers(readings: DataFrame, measure: str = "value1", threshold: float = 6.0) -> DataFrame:
     """The readings further than `threshold` median absolute deviations from their site's median."""
     identified = readings.where("site_id IS NOT NULL").select("site_id", "obs_date", measure)
-    values = derive(identified, **numbers(measure))
-    large, hot = large_groups(identified, "site_id"), hot_keys(identified, "site_id")
+    values = materialize(derive(identified, **numbers(measure)).where(F.isnotnull(measure)))
+    large, hot = run_together(values.sparkSession, partial(large_groups, values, "site_id"), partial(hot_keys, values, "site_id"))
 
     def medians(rows: DataFrame, value: str, name: str) -> DataFrame:
         quantiles = exact_quantiles(rows.select("site_id", value), "site_id", value, [0.5], large)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from siteatlas.analysis.terms import first_locations, listed_ids, site_means, with_day
 from siteatlas.functions.geometry import WGS84, point
+from siteatlas.functions.names import mark_repeats_in_array
 from siteatlas.functions.text import number
-from siteatlas.operators.joins import lookup, repeat_for_each
+from siteatlas.operators.joins import hot_keys, is_small, lookup, repeat_for_each
 from siteatlas.operators.keyed import group_mean
 from siteatlas.operators.ranking import with_position
-from siteatlas.schema import MEASURES
+from siteatlas.schema import MEASURES, READING_HEADERS, SITE_HEADERS
 from siteatlas.storage.scratch import materialize, materialize_counted
 
 
@@ -25,7 +26,31 @@ def assemble_report(ids: DataFrame, locations: DataFrame, means: DataFrame, keys
 
     Those two are joined first, on the partitioning that made them, so the id list is shuffled at most once.
     """
-    return with_site_point(lookup(ids, locations.join(means, list(keys), "full"), keys))
+    hot = None if is_small(ids) else hot_keys(ids, keys)
+    return with_site_point(lookup(ids, locations.join(means, list(keys), "full"), keys, hot=hot))
+
+
+def with_all_columns(report: DataFrame, header: Column) -> DataFrame:
+    """Join the `cells` of an id list and the `cells_right` of the locations, with the means, under a `report_header`.
+
+    Replaces them by all `cells` as text, and by the map `properties`, in which the means are numbers.
+    """
+    unmatched = F.array_repeat(F.lit(None).cast("string"), F.size(header) - F.size("cells") - len(MEASURES))
+    texts, means = F.concat("cells", F.coalesce("cells_right", unmatched)), F.array(*MEASURES)
+    values = F.concat(texts.cast("array<variant>"), means.cast("array<variant>"))
+    joined = {"cells": F.concat(texts, means.cast("array<string>")), "properties": F.map_from_arrays(header, values)}
+    return report.withColumns(joined).drop("cells_right")
+
+
+def report_header(id_header: Column, site_header: Column) -> Column:
+    """The id list's columns, those of the locations `without_id`, then the measures. Taken names gain `_right`."""
+    measures = F.lit([READING_HEADERS[name] for name in MEASURES])
+    return mark_repeats_in_array(F.concat(id_header, without_id(site_header, site_header), measures))
+
+
+def without_id(cells: Column, site_header: Column) -> Column:
+    """A location file's cells, or its header, without the column that it is joined by."""
+    return F.filter(cells, lambda _, place: place + 1 != F.array_position(site_header, SITE_HEADERS["site_id"]))
 
 
 def with_site_point(rows: DataFrame, srid: int = WGS84) -> DataFrame:

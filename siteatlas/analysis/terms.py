@@ -1,11 +1,12 @@
 """The terms that the analyses share. Ids are exact text throughout: `0017` and `17` are two sites."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteatlas.functions.globe import distance_m, is_valid_position
+from siteatlas.functions.means import LARGE_UNIT, finite_mean
 from siteatlas.functions.text import day, number
 from siteatlas.operators.frames import derive
 from siteatlas.operators.keyed import dedupe_by_key, group_mean
@@ -61,16 +62,31 @@ def undated_readings(readings: DataFrame) -> DataFrame:
 
 
 def measure_totals(readings: DataFrame, *keys: str) -> DataFrame:
-    """Per key: `n_rows`, and each measure's sum and count of numbers. Unlike means, these can be added up."""
-    totals = [
-        total(name).alias(f"{name}_{kind}") for name in MEASURES for kind, total in (("sum", F.sum), ("count", F.count))
-    ]
-    return readings.withColumns(numbers(*MEASURES)).groupBy(*keys).agg(F.count("*").alias("n_rows"), *totals)
+    """Per key: the `totals` of the readings' text measures."""
+    return readings.withColumns(numbers(*MEASURES)).groupBy(*keys).agg(*totals())
 
 
-def means_from_totals() -> list[Column]:
-    """Each measure's mean from the columns of `measure_totals`."""
-    return [F.try_divide(f"{name}_sum", f"{name}_count").alias(name) for name in MEASURES]
+def totals() -> list[Column]:
+    """Aggregates: `n_rows`, and the sums and count of each numeric measure. Unlike means, these can be added up."""
+    of_measures = (
+        total.alias(f"{name}_{kind}")
+        for name in MEASURES
+        for kind, total in (
+            ("sum", F.sum(name)),
+            ("large_sum", F.sum(F.col(name) * (1 / LARGE_UNIT))),
+            ("count", F.count(name)),
+        )
+    )
+    return [F.count("*").alias("n_rows"), *of_measures]
+
+
+def means_from_totals(total: Callable[[str], Column] = F.col) -> list[Column]:
+    """Each measure's mean from the columns of `totals`, or, with `F.sum`, from several rows of them."""
+
+    def mean_of(name: str) -> Column:
+        return finite_mean(*(F.try_divide(total(f"{name}_{kind}"), total(f"{name}_count")) for kind in ("sum", "large_sum")))
+
+    return [mean_of(name).alias(name) for name in MEASURES]
 
 
 def has_valid_ends() -> Column:

@@ -15,8 +15,8 @@ def json_object(*members: Column) -> Column:
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
 
 
-def properties(schema: StructType, names: Sequence[str]) -> list[Column]:
-    """The named columns as JSON members. JSON has no NaN or infinity, so these become null."""
+def properties(schema: StructType, names: Sequence[str]) -> Column:
+    """The named columns as a struct of JSON members. JSON has no NaN or infinity, so these become null."""
 
     def member(name: str) -> Column:
         value = column(name)
@@ -24,11 +24,11 @@ def properties(schema: StructType, names: Sequence[str]) -> list[Column]:
             return F.when(F.abs(value) < float("inf"), value).alias(name)
         return value
 
-    return [member(name) for name in names]
+    return F.struct(*map(member, names))
 
 
-def feature(geometry: Column, members: Sequence[Column], *, bbox: bool = False, **extras: Column) -> Column:
-    """A GeoJSON Feature whose properties are `members`.
+def feature(geometry: Column, members: Column, *, bbox: bool = False, **extras: Column) -> Column:
+    """A GeoJSON Feature whose properties are `members`, a struct or a map.
 
     `extras` stand beside the properties, as `id` and `style` do. A null geometry is written as null and has
     no bounding box.
@@ -40,7 +40,7 @@ def feature(geometry: Column, members: Sequence[Column], *, bbox: bool = False,
     if bbox:
         parts.append(F.when(geometry.isNotNull(), F.concat(F.lit('"bbox":'), _json_array(*bounds(geometry)))))
     # The nesting of the coordinates differs by type, which one `to_json` can't express. It writes the rest.
-    rest = json_object(*(value.alias(name) for name, value in extras.items()), F.struct(*members).alias("properties"))
+    rest = json_object(*(value.alias(name) for name, value in extras.items()), members.alias("properties"))
     return F.concat_ws(",", *parts, F.substr(rest.cast("binary"), F.lit(2)).cast("string"))
 
 

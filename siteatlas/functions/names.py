@@ -1,7 +1,7 @@
 """Column names as they come from file headers, which may hold dots and may repeat."""
 
-from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,20 +30,27 @@ def columns(names: Names) -> list[Column]:
 
 
 def number_repeats(header: Iterable[str]) -> list[str]:
-    """Tell repeated names apart: the second `X` becomes `X.1` and the third `X.2`."""
-    seen: Counter[str] = Counter()
-    names = []
+    """Tell repeated names apart: a name that is taken gains the first free suffix of `.1`, `.2` and so on."""
+    names: list[str] = []
     for name in header:
-        names.append(f"{name}.{seen[name]}" if seen[name] else name)
-        seen[name] += 1
+        candidates = (f"{name}.{number}" if number else name for number in count())
+        names.append(next(candidate for candidate in candidates if candidate not in names))
     return names
 
 
 def number_repeats_in_array(header: Column) -> Column:
     """`number_repeats` for a column that holds one header per row."""
+    return _free_names(header, lambda number: F.concat(F.lit("."), number))
 
-    def numbered(name: Column, index: Column) -> Column:
-        earlier = F.size(F.filter(F.slice(header, 1, index), lambda other: other == name))
-        return F.when(earlier > 0, F.concat_ws(".", name, earlier)).otherwise(name)
 
-    return F.transform(header, numbered)
+def mark_repeats_in_array(header: Column, suffix: str = "_right") -> Column:
+    """Tell the repeated names in each row's header apart: one that is taken gains `suffix` until it is free."""
+    return _free_names(header, lambda number: F.repeat(F.lit(suffix), number))
+
+
+def _free_names(header: Column, suffix: Callable[[Column], Column]) -> Column:
+    def with_next(taken: Column, name: Column) -> Column:
+        candidates = F.transform(F.sequence(F.lit(1), F.size(taken)), lambda number: F.concat(name, suffix(number)))
+        return F.array_append(taken, F.when(F.array_contains(taken, name), F.array_except(candidates, taken)[0]).otherwise(name))
+
+    return F.aggregate(header, F.array().cast("array<string>"), with_next)

@@ -31,7 +31,9 @@ def palette_color(index: Column, palette: Sequence[str] = PALETTE) -> Column:
 
 def scaled_weight(value: Column, low: Column, high: Column) -> Column:
     """`value` scaled from its range to a weight; null if the range is a single value."""
-    return F.try_divide(value - low, high - low) * WEIGHT_SPAN + MIN_WEIGHT
+    # Halving keeps a range from overflowing, but would round the tiniest numbers.
+    unit = F.when(high - low < float("inf"), 1.0).otherwise(0.5)
+    return F.try_divide(value * unit - low * unit, high * unit - low * unit) * WEIGHT_SPAN + MIN_WEIGHT
 
 
 def feature_style(color: Column, weight: Column) -> Column:

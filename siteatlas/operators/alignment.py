@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from siteatlas.functions.names import Names, name_list, quoted
-from siteatlas.operators.joins import hot_keys, lookup, repeat_for_each
+from siteatlas.operators.joins import lookup, repeat_for_each, salted_lookup
+from siteatlas.storage.scratch import materialize_counted
 
 
 def align_snapshots(
@@ -32,12 +33,11 @@ def align_snapshots(
     new_names = {**displaced, **dict(zip(row_key, key))}
     rows = rows.toDF(*(new_names.get(name, name) for name in rows.columns))
 
-    wanted = keys.select(*map(quoted, [*scope, *key])).distinct()
-    slots = lookup(wanted, snapshots, scope, "inner") if scope else repeat_for_each(wanted, snapshots)
+    wanted, n_keys = materialize_counted(keys.select(*map(quoted, [*scope, *key])).distinct())
+    slots = lookup(wanted, snapshots, scope, "inner") if scope else repeat_for_each(wanted, snapshots, n_rows=n_keys)
     slot = [*snapshots.columns, *key]
-    delivered = lookup(rows, snapshots, snapshots.columns, "semi")
-    matches = lookup(delivered, wanted, wanted.columns, "semi", hot=hot_keys(rows, wanted.columns))
-    padding = lookup(slots, rows.select(*map(quoted, slot)).distinct(), slot, "anti")
+    matches = lookup(salted_lookup(rows, wanted, wanted.columns, "semi"), snapshots, snapshots.columns, "semi")
+    padding = lookup(slots, matches.select(*map(quoted, slot)).distinct(), slot, "anti")
 
     others = [name for name in rows.columns if name not in slot]
     aligned = matches.unionByName(padding, allowMissingColumns=True)

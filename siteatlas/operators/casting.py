@@ -59,6 +59,24 @@ def inferred_type(name: str, where: Column | None = None) -> Column:
     return F.get(F.lit(list(INFERRED_TYPES)), F.coalesce(widest, F.lit(2)))
 
 
+def infer_cell_types(records: DataFrame, by: Names = ()) -> DataFrame:
+    """Per group: the `types` inferred for each place in the records' `cells`."""
+    keys = name_list(by)
+    places = records.select(*keys, F.posexplode("cells").alias("place", "cell")).groupBy(*keys, "place")
+    typed = places.agg(inferred_type("cell").alias("type"))
+    return typed.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("place", "type")))["type"].alias("types"))
+
+
+def typed_cells(names: Column, cells: Column, types: Column) -> Column:
+    """A map from each name to its cell in the inferred type, null if missing. As variants, types may differ by row."""
+
+    def typed(cell: Column, inferred: Column) -> Column:
+        options = (F.when(inferred == kind, cell.try_cast(kind).cast("variant")) for kind in INFERRED_TYPES)
+        return F.when(cell != "", F.coalesce(*options))
+
+    return F.map_from_arrays(names, F.zip_with(cells, types, typed))
+
+
 def infer_types(rows: DataFrame, names: Names) -> DataFrame:
     """Cast each named text column to the type inferred from all its cells, in one extra pass over the table."""
     names = name_list(names)

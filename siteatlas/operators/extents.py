@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteatlas.functions.geometry import bounds, centroid
+from siteatlas.functions.means import mean
 from siteatlas.functions.names import Names, name_list, quoted
 
 
@@ -21,6 +22,6 @@ def extents(rows: DataFrame, by: Names = ()) -> DataFrame:
         F.min(min_y).alias("min_y"),
         F.max(max_x).alias("max_x"),
         F.max(max_y).alias("max_y"),
-        F.avg(y).alias("centre_lat"),
-        F.avg(x).alias("centre_lon"),
+        mean(y).alias("centre_lat"),
+        mean(x).alias("centre_lon"),
     )

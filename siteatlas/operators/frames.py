@@ -42,4 +42,9 @@ def derive(rows: DataFrame, **expressions: Column) -> DataFrame:
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
     """Spread a stored table over the cluster before heavy per-row work, if it has fewer files than cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, quoted(key)) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores, quoted(key)) if count_files(rows) < cores else rows
+
+
+def count_files(rows: DataFrame) -> int:
+    """How many files a stored table has, without bringing their paths to Python."""
+    return len(rows._jdf.inputFiles())

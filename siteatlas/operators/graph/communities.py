@@ -1,84 +1,77 @@
 """Communities by modularity, after the Louvain method (Blondel et al., 2008) in synchronous form.
 
-In a sweep, nodes move to the neighbouring community that raises modularity most. After a few sweeps every
-community becomes one node of a smaller graph, and the same is done there.
+In a sweep, nodes move to the neighbouring community that raises modularity most. When sweeps no longer raise
+it, every community becomes one node of a smaller graph, and the same is done there.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteatlas.operators.joins import lookup
 from siteatlas.storage.scratch import materialize, materialize_measured
 
-SWEEPS_PER_LEVEL = 3
-MIN_MODULARITY_GAIN = 0.005
+# A smaller change of modularity is rounding.
+TOLERANCE = 1e-12
 
 
-def find_communities(
-    edges: DataFrame, sweeps: int = SWEEPS_PER_LEVEL, min_gain: float = MIN_MODULARITY_GAIN
-) -> DataFrame:
+def find_communities(edges: DataFrame) -> DataFrame:
     """Label every `node` with a `community`. Edges have a positive `weight`; direction doesn't matter.
 
-    Levels are added until one raises modularity by less than `min_gain`.
+    Each level is swept until no node has a better community, and levels are added until one changes nothing.
     """
     both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
     graph, total = materialize_measured(_merge_parallel(both_ways), F.sum("weight"))
-    if total is None:
-        return graph.selectExpr("src AS node", "dst AS community")
-
-    members, modularity = _singletons(graph, total)
-    labels = members.select("node", "community")
-    while True:
-        members = _settle(graph, members, total, sweeps)
-        graph = materialize(_contract(graph, members))
+    labels = graph.selectExpr("src AS node", "src AS community").distinct()
+    while total is not None and (members := _settle(graph, total)) is not None:
         merged = members.selectExpr("node AS community", "community AS merged")
-        members, improved = _singletons(graph, total)
-        if improved > modularity:
-            labels = lookup(labels, merged, "community").selectExpr("node", "merged AS community")
-        if not improved >= modularity + min_gain:
-            return labels
-        modularity = improved
+        labels = lookup(labels, merged, "community").selectExpr("node", "merged AS community")
+        graph = materialize(_contract(graph, members))
+    return labels
 
 
 def _merge_parallel(edges: DataFrame) -> DataFrame:
     return edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
-def _singletons(graph: DataFrame, total: float) -> tuple[DataFrame, float]:
-    """Every node as a community of its own, and the modularity of that."""
-    nodes = graph.groupBy(F.col("src").alias("node")).agg(
-        F.sum("weight").alias("degree"), F.expr("sum(IF(src = dst, weight, 0)) AS inside")
-    )
-    modularity = F.sum(F.col("inside") / total - (F.col("degree") / total) ** 2)
-    stored, modularity = materialize_measured(nodes, modularity)
-    return stored.selectExpr("node", "degree", "node AS community"), modularity
-
+def _settle(graph: DataFrame, total: float) -> DataFrame | None:
+    """Start with every node alone and sweep until none has a better community. None if none ever had.
 
-def _settle(graph: DataFrame, members: DataFrame, total: float, max_sweeps: int) -> DataFrame:
-    for sweep in range(max_sweeps):
-        moved, n_unsettled = materialize_measured(_move(graph, members, total, sweep), F.count_if("had_better"))
-        members = moved.drop("had_better")
+    Moves that are good one by one can be bad together. So after a sweep that hasn't raised modularity, fewer
+    nodes may move at a time.
+    """
+    members = graph.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
+    members, best, share = materialize(members.withColumn("community", F.col("node"))), float("-inf"), 1.0
+    # Up to a constant, the modularity before a sweep is the sum of the pulls of the nodes' own communities.
+    measures = F.struct(F.sum("own_pull") / total, F.count_if("had_better"))
+    for sweep in count():
+        moved, (modularity, n_unsettled) = materialize_measured(_move(graph, members, total, sweep, share), measures)
         if n_unsettled == 0:
-            break
-    return members
+            return members if sweep else None
+        share = min(share * 1.5, 1.0) if modularity > best + TOLERANCE else max(share / 2, 0.5 / n_unsettled)
+        members, best = moved.drop("own_pull", "had_better"), max(modularity, best)
 
 
-def _move(graph: DataFrame, members: DataFrame, total: float, sweep: int) -> DataFrame:
-    """One sweep. A community's `pull` on a node is the modularity that it gains by having the node."""
+def _move(graph: DataFrame, members: DataFrame, total: float, sweep: int, share: float) -> DataFrame:
+    """One sweep of a `share` of the nodes. A community's `pull` on a node is what it gains by having the node."""
     others_volume = F.col("volume") - F.expr("IF(offer = community, degree, 0)")
-    pull = F.col("tie") - F.col("degree") * others_volume / total
+    pull = F.col("tie") - F.col("degree") * (others_volume / total)
     options = lookup(_ties(graph, members), members, "node", "inner").withColumn("pull", pull)
     choices = options.groupBy("node", "degree").agg(
         F.expr("max(struct(pull, volume, offer)) FILTER (WHERE offer = community) AS own"),
         F.expr("max(struct(pull, volume, offer)) AS best"),
     )
-    # If all nodes moved at once, neighbours would swap places for ever. So a node may always join a larger
-    # community, but a smaller one only when its coin for this sweep says so.
+    # If all nodes moved at once, neighbours would swap places for ever. So a node joins a smaller community only
+    # half as readily as a larger one, and not at all in the first sweep.
     upward = F.expr("best.volume > own.volume OR (best.volume = own.volume AND best.offer < own.offer)")
-    coin = (F.xxhash64("node", F.lit(sweep)) > 0) & F.lit(sweep > 0)
-    had_better = F.expr("best.pull > own.pull")
-    chosen = F.when(had_better & (upward | coin), F.col("best.offer")).otherwise(F.col("own.offer"))
-    return choices.select("node", "degree", chosen.alias("community"), had_better.alias("had_better"))
+    chance = F.when(upward, share).otherwise(share / 2 if sweep else 0.0)
+    may_move = F.shiftrightunsigned(F.xxhash64("node", F.lit(sweep)), 1) < chance * 2.0**63
+    had_better = F.nanvl(F.expr("best.pull - own.pull"), F.lit(0.0)) > TOLERANCE * total
+    chosen = F.when(had_better & may_move, F.col("best.offer")).otherwise(F.col("own.offer"))
+    return choices.select(
+        "node", "degree", chosen.alias("community"), F.col("own.pull").alias("own_pull"), had_better.alias("had_better")
+    )
 
 
 def _ties(graph: DataFrame, members: DataFrame) -> DataFrame:

@@ -10,26 +10,38 @@ from siteatlas.functions.constants import array_literal, map_values
 from siteatlas.functions.names import Names, name_list, quoted
 from siteatlas.operators.frames import union_all
 from siteatlas.session import shuffle_partitions
-from siteatlas.storage.scratch import materialize
+from siteatlas.storage.scratch import materialize, materialize_counted
 
 HOT_KEY_SAMPLE = 0.01
 MIN_SAMPLES_PER_SLICE = 20
-MAX_HOT_KEYS = 16
 ROWS_PER_BLOCK = 1_000
 ITEMS_PER_PAGE = 2_000
+REPEATS_PER_TASK = 250_000
 
 # The hash of each hot key, with the number of slices to cut its rows into.
 HotKeys = Mapping[int, int]
 
 
 def hot_keys(rows: DataFrame, on: Names) -> HotKeys:
-    """The keys that would fill more than one shuffle partition, from a sample of the key columns, for `lookup`."""
+    """The keys that would fill more than one shuffle partition, from a sample of the key columns, for `lookup`.
+
+    There can't be more of them than there are partitions.
+    """
+    n_partitions = shuffle_partitions(rows.sparkSession)
     sample = rows.select(_key_hash(name_list(on)).alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
-    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
-    per_slice = max(counts.pop(None, 0) / shuffle_partitions(rows.sparkSession), MIN_SAMPLES_PER_SLICE)
+    frequent = sample.rollup("key").count().where(F.col("count") > MIN_SAMPLES_PER_SLICE)
+    counts = dict(frequent.orderBy(F.desc("count")).take(n_partitions + 1))
+    per_slice = max(counts.pop(None, 0) / n_partitions, MIN_SAMPLES_PER_SLICE)
     return {key: math.ceil(count / per_slice) for key, count in counts.items() if count > per_slice}
 
 
+def counted_hot_keys(counts: DataFrame, on: Names, n_rows: int) -> HotKeys:
+    """`hot_keys` without a pass over the rows, from a table that already has the `count` of each key."""
+    per_slice = max(n_rows / shuffle_partitions(counts.sparkSession), MIN_SAMPLES_PER_SLICE / HOT_KEY_SAMPLE)
+    hot = counts.where(F.col("count") > per_slice)
+    return dict(hot.select(_key_hash(name_list(on)), F.ceil(F.col("count") / per_slice)).collect())
+
+
 def salted_hash(on: Names, hot: HotKeys | None) -> Column:
     """A hash of the key to shuffle by, which takes several values for a hot key.
 
@@ -66,6 +78,22 @@ def lookup(
     return joined.selectExpr(*map(quoted, [*rows.columns, *attached]))
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left") -> DataFrame:
+    """`lookup` with the hot keys of `rows` salted, unless `table` is small enough to be broadcast.
+
+    Then nothing is shuffled, and a salt would only cost a pass and keep later filters from reaching the scan.
+    """
+    if is_small(table):
+        return lookup(rows, F.broadcast(table), on, how)
+    return lookup(rows, table, on, how, hot=hot_keys(rows, on))
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether the size of the table's files puts it within the session's limit for a broadcast."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def _key_hash(keys: list[str]) -> Column:
     return F.xxhash64(*map(quoted, keys))
 
@@ -117,20 +145,31 @@ def attach_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     return rows.withColumn("_totals", single_row).selectExpr(*map(quoted, rows.columns), "_totals.*")
 
 
-def repeat_for_each(rows: DataFrame, items: DataFrame, page_size: int = ITEMS_PER_PAGE) -> DataFrame:
+def repeat_for_each(
+    rows: DataFrame, items: DataFrame, page_size: int = ITEMS_PER_PAGE, n_rows: int | None = None
+) -> DataFrame:
     """Repeat every row for each of some distinct `items`, as when every id needs a row for every month.
 
-    Items that fit on one page become a constant that each row expands in place, without a shuffle. More
-    items are cut into pages of about that size, which the rows then look up one by one.
+    Items that fit on one page become a constant that each row expands. More items are cut into pages of about
+    that size, which the rows then look up one by one. Either way the rows are first dealt out by the size of the
+    result, which Spark can't foresee. Pass `n_rows` if they are a stored table of known size.
     """
+    if n_rows is None:
+        rows, n_rows = materialize_counted(rows)
     first_page = [item for (item,) in items.select(F.to_json(F.struct("*"))).take(page_size + 1)]
-    if len(first_page) <= page_size:
-        return rows.select("*", F.inline(array_literal(first_page, items.schema)))
-    n_pages = math.ceil(items.count() / page_size)
+    n_items = len(first_page) if len(first_page) <= page_size else items.count()
+    n_pages, n_tasks = math.ceil(n_items / page_size), n_rows * n_items // REPEATS_PER_TASK + 1
+    if n_pages <= 1:
+        spread = rows.repartition(n_tasks) if n_tasks > 1 else rows
+        return spread.select("*", F.inline(array_literal(first_page, items.schema)))
     item = F.struct(*map(quoted, items.columns))
     pages = items.groupBy(F.pmod(F.hash(item), F.lit(n_pages)).alias("_page")).agg(
         F.collect_list(item).alias("_items")
     )
-    requests = rows.withColumn("_page", F.explode(F.sequence(F.lit(0), F.lit(n_pages - 1))))
-    paged = lookup(requests, materialize(pages), "_page", "inner")
+    # A task gets a copy of a page with its share of the rows.
+    n_copies, pair = math.ceil(n_tasks / n_pages), ["_page", "_copy"]
+    copies = pages.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))))
+    shared_out = rows.withColumn("_copy", F.pmod(F.hash(*map(quoted, rows.columns)), F.lit(n_copies)))
+    requests = shared_out.withColumn("_page", F.explode(F.sequence(F.lit(0), F.lit(n_pages - 1))))
+    paged = requests.repartition(n_tasks, *pair).join(copies.repartition(n_tasks, *pair).hint("merge"), pair)
     return paged.selectExpr(*map(quoted, rows.columns), "inline(_items)")

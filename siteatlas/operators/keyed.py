@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteatlas.functions.names import Names, name_list, quoted
+from siteatlas.functions.means import mean
+from siteatlas.functions.names import Names, column, name_list, quoted
 from siteatlas.functions.text import number
-from siteatlas.operators.joins import hot_keys, lookup
+from siteatlas.operators.joins import salted_lookup
 
 
 def dedupe_by_key(
@@ -35,7 +36,7 @@ def group_mean(rows: DataFrame, keys: Names, measures: Names, **totals: Column)
         .groupBy(*map(quoted, name_list(keys)))
         .agg(
             *(total.alias(name) for name, total in totals.items()),
-            *(F.avg(quoted(name)).alias(name) for name in measures),
+            *(mean(column(name)).alias(name) for name in measures),
         )
     )
 
@@ -43,9 +44,9 @@ def group_mean(rows: DataFrame, keys: Names, measures: Names, **totals: Column)
 def lookup_join(rows: DataFrame, dimension: DataFrame, keys: Names, order_by: Names = ()) -> DataFrame:
     """Attach each key's first `dimension` row, without its ordering columns. The row count is unchanged."""
     firsts = dedupe_by_key(dimension, keys, order_by).drop(*name_list(order_by))
-    return lookup(rows, firsts, keys, hot=hot_keys(rows, keys))
+    return salted_lookup(rows, firsts, keys)
 
 
 def aggregate_join(rows: DataFrame, facts: DataFrame, keys: Names, measures: Names) -> DataFrame:
     """Attach each key's mean measures in `facts`; null where it has none. The row count is unchanged."""
-    return lookup(rows, group_mean(facts, keys, measures), keys, hot=hot_keys(rows, keys))
+    return salted_lookup(rows, group_mean(facts, keys, measures), keys)

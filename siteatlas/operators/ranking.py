@@ -9,14 +9,14 @@ The table is read several times, mostly just its sort columns, so it should be a
 
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from siteatlas.functions.constants import array_literal
 from siteatlas.functions.names import Names, column, name_list, quoted
 from siteatlas.session import shuffle_partitions
-from siteatlas.storage.scratch import materialize_counted
+from siteatlas.storage.scratch import materialize_counted, materialize_measured
 
 MIN_ROWS_PER_RANGE = 5_000
 RANGES_PER_PARTITION = 4
@@ -38,10 +38,7 @@ def with_position(
     size = column(weight) if weight else F.lit(1)
     cuts = _cuts(rows, order_by, n_rows)
     ranged = _with_range(rows, order_by, "_range", cuts)
-    offset = _range_offset(ranged, size, len(cuts)) if len(cuts) > 1 else F.lit(0)
-    in_range = Window.partitionBy("_range").orderBy(*map(quoted, name_list(order_by)))
-    so_far = F.sum(size).over(in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return ranged.withColumn(name, offset + so_far - size).drop("_range")
+    return ranged.withColumn(name, _range_offset(ranged, size, len(cuts)) + _before_in_range(order_by, size)).drop("_range")
 
 
 def with_feature_ids(rows: DataFrame, order_by: Names) -> DataFrame:
@@ -49,6 +46,18 @@ def with_feature_ids(rows: DataFrame, order_by: Names) -> DataFrame:
     return with_position(rows, order_by, "feature_id").withColumn("feature_id", F.expr("string(feature_id)"))
 
 
+def store_with_feature_ids(rows: DataFrame, order_by: Names, *measures: Column) -> tuple[DataFrame, Row]:
+    """`with_feature_ids` as a stored table, and some aggregates of the rows, taken while they are written.
+
+    The rows are counted, sampled and then read once. The sizes of the ranges come from the stored copy.
+    """
+    cuts, one = _cuts(rows, order_by, None), F.lit(1)
+    numbered = _with_range(rows, order_by, "_range", cuts).withColumn("feature_id", _before_in_range(order_by, one))
+    stored, measured = materialize_measured(numbered, F.struct(F.count("*").alias("n_rows"), *measures))
+    feature_id = (_range_offset(stored, one, len(cuts)) + F.col("feature_id")).cast("string")
+    return stored.withColumn("feature_id", feature_id).drop("_range"), measured
+
+
 def first_rows(rows: DataFrame, order_by: str, n_rows: int) -> DataFrame:
     """The first rows by a unique, non-null column.
 
@@ -100,7 +109,14 @@ def _with_range(rows: DataFrame, order_by: Names, name: str, cuts: list[str]) ->
     return rows
 
 
+def _before_in_range(order_by: Names, size: Column) -> Column:
+    in_range = Window.partitionBy("_range").orderBy(*map(quoted, name_list(order_by)))
+    return F.sum(size).over(in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - size
+
+
 def _range_offset(ranged: DataFrame, size: Column, n_ranges: int) -> Column:
+    if n_ranges == 1:
+        return F.lit(0)
     sizes = dict(ranged.groupBy("_range").agg(F.sum(size)).collect())
     offsets = accumulate((sizes.get(number, 0) for number in range(n_ranges)), initial=0)
     return F.get(array_literal(list(map(str, offsets)), LongType()), "_range")

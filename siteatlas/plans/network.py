@@ -81,6 +81,26 @@ GROUP BY source_id, a.value2
 """
 
 
+def related_site_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the daily value1 of every two related sites moves together, which shows if a relation is borne out."""
+    return network.related_correlations(*read_tables(spark, data_dir, "relations", "measurements"))
+
+
+RELATED_SITE_CORRELATION_SQL = f"""
+WITH daily AS (
+    SELECT site_id, obs_day, if(min(v1) = max(v1), min(v1), avg(v1)) AS v FROM {sql.READINGS}
+    WHERE obs_day IS NOT NULL AND v1 IS NOT NULL GROUP BY ALL),
+pairs AS (
+    SELECT DISTINCT least(source_id, target_id) AS site_a, greatest(source_id, target_id) AS site_b
+    FROM relations WHERE source_id != target_id),
+shared AS (
+    SELECT site_a, site_b, a.v AS a, b.v AS b
+    FROM pairs JOIN daily a ON a.site_id = site_a JOIN daily b ON b.site_id = site_b AND b.obs_day = a.obs_day)
+SELECT site_a, site_b, count(a) AS n_days, if(min(a) < max(a) AND min(b) < max(b), corr(a, b), NULL) AS correlation
+FROM pairs LEFT JOIN shared USING (site_a, site_b) GROUP BY ALL
+"""
+
+
 def relation_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's connected groups, so that each can be mapped by itself."""
     return network.components(read_table(spark, data_dir, "relations"))

@@ -53,6 +53,26 @@ def modularity(weights, labels):
     return inside / total - sum((volume / total / 2) ** 2 for volume in volumes.values())
 
 
+def sequential_louvain(weights):
+    """Each node's community, moving one node at a time."""
+    ties = grouped((a, (b, weight)) for pair, weight in weights.items() for a, b in (pair, pair[::-1]))
+    degrees = {node: sum(weight for _, weight in ties[node]) for node in sorted(ties)}
+    labels, volumes, total, has_moved = {node: node for node in ties}, dict(degrees), sum(degrees.values()), True
+    while has_moved:
+        has_moved = False
+        for node, degree in degrees.items():
+            volumes[labels[node]] -= degree
+            offers = grouped([(labels[node], 0), *((labels[other], weight) for other, weight in ties[node] if other != node)])
+            best = max(offers, key=lambda offer: round(sum(offers[offer]) - degree * volumes[offer] / total, 6))
+            has_moved, labels[node] = has_moved or best != labels[node], best
+            volumes[best] += degree
+    if len(set(labels.values())) == len(labels):
+        return labels
+    merged = grouped(((labels[a], labels[b]), weight) for (a, b), weight in weights.items())
+    above = sequential_louvain({pair: sum(parallel) for pair, parallel in merged.items()})
+    return {node: above[label] for node, label in labels.items()}
+
+
 def relation_ends(data_dir):
     return [(row[1], row[5]) for row in stored_rows(data_dir, "relations")]
 
@@ -113,12 +133,12 @@ def test_communities_recover_cliques_joined_by_weak_ties(spark):
     assert partition(labels) == set(map(frozenset, cliques))
 
 
-def test_communities_of_the_relations_beat_their_components(spark, larger_dir):
+def test_communities_hold_every_site_and_are_as_good_as_sequential_ones(spark, larger_dir):
     weights, rows = pair_strengths(larger_dir), network.relation_communities(spark, larger_dir).collect()
     members = grouped((row.community_id, row.site_id) for row in rows)
-    assert sorted(row.site_id for row in rows) == sorted({node for pair in weights for node in pair})
+    assert sorted(row.site_id for row in rows) == sorted({site for ends in relation_ends(larger_dir) for site in ends} - {None})
     assert all((min(members[name]), len(members[name])) == (name, size) for _, name, size in rows)
 
     found = modularity(weights, {row.site_id: row.community_id for row in rows})
     assert found > modularity(weights, {node: min(group) for node, group in plain_components(weights).items()})
-    assert found > 0.6
+    assert found > modularity(weights, sequential_louvain(weights)) - 0.005

@@ -7,6 +7,7 @@ from siteatlas.operators.alignment import align_snapshots
 from siteatlas.operators.joins import hot_keys, lookup, repeat_for_each
 from siteatlas.operators.keyed import dedupe_by_key, lookup_join
 from siteatlas.session import scoped_settings
+from siteatlas.sources.tables import read_tables
 from tests.comparing import assert_same_rows
 
 # Thresholds at which a few hundred thousand rows behave like a table too large to broadcast.
@@ -57,6 +58,30 @@ def test_salting_changes_no_result(spark, how):
     assert_same_rows(*(joined.groupBy(*joined.columns).count() for joined in (salted, plain)))
 
 
+def test_every_one_of_forty_hot_keys_is_salted(spark):
+    facts = spark.range(2_000_000, numPartitions=16).selectExpr("string(id % 40) AS key", "'same' AS payload")
+    dimension = spark.range(40).selectExpr("string(id) AS key", "id AS value")
+    settings = {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "200"}
+    with scoped_settings(spark, settings):
+        assert len(hot_keys(facts, "key")) == 40
+        sizes = rows_per_task(lookup_join(facts, dimension, "key"))
+    assert sum(sizes) == 2_000_000 and len(sizes) > 120 and max(sizes) <= 50_000
+
+
+def test_a_filter_after_a_join_with_a_small_table_reaches_the_scan(spark, larger_dir):
+    readings, sites = read_tables(spark, larger_dir, "measurements", "site_info")
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        one_day = lookup_join(readings, sites, "site_id", "row_no").where("obs_date = '2026/1/9'")
+        assert "EqualTo(obs_date,2026/1/9)" in one_day._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("page_size", [400, 2_000])
+def test_repeats_are_spread_by_the_size_of_the_result(spark, page_size):
+    ids, files = spark.range(3_000, numPartitions=1).toDF("payload"), spark.range(1_500).toDF("value")
+    sizes = rows_per_task(repeat_for_each(ids, files, page_size))
+    assert sum(sizes) == 4_500_000 and len(sizes) > 10 and max(sizes) < 1_000_000
+
+
 def test_lookup_keeps_the_rows_and_marks_clashing_names(spark):
     ids = spark.createDataFrame([("1", "a"), ("1", "b"), ("001", "c"), (None, "d")], ["I.D", "LAT"])
     sites = spark.createDataFrame([("1", "second", 2), ("1", "first", 1), (None, "null", 3)], ["I.D", "LAT", "n"])
