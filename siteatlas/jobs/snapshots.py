@@ -1,23 +1,27 @@
 """Jobs over the dated files. Those that keep something current do only what earlier runs haven't done."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteatlas.analysis.snapshots import snapshot_reports
-from siteatlas.analysis.terms import dated_readings, first_locations, undated_readings
+from siteatlas.analysis.terms import dated_readings, first_locations, undated_readings, with_day
 from siteatlas.functions.globe import is_valid_position
 from siteatlas.functions.names import Names
 from siteatlas.functions.text import number
 from siteatlas.operators.alignment import align_snapshots
 from siteatlas.operators.frames import derive
-from siteatlas.operators.joins import hot_keys, lookup
+from siteatlas.operators.joins import salted_lookup
 from siteatlas.operators.keyed import dedupe_by_key
 from siteatlas.schema import CSV_ENCODING, MEASURES, READING_HEADERS, SNAPSHOT_NAMES
 from siteatlas.session import run_together
 from siteatlas.sinks.csv import write_csv_bom
-from siteatlas.sources.csv_scan import list_file_names, scan_csv
+from siteatlas.sources.csv_scan import scan_csv
+from siteatlas.sources.files import file_name, matching, read_files, skipped_by_spark
 from siteatlas.storage import versions
-from siteatlas.storage.scratch import materialize, materialize_counted, write_table
+from siteatlas.storage.daily import DailyTable
+from siteatlas.storage.scratch import materialize, materialize_counted, materialize_measured, write_table
 from siteatlas.storage.upserts import UpsertTable
 
 MAX_FILES_PER_MERGE = 1_000
@@ -35,10 +39,11 @@ def align_snapshot_folder(
     pattern: str = SNAPSHOT_NAMES,
     encoding: str = CSV_ENCODING,
 ) -> DataFrame:
-    """Align the dated CSV files in a folder on storage to `keys`. Fails if the files' columns differ."""
-    spark, path = keys.sparkSession, f"{folder}/{pattern}"
-    rows = materialize(scan_csv(spark, path, encoding=encoding, file_column="file_name"))
-    return align_snapshots(keys, materialize(list_file_names(spark, path)), rows, left_on, right_on)
+    """Align the dated CSV files in a folder on storage to `keys`. Fails if one is unsound or their columns differ."""
+    spark = keys.sparkSession
+    files = matching(read_files(spark, folder), pattern)
+    rows = scan_csv(spark, f"{folder}/{pattern}", encoding=encoding, file_column="file_name", also=skipped_by_spark(files))
+    return align_snapshots(keys, materialize(files.select(file_name())), rows, left_on, right_on)
 
 
 def report_new_snapshots(ids: DataFrame, sites: DataFrame, files: DataFrame, rows: DataFrame, output: str) -> int:
@@ -66,9 +71,9 @@ def read_snapshot_reports(spark: SparkSession, output: str) -> DataFrame | None:
     return versions.read_accumulated(spark, output, "rows")
 
 
-def current_readings(spark: SparkSession, location: str) -> UpsertTable:
+def current_readings(spark: SparkSession, location: str) -> DailyTable:
     """The table that `merge_snapshots` keeps. Its logs are `applied` and `quarantine`."""
-    return UpsertTable(spark, location, _READING_KEY, repeated_keys=True)
+    return DailyTable(spark, location, "obs_day")
 
 
 def store_base_readings(measurements: DataFrame, location: str) -> None:
@@ -76,7 +81,7 @@ def store_base_readings(measurements: DataFrame, location: str) -> None:
     table = current_readings(measurements.sparkSession, location)
     if not table.exists():
         unfiled = measurements.select(F.lit(None).cast("string").alias("file_name"), *READING_HEADERS)
-        table.upsert(dated_readings(unfiled).select(*_CURRENT_READING), logs={"quarantine": undated_readings(unfiled)})
+        table.replace_days(dated_readings(unfiled).select(*_CURRENT_READING), {"quarantine": undated_readings(unfiled)})
 
 
 def merge_snapshots(files: DataFrame, rows: DataFrame, location: str, max_files: int = MAX_FILES_PER_MERGE) -> int:
@@ -84,7 +89,7 @@ def merge_snapshots(files: DataFrame, rows: DataFrame, location: str, max_files:
 
     For each site and day, the rows of the file with the greatest name replace all others, so a file that
     arrives late never overwrites a newer one. The changes, the names of the applied files and the rows
-    without a site or day are published in one step.
+    without a site or day are published in one step. Only the days that the files have are read and rewritten.
     """
     table = current_readings(files.sparkSession, location)
     applied = table.log("applied")
@@ -97,13 +102,14 @@ def merge_snapshots(files: DataFrame, rows: DataFrame, location: str, max_files:
     (names,) = taken.agg(F.collect_list("file_name")).first()
     delivered = rows.where(F.col("file_name").isin(names)).select("file_name", *READING_HEADERS)
 
-    # The base measurements lose to any file, so only the stored rows that came from files are read.
-    claim = [*_READING_KEY, "file_name"]
-    offered = dated_readings(delivered).select(*_CURRENT_READING)
-    claims = offered.select(*claim).union(table.read_with_replaced().where("file_name IS NOT NULL").select(*claim))
-    winners = claims.groupBy(*_READING_KEY).agg(F.max("file_name").alias("file_name"))
-    logs = {"applied": taken, "quarantine": undated_readings(delivered)}
-    table.upsert(lookup(offered, winners, claim, "semi", hot=hot_keys(offered, claim)), logs=logs)
+    parsed, days = materialize_measured(with_day(delivered), F.collect_set(F.col("obs_day").cast("string")))
+    is_dated = F.expr("site_id IS NOT NULL AND obs_day IS NOT NULL")
+    stored = table.read([datetime.date.fromisoformat(day) for day in days])
+    # In a struct, the null name of the base measurements joins like any other and is the least.
+    rivals = stored.union(parsed.where(is_dated).select(*stored.columns)).withColumn("origin", F.struct("file_name"))
+    winners = rivals.groupBy(*_READING_KEY).agg(F.max("origin").alias("origin"))
+    logs = {"applied": taken, "quarantine": parsed.where(~is_dated).drop("obs_day")}
+    table.replace_days(salted_lookup(rivals, winners, winners.columns, "semi").drop("origin"), logs)
     return max(n_waiting - max_files, 0)
 
 

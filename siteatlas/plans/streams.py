@@ -1,10 +1,13 @@
-"""The streaming results, backfilled by replaying a whole table through their streams."""
+"""The streaming results, backfilled by replaying a whole table through their streams.
+
+Inside `storage.scratch.outputs_under`, a query that is run again resumes its stream.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from siteatlas.plans import sql_terms as sql
 from siteatlas.sources.tables import read_table, read_tables, table_location
-from siteatlas.storage.scratch import new_location
+from siteatlas.storage.scratch import output_location
 from siteatlas.streaming import listed, summaries
 from siteatlas.streaming.running import backfill
 
@@ -12,9 +15,9 @@ from siteatlas.streaming.running import backfill
 def stream_entity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report kept current as dated rows arrive, without reading earlier readings again."""
     static = read_tables(spark, data_dir, "id_list", "site_info", "measurements")
-    location = new_location(spark, "stream_entity_report")
+    location = output_location(spark, "stream_entity_report")
     table = table_location(data_dir, "snapshot_rows")
-    backfill(spark, table, lambda stream: listed.maintain_report(stream, *static, location))
+    backfill(spark, table, location, lambda stream, kept_at: listed.maintain_report(stream, *static, kept_at))
     return listed.read_report(spark, location)
 
 
@@ -30,9 +33,9 @@ GROUP BY ALL
 def stream_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed ids' readings ingested as they arrive, each re-sent one stored only once."""
     ids = read_table(spark, data_dir, "id_list")
-    location = new_location(spark, "stream_snapshot_ingest")
+    location = output_location(spark, "stream_snapshot_ingest")
     table = table_location(data_dir, "snapshot_rows")
-    backfill(spark, table, lambda stream: listed.maintain_readings(stream, ids, location))
+    backfill(spark, table, location, lambda stream, kept_at: listed.maintain_readings(stream, ids, kept_at))
     return listed.read_readings(spark, location)
 
 
@@ -44,9 +47,9 @@ WHERE obs_day IS NOT NULL AND site_id IN {sql.LISTED}
 
 def stream_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily means per quarter-degree cell, kept current however late readings come."""
-    location = new_location(spark, "stream_daily_means")
+    location = output_location(spark, "stream_daily_means")
     table = table_location(data_dir, "measurements")
-    backfill(spark, table, lambda stream: summaries.maintain_daily_means(stream, location))
+    backfill(spark, table, location, summaries.maintain_daily_means)
     return summaries.read_daily_means(spark, location)
 
 
@@ -59,9 +62,9 @@ FROM {sql.READINGS} WHERE obs_day IS NOT NULL AND {sql.valid("y", "x")} GROUP BY
 
 def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's newest reading, kept current for a live map, and how long the site has been silent."""
-    location = new_location(spark, "stream_latest_readings")
+    location = output_location(spark, "stream_latest_readings")
     table = table_location(data_dir, "snapshot_rows")
-    backfill(spark, table, lambda stream: summaries.maintain_latest_readings(stream, location))
+    backfill(spark, table, location, summaries.maintain_latest_readings)
     return summaries.read_latest_readings(spark, location)
 
 
@@ -74,9 +77,9 @@ QUALIFY row_number() OVER (PARTITION BY site_id ORDER BY obs_day DESC, file_name
 
 def stream_layer_legend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relation map's legend kept current as relations arrive."""
-    location = new_location(spark, "stream_layer_legend")
+    location = output_location(spark, "stream_layer_legend")
     table = table_location(data_dir, "relations")
-    backfill(spark, table, lambda stream: summaries.maintain_legend(stream, location))
+    backfill(spark, table, location, summaries.maintain_legend)
     return summaries.read_legend(spark, location)
 
 

@@ -1,5 +1,6 @@
 """The few file operations that Spark has no Python API for, on any storage that Hadoop can reach."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -30,7 +31,26 @@ def child_names(spark: SparkSession, location: str) -> list[str]:
     filesystem, path = _locate(spark, location)
     if not filesystem.exists(path):
         return []
-    return [status.getPath().getName() for status in filesystem.listStatus(path)]
+    return [child.rpartition("/")[2] for child in _paths(spark, filesystem.listStatus(path))]
+
+
+def children_holding(spark: SparkSession, location: str, name: str) -> set[str]:
+    """The names of a folder's subfolders that hold a file or folder called `name`."""
+    filesystem, pattern = _locate(spark, f"{as_pattern(location)}/*/{as_pattern(name)}")
+    return {match.split("/")[-2] for match in _paths(spark, filesystem.globStatus(pattern))}
+
+
+def as_pattern(location: str) -> str:
+    """A glob pattern that matches just this location."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", location)
+
+
+def _paths(spark: SparkSession, statuses: JavaObject) -> list[str]:
+    """The paths as one text from the JVM, instead of in several calls for each."""
+    hadoop = spark._jvm.org.apache.hadoop
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(hadoop.fs.FileUtil.stat2Paths(statuses))
+    joined = paths.mkString("\0")
+    return joined.split("\0") if joined else []
 
 
 def create_marker(spark: SparkSession, location: str) -> None:

@@ -15,6 +15,7 @@ from siteatlas.storage.filesystem import temporary_folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_outputs: ContextVar[str | None] = ContextVar("query_outputs", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,6 +35,21 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{_scope.get() or _application_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def output_location(spark: SparkSession, name: str) -> str:
+    """Where a named query keeps what it exports: a new scratch location, unless `outputs_under` says otherwise."""
+    return f"{_outputs.get()}/{name}" if _outputs.get() else new_location(spark, name)
+
+
+@contextmanager
+def outputs_under(folder: str) -> Iterator[None]:
+    """Let the block's named queries export to `folder`. Streams and upserts resume from what they find there."""
+    token = _outputs.set(folder)
+    try:
+        yield
+    finally:
+        _outputs.reset(token)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables that the block writes when it ends. DataFrames made in it don't outlive it.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteatlas.operators.frames import union_all
-from siteatlas.operators.joins import hot_keys, lookup
+from siteatlas.operators.joins import lookup
 from siteatlas.session import run_together
 from siteatlas.storage import versions
 
@@ -20,15 +20,14 @@ _CHANGES = "changes"
 class UpsertTable:
     """One whole copy of the table followed by sets of changes, each published as a version.
 
-    A key's rows are those of the newest version that holds the key. Keys have no null part. Set
-    `repeated_keys` if one may have very many rows. After `max_change_sets` upserts the table is written whole
-    again, which keeps reading cheap. Any number of jobs may read the table, but only one may write it at a time.
+    A key's rows, which should be few, are those of the newest version that holds the key. Keys have no null part.
+    After `max_change_sets` upserts the table is written whole again, which keeps reading cheap. Any number of
+    jobs may read the table, but only one may write it at a time.
     """
 
     spark: SparkSession
     location: str
     keys: tuple[str, ...]
-    repeated_keys: bool = False
     max_change_sets: int = 16
 
     def exists(self) -> bool:
@@ -40,13 +39,12 @@ class UpsertTable:
         version = versions.newest(self.spark, self.location)
         return version.label.partition("-")[2] if version else None
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._merge(self._read_parts())
-
-    def read_with_replaced(self) -> DataFrame:
-        """The current rows and some that they replaced. This needs no join, so use it where those do no harm."""
-        return union_all(self._read_parts())
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows; with a stored table of `keys`, only theirs are merged."""
+        parts = self._read_parts()
+        if keys is not None:
+            parts = [lookup(part, keys.select(*self.keys), self.keys, "semi") for part in parts]
+        return self._merge(parts)
 
     def upsert(self, changes: DataFrame, tag: str = "", logs: Mapping[str, DataFrame] | None = None) -> None:
         """Replace the rows of the keys in `changes`, and add to the named `logs` in the same atomic step."""
@@ -83,6 +81,5 @@ class UpsertTable:
         whole, *change_sets = (part.withColumn("_part", F.lit(index)) for index, part in enumerate(parts))
         changes = union_all(change_sets)
         winners = changes.groupBy(*self.keys).agg(F.max("_part").alias("_winner"))
-        rows = whole.unionByName(changes)
-        judged = lookup(rows, winners, self.keys, hot=hot_keys(rows, self.keys) if self.repeated_keys else None)
+        judged = lookup(whole.unionByName(changes), winners, self.keys)
         return judged.where("_part = coalesce(_winner, 0)").drop("_part", "_winner")

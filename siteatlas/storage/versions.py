@@ -54,9 +54,8 @@ def current_folder(spark: SparkSession, output: str) -> str:
 
 def read_accumulated(spark: SparkSession, output: str, table: str) -> DataFrame | None:
     """A Parquet table that each run adds to, over all published versions; None before its first part."""
-    parts = [f"{version.folder}/{table}" for version in published(spark, output)]
-    parts = [part for part in parts if filesystem.exists(spark, part)]
-    return spark.read.parquet(*parts) if parts else None
+    names = filesystem.children_holding(spark, output, _PUBLISHED) & filesystem.children_holding(spark, output, table)
+    return spark.read.parquet(*(f"{output}/{name}/{table}" for name in sorted(names))) if names else None
 
 
 @contextmanager

@@ -1,10 +1,11 @@
 """Streams narrowed to the id list.
 
-Their state is the stored table itself, not the state store: the report starts from the base measurements,
-and the set of readings seen grows without bound. Each batch is published under its number, and is skipped if
-it comes again.
+Each batch is published under its number, and is skipped if it comes again. Its cost follows its own rows and not
+the history: the report reads only the totals of the batch's ids, and the readings seen are in the state store.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +22,7 @@ from siteatlas.operators.joins import lookup
 from siteatlas.schema import MEASURES
 from siteatlas.session import run_together
 from siteatlas.storage import versions
-from siteatlas.storage.scratch import materialize, materialize_measured
+from siteatlas.storage.scratch import materialize
 from siteatlas.storage.upserts import UpsertTable
 from siteatlas.streaming.running import result_location, start
 
@@ -45,8 +46,8 @@ def maintain_report(
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         if table.last_tag() == str(batch_id):
             return
-        totals = measure_totals(batch, "site_id").fillna(0)
-        both = lookup(table.read(), totals, "site_id", "inner", suffix="_added")
+        totals = materialize(measure_totals(batch, "site_id").fillna(0))
+        both = lookup(table.read(keys=totals), totals, "site_id", "inner", suffix="_added")
         sums = ((F.col(name) + F.col(f"{name}_added")).alias(name) for name in totals.columns[1:])
         table.upsert(both.select("site_id", "lat", "lon", *sums), tag=str(batch_id))
 
@@ -68,30 +69,20 @@ def maintain_readings(rows: DataFrame, ids: DataFrame, location: str, interval:
     Rows without an id or a day go to a quarantine.
     """
     spark, output = rows.sparkSession, result_location(location)
-    listed = materialize(listed_ids(ids))
+    listed = lookup(dated_readings(rows).select(*_READING), materialize(listed_ids(ids)), "site_id", "semi")
+    fresh = listed.dropDuplicates().select(F.struct("*").alias("readings"))
+    sorted_out = fresh.unionByName(undated_readings(rows).select(F.struct("*").alias("quarantine")), allowMissingColumns=True)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        newest = versions.newest(spark, output)
+        # Also a batch that comes again has to be computed, since that is what puts it in the state store.
+        batch, newest = materialize(batch), versions.newest(spark, output)
         if newest and newest.label == str(batch_id):
             return
-        fresh = lookup(dated_readings(batch).select(*_READING).distinct(), listed, "site_id", "semi")
-        if newest:
-            fresh = _without_stored(fresh, read_readings(spark, location))
         with versions.publish(spark, output, str(batch_id)) as folder:
-            run_together(
-                spark,
-                lambda: fresh.sortWithinPartitions("obs_day").write.parquet(f"{folder}/readings"),
-                lambda: undated_readings(batch).write.parquet(f"{folder}/quarantine"),
-            )
-
-    return start(rows, location, "append", add_batch, interval)
-
+            parts = {name: batch.where(F.isnotnull(name)).select(f"{name}.*") for name in batch.columns}
+            run_together(spark, *(partial(part.write.parquet, f"{folder}/{name}") for name, part in parts.items()))
 
-def _without_stored(readings: DataFrame, stored: DataFrame) -> DataFrame:
-    # Stored files are sorted by day, so naming the batch's days lets the scan skip the rest of the history.
-    readings, days = materialize_measured(readings, F.collect_set(F.col("obs_day").cast("string")))
-    recent = stored.where(F.col("obs_day").isin([F.lit(day).cast("date") for day in days]))
-    return readings.join(recent, [readings[name].eqNullSafe(recent[name]) for name in _READING], "anti")
+    return start(sorted_out, location, "append", add_batch, interval)
 
 
 def read_readings(spark: SparkSession, location: str) -> DataFrame | None:

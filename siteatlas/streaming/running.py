@@ -6,8 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from siteatlas.session import SHUFFLE_PARTITIONS, scoped_settings, shuffle_partitions
-from siteatlas.storage.scratch import new_location, scratch_scope
+from siteatlas.operators.frames import count_files
+from siteatlas.storage.scratch import scratch_scope
 
 REPLAY_BATCHES = 3
 
@@ -34,27 +34,25 @@ def start(
     return writer.option("checkpointLocation", f"{location}/checkpoint").start()
 
 
-def backfill(spark: SparkSession, table: str, maintain: Callable[[DataFrame], StreamingQuery]) -> None:
-    """Replay the Parquet table at `table` through a new stream, and wait for it to finish.
+def backfill(spark: SparkSession, table: str, location: str, maintain: Callable[[DataFrame, str], StreamingQuery]) -> None:
+    """Replay the Parquet table at `table` through the stream that is kept at `location`, until it has caught up.
 
-    Adaptive execution can't merge a stream's partitions and each one writes state files in every batch, so a
-    small table gets no more of them than it has splits, or the cluster has cores.
+    Called again with the same location, also by another process, it goes on from where that stream stopped.
     """
-    useful = max(spark.read.parquet(table).rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    with scoped_settings(spark, {SHUFFLE_PARTITIONS: str(min(shuffle_partitions(spark), useful))}):
-        query = maintain(replay(spark, table))
-    query.awaitTermination()
+    maintain(replay(spark, table, location), location).awaitTermination()
 
 
-def replay(spark: SparkSession, location: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-    """All the rows of a Parquet table as a stream of about `n_batches` batches.
+def replay(spark: SparkSession, table: str, location: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
+    """All the rows of a Parquet table as a stream of about `n_batches` batches, for the stream at `location`.
 
-    A batch is a set of whole files, so a table with too few is first copied into smaller ones.
+    A batch is a set of whole files, so the table is staged there in files that are small enough. Staging is a
+    stream itself: it copies each file of the table exactly once, over any stops, including files added later.
     """
-    table = spark.read.parquet(location)
-    if len(table.inputFiles()) < n_batches:
-        location = new_location(spark, "replay")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches)).parquet(location)
-        table = spark.read.schema(table.schema).parquet(location)
-    files_per_batch = math.ceil(len(table.inputFiles()) / n_batches)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(location)
+    stored, staged = spark.read.parquet(table), f"{location}/source"
+    # A stream can't be read from a single file, but it can from a pattern that matches one.
+    folder, slash, name = table.rstrip("/").rpartition("/")
+    arriving = spark.readStream.schema(stored.schema).parquet(f"{folder}{slash}{{{name}}}")
+    options = {"checkpointLocation": f"{location}/staging", "maxRecordsPerFile": math.ceil(stored.count() / n_batches)}
+    arriving.writeStream.trigger(availableNow=True).start(staged, "parquet", **options).awaitTermination()
+    files_per_batch = max(math.ceil(count_files(spark.read.schema(stored.schema).parquet(staged)) / n_batches), 1)
+    return spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", files_per_batch).parquet(staged)

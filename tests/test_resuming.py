@@ -1,6 +1,7 @@
 """Jobs and streams that build on earlier runs: stopped at awkward moments, then run again."""
 
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,12 +9,13 @@ from pyspark.errors import StreamingQueryException
 from siteatlas.jobs import snapshots
 from siteatlas.plans import snapshots as snapshot_plans
 from siteatlas.plans import streams as stream_plans
+from siteatlas.session import scoped_settings
 from siteatlas.sources.tables import read_table, read_tables, table_location
 from siteatlas.storage import filesystem, versions
 from siteatlas.streaming import listed, summaries
-from siteatlas.streaming.running import replay, result_location
+from siteatlas.streaming.running import backfill, result_location
 from tests.brute_force import day
-from tests.building import stored_rows
+from tests.building import stored_rows, table
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.odd_tables import FILES
 
@@ -64,24 +66,41 @@ def test_merging_snapshots_resumes_and_a_late_file_overwrites_nothing_newer(spar
     for _ in range(2):
         assert snapshots.merge_snapshots(files, rows, output) == 0
 
-    table = snapshots.current_readings(spark, output)
-    assert_matches_sql(table.read(), snapshot_plans.UPSERT_SNAPSHOTS_SQL, odd_dir)
-    assert_same_rows(table.log("applied"), files)
+    current = snapshots.current_readings(spark, output)
+    assert_matches_sql(current.read(), snapshot_plans.UPSERT_SNAPSHOTS_SQL, odd_dir)
+    assert_same_rows(current.log("applied"), files)
     offered = [(None, *row) for row in stored_rows(odd_dir, "measurements")]
     offered += [row[1:] for row in stored_rows(odd_dir, "snapshot_rows") if row[1] in FILES]
-    assert_same_rows(table.log("quarantine"), undated(offered))
+    assert_same_rows(current.log("quarantine"), undated(offered))
+
+
+def test_merging_a_file_reads_and_rewrites_only_its_days(spark, output):
+    base = [(f"2026/1/{number}", site, "1", None, None, None) for number in range(1, 6) for site in "ab"]
+    snapshots.store_base_readings(table(spark, "measurements", base), output)
+    # The other days' files are damaged on purpose while the merge runs, so that reading one would fail it.
+    others = {path: path.read_bytes() for path in Path(output).glob("v*/rows/day=*[1245]/part-*")}
+    for path, content in others.items():
+        path.write_bytes(bytes(len(content)))
+    rows = table(spark, "snapshot_rows", [(1, "f", "2026/1/3", "a", "2", None, None, None)])
+    snapshots.merge_snapshots(table(spark, "snapshot_files", [("f", None)]), rows, output)
+    for path, content in others.items():
+        path.write_bytes(content)
+
+    assert len(others) == 4
+    assert [path.name for path in Path(output).glob("v000002/rows/day=*")] == ["day=2026-01-03"]
+    assert_same_rows(snapshots.current_readings(spark, output).read().groupBy("value1").count(), [("1", 9), ("2", 1)])
 
 
 def test_merging_the_same_or_older_locations_changes_nothing(spark, odd_dir, output):
     sites, rows = read_tables(spark, odd_dir, "site_info", "snapshot_rows")
-    table = snapshots.current_locations(spark, output)
+    current = snapshots.current_locations(spark, output)
     snapshots.store_base_locations(sites, output)
     with stopping(2, published=False):
         snapshots.merge_locations(rows, output)
-    assert {row.outcome for row in table.read().collect()} == {"kept"}
+    assert {row.outcome for row in current.read().collect()} == {"kept"}
     for updates in (rows, rows, rows.where(rows.file_name == FILES[0])):
         snapshots.merge_locations(updates, output)
-    assert_matches_sql(table.read().drop("last_report"), snapshot_plans.UPSERT_SITE_LOCATIONS_SQL, odd_dir)
+    assert_matches_sql(current.read().drop("last_report"), snapshot_plans.UPSERT_SITE_LOCATIONS_SQL, odd_dir)
 
 
 STREAMS = {
@@ -97,26 +116,34 @@ STREAMS = {
 }
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies_and_new_files_are_picked_up(spark, odd_dir, tmp_path, output):
+def test_files_that_are_added_to_a_table_are_picked_up(spark, odd_dir, tmp_path, output):
     readings, landing = read_table(spark, odd_dir, "measurements"), str(tmp_path / "landing")
-    for delivery in ("site_id <=> '1'", "NOT site_id <=> '1'"):
-        readings.where(delivery).repartition(3).write.parquet(landing, mode="append")
-        summaries.maintain_daily_means(replay(spark, landing), output).awaitTermination()
+    for delivery, n_files in (("site_id <=> '1'", 1), ("NOT site_id <=> '1'", 3)):
+        readings.where(delivery).repartition(n_files).write.parquet(landing, mode="append")
+        backfill(spark, landing, output, summaries.maintain_daily_means)
     assert_matches_sql(summaries.read_daily_means(spark, output), stream_plans.STREAM_DAILY_MEANS_SQL, odd_dir)
 
 
+@pytest.mark.parametrize("n_files", [1, 6])
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_loses_and_doubles_nothing_over_stops(spark, odd_dir, output, name):
+def test_a_stream_loses_and_doubles_nothing_over_stops(spark, odd_dir, tmp_path, output, name, n_files):
     maintain, read, (streamed, *static) = STREAMS[name]
-    inputs = [replay(spark, table_location(odd_dir, streamed))]
-    inputs += [read_table(spark, odd_dir, table) for table in static]
-    with stopping(2, published=False):
-        maintain(*inputs, output).awaitTermination()
-    with stopping(3, published=True):
-        maintain(*inputs, output).awaitTermination()
-    maintain(*inputs, output).awaitTermination()
+    source = table_location(odd_dir, streamed)
+    if n_files > 1:
+        spark.read.parquet(source).repartition(n_files).write.parquet(source := str(tmp_path / "table"))
+
+    def run_afresh():
+        inputs = [read_table(spark, odd_dir, other) for other in static]
+        backfill(spark, source, output, lambda stream, location: maintain(stream, *inputs, location))
+        return len(list(versions.published(spark, result_location(output))))
+
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        with stopping(2, published=False):
+            run_afresh()
+        with stopping(3, published=True):
+            run_afresh()
+        assert run_afresh() == run_afresh() >= 3
 
-    assert len(list(versions.published(spark, result_location(output)))) >= 3
     assert_matches_sql(read(spark, output), getattr(stream_plans, f"{name.upper()}_SQL"), odd_dir)
     if name == "stream_snapshot_ingest":
         assert_same_rows(listed.read_quarantine(spark, output), undated(stored_rows(odd_dir, "snapshot_rows")))

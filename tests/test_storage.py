@@ -67,6 +67,19 @@ def test_upserts_replace_all_rows_of_a_key_before_and_after_compaction(spark, ou
     assert_same_rows(table.log("steps"), spark.range(len(steps)))
 
 
+def test_publishing_and_reading_take_no_more_file_calls_after_many_versions(spark, output, monkeypatch):
+    calls, locate = [], filesystem._locate
+    monkeypatch.setattr(filesystem, "_locate", lambda *arguments: calls.append(arguments) or locate(*arguments))
+    counts = []
+    for _ in range(200):
+        calls.clear()
+        versions.newest(spark, output)
+        with versions.publish(spark, output):
+            assert versions.read_accumulated(spark, output, "rows") is None
+        counts.append(len(calls))
+    assert counts[199] == counts[19]
+
+
 def test_a_setting_holds_until_the_last_overlapping_scope_ends(spark):
     name = "spark.sql.files.maxRecordsPerFile"
     with ExitStack() as later:
