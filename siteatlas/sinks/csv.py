@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siteatlas.operators.joins import lookup
-from siteatlas.sinks.grouping import gather_groups
-from siteatlas.sources.csv_scan import STRICT_OPTIONS
+from siteatlas.operators.joins import attach_totals, lookup
+from siteatlas.sinks.grouping import gather_groups, with_folder_labels, write_label_index
 
 BYTE_ORDER_MARK = "\ufeff"
 # A spreadsheet holds 1,048,576 rows.
@@ -19,31 +18,67 @@ _OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "maxRecordsPerFile": MAX_ROWS_PER_FILE,
 }
+_READ_OPTIONS = {
+    "escape": '"',
+    "mode": "FAILFAST",
+    # A pruned scan doesn't notice records with too few or too many fields.
+    "columnPruning": "false",
+    # By default a quoted empty field is null too. With a marker that no text holds, only an unquoted one is.
+    "nullValue": "\uffffnull",
+}
 
 
-def write_csv_bom(rows: DataFrame, folder: str, groups: DataFrame | None = None) -> None:
+def write_csv_bom(rows: DataFrame, folder: str, groups: DataFrame | None = None, order_by: str | None = None) -> None:
     """Write files that each start with the mark and the header. An empty table gives a header-only file.
 
     Null is an unquoted empty field and empty text a quoted one. `groups` lists values of some of the columns:
     each then gets a subfolder of its own, also if it has no rows, and those columns stay out of the files.
+    So does `order_by`, which orders the rows within and across the files, taken by name.
     """
     by = [] if groups is None else groups.columns
-    first, *others = (name for name in rows.columns if name not in by)
+    if order_by:
+        arranged = with_folder_labels(rows, by).orderBy(*by, order_by).drop(order_by)
+    else:
+        arranged = gather_groups(rows, by) if by else rows
+    first, *others = (name for name in arranged.columns if name not in by)
     if set(first) & set(',"\r\n'):
         raise ValueError(f"The first column's name would be quoted, which hides the byte-order mark: {first!r}")
     # As part of the first header, the mark reaches every file without a pass over the written bytes.
     header = [BYTE_ORDER_MARK + first, *others]
-    marked = rows.toDF(*(header[0] if name == first else name for name in rows.columns))
+    marked = arranged.toDF(*(header[0] if name == first else name for name in arranged.columns))
+    marked.write.options(**_OPTIONS).partitionBy(*by).csv(folder, header=True)
     if groups is None:
-        marked.write.options(**_OPTIONS).csv(folder, header=True)
         return
 
-    gather_groups(marked, by).write.options(**_OPTIONS).partitionBy(*by).csv(folder, header=True)
     empty_groups = lookup(groups, rows.select(*by).distinct(), by, "anti")
-    header_lines = empty_groups.select(*by, *(F.lit(name).alias(name) for name in header))
+    header_lines = with_folder_labels(empty_groups, by).select(*by, *(F.lit(name).alias(name) for name in header))
     header_lines.write.options(**_OPTIONS).partitionBy(*by).csv(folder, mode="append")
+    write_label_index(groups, folder)
+
+
+def write_sheets(records: DataFrame, headers: DataFrame, folder: str, max_rows: int = MAX_ROWS_PER_FILE) -> None:
+    """`write_csv_bom` for tables whose columns are data, in order within and across their files, taken by name.
+
+    `headers` has each table's `header`. Its other columns, if any, name the table and its subfolder. `records`
+    has those too, and each record's text `cells` and its `record_no`, which counts from 1 without gaps.
+    A first name that needs quotes gets the byte-order mark inside them.
+    """
+    by = headers.drop("header").columns
+    rows = records.select(*by, F.expr(f"(record_no - 1) div {max_rows} AS file_no"), "record_no", "cells")
+    files = rows.select(*by, "file_no").union(headers.select(*by, F.lit(0))).distinct()
+    marked = F.transform("header", lambda name, index: F.when(index == 0, F.concat(F.lit(BYTE_ORDER_MARK), name)).otherwise(name))
+    headed = lookup(files, headers, by) if by else attach_totals(files, headers)
+    lines = with_folder_labels(rows.union(headed.select(*by, "file_no", F.lit(0), marked)), by)
+    # The writer takes a fixed number of columns, so it gets the tables of one width at a time.
+    for (width,) in headers.select(F.size("header")).distinct().collect():
+        in_files = lines.where(F.size("cells") == width).repartitionByRange(*by, "file_no")
+        cells = (F.col("cells")[index].alias(f"_{index}") for index in range(width))
+        writer = in_files.sortWithinPartitions(*by, "file_no", "record_no").select(*by, *cells).write.partitionBy(*by)
+        writer.options(**_OPTIONS | {"maxRecordsPerFile": max_rows + 1}).csv(folder, mode="append")
+    if by:
+        write_label_index(headers.drop("header"), folder)
 
 
 def read_csv_bom(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read back what `write_csv_bom` wrote, with every value intact."""
-    return spark.read.options(**STRICT_OPTIONS).csv(folder, schema, header=True, multiLine=True, lineSep="\n")
+    return spark.read.options(**_READ_OPTIONS).csv(folder, schema, header=True, multiLine=True, lineSep="\n")

@@ -1,13 +1,15 @@
-"""GeoJSON for GIS tools: a table as many files, each a complete FeatureCollection of bounded size."""
+"""GeoJSON for GIS tools: a table as many `.geojson` files, each a complete FeatureCollection of bounded size."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StringType, StructType, VariantType
@@ -15,11 +17,15 @@ from pyspark.sql.types import ArrayType, StringType, StructType, VariantType
 from siteatlas.functions.geojson import feature, properties
 from siteatlas.functions.geometry import WGS84, crs_name
 from siteatlas.session import ship_with_tasks
-from siteatlas.sinks.grouping import gather_groups
+from siteatlas.sinks.grouping import gather_groups, write_label_index
 
 ship_with_tasks(__name__)
 
-MAX_CHARACTERS_PER_FILE = 16_000_000
+MAX_BYTES_PER_FILE = 16_000_000
+
+# Of Spark's writers only that for CSV takes a file suffix. With one column of JSON, which has no control
+# characters, these options make it write the text as it is.
+_VERBATIM = {"extension": "geojson", "sep": "\x01", "quote": "\x02", "escape": "\x02", "maxRecordsPerFile": 1}
 
 
 def write_geojson(
@@ -28,9 +34,10 @@ def write_geojson(
     name: str,
     srid: int = WGS84,
     groups: DataFrame | None = None,
-    max_characters: int = MAX_CHARACTERS_PER_FILE,
+    max_bytes: int = MAX_BYTES_PER_FILE,
+    members: Column | None = None,
 ) -> None:
-    """Write each row as a feature: its `geometry`, and its other columns as properties.
+    """Write each row as a feature: its `geometry`, and as properties the map `members`, or else its other columns.
 
     Every file carries the collection's `name` and the label `srid`, which moves no coordinate. An empty table
     gives a collection without features. `groups` lists values of some of the columns: each then gets a
@@ -39,44 +46,73 @@ def write_geojson(
     Without `groups` nothing is shuffled: Spark renders the features and each task wraps its own.
     """
     by = [] if groups is None else groups.columns
-    members = properties(rows.schema, [column for column in rows.columns if column not in (*by, "geometry")])
-    features = rows.select(*by, feature(F.col("geometry"), members).alias("text"))
-    # A null feature asks for a collection without adding to it.
-    placeholder = F.lit(None).cast("string").alias("text")
+    if members is None:
+        members = properties(rows.schema, [column for column in rows.columns if column not in (*by, "geometry")])
+    features = rows.select(*by, feature(F.col("geometry"), members).alias("feature"))
+    placeholder = F.lit(None).cast("string").alias("feature")
     if groups is not None:
         features = gather_groups(features.union(groups.select(*by, placeholder)), by)
     elif rows.isEmpty():
         features = rows.sparkSession.range(1, numPartitions=1).select(placeholder)
+    write_collections(features, folder, by, name, srid, max_bytes)
+    if groups is not None:
+        write_label_index(groups, folder)
 
-    crs = {"type": "name", "properties": {"name": crs_name(srid)}}
-    head = f'{{"type": "FeatureCollection", "name": {json.dumps(name)}, "crs": {json.dumps(crs)}, "features": [\n'
-    wrap = partial(_wrap_features, head=head, limit=max_characters, schema=to_arrow_schema(features.schema))
-    documents = features.mapInArrow(wrap, features.schema)
-    documents.write.option("maxRecordsPerFile", 1).partitionBy(*by).text(folder)
 
+def write_collections(
+    features: DataFrame,
+    folder: str,
+    by: Sequence[str],
+    name: str | None = None,
+    srid: int = WGS84,
+    max_bytes: int = MAX_BYTES_PER_FILE,
+) -> None:
+    """Write each run of rows that differ only in their rendered `feature` as collections, in a subfolder per `by`.
 
-def _wrap_features(
-    batches: Iterator[pa.RecordBatch], head: str, limit: int, schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    """Join each run of features that share their group into collections of about `limit` characters."""
+    A collection is called by the column `name`, if there is one. A null feature asks for a collection without
+    adding to it.
+    """
+    wrap = partial(_wrap, name=name, crs=crs_name(srid), limit=max_bytes, schema=to_arrow_schema(features.schema))
+    documents = features.mapInArrow(wrap, features.schema).select(*by, "feature")
+    documents.write.options(**_VERBATIM).partitionBy(*by).csv(folder)
 
-    def collection(group: tuple, features: list[str]) -> pa.RecordBatch:
-        return pa.record_batch([[value] for value in (*group, head + ",\n".join(features) + "\n]}")], schema=schema)
 
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+def _wrap(
+    batches: Iterator[pa.RecordBatch], name: str | None, crs: str, limit: int, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    def collection(group: dict, parts: list[str]) -> pa.RecordBatch:
+        labels = {"name": group.get("name", name), "crs": {"type": "name", "properties": {"name": crs}}}
+        text = f'{{"type": "FeatureCollection", {json.dumps(labels)[1:-1]}, "features": [{",".join(parts)}]}}'
+        return pa.RecordBatch.from_pylist([{**group, "feature": text}], schema)
+
     group = None
-    for group, run in groupby(rows, key=lambda row: row[:-1]):
-        features, size = [], 0
-        for text in filter(None, (row[-1] for row in run)):
-            if size >= limit:
-                yield collection(group, features)
-                features, size = [], 0
-            features.append(text)
-            size += len(text)
-        yield collection(group, features)
+    for (group, _), slices in groupby(_slices(batches, limit), key=lambda part: part[:2]):
+        filled = (features.drop_null() for *_, features in slices if features.null_count < len(features))
+        joined = (pc.binary_join(pa.ListArray.from_arrays([0, len(features)], features), ",") for features in filled)
+        yield collection(group, [text[0].as_py() for text in joined])
     # An ungrouped write always makes a file for the first task, and that file must be a collection too.
     if group is None and len(schema) == 1 and TaskContext.get().partitionId() == 0:
-        yield collection((), [])
+        yield collection({}, [])
+
+
+def _slices(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[dict, int, pa.Array]]:
+    """Cut the features where their group changes or a file is full. Each slice has its group and its file's number."""
+    group, written = None, 0
+    for batch in batches:
+        keys = batch.drop_columns("feature")
+        codes = [pc.dictionary_encode(values, "encode").indices.to_numpy() for values in keys.columns]
+        for first, end in _runs(len(batch), *codes):
+            key = {name: keys[name][first].as_py() for name in keys.column_names}
+            group, written, features = key, written if key == group else 0, batch["feature"][first:end]
+            sizes = pc.binary_length(features).fill_null(0).to_numpy()
+            numbers = (written + np.cumsum(sizes) - sizes) // limit
+            yield from ((group, numbers[start], features[start:stop]) for start, stop in _runs(len(sizes), numbers))
+            written += sizes.sum()
+
+
+def _runs(n_rows: int, *columns: np.ndarray) -> Iterator[tuple[int, int]]:
+    cuts = np.unique(np.concatenate([[0, n_rows], *(np.flatnonzero(np.diff(values)) + 1 for values in columns)]))
+    return zip(cuts, cuts[1:])
 
 
 def read_geojson(spark: SparkSession, folder: str, property_schema: StructType) -> DataFrame:

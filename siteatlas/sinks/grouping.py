@@ -15,15 +15,28 @@ MANY_SMALL_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1
 
 
 def gather_groups(rows: DataFrame, by: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
-    """Bring each group's rows together for `partitionBy`. A large group takes several tasks.
-
-    A value that is empty or too long to name a folder is replaced by its start and its hash.
-    """
+    """Bring each group's rows together for `partitionBy`, under their labels. A large group takes several tasks."""
     keys = [quoted(name) for name in by]
-    labelled = rows.withColumns({name: _folder_label(column(name).cast("string")) for name in by})
-    return labelled.hint("rebalance", *keys).sortWithinPartitions(*keys, *map(quoted, order_by))
+    return with_folder_labels(rows, by).hint("rebalance", *keys).sortWithinPartitions(*keys, *map(quoted, order_by))
+
+
+def with_folder_labels(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Replace each value of `by` that is empty or too long to name a folder by its start and its hash."""
+    return rows.withColumns({name: _folder_label(name) for name in by})
+
+
+def write_label_index(groups: DataFrame, folder: str) -> None:
+    """If any subfolder of `folder` isn't named by its value, list those in `_labels`: `column`, `label` and `value`."""
+    entries = (
+        F.struct(F.lit(name).alias("column"), _folder_label(name).alias("label"), column(name).cast("string").alias("value"))
+        for name in groups.columns
+    )
+    replaced = groups.select(F.inline(F.array(*entries))).where("NOT label <=> value")
+    if not replaced.isEmpty():
+        replaced.distinct().write.json(f"{folder}/_labels", ignoreNullFields=False)
 
 
-def _folder_label(value: Column) -> Column:
+def _folder_label(name: str) -> Column:
+    value = column(name).cast("string")
     shortened = F.concat_ws("~", F.substring(value, 1, 12), F.md5(value))
     return F.when(F.octet_length(value).between(1, MAX_NAME_BYTES), value).otherwise(shortened)

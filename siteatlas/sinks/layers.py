@@ -11,19 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteatlas.functions.geojson import feature, properties
+from siteatlas.functions.geojson import feature
 from siteatlas.functions.geometry import WGS84, crs_name
 from siteatlas.functions.names import Names, name_list
 from siteatlas.operators.extents import extents
+from siteatlas.operators.joins import lookup
 from siteatlas.session import run_together
-from siteatlas.sinks.grouping import gather_groups
+from siteatlas.sinks.geojson import write_collections
+from siteatlas.sinks.grouping import gather_groups, write_label_index
 
 
-def layer_features(
-    rows: DataFrame, property_names: Sequence[str], by: Names = (), **extras: Column
-) -> DataFrame:
+def layer_features(rows: DataFrame, members: Column, by: Names = (), **extras: Column) -> DataFrame:
     """Render rows that have a `layer_order`, a `feature_id` and a `geometry`, for `write_layers`."""
-    members = properties(rows.schema, property_names)
     labels = {"id": F.col("feature_id"), "layer_order": F.col("layer_order")}
     text = feature(F.col("geometry"), members, bbox=True, **labels, **extras)
     return rows.select(*name_list(by), "layer_order", "geometry", text.alias("feature"))
@@ -43,7 +42,9 @@ def describe_layers(
     )
 
 
-def write_layers(layers: DataFrame, features: DataFrame, folder: str, zoom: int, by: Names = ()) -> DataFrame:
+def write_layers(
+    layers: DataFrame, features: DataFrame, folder: str, zoom: int, by: Names = (), *, collections: bool = False
+) -> DataFrame:
     """Write a map and return its manifest.
 
     The manifest adds to each layer its counts, bounds and centre. The first layer's line also holds the map's
@@ -51,24 +52,32 @@ def write_layers(layers: DataFrame, features: DataFrame, folder: str, zoom: int,
 
     With `by` there is one map per value of those columns. Each then gets one folder that holds its layers in
     order, since a folder per map and layer would make a great many tiny files. A single map isn't shuffled.
+
+    With `collections`, each layer is written as `.geojson` FeatureCollections of its name instead of as lines.
     """
     spark, maps = features.sparkSession, name_list(by)
     layer = [*maps, "layer_order"]
 
-    texts = features.select(*layer, "feature")
-    if maps:
-        texts = gather_groups(texts, maps, ["layer_order"]).drop("layer_order")
+    def write_features() -> None:
+        texts, location = features.select(*layer, "feature"), f"{folder}/features"
+        if collections:
+            names = layers.select(*layer, F.col("layer").alias("name"))
+            named = lookup(texts, names, layer).unionByName(names, allowMissingColumns=True)
+            write_collections(gather_groups(named, maps or layer, ["layer_order"]), location, maps or layer)
+        elif maps:
+            gather_groups(texts, maps, ["layer_order"]).drop("layer_order").write.partitionBy(*maps).text(location)
+        else:
+            texts.write.partitionBy("layer_order").text(location)
+        if maps:
+            write_label_index(layers.select(*maps), location)
+
     measured = layers.join(extents(features, layer), layer, "left").fillna(0, ["features", "drawn"])
     manifest = measured.selectExpr(
         "*",
         "IF(layer_order = 0, array(centre_lat, centre_lon), NULL) AS view_centre",
         f"IF(layer_order = 0, {zoom}, NULL) AS zoom",
     )
-    run_together(
-        spark,
-        lambda: texts.write.partitionBy(*(maps or layer)).text(f"{folder}/features"),
-        lambda: manifest.write.json(f"{folder}/manifest", ignoreNullFields=False),
-    )
+    run_together(spark, write_features, lambda: manifest.write.json(f"{folder}/manifest", ignoreNullFields=False))
     return spark.read.json(f"{folder}/manifest", manifest.schema)
 
 

@@ -1,7 +1,12 @@
-"""Text encodings under the names that Spark needs."""
+"""Decoding bytes in any encoding that the JVM knows."""
 
 import codecs
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from siteatlas.session import scoped_settings
+
 UTF8 = "UTF-8"
 REPLACEMENT_CHARACTER = "\ufffd"
 
@@ -20,3 +25,15 @@ def java_charset(encoding: str) -> str:
         return _JAVA_NAMES.get(codecs.lookup(encoding).name, encoding)
     except LookupError:
         return encoding
+
+
+def with_text(rows: DataFrame, source: str, encoding: str, starts_file: Column) -> DataFrame:
+    """Add `text`: the bytes in `source` decoded, without a file's byte-order mark; null if they aren't valid."""
+    charset = java_charset(encoding)
+    if charset == UTF8:
+        valid = F.try_validate_utf8(F.col(source).cast("string"))
+        return rows.withColumn("text", F.when(starts_file, F.regexp_replace(valid, r"\A\ufeff", "")).otherwise(valid))
+    # `decode` takes these settings when it is analysed, so the session needn't keep them.
+    with scoped_settings(rows.sparkSession, {ALLOW_ALL_CHARSETS: "true", REPLACE_INVALID_BYTES: "true"}):
+        decoded = rows.withColumn("text", F.decode(source, charset))
+    return decoded.withColumn("text", F.when(~F.col("text").contains(REPLACEMENT_CHARACTER), F.col("text")))

@@ -3,13 +3,10 @@
 Spark's CSV scan can't say which of its files are damaged, follow columns that differ between files, or read
 files that are held in a table. So the files are decoded, checked and split here, with built-in string
 functions only. For a few very large files use `csv_scan`, which splits a file between tasks.
-
-The dialect: commas separate fields, and LF or CRLF ends a record. Blank lines are skipped and nothing is
-trimmed. A field that starts with a quote runs to its closing quote, and may hold commas, line breaks and
-doubled quotes. An unquoted empty field is null and a quoted one is empty text.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,28 +15,25 @@ from siteatlas.functions.names import number_repeats, number_repeats_in_array
 from siteatlas.operators.casting import inferred_type
 from siteatlas.operators.frames import derive, use_all_cores
 from siteatlas.schema import CSV_ENCODING
-from siteatlas.session import scoped_settings
-from siteatlas.sources.charsets import (
-    ALLOW_ALL_CHARSETS,
-    REPLACE_INVALID_BYTES,
-    REPLACEMENT_CHARACTER,
-    UTF8,
-    java_charset,
-)
+from siteatlas.sources.charsets import with_text
+from siteatlas.sources.csv_dialect import FIELD, FIELDS, header_names, raw_fields, unquote
 from siteatlas.sources.files import Loaded
+from siteatlas.storage.scratch import materialize_measured
 
 MAX_UNCUT_BYTES = 500_000
 RECORDS_PER_BLOCK = 10_000
 
-# Every repetition is possessive, so matching takes linear time and no stack however long a file is.
-_FIELD = r'(?:(?:"[^"]*+")++|(?!")[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+)'
 _RECORD_END = r"(?:\r?\n|\z)"
-_RECORD = rf"(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+){_RECORD_END}"
+_RECORD = rf"(?:\r?\n)*+(?!\z)({FIELDS}){_RECORD_END}"
 _NEXT_RECORD = rf"\G{_RECORD}"
 _NEXT_BLOCK = rf"\G(?:{_RECORD}){{1,{RECORDS_PER_BLOCK}}}+"
-_NEXT_FIELD = rf"\G({_FIELD}),"
 # A whole file in which every record has %d commas between its fields.
-_SOUND_FILE = rf"\A(?:\r?\n|{_FIELD}(?:,{_FIELD}){{%d}}+{_RECORD_END})*+\z"
+_SOUND_FILE = rf"\A(?:\r?\n|{FIELD}(?:,{FIELD}){{%d}}+{_RECORD_END})*+\z"
+
+
+class _Blocks(NamedTuple):
+    texts: DataFrame
+    verdicts: DataFrame
 
 
 def audit_csv_files(files: DataFrame, encoding: str = CSV_ENCODING) -> DataFrame:
@@ -61,17 +55,21 @@ def read_csv_files(
     optional: Sequence[str] = (),
     exact: bool = False,
     encoding: str = CSV_ENCODING,
+    all_cells: bool = False,
 ) -> Loaded:
     """Read the columns with these headers, as text, after `file_path` and `record_no` (from 1).
 
     Columns are found by name in each file, where a repeated name is numbered as in `X.1`. A file is rejected
     if it is unsound or lacks one of `headers`; with `exact`, also if it has others or another order.
-    An `optional` column is null where a file lacks it.
+    An `optional` column is null where a file lacks it. The files are decoded and checked once, when this is called.
+
+    With `all_cells`, each file also has the `header` of its named columns and each row their `cells`, and
+    `exact` allows further columns after `headers`.
     """
     required, header, names = number_repeats(headers), F.col("header"), F.col("names")
     wanted = [*required, *optional]
     missing = F.array_except(F.lit(required), names)
-    differs = F.lit(exact) & (header != F.lit(list(headers)))
+    differs = F.lit(exact) & ((F.slice(header, 1, len(headers)) if all_cells else header) != F.lit(list(headers)))
     reason = (
         F.when(F.col("status") != "ok", F.col("status"))
         .when(F.size(missing) > 0, F.concat(F.lit("missing_columns: "), F.array_join(missing, ", ")))
@@ -79,25 +77,28 @@ def read_csv_files(
     )
     named = _inspect(files, encoding).withColumn("names", number_repeats_in_array(header))
     places = F.transform(F.lit(wanted), lambda name: F.array_position(names, name).cast("int") - 1)
-    judged = derive(named, reason=reason, places=places)
+    blocks = _stored_blocks(derive(named, reason=reason, places=places), "places", "header")
 
-    records = _split(judged.where("reason IS NULL"), "places").where("record_no > 0")
-    raw = records.selectExpr(
-        "file_path", "record_no", *(f"get(fields, places[{index}]) AS _{index}" for index in range(len(wanted)))
-    )
-    cells = derive(raw, **{name: _unquote(F.col(name)) for name in raw.columns[2:]})
-    return Loaded(cells.toDF("file_path", "record_no", *wanted), judged.select("file_path", "reason"))
+    raw = _split(blocks).where("record_no > 0")
+    raw = raw.withColumns({f"_{index}": F.expr(f"get(fields, places[{index}])") for index in range(len(wanted))})
+    values = {f"_{index}": unquote(F.col(f"_{index}")) for index in range(len(wanted))}
+    verdicts = blocks.verdicts.select("file_path", "reason", F.array_remove(header, "").alias("header"))
+    if all_cells:
+        wanted.append("cells")
+        values["cells"] = F.transform(F.filter("fields", lambda _, index: header[index] != ""), unquote)
+    rows = derive(raw, **values).select("file_path", "record_no", *values).toDF("file_path", "record_no", *wanted)
+    return Loaded(rows, verdicts if all_cells else verdicts.drop("header"))
 
 
 def infer_file_schemas(files: DataFrame, encoding: str = CSV_ENCODING) -> DataFrame:
     """Per sound file and column: its name, the type inferred from all records, and its missing cells."""
     sound = _inspect(files, encoding).where("status = 'ok'")
-    named = sound.withColumn("names", number_repeats_in_array(F.col("header")))
+    named = derive(sound, names=number_repeats_in_array(F.col("header")), reason=F.lit(None).cast("string"))
     cells = (
-        _split(named, "names")
+        _split(_stored_blocks(named, "names"))
         .select("file_path", "names", "record_no", F.posexplode("fields").alias("index", "raw"))
         .select("file_path", "index", F.get("names", "index").alias("column_name"), "record_no", "raw")
-        .withColumn("cell", _unquote(F.col("raw")))
+        .withColumn("cell", unquote(F.col("raw")))
     )
     # The header's own cells stay in, so that a file without data records still lists its columns.
     is_data = F.col("record_no") > 0
@@ -110,9 +111,9 @@ def infer_file_schemas(files: DataFrame, encoding: str = CSV_ENCODING) -> DataFr
 def _inspect(files: DataFrame, encoding: str) -> DataFrame:
     """Add each file's `text`, `header` and `status`: `bad_encoding`, `empty`, `malformed` or `ok`."""
     text = F.col("text")
-    decoded = _decode(use_all_cores(files, "file_path"), encoding)
-    header = F.transform(_fields(F.col("first_record")), lambda raw: F.coalesce(_unquote(raw), F.lit("")))
-    headed = decoded.withColumn("first_record", F.regexp_extract(text, _NEXT_RECORD, 1)).withColumn("header", header)
+    decoded = with_text(use_all_cores(files, "file_path"), "file_bytes", encoding, starts_file=F.lit(True))
+    headed = decoded.withColumn("first_record", F.regexp_extract(text, _NEXT_RECORD, 1))
+    headed = headed.withColumn("header", header_names(F.col("first_record")))
     status = (
         F.when(text.isNull(), "bad_encoding")
         .when(text.rlike(r"\A(?:\r?\n)*+\z"), "empty")
@@ -122,40 +123,24 @@ def _inspect(files: DataFrame, encoding: str) -> DataFrame:
     return derive(headed, status=status)
 
 
-def _decode(files: DataFrame, encoding: str) -> DataFrame:
-    """Add `text`, which is null if the bytes aren't valid in the encoding."""
-    charset = java_charset(encoding)
-    if charset == UTF8:
-        valid = F.try_validate_utf8(F.col("file_bytes").cast("string"))
-        return files.withColumn("text", F.regexp_replace(valid, r"\A\ufeff", ""))
-    # `decode` takes these settings when it is analysed, so the session needn't keep them.
-    with scoped_settings(files.sparkSession, {ALLOW_ALL_CHARSETS: "true", REPLACE_INVALID_BYTES: "true"}):
-        decoded = files.withColumn("text", F.decode("file_bytes", charset))
-    return decoded.withColumn("text", F.when(~F.col("text").contains(REPLACEMENT_CHARACTER), F.col("text")))
-
-
 def _records() -> Column:
     return F.regexp_extract_all("text", F.lit(_NEXT_RECORD), 1)
 
 
-def _split(sound_files: DataFrame, carried: str) -> DataFrame:
-    """One row per record with its still quoted `fields`. The header has `record_no` 0.
-
-    Files differ greatly in size, so large ones are cut into blocks of records and all are dealt out evenly.
-    """
-    is_small = F.octet_length("text") <= MAX_UNCUT_BYTES
-    pieces = F.when(is_small, F.array("text")).otherwise(F.regexp_extract_all("text", F.lit(_NEXT_BLOCK), 0))
-    blocks = sound_files.select("file_path", carried, F.posexplode(pieces).alias("block", "text"))
-    records = blocks.hint("rebalance", "file_path", "block").select("*", F.posexplode(_records()))
-    record_no = F.expr(f"block * {RECORDS_PER_BLOCK}L + pos AS record_no")
-    return records.select("file_path", carried, record_no, _fields(F.col("col")).alias("fields"))
-
-
-def _fields(record: Column) -> Column:
-    around_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ","))
+def _stored_blocks(files: DataFrame, *carried: str) -> _Blocks:
+    """Store each file's verdict, with the text of those that have no `reason`. Large ones are cut into blocks."""
+    pieces = F.when(F.octet_length("text") <= MAX_UNCUT_BYTES, F.array("text"))
+    pieces = F.when(F.isnull("reason"), pieces.otherwise(F.regexp_extract_all("text", F.lit(_NEXT_BLOCK), 0)))
+    cut = files.select("file_path", "reason", *carried, F.posexplode_outer(pieces).alias("block", "text"))
+    stored, n_further = materialize_measured(cut, F.count_if(F.col("block") > 0))
+    # Only the further blocks of large files are shuffled, to deal them out evenly.
+    texts = stored.where("block = 0")
+    if n_further:
+        texts = texts.union(stored.where("block > 0").hint("rebalance", "file_path", "block"))
+    return _Blocks(texts, stored.where("block IS NULL OR block = 0"))
 
 
-def _unquote(raw: Column) -> Column:
-    inner = F.replace(F.substring(raw, 2, F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    return F.when(raw.startswith('"'), inner).when(raw != "", raw)
+def _split(blocks: _Blocks) -> DataFrame:
+    """One row per record with its still quoted `fields`. The header has `record_no` 0."""
+    records = blocks.texts.select("*", F.posexplode(_records()))
+    return records.withColumns({"record_no": F.expr(f"block * {RECORDS_PER_BLOCK}L + pos"), "fields": raw_fields(F.col("col"))})

@@ -1,25 +1,31 @@
-"""Large CSV files on storage, read by Spark's own scan, which splits a file between tasks."""
+"""Large CSV files on storage, split between tasks at any line break.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+The files are read and decoded once, as lines. A line break may lie inside a quoted field, and only the lines
+before it can tell. So each line is noted for what it does to that state: whether it would open a field that runs
+on, and whether it would close one. Those effects are chained within each split and then from split to split,
+and the lines of each record are joined. No task sees more than its split.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from siteatlas.errors import InputError
-from siteatlas.functions.names import columns, number_repeats
+from siteatlas.functions.names import number_repeats
 from siteatlas.operators.casting import infer_types
+from siteatlas.operators.frames import derive, union_all
+from siteatlas.operators.joins import lookup
 from siteatlas.operators.ranking import with_position
 from siteatlas.schema import CSV_ENCODING
-from siteatlas.sources.charsets import ALLOW_ALL_CHARSETS, REPLACEMENT_CHARACTER, UTF8, java_charset
-from siteatlas.storage.scratch import materialize, materialize_counted
+from siteatlas.sources.charsets import with_text
+from siteatlas.sources.csv_dialect import FIELD, FIELDS, header_names, raw_fields, unquote
+from siteatlas.sources.files import Loaded, file_name
+from siteatlas.storage.scratch import materialize, materialize_measured
 
-STRICT_OPTIONS = {
-    "escape": '"',
-    "mode": "FAILFAST",
-    # A pruned scan doesn't notice records with too few or too many fields.
-    "columnPruning": "false",
-    # By default a quoted empty field is null too. With a marker that no text holds, only an unquoted one is.
-    "nullValue": "\uffffnull",
-}
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_OPENS = rf'\A(?:{FIELD},)*+"{_QUOTED_TEXT}\z'
+_CLOSES = rf'\A{_QUOTED_TEXT}"(?:,{FIELD})*+\r?\z'
+_SPLIT = ["file_path", "split"]
+_PLACE = [*_SPLIT, "line"]
 
 
 def scan_csv(
@@ -27,87 +33,134 @@ def scan_csv(
     path: str,
     *,
     encoding: str = CSV_ENCODING,
-    multi_line: bool | None = None,
     infer: bool = False,
     file_column: str | None = None,
     order_column: str | None = None,
+    also: DataFrame | None = None,
 ) -> DataFrame:
     """Read a file, a folder or a glob pattern of CSV files with a header; all text, unless `infer` is set.
 
-    A repeated header is numbered as in `X.1`. The job fails on a record with the wrong number of fields, on
-    files whose headers differ and, except in UTF-8, on invalid bytes. `file_column` names a column for each row's
-    file name, and `order_column` one for its place in the input, from 0.
-
-    A file can only be split if no field holds a line break. Unless `multi_line` says whether one does, an extra
-    pass over the raw lines finds out.
-
-    For an encoding other than UTF-8 this lifts Spark's restriction on charsets for the whole session, since
-    the scan checks it again whenever it runs.
+    A repeated header is numbered as in `X.1`. Fails at once if a file isn't sound or the headers differ.
+    `file_column` names a column for each row's file name, and `order_column` one for its place in the input,
+    from 0. `also` is a table of further files.
     """
-    charset = java_charset(encoding)
-    if charset != UTF8:
-        spark.conf.set(ALLOW_ALL_CHARSETS, "true")
-    if multi_line is None:
-        multi_line = _has_open_quote(spark, path)
-    rows = _scan_as_text(spark, path, {**STRICT_OPTIONS, "encoding": charset, "multiLine": str(multi_line)})
-    names = rows.columns
-
-    extras = {file_column: _file_name()} if file_column else {}
-    if order_column:
-        split = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-        extras["_place"] = F.struct(*split, F.monotonically_increasing_id().alias("sequence"))
-    rows = rows.withColumns(extras)
-    if charset != UTF8:
-        rows = _fail_on_invalid_bytes(rows, names, encoding)
-    if order_column:
-        stored, n_rows = materialize_counted(rows)
-        rows = materialize(with_position(stored, "_place", order_column, n_rows=n_rows).drop("_place"))
-    return infer_types(rows, names) if infer else rows
-
-
-def list_file_names(spark: SparkSession, path: str) -> DataFrame:
-    """The `file_name` of each file that `scan_csv` reads at `path`, also of those that hold only a header."""
-    return spark.read.load(path, format="binaryFile").select(_file_name().alias("file_name")).distinct()
-
-
-def _has_open_quote(spark: SparkSession, path: str) -> bool:
-    """Whether any line ends inside quotes, going by an odd number of them."""
-    line = F.col("value")
-    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return not spark.read.text(path).where(n_quotes.bitwiseAND(1) == 1).isEmpty()
-
-
-def _scan_as_text(spark: SparkSession, path: str, options: dict[str, str]) -> DataFrame:
-    records = spark.read.options(**options).csv(path)
-    first_record = records.first()
-    if first_record is None:
-        raise InputError(f"{path} has no header")
-    header = [name or "" for name in first_record]
+    header, rows = scan_cells(spark, path, encoding, also, ordered=order_column is not None)
     names = number_repeats(header)
-    # Spark compares each file's header with the schema, which can't hold a name twice.
-    spark_checks_headers = names == header
-    if not spark_checks_headers:
-        _require_header_in_every_file(records, header)
-    schema = StructType([StructField(name, StringType()) for name in names])
-    return spark.read.options(**options).csv(path, schema, header=True, enforceSchema=not spark_checks_headers)
-
-
-def _fail_on_invalid_bytes(rows: DataFrame, names: list[str], encoding: str) -> DataFrame:
-    text = F.concat_ws(",", *columns(names))
-    message = F.concat(F.lit(f"Invalid {encoding} bytes in the record: "), text)
-    return rows.where(F.assert_true(~text.contains(REPLACEMENT_CHARACTER), message).isNull())
+    extras = {file_column: file_name(), order_column: F.col("row_no")}
+    rows = rows.select(
+        *(F.col("cells")[index].alias(name) for index, name in enumerate(names)),
+        *(value.alias(name) for name, value in extras.items() if name),
+    )
+    return infer_types(rows, names) if infer else rows
 
 
-def _file_name() -> Column:
-    # Spark reports the name URI-encoded, where a plus sign stands for itself.
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+def scan_cells(
+    spark: SparkSession, path: str, encoding: str, also: DataFrame | None = None, *, ordered: bool
+) -> tuple[list[str], DataFrame]:
+    """`scan_csv` as the header and each record's `cells`, with its `row_no` if `ordered`."""
+    loaded = scan_files(spark, path, encoding, also).require_all_accepted()
+    return loaded.common_header(path), materialize(with_position(loaded.rows, _PLACE, "row_no")) if ordered else loaded.rows
+
+
+def scan_files(spark: SparkSession, path: str, encoding: str = CSV_ENCODING, also: DataFrame | None = None) -> Loaded:
+    """The `cells` of the data records of the sound files, and every file's `header` and verdict."""
+    lines, n_irregular = materialize_measured(_lines(spark, path, encoding, also), F.count_if("opens"))
+    ended = _with_line_ends(lines)
+    records = materialize(_with_width(_joined_lines(ended))) if n_irregular else _with_width(_single_lines(ended))
+    records = records.where("text IS NULL OR text != ''")
+
+    first = F.min(F.struct("split", "line", "text"))
+    summary = records.groupBy("file_path").agg(
+        first.dropFields("text").alias("header_place"),
+        header_names(first["text"]).alias("header"),
+        F.expr("""CASE WHEN bool_or(text IS NULL) THEN 'bad_encoding'
+            WHEN min(width) = 0 OR min(width) < max(width) THEN 'malformed' END AS reason"""),
+    )
+    judged = lines.select("file_path").distinct().join(summary, "file_path", "left")
+    files = materialize(judged.withColumn("reason", F.expr("IF(header_place IS NULL, 'empty', reason)")))
+    rows = lookup(records, files.where("reason IS NULL").select("file_path", "header_place"), "file_path", "inner")
+    cells = F.transform(raw_fields(F.col("text")), unquote)
+    return Loaded(derive(rows.where("struct(split, line) > header_place"), cells=cells).select(*_PLACE, "cells"), files)
+
+
+def _lines(spark: SparkSession, path: str, encoding: str, also: DataFrame | None) -> DataFrame:
+    """Each line's `text` without its LF, null if it is invalid, and whether it `opens` or `closes` a field."""
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        # Spark reports the path URI-encoded, where a plus sign stands for itself.
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path",
+        "_metadata.file_size AS file_size",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS line",
+        "binary(value) AS bytes",
+    )
+    if also is not None:
+        split = r"posexplode(split(decode(file_bytes, 'ISO-8859-1'), '\n')) AS (line, bytes)"
+        held = also.selectExpr("file_path", "octet_length(file_bytes) AS file_size", "0 AS split", split)
+        lines = lines.unionByName(held.withColumn("bytes", F.encode("bytes", "ISO-8859-1")))
+    text = F.col("text")
+    effects = {name: F.coalesce(text.contains('"') & text.rlike(pattern), F.lit(False)) for name, pattern in (("opens", _OPENS), ("closes", _CLOSES))}
+    return with_text(lines, "bytes", encoding, F.expr("split = 0 AND line = 0")).withColumns({**effects, "bytes": F.octet_length("bytes")})
+
+
+def _with_line_ends(lines: DataFrame) -> DataFrame:
+    """Add whether the line `has_crlf`. A CR that ends a file without an LF after it is part of the last field."""
+    sizes = lines.groupBy("file_path", "file_size").agg(
+        F.sum(F.col("bytes") + 1).alias("size_with_lf"), F.max(F.struct("split", "line")).alias("unended")
+    )
+    unended = materialize(sizes.where("size_with_lf > file_size").select("file_path", "unended"))
+    has_crlf = F.expr(r"endswith(text, '\r') AND NOT struct(split, line) <=> unended")
+    return lookup(lines, unended, "file_path").withColumn("has_crlf", has_crlf)
+
+
+def _single_lines(lines: DataFrame) -> DataFrame:
+    """The lines as ends of records, which leaves out a CR before the LF."""
+    return lines.selectExpr(*_PLACE, "IF(has_crlf, left(text, length(text) - 1), text) AS text")
+
+
+def _joined_lines(lines: DataFrame) -> DataFrame:
+    """The `text` of each record, at the place of its first line. A record that never ends is cut to that line."""
+    # A line that only opens or only closes sets the state. One that could do either flips it.
+    set_to = F.when(F.col("opens") != F.col("closes"), F.col("opens").cast("int"))
+    in_split = _chained(lines, set_to, (F.col("opens") & F.col("closes")).cast("int"), Window.partitionBy(*_SPLIT).orderBy("line"))
+    in_split = materialize(in_split)
+
+    splits = in_split.groupBy(*_SPLIT).agg(F.max_by(F.struct("base", "flips"), "line").alias("last"))
+    in_file = Window.partitionBy("file_path").orderBy("split")
+    splits = _chained(splits, F.col("last.base") + F.col("last.flips"), F.col("last.flips"), in_file)
+    starts_inside = F.lag((F.coalesce("base", F.lit(0)) + F.col("flips")) % 2, default=0).over(in_file)
+    states = materialize(splits.select(*_SPLIT, starts_inside.alias("starts_inside")))
+
+    placed = lookup(in_split, states, _SPLIT).withColumns(
+        {
+            "runs_on": F.expr("(coalesce(base, starts_inside) + flips) % 2 = 1"),
+            "starts": F.expr("1 - (coalesce(base_before, starts_inside) + flips_before) % 2"),
+        }
+    )
+    is_whole = F.expr("starts = 1 AND NOT runs_on")
+    parts = with_position(materialize(placed.where(~is_whole)), _PLACE, "record", weight="starts")
+    parts = materialize(parts.withColumns({"record": F.expr("record + starts"), "has_crlf": F.expr("has_crlf AND NOT runs_on")}))
+    endless = materialize(parts.groupBy("record").agg(F.bool_and("runs_on").alias("endless")).where("endless"))
+    parts = lookup(parts, endless, "record").where("endless IS NULL OR starts = 1 OR text IS NULL")
+
+    part = F.expr("struct(split, line, IF(has_crlf, left(text, length(text) - 1), text) AS text)")
+    joined = parts.groupBy("file_path", "record").agg(F.sort_array(F.collect_list(part)).alias("parts"))
+    text = r"IF(exists(parts, part -> part.text IS NULL), NULL, array_join(parts.text, '\n')) AS text"
+    return union_all([_single_lines(placed.where(is_whole)), joined.selectExpr("file_path", "parts[0].split AS split", "parts[0].line AS line", text)])
+
+
+def _chained(steps: DataFrame, set_to: Column, n_flips: Column, order: WindowSpec) -> DataFrame:
+    """Chain steps that set or flip a state of 0 or 1.
+
+    After a step the state is the parity of `base` + `flips`, where a null `base` stands for the state at the start.
+    """
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = steps.withColumn("flips", F.sum(n_flips).over(so_far))
+    based = counted.withColumn("base", F.last(set_to + F.col("flips"), ignorenulls=True).over(so_far))
+    return based.withColumns({"base_before": F.lag("base").over(order), "flips_before": F.col("flips") - n_flips})
 
 
-def _require_header_in_every_file(records: DataFrame, header: list[str]) -> None:
-    if len(records.inputFiles()) == 1:
-        return
-    is_header = F.array(*(F.coalesce(name, F.lit("")) for name in records.columns)) == F.lit(header)
-    per_file = records.groupBy("_metadata.file_path").agg(F.bool_or(is_header).alias("has_header"))
-    offender = per_file.where("NOT has_header").first()
-    if offender is not None:
-        raise InputError(f"The header of {offender.file_path} isn't {','.join(header)}")
+def _with_width(records: DataFrame) -> DataFrame:
+    """Add each record's number of fields, which is 0 if its quotes are wrong."""
+    text = F.col("text")
+    well_formed = ~text.contains('"') | text.rlike(rf"\A{FIELDS}\z")
+    return records.withColumn("width", F.when(well_formed, F.size(raw_fields(text))).otherwise(0))

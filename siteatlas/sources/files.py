@@ -1,15 +1,13 @@
 """Many delivered files as one table of `file_path` and `file_bytes`, each file judged by itself."""
 
 import re
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteatlas.errors import InputError
-from siteatlas.session import run_together
-from siteatlas.storage import filesystem
+from siteatlas.sources.listing import list_files, with_content
 from siteatlas.storage.scratch import materialize
 
 
@@ -33,8 +31,17 @@ class Loaded(NamedTuple):
         return self.files.where("reason IS NOT NULL")
 
     def stored(self) -> "Loaded":
-        """This result computed once, for callers that read it several times."""
-        return Loaded(*run_together(self.rows.sparkSession, *(partial(materialize, part) for part in self)))
+        """This result with its rows computed once, for callers that read them several times."""
+        return self._replace(rows=materialize(self.rows))
+
+    def common_header(self, described_as: str) -> list[str]:
+        """The `header` of the files, unless there are none or they differ."""
+        headers = self.files.groupBy("header").agg(F.min("file_path").alias("file_path")).orderBy("file_path").take(2)
+        if not headers:
+            raise InputError(f"{described_as} has no header")
+        if len(headers) > 1:
+            raise InputError(f"The header of {headers[1].file_path} isn't {','.join(headers[0].header)}")
+        return headers[0].header
 
     def require_all_accepted(self) -> "Loaded":
         """This result itself, unless a file was rejected."""
@@ -50,23 +57,33 @@ def files_at(spark: SparkSession, path: str, **options: str) -> DataFrame:
     return found.selectExpr("path AS file_path", "content AS file_bytes")
 
 
-def read_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """The files at any depth under `root` whose names match `pattern`, with paths relative to `root`.
+def read_files(spark: SparkSession, root: str) -> DataFrame:
+    """All files at any depth under `root`, with paths relative to it.
 
-    Spark doesn't list files of no bytes, or names that start with a dot or an underscore.
+    They are listed at once. A file is only opened if its bytes are asked for after any filters on the path.
     """
-    found = files_at(spark, root, recursiveFileLookup="true", pathGlobFilter=pattern)
-    prefix = r"\A" + re.escape(filesystem.qualified(spark, root)) + "/"
-    return found.withColumn("file_path", F.regexp_replace("file_path", prefix, ""))
+    return with_content(materialize(list_files(spark, root)), root)
 
 
-def in_folders(files: DataFrame, pattern: str) -> DataFrame:
-    """The files at `<folder>/<pattern>`. As in a shell, `*` matches neither a slash nor a leading dot."""
+def skipped_by_spark(files: DataFrame) -> DataFrame:
+    """Those of `read_files` that Spark's own scans pass over in silence: without bytes, or named with an underscore."""
+    return files.where((F.col("n_bytes") == 0) | file_name().startswith("_"))
+
+
+def matching(files: DataFrame, pattern: str, prefix: str = "") -> DataFrame:
+    """The files at `pattern`, after a regular expression. As in a shell, `*` matches no slash or leading dot."""
     segments = (
         (r"(?!\.)" if segment.startswith("*") else "") + "[^/]*".join(map(re.escape, segment.split("*")))
         for segment in pattern.split("/")
     )
-    return files.where(F.col("file_path").rlike(r"\A[^/]+/" + "/".join(segments) + r"\z"))
+    # Unlike the full pattern, its fixed end reaches a Parquet scan.
+    narrowed = files.where(F.col("file_path").endswith(pattern.rpartition("*")[2]))
+    return narrowed.where(F.col("file_path").rlike(rf"\A{prefix}" + "/".join(segments) + r"\z"))
+
+
+def in_folders(files: DataFrame, pattern: str) -> DataFrame:
+    """The files that are `matching` a pattern within any one folder."""
+    return matching(files, pattern, prefix="[^/]+/")
 
 
 def folder_name() -> Column:

@@ -1,6 +1,7 @@
 """The inputs of many working folders, each kind as one table with a `folder` column.
 
-Rows come with the library's column names, after `folder`, `file_name` and `record_no`.
+Rows come with the library's column names, after `folder`, `file_name` and `record_no`. With `all_cells`, they also
+have the `cells` of all named columns, and each file has their `header`.
 """
 
 from collections.abc import Mapping
@@ -14,15 +15,16 @@ from siteatlas.sources.files import Loaded, file_name, folder_name, in_folders
 from siteatlas.sources.workbooks import read_workbooks
 
 
-def folder_ids(workbooks: DataFrame) -> Loaded:
+def folder_ids(workbooks: DataFrame, all_cells: bool = False) -> Loaded:
     """The id lists, with the sheet row as `row_no`."""
-    loaded = read_workbooks(in_folders(workbooks, schema.ID_WORKBOOK), ["ID"], optional=["MEMO"])
+    loaded = read_workbooks(in_folders(workbooks, schema.ID_WORKBOOK), ["ID"], optional=["MEMO"], all_cells=all_cells)
     return _by_folder(loaded, {"row_no": "sheet_row", **schema.ID_HEADERS})
 
 
-def folder_sites(csv_files: DataFrame) -> Loaded:
+def folder_sites(csv_files: DataFrame, all_cells: bool = False) -> Loaded:
     """The location files, whatever the order of their columns."""
-    loaded = read_csv_files(in_folders(csv_files, schema.SITE_FILE), list(schema.SITE_HEADERS.values()))
+    files = in_folders(csv_files, schema.SITE_FILE)
+    loaded = read_csv_files(files, list(schema.SITE_HEADERS.values()), all_cells=all_cells)
     return _by_folder(loaded, schema.SITE_HEADERS)
 
 
@@ -38,13 +40,14 @@ def folder_snapshots(csv_files: DataFrame) -> Loaded:
     return _by_folder(read_csv_files(files, list(schema.READING_HEADERS.values()), exact=True), schema.READING_HEADERS)
 
 
-def folder_relations(csv_files: DataFrame) -> Loaded:
-    """The relation files that have exactly the usual header."""
+def folder_relations(csv_files: DataFrame, all_cells: bool = False) -> Loaded:
+    """The relation files that have exactly the usual header, or with `all_cells`, that start with it."""
     files = in_folders(csv_files, schema.RELATION_FILE)
-    loaded = read_csv_files(files, list(schema.RELATION_FILE_HEADERS.values()), exact=True)
+    loaded = read_csv_files(files, list(schema.RELATION_FILE_HEADERS.values()), exact=True, all_cells=all_cells)
     return _by_folder(loaded, schema.RELATION_HEADERS)
 
 
 def _by_folder(loaded: Loaded, headers: Mapping[str, str]) -> Loaded:
     rows = loaded.rows.select("*", folder_name(), file_name())
-    return Loaded(select_as(rows, headers, keep=["folder", "file_name", "record_no"]), loaded.files)
+    kept = [name for name in ("folder", "file_name", "record_no", "cells") if name in rows.columns]
+    return Loaded(select_as(rows, headers, kept), loaded.files)

@@ -1,38 +1,54 @@
-"""A job's input by its location, whether that is a table or files as they were delivered."""
+"""A job's input by its location, whether that is a table or files as they were delivered.
+
+Rows come with the library's column names. With `all_cells`, they also have the text `cells` of all the input's
+named columns.
+"""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteatlas.operators.frames import require_columns, select_as
+from siteatlas.errors import InputError
+from siteatlas.functions.names import columns, number_repeats
+from siteatlas.operators.casting import infer_cell_types, typed_cells
+from siteatlas.operators.frames import require_columns
 from siteatlas.operators.ranking import with_position
 from siteatlas.schema import CSV_ENCODING, ID_HEADERS, READING_HEADERS, RELATION_HEADERS, SITE_HEADERS
-from siteatlas.sources.csv_scan import scan_csv
+from siteatlas.sources.csv_scan import scan_cells
 from siteatlas.sources.files import files_at
 from siteatlas.sources.workbooks import read_workbooks
+from siteatlas.storage.scratch import materialize
+
+
+class Input(NamedTuple):
+    rows: DataFrame
+    header: list[str]
+    """The names of the `cells`."""
 
 
-def read_ids(
-    spark: SparkSession, location: str, encoding: str = CSV_ENCODING, carry: Sequence[str] = ()
-) -> DataFrame:
-    """The id list: `row_no`, `site_id`, `memo`, and the further columns named in `carry`, under those names."""
-    return _read(spark, location, {**ID_HEADERS, **dict(zip(carry, carry))}, encoding, optional=["memo"])
+def read_ids(spark: SparkSession, location: str, encoding: str = CSV_ENCODING, all_cells: bool = False) -> Input:
+    """The id list: `row_no`, `site_id` and `memo`."""
+    return _read(spark, location, ID_HEADERS, encoding, optional=["memo"], all_cells=all_cells)
 
 
-def read_sites(spark: SparkSession, location: str, encoding: str = CSV_ENCODING) -> DataFrame:
+def read_sites(spark: SparkSession, location: str, encoding: str = CSV_ENCODING, all_cells: bool = False) -> Input:
     """Site locations: `row_no`, `site_id`, `lat` and `lon`."""
-    return _read(spark, location, SITE_HEADERS, encoding)
+    return _read(spark, location, SITE_HEADERS, encoding, all_cells=all_cells)
 
 
 def read_readings(spark: SparkSession, location: str, encoding: str = CSV_ENCODING) -> DataFrame:
     """Readings, in no order. Only the id and the measures are required."""
-    return _read(spark, location, READING_HEADERS, encoding, optional=["obs_date", "lat", "lon"], ordered=False)
+    return _read(spark, location, READING_HEADERS, encoding, optional=["obs_date", "lat", "lon"], ordered=False).rows
 
 
 def read_relations(spark: SparkSession, location: str, encoding: str = CSV_ENCODING) -> DataFrame:
-    """Relations: `row_no`, both ends, `rel_type` and `strength`."""
-    return _read(spark, location, RELATION_HEADERS, encoding)
+    """Relations: `row_no`, both ends, `rel_type`, `strength`, and as `properties` all columns in inferred types."""
+    rows, header = _read(spark, location, RELATION_HEADERS, encoding, all_cells=True)
+    (types,) = infer_cell_types(rows).first()
+    typed = typed_cells(F.lit(number_repeats(header)), F.col("cells"), F.lit(types).cast("array<string>"))
+    return rows.withColumn("properties", typed).drop("cells")
 
 
 def _read(
@@ -43,24 +59,27 @@ def _read(
     *,
     optional: Sequence[str] = (),
     ordered: bool = True,
-) -> DataFrame:
+    all_cells: bool = False,
+) -> Input:
     """Read workbooks or CSV files if the location ends in `.xlsx` or `.csv`, and else a Parquet table."""
-    order = ["row_no"] if ordered else []
     suffix = location.lower().rpartition(".")[2]
-    if suffix not in ("xlsx", "csv"):
-        headers = {name: name for name in headers}
-    required = [header for name, header in headers.items() if name not in optional]
-    spare = [headers[name] for name in optional]
-
     if suffix == "xlsx":
-        sheets = read_workbooks(files_at(spark, location), required, optional=spare).require_all_accepted()
-        rows = with_position(sheets.rows, ["file_path", "sheet_row"], "row_no")
+        sheets = read_workbooks(files_at(spark, location), [], all_cells=True).require_all_accepted()
+        header = sheets.common_header(location)
+        rows = materialize(with_position(sheets.rows, ["file_path", "sheet_row"], "row_no"))
     elif suffix == "csv":
-        order_column = "row_no" if ordered else None
-        rows = scan_csv(spark, location, encoding=encoding, order_column=order_column)
+        header, rows = scan_cells(spark, location, encoding, ordered=ordered)
     else:
         rows = spark.read.parquet(location)
+        names = [name for name in rows.columns if name != "row_no"]
+        header = [headers.get(name, name) for name in names]
+    values = [F.col("cells")[place] for place in range(len(header))] if suffix in ("xlsx", "csv") else columns(names)
 
-    require_columns(rows, [*order, *required], location)
-    blanks = {header: F.lit(None).cast("string") for header in spare if header not in rows.columns}
-    return select_as(rows.withColumns(blanks), headers, keep=order)
+    by_header = dict(zip(number_repeats(header), values))
+    if missing := [wanted for name, wanted in headers.items() if name not in optional and wanted not in by_header]:
+        raise InputError(f"{location} lacks the column(s) {', '.join(missing)}")
+    selected = [by_header.get(wanted, F.lit(None).cast("string")).alias(name) for name, wanted in headers.items()]
+    if all_cells:
+        selected.append(F.array(*(value.cast("string") for name, value in zip(header, values) if name)).alias("cells"))
+    order = ["row_no"] if ordered else []
+    return Input(require_columns(rows, order, location).select(*order, *selected), [name for name in header if name])

@@ -57,7 +57,8 @@ def scan_workbooks(
     verdict = _unpack_all(first, [], [], sheet, skip_rows).where("sheet_row IS NULL").first()
     if verdict is None or not verdict.cells:
         raise InputError(f"Can't read {path}: {verdict and verdict.reason or 'no header'}")
-    return read_workbooks(files, verdict.cells, sheet=sheet, skip_rows=skip_rows).require_all_accepted().rows
+    headers = list(dict.fromkeys(verdict.cells))
+    return read_workbooks(files, headers, sheet=sheet, skip_rows=skip_rows).require_all_accepted().rows
 
 
 def read_workbooks(
@@ -67,6 +68,7 @@ def read_workbooks(
     optional: Sequence[str] = (),
     sheet: str | None = ID_SHEET,
     skip_rows: int = ID_SHEET_TITLE_ROWS,
+    all_cells: bool = False,
 ) -> Loaded:
     """Read the columns with these headers, as text, after `file_path`, `record_no` and the physical `sheet_row`.
 
@@ -74,20 +76,26 @@ def read_workbooks(
     None. Cells read as stored, without number formats; empty cells are null and empty rows are skipped.
     A workbook is rejected if it doesn't open or lacks the sheet or one of `headers`.
     The workbooks are opened once, when this is called.
+
+    With `all_cells`, each file also has the `header` of its named columns and each row their `cells`.
     """
     wanted = [*headers, *optional]
-    entries = materialize(_unpack_all(files, list(headers), wanted, sheet, skip_rows))
-    cells = (F.col("cells")[index].alias(name) for index, name in enumerate(wanted))
+    entries = materialize(_unpack_all(files, list(headers), wanted, sheet, skip_rows, all_cells))
+    cells = [F.col("cells")[index].alias(name) for index, name in enumerate(wanted)]
+    verdict = ["file_path", "reason"]
+    if all_cells:
+        cells.append(F.slice("cells", len(wanted) + 1, F.size("cells")).alias("cells"))
+        verdict.append(F.col("cells").alias("header"))
     return Loaded(
         rows=entries.where("sheet_row IS NOT NULL").select("file_path", "record_no", "sheet_row", *cells),
-        files=entries.where("sheet_row IS NULL").select("file_path", "reason"),
+        files=entries.where("sheet_row IS NULL").select(*verdict),
     )
 
 
 def _unpack_all(
-    files: DataFrame, required: list[str], wanted: list[str], sheet: str | None, skip_rows: int
+    files: DataFrame, required: list[str], wanted: list[str], sheet: str | None, skip_rows: int, all_cells: bool = False
 ) -> DataFrame:
-    unpack = partial(_unpack, sheet=sheet, header_row=skip_rows + 1, required=required, wanted=wanted)
+    unpack = partial(_unpack, sheet=sheet, header_row=skip_rows + 1, required=required, wanted=wanted, all_cells=all_cells)
     workbooks = use_all_cores(files.select("file_path", "file_bytes"), "file_path")
     return workbooks.mapInArrow(unpack, from_arrow_schema(_ENTRY))
 
@@ -99,20 +107,24 @@ def _unpack(batches: Iterator[pa.RecordBatch], **layout) -> Iterator[pa.RecordBa
             yield pa.RecordBatch.from_pylist(entries, _ENTRY)
 
 
-def _entries(content: bytes, sheet: str | None, header_row: int, required: list[str], wanted: list[str]) -> list[dict]:
+def _entries(
+    content: bytes, sheet: str | None, header_row: int, required: list[str], wanted: list[str], all_cells: bool
+) -> list[dict]:
     try:
         rows = _read_sheet(zipfile.ZipFile(io.BytesIO(content)), sheet)
     except _DAMAGE as error:
         return [{"reason": f"unreadable: {error}"}]
     if rows is None:
         return [{"reason": f"missing_sheet: {sheet}"}]
-    places = {name: place for place, name in sorted(rows.get(header_row, {}).items(), reverse=True)}
+    header = dict(sorted(rows.get(header_row, {}).items()))
+    places = {name: place for place, name in reversed(header.items())}
     missing = [name for name in required if name not in places]
     if missing:
         return [{"reason": f"missing_columns: {', '.join(missing)}"}]
     data_rows = sorted(number for number in rows if number > header_row)
-    return [{"cells": sorted(places, key=places.get)}] + [
-        {"record_no": record_no, "sheet_row": number, "cells": [rows[number].get(places.get(name)) for name in wanted]}
+    picked = [*map(places.get, wanted), *(header if all_cells else ())]
+    return [{"cells": list(header.values())}] + [
+        {"record_no": record_no, "sheet_row": number, "cells": list(map(rows[number].get, picked))}
         for record_no, number in enumerate(data_rows, 1)
     ]
 
@@ -140,6 +152,8 @@ def _read_sheet(archive: zipfile.ZipFile, sheet: str | None) -> dict[int, dict[i
     for row in _elements(archive, parts[link_id], "row"):
         # A row or cell without an address follows the one before it.
         number, place = int(row.get("r", number + 1)), 0
+        if not 0 < number < 2**31:
+            raise ValueError(f"impossible row number {number}")
         for cell in row.iterfind("{*}c"):
             place = _column_number(cell.get("r", "")) or place + 1
             if text := _cell_text(cell, shared):

@@ -62,10 +62,10 @@ def pair_strengths(data_dir):
     return {pair: sum(strengths) for pair, strengths in grouped(usable).items()}
 
 
-def listed_in_workbook(content):
-    """The (sheet row, ID, MEMO) rows of a workbook whose cells all have an address; none if it is unsound."""
+def parse_workbook(content):
+    """The filled cells of the id sheet by row and column, if all have an address; none if it can't be read."""
     if not zipfile.is_zipfile(io.BytesIO(content)):
-        return []
+        return defaultdict(dict)
     archive = zipfile.ZipFile(io.BytesIO(content))
 
     def tags(part, name):
@@ -85,6 +85,12 @@ def listed_in_workbook(content):
         value = shared[int(text(cell, "v"))] if cell.getAttribute("t") == "s" else text(cell, "v") or text(cell, "t")
         if value:
             grid[int(row)][letters] = value
+    return grid
+
+
+def listed_in_workbook(content):
+    """The (sheet row, ID, MEMO) rows of a workbook; none if it is unsound."""
+    grid = parse_workbook(content)
     places = {name: letters for letters, name in reversed(grid[6].items())}
     rows = [(row, cells.get(places.get("ID")), cells.get(places.get("MEMO"))) for row, cells in grid.items() if row > 6]
     return rows if "ID" in places else []

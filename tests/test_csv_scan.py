@@ -1,16 +1,60 @@
 """The reader of large CSV files. The damaged files here are made up for the tests."""
 
+import itertools
+import random
+from functools import partial
+
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 
 from siteatlas import InputError
 from siteatlas.session import scoped_settings
-from siteatlas.sources.csv_scan import list_file_names, scan_csv
+from siteatlas.sources import csv_scan
+from siteatlas.sources.csv_scan import scan_csv, scan_files
+from siteatlas.sources.files import file_name, matching, read_files, skipped_by_spark
+from tests.brute_force import grouped, parse_csv
 from tests.building import csv_bytes, write_files
 from tests.comparing import assert_same_rows
 
-JOB_FAILURE = (PySparkException, Py4JJavaError)
+
+@pytest.fixture
+def split_files_at(spark, monkeypatch):
+    """Cut the CSV files into tiny splits, but not also the tables that are made from them, which would be slow."""
+    store = csv_scan.materialize_measured
+
+    def store_in_splits(n_bytes, *arguments):
+        with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": str(n_bytes)}):
+            return store(*arguments)
+
+    return lambda n_bytes: monkeypatch.setattr(csv_scan, "materialize_measured", partial(store_in_splits, n_bytes))
+
+
+def assert_as_a_plain_parser(spark, tmp_path, contents):
+    root = write_files(tmp_path, contents)
+    rows, files = scan_files(spark, root, also=skipped_by_spark(read_files(spark, root)))
+    parsed = {name: parse_csv(content) for name, content in contents.items()}
+    verdicts = {name: reason or "ok" for name, reason in files.select(file_name(), "reason").collect()}
+    assert verdicts == {name: status for name, (status, _) in parsed.items()}
+    found = grouped(rows.orderBy("split", "line").select(file_name(), "cells").collect())
+    assert found == {name: records[1:] for name, (_, records) in parsed.items() if records and records[1:]}
+
+
+def test_all_short_files_read_as_a_plain_parser_reads_them(spark, tmp_path):
+    bodies = ["".join(letters).encode() for size in range(6) for letters in itertools.product('a,"\r\n', repeat=size)]
+    contents = [header + body for header in (b"", b"X\n", b"X,Y\n") for body in bodies]
+    with scoped_settings(spark, {"spark.sql.files.openCostInBytes": "1000"}):
+        assert_as_a_plain_parser(spark, tmp_path, {f"{'_' * (n % 7 == 0)}{n}.csv": text for n, text in enumerate(contents)})
+
+
+def test_quoted_fields_may_run_over_many_splits(spark, tmp_path, many_ranges, split_files_at):
+    chance = random.Random(0)
+
+    def records():
+        return [["".join(chance.choices(['"', ",", "\n", "\r\n", "表", "a"], k=size)) for size in (3, 30)] for _ in range(6)]
+
+    contents = {f"{number}.csv": csv_bytes("X,Y", records(), "\r\n") for number in range(3)}
+    contents |= {"open.csv": contents["0.csv"] + b'1,"2\n3,4\n' * 9, "invalid.csv": b'X\n"a\n\x82 \nb"\n'}
+    split_files_at(24)
+    assert_as_a_plain_parser(spark, tmp_path, contents)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -24,14 +68,14 @@ def test_every_column_stays_text(spark, tmp_path, line_end, multi_line):
     assert_same_rows(rows, records)
 
 
-@pytest.mark.parametrize("content", [b"A,B\n1,2\n3\n", b"A,B\n1,2,3\n", b"A,B\n1,\x82 \n"])
+@pytest.mark.parametrize("content", [b"A,B\n1,2\n3\n", b"A,B\n1,2,3\n", b"A,B\n1,\x82 \n", b'A,B\n1,"2\n3,4\n'])
 def test_a_damaged_record_fails_the_job_whichever_columns_are_used(spark, tmp_path, content):
-    with pytest.raises(JOB_FAILURE):
+    with pytest.raises(InputError):
         scan_csv(spark, write_files(tmp_path, {"a.csv": content})).select("A").collect()
 
 
 def test_files_with_different_columns_fail_the_job(spark, tmp_path):
-    with pytest.raises(JOB_FAILURE):
+    with pytest.raises(InputError):
         scan_csv(spark, write_files(tmp_path / "x", {"a.csv": b"A,B\n1,2\n", "b.csv": b"B,A\n1,2\n"})).collect()
     with pytest.raises(InputError):
         scan_csv(spark, write_files(tmp_path / "y", {"a.csv": b"A,A,B\n1,2,3\n", "b.csv": b"B,A,A\n1,2,3\n"}))
@@ -52,21 +96,22 @@ def test_row_order_survives_splitting_a_file(spark, tmp_path, many_ranges):
         assert_same_rows(rows, [(str(number), number) for number in range(4000)])
 
 
-def test_a_file_with_quotes_is_split_unless_a_field_holds_a_line_break(spark, tmp_path):
-    records = [(str(number), '表"a,b"') for number in range(1000)]
-    files = {"a.csv": csv_bytes("N,M", records), "b.csv": csv_bytes("N,M", [*records, ("last", "表\nb")])}
-    root = write_files(tmp_path, files)
-    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        assert scan_csv(spark, f"{root}/a.csv").rdd.getNumPartitions() > 10
-        assert_same_rows(scan_csv(spark, f"{root}/b.csv"), [*records, ("last", "表\nb")])
+def test_a_file_is_split_whatever_quotes_and_line_breaks_it_holds(spark, tmp_path, split_files_at):
+    records = [*((str(number), '表"a,b"') for number in range(1000)), ("last", "表\r\nb")]
+    root = write_files(tmp_path, {"a.csv": csv_bytes("N,M", records) + b'1,5" pipe\n'})
+    split_files_at(1000)
+    rows = scan_files(spark, root).rows.collect()
+    assert len({row.split for row in rows}) > 10
+    assert_same_rows([row.cells for row in rows], [*records, ("1", '5" pipe')])
+    assert spark.conf.get("spark.sql.legacy.javaCharsets") == "false"
 
 
 def test_file_names_come_unescaped_and_include_files_without_rows(spark, tmp_path):
     root = write_files(tmp_path, {"a 再送+%.csv": b"A\n1\n", "b.csv": b"A\n", "c.bak": b"A\n2\n"})
     assert_same_rows(scan_csv(spark, f"{root}/*.csv", file_column="file"), [("1", "a 再送+%.csv")])
-    assert_same_rows(list_file_names(spark, f"{root}/*.csv"), [("a 再送+%.csv",), ("b.csv",)])
+    assert_same_rows(matching(read_files(spark, root), "*.csv").select(file_name()), [("a 再送+%.csv",), ("b.csv",)])
 
 
-def test_an_empty_file_has_no_header(spark, tmp_path):
-    with pytest.raises(InputError, match="no header"):
+def test_an_empty_file_is_named_as_such(spark, tmp_path):
+    with pytest.raises(InputError, match="a.csv: empty"):
         scan_csv(spark, write_files(tmp_path, {"a.csv": b"\n"}))

@@ -1,4 +1,6 @@
 import json
+from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,10 +10,11 @@ from siteatlas.functions import geometry
 from siteatlas.jobs.exports import export_csv, export_geojson
 from siteatlas.plans.geometry import to_features
 from siteatlas.schema import RELATION_HEADERS, RELATION_NUMBERS
-from siteatlas.sinks.csv import read_csv_bom, write_csv_bom
+from siteatlas.session import scoped_settings
+from siteatlas.sinks.csv import read_csv_bom, write_csv_bom, write_sheets
 from siteatlas.sinks.geojson import write_geojson
 from tests.brute_force import number, parse_csv
-from tests.building import json_documents, part_files, stored_rows
+from tests.building import json_documents, json_lines, part_files, stored_rows
 from tests.comparing import assert_same_rows
 
 AWKWARD = [None, "", " a ", "a,b", '"', '""', "a\\", '\\"', "a\nb", "a\r\nb", "\r", "\t", "#x"]
@@ -41,8 +44,29 @@ def test_an_empty_table_gives_a_header_only_file(spark, output):
 def test_groups_whose_values_cannot_name_a_folder_stay_apart(spark, output):
     names = ["", "a/b", "/" * 80, "長" * 200, "長" * 201]
     rows = spark.createDataFrame(list(enumerate(names)), ["n", "group"])
-    write_csv_bom(rows, output, groups=rows.select("group"))
-    assert len({path.parent for path in part_files(output)}) == len(names)
+    write_csv_bom(rows.where("n < 4"), output, groups=rows.select("group"))
+    values = {entry["label"]: entry["value"] for entry in json_lines(f"{output}/_labels")}
+    labels = [unquote(path.name.partition("=")[2]) for path in Path(output).glob("group=*")]
+    assert sorted(values.get(label, label) for label in labels) == sorted(names)
+
+
+def test_sheets_of_different_columns_keep_their_order_across_files(spark, output):
+    headers = [("wide", ["ID", "id", "a,b"]), ("narrow", ["N"]), ("bare", ["X"])]
+    records = [("wide", n + 1, [str(n), text, None]) for n, text in enumerate(AWKWARD)] + [("narrow", 1, ["1"])]
+    rows = spark.createDataFrame(records[::-1], "name string, record_no long, cells array<string>")
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_sheets(rows, spark.createDataFrame(headers, ["name", "header"]), output, max_rows=3)
+    for name, (first, *others) in headers:
+        parsed = [parse_csv(path.read_bytes(), "utf-8")[1] for path in part_files(f"{output}/name={name}")]
+        assert parsed and all(header == [f"\ufeff{first}", *others] and len(body) <= 3 for header, *body in parsed)
+        assert [record for _, *body in parsed for record in body] == [row[2] for row in records if row[0] == name]
+
+
+def test_geojson_files_hold_awkward_text_intact(spark, output):
+    texts = [*AWKWARD, "\x01\x02"]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    write_geojson(rows.withColumn("geometry", geometry.point(F.lit(1.0), F.lit(2.0))), output, "x")
+    assert [feature["properties"]["text"] for item in json_documents(output) for feature in item["features"]] == texts
 
 
 def test_a_first_header_that_needs_quotes_is_refused(spark, output):
@@ -51,10 +75,10 @@ def test_a_first_header_that_needs_quotes_is_refused(spark, output):
 
 
 def test_every_geojson_file_is_a_complete_collection_of_bounded_size(spark, output):
-    write_geojson(points(spark, 100).where("id >= 50"), output, 'a "name"', geometry.JGD2011, max_characters=1_000)
+    write_geojson(points(spark, 100).where("id >= 50"), output, 'a "name"', geometry.JGD2011, max_bytes=1_000)
     collections = json_documents(output)
     assert len(collections) > 3
-    assert all(path.stat().st_size < 1_400 for path in part_files(output))
+    assert all(path.stat().st_size < 1_400 and path.suffix == ".geojson" for path in part_files(output))
     labels = {(item["type"], item["name"], item["crs"]["properties"]["name"]) for item in collections}
     assert labels == {("FeatureCollection", 'a "name"', "urn:ogc:def:crs:EPSG::6668")}
     features = [feature for item in collections for feature in item["features"]]

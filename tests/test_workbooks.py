@@ -42,6 +42,13 @@ def test_all_workbooks_read_as_with_a_plain_reader(spark, request, folder):
     assert_same_rows(read_excel(spark, data_dir), expected)
 
 
+def test_an_impossible_row_number_rejects_only_its_workbook(spark):
+    damaged = workbook_bytes({"sample": sheet_rows([("ID",)]) + sheet_rows([("1",)], first_row=2**31)})
+    loaded = read_workbooks(workbooks(spark, a=damaged, b=id_workbook(["2"])), ["ID"])
+    assert_same_rows(loaded.rows, [("b", 1, 7, "2")])
+    assert_same_rows(loaded.rejected, [("a", "unreadable: impossible row number 2147483648")])
+
+
 def test_sheet_and_skipped_rows_are_parameters(spark):
     sheets = {name: sheet_rows([("K",), (name,)], first_row=2) for name in ("first", "second")}
     files = workbooks(spark, a=workbook_bytes(sheets))
