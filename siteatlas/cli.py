@@ -15,12 +15,13 @@ from siteatlas.jobs.folder_maps import map_folders
 from siteatlas.jobs.folder_reports import align_folders, report_folders
 from siteatlas.jobs.relation_map import export_relation_map
 from siteatlas.jobs.snapshots import align_snapshot_folder
+from siteatlas.jobs.working_folders import run_working_folders
 from siteatlas.plans.catalog import named_queries
 from siteatlas.schema import CSV_ENCODING
 from siteatlas.session import get_session
 from siteatlas.sources.files import read_files
 from siteatlas.sources.inputs import read_ids, read_relations
-from siteatlas.storage.scratch import scratch_scope
+from siteatlas.storage.scratch import outputs_under, scratch_scope
 from siteatlas.storage.versions import current_folder
 
 _INPUT = "a Parquet table, or a path or pattern ending in .xlsx or .csv"
@@ -34,7 +35,8 @@ _OPTIONS = {
     "--root": {"required": True, "help": "the folder that holds the working folders"},
     "--data": {"required": True, "help": "the folder that holds the Parquet tables"},
     "--name": {"required": True, "choices": list(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
-    "--carry": {"nargs": "+", "default": (), "metavar": "HEADER", "help": "further id list columns to export"},
+    "--standard-columns": {"action": "store_true", "help": "export just ID, MEMO, LAT, LONG, VALUE1 and VALUE2"},
+    "--collections": {"action": "store_true", "help": "write layers as .geojson collections, not a feature per line"},
     "--encoding": {"default": CSV_ENCODING, "help": "the encoding of CSV inputs (default: %(default)s)"},
     "--srid": {"type": int, "default": WGS84, "choices": SUPPORTED_SRIDS, "help": "the GeoJSON's EPSG label"},
     "--strict": {"action": "store_true", "help": "fail on bad input instead of setting it aside"},
@@ -45,50 +47,58 @@ _OPTIONS = {
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Report each listed id's location and mean measures as CSV, GeoJSON and a map layer."""
     inputs = (args.ids, args.sites, args.readings)
-    run_entity_report(
-        spark, *inputs, args.output, carry=args.carry, strict=args.strict, srid=args.srid, encoding=args.encoding
-    )
+    options = {"strict": args.strict, "srid": args.srid, "encoding": args.encoding}
+    run_entity_report(spark, *inputs, args.output, all_columns=not args.standard_columns, **options)
 
 
 def _align(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stack dated CSV files, each aligned to the id list, as CSV."""
-    ids = read_ids(spark, args.ids, args.encoding).withColumnRenamed("site_id", "ID")
+    ids = read_ids(spark, args.ids, args.encoding).rows.withColumnRenamed("site_id", "ID")
     export_csv(align_snapshot_folder(ids, args.snapshots, "ID", encoding=args.encoding), args.output)
 
 
 def _map(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the relations as styled line layers and a layer of source points."""
-    export_relation_map(read_relations(spark, args.relations, args.encoding), args.output)
+    export_relation_map(read_relations(spark, args.relations, args.encoding), args.output, collections=args.collections)
 
 
 def _report_folders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run `report` for every working folder."""
-    report_folders(read_files(spark, args.root, "*.xlsx"), read_files(spark, args.root, "*.csv"), args.output)
+    files = read_files(spark, args.root)
+    report_folders(files, files, args.output, all_columns=not args.standard_columns)
 
 
 def _align_folders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run `align` for every working folder, into one Parquet table."""
-    inputs = (read_files(spark, args.root, pattern) for pattern in ("*.xlsx", "*.csv"))
-    align_folders(*inputs, args.output, strict=args.strict)
+    files = read_files(spark, args.root)
+    align_folders(files, files, args.output, strict=args.strict)
 
 
 def _map_folders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run `map` for every working folder."""
-    map_folders(read_files(spark, args.root, "*.csv"), args.output)
+    map_folders(read_files(spark, args.root), args.output, all_columns=True, collections=args.collections)
+
+
+def _run_folders(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the report, aligned files and one combined map of every working folder whose inputs changed."""
+    files = read_files(spark, args.root).where("contains(file_path, '/')")
+    run_working_folders(files, files, args.output)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a named query over a data folder and store its result as Parquet."""
-    export_tables(args.output, result=named_queries()[args.name](spark, args.data))
+    """Run a named query over a data folder. Its result is stored as Parquet, and what else it writes in `exports`."""
+    with outputs_under(f"{args.output}/exports"):
+        export_tables(args.output, result=named_queries()[args.name](spark, args.data))
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], Sequence[str]]] = {
-    "report": (_report, ["--ids", "--sites", "--readings", "--carry", "--encoding", "--srid", "--strict"]),
+    "report": (_report, ["--ids", "--sites", "--readings", "--standard-columns", "--encoding", "--srid", "--strict"]),
     "align": (_align, ["--ids", "--snapshots", "--encoding"]),
-    "map": (_map, ["--relations", "--encoding"]),
-    "report-folders": (_report_folders, ["--root"]),
+    "map": (_map, ["--relations", "--encoding", "--collections"]),
+    "report-folders": (_report_folders, ["--root", "--standard-columns"]),
     "align-folders": (_align_folders, ["--root", "--strict"]),
-    "map-folders": (_map_folders, ["--root"]),
+    "map-folders": (_map_folders, ["--root", "--collections"]),
+    "run-folders": (_run_folders, ["--root"]),
     "query": (_query, ["--name", "--data"]),
 }
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siteatlas.analysis.quality import broken_rules
+from siteatlas.analysis.quality import with_broken_rules
 from siteatlas.analysis.reports import with_site_point
 from siteatlas.functions.geometry import WGS84, to_web_mercator
 from siteatlas.jobs.exports import export_tables
@@ -26,10 +26,8 @@ def type_readings(readings: DataFrame, output: str, *, strict: bool = False) ->
 
 def validate_relations(relations: DataFrame, sites: DataFrame, output: str) -> list[DataFrame]:
     """Publish and return the `clean` relations and a `quarantine` of the others, each with its broken `rules`."""
-    broken = materialize(broken_rules(relations, sites))
-    return export_tables(
-        output, clean=relations.join(broken, "row_no", "anti"), quarantine=relations.join(broken, "row_no")
-    )
+    judged, is_clean = materialize(with_broken_rules(relations, sites)), F.size("rules") == 0
+    return export_tables(output, clean=judged.where(is_clean).drop("rules"), quarantine=judged.where(~is_clean))
 
 
 def project_sites(sites: DataFrame, output: str, srid: int = WGS84) -> DataFrame:

@@ -3,18 +3,21 @@
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteatlas.analysis.reports import entity_report
-from siteatlas.errors import InputError
+from siteatlas.analysis.reports import assemble_report, entity_report, report_header, with_all_columns, without_id
+from siteatlas.analysis.terms import listed_ids, means_from_totals, totals
+from siteatlas.functions.geojson import properties
 from siteatlas.functions.geometry import POINT, WGS84
-from siteatlas.operators.casting import any_malformed, require_numbers
+from siteatlas.operators.casting import cast_measures, require_numbers
 from siteatlas.operators.frames import select_as
+from siteatlas.operators.joins import is_small, lookup
+from siteatlas.operators.keyed import dedupe_by_key
 from siteatlas.operators.ranking import with_feature_ids
 from siteatlas.schema import CSV_ENCODING, MEASURES
 from siteatlas.session import run_together
-from siteatlas.sinks.csv import write_csv_bom
+from siteatlas.sinks.csv import write_csv_bom, write_sheets
 from siteatlas.sinks.geojson import write_geojson
 from siteatlas.sinks.layers import describe_layers, layer_features, write_layers
 from siteatlas.sources.inputs import read_ids, read_readings, read_sites
@@ -24,7 +27,6 @@ from siteatlas.storage.versions import publish
 # Header in the exports -> column of the report.
 REPORT_COLUMNS = {"ID": "site_id", "MEMO": "memo", "LAT": "lat", "LONG": "lon", "VALUE1": "value1", "VALUE2": "value2"}
 COLLECTION_NAME = "report"
-_UNEXPORTED = ("row_no", "feature_id", "geometry")
 
 # The report's map: the name of its only layer, what a click on a point shows, and the opening zoom.
 LAYER_NAME = "id"
@@ -39,7 +41,7 @@ def run_entity_report(
     readings: str,
     output: str,
     *,
-    carry: Sequence[str] = (),
+    all_columns: bool = False,
     strict: bool = False,
     srid: int = WGS84,
     encoding: str = CSV_ENCODING,
@@ -48,34 +50,51 @@ def run_entity_report(
 
     Each input may be a Parquet table, `.xlsx` workbooks or `.csv` files. The output holds `csv`, `geojson`,
     `map`, and in `malformed` the readings with a measure that isn't a number, which the means skip.
-    With `strict`, such a reading fails the run. `srid` is the label of the GeoJSON. `carry` names further columns
-    of the id list to add to every export.
+    With `strict`, such a reading fails the run. `srid` is the label of the GeoJSON.
+
+    The exports have the `REPORT_COLUMNS`, or with `all_columns` every column of the id list and the locations.
+    The CSV files, taken by name, are in the order of the id list.
     """
-    taken = {name.lower() for name in (*REPORT_COLUMNS, *REPORT_COLUMNS.values(), *_UNEXPORTED)}
-    if clashes := [name for name in carry if name.lower() in taken]:
-        raise InputError(f"The report already has the column(s) {', '.join(clashes)}")
-    id_rows, site_rows, reading_rows = run_together(
+    (id_rows, id_header), (site_rows, site_header), reading_rows = run_together(
         spark,
-        partial(read_ids, spark, ids, encoding, carry),
-        partial(read_sites, spark, sites, encoding),
+        partial(read_ids, spark, ids, encoding, all_columns),
+        partial(read_sites, spark, sites, encoding, all_columns),
         partial(read_readings, spark, readings, encoding),
     )
+    (means, malformed), numbered = run_together(
+        spark, partial(_means_and_malformed, reading_rows, id_rows), partial(with_feature_ids, id_rows, "row_no")
+    )
     if strict:
-        require_numbers(reading_rows, MEASURES)
-    malformed = reading_rows.where(any_malformed(MEASURES))
-
-    def write_report(folder: str) -> DataFrame:
-        report = numbered_report(id_rows, site_rows, reading_rows)
-        run_together(spark, *report_writes(report, folder, srid))
-        return report
-
+        require_numbers(malformed, MEASURES)
+
+    locations, headers = dedupe_by_key(site_rows, "site_id", "row_no").drop("row_no"), None
+    if all_columns:
+        locations = locations.withColumn("cells", without_id(F.col("cells"), F.lit(site_header)))
+    report = materialize(assemble_report(numbered, locations, means, ["site_id"]))
+    if all_columns:
+        headers = spark.range(1, numPartitions=1).select(report_header(F.lit(id_header), F.lit(site_header)).alias("header"))
+        report = with_all_columns(report, F.lit(headers.first().header))
     with publish(spark, output) as folder:
-        report, _ = run_together(
-            spark, partial(write_report, folder), partial(malformed.write.parquet, f"{folder}/malformed")
-        )
+        write_malformed = partial(malformed.write.parquet, f"{folder}/malformed")
+        write_map = partial(write_report_map, report, f"{folder}/map")
+        run_together(spark, write_malformed, write_map, *report_writes(report, folder, srid, headers=headers))
     return report
 
 
+def _means_and_malformed(readings: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sites' means and the readings with a malformed measure, from one pass.
+
+    A malformed reading is summed apart, under its own text, and so can be restored from the totals.
+    """
+    typed = cast_measures(readings.withColumn("original", F.struct("*")), MEASURES)
+    if is_small(ids):
+        listed = F.broadcast(listed_ids(ids).withColumn("is_listed", F.lit(True)))
+        typed = lookup(typed, listed, "site_id").where("is_listed OR quarantined")
+    summed = materialize(typed.groupBy("site_id", F.when(F.col("quarantined"), F.col("original")).alias("malformed")).agg(*totals()))
+    malformed = summed.where("malformed IS NOT NULL").selectExpr("malformed", "explode(sequence(1, n_rows))")
+    return summed.groupBy("site_id").agg(*means_from_totals(F.sum)), malformed.select("malformed.*")
+
+
 def numbered_report(ids: DataFrame, sites: DataFrame, readings: DataFrame) -> DataFrame:
     """The report with each row's `feature_id`, stored so that several exports can share it."""
     return materialize(entity_report(with_feature_ids(ids, "row_no"), sites, readings))
@@ -84,34 +103,44 @@ def numbered_report(ids: DataFrame, sites: DataFrame, readings: DataFrame) -> Da
 def export_report_layer(report: DataFrame, output: str) -> DataFrame:
     """Publish only the map layer of a numbered report, and return its manifest."""
     with publish(report.sparkSession, output) as folder:
-        return _write_map(report, f"{folder}/map", None)
+        return write_report_map(report, f"{folder}/map")
 
 
 def report_writes(
-    report: DataFrame, folder: str, srid: int = WGS84, groups: DataFrame | None = None
+    report: DataFrame, folder: str, srid: int = WGS84, groups: DataFrame | None = None, headers: DataFrame | None = None
 ) -> list[Callable[[], object]]:
-    """The actions that write a numbered report as `csv`, `geojson` and `map`; with `groups`, one of each per group."""
+    """The actions that write a numbered report as `csv` and `geojson`; with `groups`, one of each per group.
+
+    A report `with_all_columns` comes with the `headers` of its groups.
+    """
     by = [] if groups is None else groups.columns
-    # Within each file, rows keep the order of the id list.
-    headed = select_as(report.sortWithinPartitions(*by, "row_no"), _exported(report, by), keep=[*by, "geometry"])
-    return [
-        partial(write_csv_bom, headed.drop("geometry"), f"{folder}/csv", groups),
-        partial(write_geojson, headed, f"{folder}/geojson", COLLECTION_NAME, srid, groups),
-        partial(_write_map, report, f"{folder}/map", groups),
-    ]
+    points, members = _points(report.sortWithinPartitions(*by, "row_no"), by)
+    if headers is not None:
+        records = report.withColumn("record_no", F.expr("bigint(feature_id) + 1"))
+        write_csv = partial(write_sheets, records, headers, f"{folder}/csv")
+    else:
+        write_csv = partial(write_csv_bom, select_as(report, REPORT_COLUMNS, [*by, "row_no"]), f"{folder}/csv", groups, "row_no")
+    return [write_csv, partial(write_geojson, points, f"{folder}/geojson", COLLECTION_NAME, srid, groups, members=members)]
 
 
-def _exported(report: DataFrame, by: Sequence[str]) -> dict[str, str]:
-    """The usual columns by header, then any others that the id list brought along."""
-    known = {*REPORT_COLUMNS.values(), *_UNEXPORTED, *by}
-    return {**REPORT_COLUMNS, **{name: name for name in report.columns if name not in known}}
+def write_report_map(report: DataFrame, folder: str, groups: DataFrame | None = None) -> DataFrame:
+    """Write a numbered report as a map of one layer, or one per group, and return the manifest."""
+    return write_layers(*report_layer(report, groups), folder, ZOOM, [] if groups is None else groups.columns)
 
 
-def _write_map(report: DataFrame, folder: str, groups: DataFrame | None) -> DataFrame:
+def report_layer(report: DataFrame, groups: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The description and the features of a numbered report as the first layer of a map."""
     by = [] if groups is None else groups.columns
     maps = report.sparkSession.range(1, numPartitions=1) if groups is None else groups
     layer = {"layer_order": F.lit(0).cast("bigint"), "layer": F.lit(LAYER_NAME)}
-    exported = _exported(report, by)
-    points = select_as(report, exported, keep=[*by, "feature_id", "geometry"]).withColumns(layer)
-    layers = describe_layers(maps.withColumns(layer), POINT, POPUP_FIELDS, by)
-    return write_layers(layers, layer_features(points, list(exported), by), folder, ZOOM, by)
+    points, members = _points(report, by)
+    return describe_layers(maps.withColumns(layer), POINT, POPUP_FIELDS, by), layer_features(points.withColumns(layer), members, by)
+
+
+def _points(report: DataFrame, by: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The report's points and their properties."""
+    kept = [*by, "feature_id", "geometry"]
+    if "properties" in report.columns:
+        return report.select(*kept, "properties"), F.col("properties")
+    points = select_as(report, REPORT_COLUMNS, kept)
+    return points, properties(points.schema, list(REPORT_COLUMNS))

@@ -4,116 +4,103 @@ Each file is a map of its own: its colours, its weights and the types of its pro
 """
 
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteatlas.analysis.maps import source_point, with_lines
-from siteatlas.functions.geometry import LINE, POINT, point
+from siteatlas.analysis.maps import relation_line
+from siteatlas.functions.geometry import LINE, POINT
+from siteatlas.functions.names import number_repeats_in_array
 from siteatlas.functions.style import palette_color, scaled_weight
-from siteatlas.functions.text import number
-from siteatlas.jobs.relation_map import SOURCE_LAYER, SOURCE_PROPERTIES, ZOOM, line_features
-from siteatlas.operators.casting import INFERRED_TYPES, inferred_type
-from siteatlas.operators.frames import derive
+from siteatlas.jobs.relation_map import SOURCE_LAYER, ZOOM, line_features, source_features
+from siteatlas.operators.casting import cast_measures, infer_cell_types, typed_cells
 from siteatlas.operators.joins import lookup
 from siteatlas.schema import RELATION_HEADERS, RELATION_NUMBERS
 from siteatlas.session import run_together, scoped_settings
 from siteatlas.sinks.grouping import MANY_SMALL_FILES
-from siteatlas.sinks.layers import describe_layers, layer_features, write_layers
-from siteatlas.sources.files import folder_name
+from siteatlas.sinks.layers import describe_layers, write_layers
+from siteatlas.sources.files import Loaded, folder_name
 from siteatlas.sources.folders import folder_relations
 from siteatlas.storage.scratch import materialize
 from siteatlas.storage.versions import publish
 
 
-def map_folders(csv_files: DataFrame, output: str) -> DataFrame:
+class FolderMaps(NamedTuple):
+    lines: DataFrame
+    """Every relation, typed, with its `feature_id`, `layer_order`, style, `geometry` and `properties`."""
+
+    layers: DataFrame
+    features: DataFrame
+
+
+def map_folders(csv_files: DataFrame, output: str, *, all_columns: bool = False, collections: bool = False) -> DataFrame:
     """Publish each folder's relation `map`, list the `failed` files, and return the styled lines.
 
-    A file fails if it is rejected or holds a malformed coordinate or strength.
+    `all_columns` is for `read_relation_files`, and `collections` for `write_layers`.
     """
-    spark = csv_files.sparkSession
-    records, verdicts = folder_relations(csv_files).stored()
-    types, files = run_together(
-        spark, lambda: materialize(_relation_types(records)), lambda: materialize(_judge_files(records, verdicts))
-    )
+    spark, relations = csv_files.sparkSession, read_relation_files(csv_files, all_columns)
+    lines, layers, features = styled_maps(relations)
+    with publish(spark, output) as folder, scoped_settings(spark, MANY_SMALL_FILES):
+        run_together(
+            spark,
+            partial(write_layers, layers, features, f"{folder}/map", ZOOM, "folder", collections=collections),
+            partial(relations.rejected.select("file_path", "reason").write.parquet, f"{folder}/failed"),
+        )
+    return lines
+
+
+def read_relation_files(csv_files: DataFrame, all_columns: bool = False) -> Loaded:
+    """The folders' relations, typed and with their text `cells`. Each file has the `names` and `types` of those.
+
+    A file is also rejected if it holds a malformed coordinate or strength. With `all_columns`, it may have
+    further columns after the usual ones.
+    """
+    rows, files = folder_relations(csv_files, all_columns)
+    if not all_columns:
+        rows = rows.withColumn("cells", F.array(*RELATION_HEADERS))
+        files = files.withColumn("header", F.lit(list(RELATION_HEADERS.values())))
+    kept = ("folder", "record_no", "rel_type", *RELATION_NUMBERS, "cells")
+    records = materialize(cast_measures(rows, RELATION_NUMBERS).select(*kept, "quarantined"))
+    flaws = records.where("quarantined").selectExpr("folder", "'malformed_number' AS flaw").distinct()
+    judged = files.select("*", folder_name()).join(flaws, "folder", "left").join(infer_cell_types(records, "folder"), "folder", "left")
+    added = {"reason": F.coalesce("reason", "flaw"), "names": number_repeats_in_array(F.col("header"))}
+    return Loaded(records.select(*kept), materialize(judged.withColumns(added).drop("flaw", "header")))
+
+
+def styled_maps(relations: Loaded, first_layer: int = 0) -> FolderMaps:
+    """The map of each accepted file of `read_relation_files`: from `first_layer` on, its lines and then its points."""
+    types = materialize(_relation_types(relations.rows).withColumn("layer_order", F.col("layer_order") + first_layer))
     ranges = types.groupBy("folder").agg(
         F.count("rel_type").alias("n_types"), F.min("weakest").alias("weakest"), F.max("strongest").alias("strongest")
     )
-    sound = files.where("reason IS NULL").select("folder", "column_types")
+    sound = relations.files.where("reason IS NULL").select("folder", "names", "types")
     maps = materialize(sound.join(ranges, "folder", "left").fillna(0, ["n_types"]))
     legend = lookup(types.where("rel_type IS NOT NULL").drop("weakest", "strongest"), maps, "folder", "semi")
-    lines = materialize(_styled_lines(records, maps, legend))
+    styled = lookup(lookup(relations.rows, maps, "folder", "inner"), legend, ["folder", "rel_type"]).withColumns(
+        {
+            "feature_id": F.expr("string(record_no - 1)"),
+            "color": palette_color(F.col("layer_order") - first_layer),
+            "weight": scaled_weight(F.col("strength"), F.col("weakest"), F.col("strongest")),
+            "geometry": relation_line(),
+            "properties": typed_cells(F.col("names"), F.col("cells"), F.col("types")),
+        }
+    )
+    lines = materialize(styled.drop("record_no", "cells", "names", "weakest", "strongest"))
 
-    failed = files.where("reason IS NOT NULL").select("file_path", "reason")
-    with publish(spark, output) as folder, scoped_settings(spark, MANY_SMALL_FILES):
-        run_together(
-            spark,
-            partial(_write_maps, lines, maps, legend, f"{folder}/map"),
-            partial(failed.write.parquet, f"{folder}/failed"),
-        )
-    return lines.drop("n_types", "cells")
+    source_layer = {"layer_order": F.col("n_types") + first_layer, "layer": F.lit(SOURCE_LAYER)}
+    line_layers = describe_layers(legend.withColumnRenamed("rel_type", "layer"), LINE, by="folder")
+    point_layers = describe_layers(maps.withColumns(source_layer), POINT, by="folder")
+    features = line_features(lines, by=["folder"]).unionByName(source_features(lines, source_layer["layer_order"], ["folder"]))
+    return FolderMaps(lines, line_layers.unionByName(point_layers), features)
 
 
 def _relation_types(records: DataFrame) -> DataFrame:
     """Per folder and type: its `layer_order` and range of strength. The untyped records are numbered last."""
-    per_type = records.withColumn("strength", number("strength")).groupBy("folder", "rel_type")
+    per_type = records.groupBy("folder", "rel_type")
     types = per_type.agg(
         F.min("record_no").alias("first"), F.min("strength").alias("weakest"), F.max("strength").alias("strongest")
     )
     # A folder has at most as many types as one file has records, and one task has already held that file.
     appearance = Window.partitionBy("folder").orderBy(F.isnull("rel_type"), "first")
     return types.withColumn("layer_order", F.row_number().over(appearance).cast("bigint") - 1).drop("first")
-
-
-def _judge_files(records: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Per file: its `column_types`, and a `reason` that now also covers malformed numbers."""
-    columns = (
-        records.unpivot("folder", list(RELATION_HEADERS), "name", "cell")
-        .groupBy("folder", "name")
-        .agg(inferred_type("cell").alias("kind"), F.expr("bool_or(cell = '') AS has_empty"))
-    )
-    not_numbers = F.col("name").isin(*RELATION_NUMBERS) & F.expr("kind = 'string' OR has_empty")
-    schemas = columns.groupBy("folder").agg(
-        F.when(F.bool_or(not_numbers), "malformed_number").alias("flaw"),
-        F.expr("map_from_entries(collect_list(struct(name, kind))) AS column_types"),
-    )
-    files = verdicts.select("*", folder_name()).join(schemas, "folder", "left")
-    return files.withColumn("reason", F.coalesce("reason", "flaw")).drop("flaw")
-
-
-def _styled_lines(records: DataFrame, maps: DataFrame, legend: DataFrame) -> DataFrame:
-    # The properties keep the files' headers. In a struct they don't clash with the same names in lower case.
-    cells = F.struct(*(_as_inferred(name).alias(header) for name, header in RELATION_HEADERS.items()))
-    described = derive(lookup(records, maps, "folder", "inner"), cells=cells)
-    return lookup(with_lines(described), legend, ["folder", "rel_type"]).select(
-        "folder",
-        F.expr("string(record_no - 1) AS feature_id"),
-        F.col("rel_type").alias("layer"),
-        "layer_order",
-        palette_color(F.col("layer_order")).alias("color"),
-        scaled_weight(F.col("strength"), F.col("weakest"), F.col("strongest")).alias("weight"),
-        "geometry",
-        source_point().alias("source"),
-        point(F.col("target_lon"), F.col("target_lat")).alias("target"),
-        "n_types",
-        "cells",
-    )
-
-
-def _as_inferred(name: str) -> Column:
-    """A text column in the type inferred for its own file. A variant lets that type differ between rows."""
-    text, inferred = F.col(name), F.col("column_types")[name]
-    return F.coalesce(*(F.when(inferred == kind, text.try_cast(kind).cast("variant")) for kind in INFERRED_TYPES))
-
-
-def _write_maps(lines: DataFrame, maps: DataFrame, legend: DataFrame, folder: str) -> None:
-    source_layer = {"layer_order": F.col("n_types"), "layer": F.lit(SOURCE_LAYER)}
-    line_layers = describe_layers(legend.withColumnRenamed("rel_type", "layer"), LINE, by="folder")
-    point_layers = describe_layers(maps.withColumns(source_layer), POINT, by="folder")
-
-    flat = lines.select("*", "cells.*")
-    points = flat.withColumns({**source_layer, "geometry": F.col("source")})
-    features = line_features(flat, list(RELATION_HEADERS.values()), ["folder"]).unionByName(
-        layer_features(points, [RELATION_HEADERS[name] for name in SOURCE_PROPERTIES], "folder")
-    )
-    write_layers(line_layers.unionByName(point_layers), features, folder, ZOOM, "folder")

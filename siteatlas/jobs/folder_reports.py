@@ -5,12 +5,14 @@ A bad input is listed with the reason and doesn't stop the other folders.
 """
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteatlas.analysis.reports import assemble_report
-from siteatlas.jobs.entity_report import report_writes
+from siteatlas.analysis.reports import assemble_report, report_header, with_all_columns, without_id
+from siteatlas.functions.means import mean
+from siteatlas.jobs.entity_report import report_writes, write_report_map
 from siteatlas.jobs.exports import export_tables
 from siteatlas.operators.alignment import align_snapshots
 from siteatlas.operators.casting import cast_measures
@@ -30,30 +32,52 @@ REQUIRED_FILES = (ID_WORKBOOK, SITE_FILE, READING_FILE)
 _SITE = ["folder", "site_id"]
 
 
-def report_folders(workbooks: DataFrame, csv_files: DataFrame, output: str) -> DataFrame:
+class ReportInputs(NamedTuple):
+    """What the folders' reports are made of. The locations and means have one row per folder and site."""
+
+    ids: Loaded
+    locations: Loaded
+    means: Loaded
+
+    @property
+    def rejected(self) -> DataFrame:
+        """The `file_path` and `reason` of each file that can't be used, which includes malformed measures."""
+        spoilt = self.means.rows.where("is_malformed").select(
+            F.concat("folder", F.lit(f"/{READING_FILE}")).alias("file_path"), F.lit("malformed_number").alias("reason")
+        )
+        return union_all([*(loaded.rejected.select("file_path", "reason") for loaded in self), spoilt.distinct()])
+
+    def report(self, folders: DataFrame) -> DataFrame:
+        """The numbered reports of some folders, stored. Any other columns of `folders` come along."""
+        numbered = self.ids.rows.withColumn("feature_id", F.expr("string(record_no - 1)"))
+        listed = lookup(numbered.drop("file_name", "record_no"), folders, "folder", "inner")
+        return materialize(assemble_report(listed, self.locations.rows, self.means.rows.drop("is_malformed"), _SITE))
+
+
+def read_report_inputs(workbooks: DataFrame, csv_files: DataFrame, all_cells: bool = False) -> ReportInputs:
+    """Read every folder's id list, locations and readings, each file once."""
+    readers = partial(folder_ids, workbooks, all_cells), partial(_first_locations, csv_files, all_cells)
+    return ReportInputs(*run_together(workbooks.sparkSession, *readers, partial(_means, csv_files)))
+
+
+def report_folders(
+    workbooks: DataFrame, csv_files: DataFrame, output: str, *, all_columns: bool = False, with_map: bool = True
+) -> DataFrame:
     """Publish each folder's report as `csv`, `geojson` and `map`, list the `failed` folders, and return the rows.
 
-    A folder fails if one of its `REQUIRED_FILES` is missing or rejected, or if a measure is malformed.
+    A folder fails if one of its `REQUIRED_FILES` is missing or rejected, or if a measure is malformed. With
+    `all_columns`, each folder's exports have every column of its own id workbook and location file.
     """
-    spark = workbooks.sparkSession
-    ids, locations, means = run_together(
-        spark, partial(folder_ids, workbooks), partial(_first_locations, csv_files), partial(_means, csv_files)
-    )
-
-    spoilt = means.rows.where("is_malformed").select(
-        F.concat("folder", F.lit(f"/{READING_FILE}")).alias("file_path"), F.lit("malformed_number").alias("reason")
-    )
+    spark, inputs = workbooks.sparkSession, read_report_inputs(workbooks, csv_files, all_columns)
     delivered = [files.selectExpr("file_path", "NULL AS reason") for files in (workbooks, csv_files)]
-    verdicts = union_all([ids.rejected, locations.rejected, means.rejected, spoilt, *delivered])
-    folders = materialize(_judge_folders(verdicts))
+    folders = materialize(_judge_folders(union_all([inputs.rejected, *delivered])))
     sound, failed = folders.where("reason IS NULL").select("folder"), folders.where("reason IS NOT NULL")
 
-    listed = ids.rows.selectExpr("folder", "row_no", "string(record_no - 1) AS feature_id", "site_id", "memo")
-    listed = lookup(listed, sound, "folder", "semi")
-    report = materialize(assemble_report(listed, locations.rows, means.rows.drop("is_malformed"), _SITE))
+    headers = materialize(_report_headers(inputs, sound)) if all_columns else None
+    report = with_all_columns(inputs.report(headers), F.col("header")) if all_columns else inputs.report(sound)
     with publish(spark, output) as folder, scoped_settings(spark, MANY_SMALL_FILES):
-        write_failures = partial(failed.write.parquet, f"{folder}/failed")
-        run_together(spark, write_failures, *report_writes(report, folder, groups=sound))
+        writes = [partial(failed.write.parquet, f"{folder}/failed"), *report_writes(report, folder, groups=sound, headers=headers)]
+        run_together(spark, *writes, *[partial(write_report_map, report, f"{folder}/map", sound)] * with_map)
     return report
 
 
@@ -69,22 +93,37 @@ def align_folders(workbooks: DataFrame, csv_files: DataFrame, output: str, *, st
         ids.require_all_accepted()
         snapshots.require_all_accepted()
 
+    rejected = ids.rejected.unionByName(snapshots.rejected)
+    return export_tables(output, rows=aligned_by_folder(ids.rows, snapshots), rejected=rejected)[0]
+
+
+def aligned_by_folder(ids: DataFrame, snapshots: Loaded) -> DataFrame:
+    """The accepted dated files, each aligned to the ids of its folder."""
     names = snapshots.accepted.select(folder_name(), file_name())
-    aligned = align_snapshots(ids.rows, names, snapshots.rows.drop("record_no"), "site_id", within="folder")
-    return export_tables(output, rows=aligned, rejected=ids.rejected.unionByName(snapshots.rejected))[0]
+    return align_snapshots(ids, names, snapshots.rows.drop("record_no"), "site_id", within="folder")
 
 
-def _first_locations(csv_files: DataFrame) -> Loaded:
-    rows, files = folder_sites(csv_files)
-    return Loaded(dedupe_by_key(rows.drop("file_name"), _SITE, "record_no").drop("record_no"), files).stored()
+def _first_locations(csv_files: DataFrame, all_cells: bool) -> Loaded:
+    rows, files = folder_sites(csv_files, all_cells)
+    firsts = dedupe_by_key(rows.drop("file_name"), _SITE, "record_no").drop("record_no")
+    if all_cells:
+        headed = lookup(firsts, files.select(folder_name(), "header"), "folder")
+        firsts = headed.withColumn("cells", without_id(F.col("cells"), F.col("header"))).drop("header")
+    return Loaded(firsts, files)
 
 
 def _means(csv_files: DataFrame) -> Loaded:
     rows, files = folder_readings(csv_files)
-    totals = [F.bool_or("quarantined").alias("is_malformed"), *(F.avg(name).alias(name) for name in MEASURES)]
+    totals = [F.bool_or("quarantined").alias("is_malformed"), *(mean(F.col(name)).alias(name) for name in MEASURES)]
     return Loaded(cast_measures(rows, MEASURES).groupBy(*_SITE).agg(*totals), files).stored()
 
 
+def _report_headers(inputs: ReportInputs, folders: DataFrame) -> DataFrame:
+    for name, loaded in (("id_header", inputs.ids), ("site_header", inputs.locations)):
+        folders = folders.join(loaded.files.select(folder_name(), F.col("header").alias(name)), "folder")
+    return folders.select("folder", report_header(F.col("id_header"), F.col("site_header")).alias("header"))
+
+
 def _judge_folders(verdicts: DataFrame) -> DataFrame:
     """Each `folder` with the `reason` why the first of its required files can't be used, or null."""
 

@@ -4,18 +4,20 @@ from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteatlas.analysis.maps import source_point, with_lines, with_strength_weight
+from siteatlas.analysis.maps import relation_line, source_point
+from siteatlas.analysis.terms import numbers
+from siteatlas.functions.geojson import properties
 from siteatlas.functions.geometry import LINE, POINT
-from siteatlas.functions.style import feature_style
-from siteatlas.operators.joins import lookup
-from siteatlas.operators.ranking import with_feature_ids
-from siteatlas.operators.styling import assign_palette
+from siteatlas.functions.style import feature_style, palette_color, scaled_weight
+from siteatlas.operators.joins import salted_lookup
+from siteatlas.operators.ranking import store_with_feature_ids, with_position
+from siteatlas.schema import RELATION_NUMBERS
 from siteatlas.session import run_together
 from siteatlas.sinks.layers import describe_layers, layer_features, write_layers
-from siteatlas.storage.scratch import materialize
+from siteatlas.storage.scratch import materialize_counted
 from siteatlas.storage.versions import publish
 
 # The layer of source points: its name and properties. Then the map's opening zoom.
@@ -32,24 +34,33 @@ class RelationMap(NamedTuple):
     """One row per layer."""
 
 
-def export_relation_map(relations: DataFrame, output: str, *, with_sources: bool = True) -> RelationMap:
+def export_relation_map(
+    relations: DataFrame, output: str, *, with_sources: bool = True, collections: bool = False
+) -> RelationMap:
     """Publish the `map`, and in `incomplete` the relations that lack a type, a line or a weight.
 
     Layers and their colours go by each type's first appearance, and weights by the range of all strengths.
-    Feature ids are places in the whole table, so a line and its source point share one. Every column but
-    `row_no` becomes a property of the line.
+    Feature ids are places in the whole table, so a line and its source point share one. The line's properties
+    are the map `properties`, if the relations have one, and else every column but `row_no`.
     """
-    spark = relations.sparkSession
-    numbered, legend = run_together(
-        spark, partial(with_feature_ids, relations, "row_no"), partial(assign_palette, relations, "rel_type", "row_no")
+    spark, typed = relations.sparkSession, relations.withColumns(numbers(*RELATION_NUMBERS))
+    numbered, (_, *strength_range) = store_with_feature_ids(typed, "row_no", F.min("strength"), F.max("strength"))
+    types = numbered.where("rel_type IS NOT NULL").groupBy("rel_type").agg(F.min("row_no").alias("first_row"))
+    types, n_types = materialize_counted(types)
+    legend = with_position(types, "first_row", "layer_order", n_rows=n_types).drop("first_row")
+    lines = salted_lookup(numbered, legend, "rel_type").withColumns(
+        {
+            "geometry": relation_line(),
+            "weight": scaled_weight(F.col("strength"), *(F.lit(end).cast("double") for end in strength_range)),
+            "color": palette_color(F.col("layer_order")),
+        }
     )
-    lines = materialize(lookup(with_strength_weight(with_lines(numbered), relations), legend, "rel_type"))
 
     layers = describe_layers(legend.withColumnRenamed("rel_type", "layer"), LINE)
     features = line_features(lines, [name for name in relations.columns if name != "row_no"])
     if with_sources:
-        source_layer, source_features = _source_layer(lines, legend.count())
-        layers, features = layers.unionByName(source_layer), features.unionByName(source_features)
+        source_layer, source_points = _source_layer(numbered, n_types)
+        layers, features = layers.unionByName(source_layer), features.unionByName(source_points)
 
     incomplete = lines.selectExpr(
         "row_no", "rel_type IS NULL AS no_type", "geometry IS NULL AS no_line", "weight IS NULL AS no_weight"
@@ -57,7 +68,7 @@ def export_relation_map(relations: DataFrame, output: str, *, with_sources: bool
     with publish(spark, output) as folder:
         manifest, _ = run_together(
             spark,
-            partial(write_layers, layers, features, f"{folder}/map", ZOOM),
+            partial(write_layers, layers, features, f"{folder}/map", ZOOM, collections=collections),
             partial(incomplete.write.parquet, f"{folder}/incomplete"),
         )
     return RelationMap(lines, manifest)
@@ -65,20 +76,38 @@ def export_relation_map(relations: DataFrame, output: str, *, with_sources: bool
 
 def export_source_points(relations: DataFrame, output: str) -> DataFrame:
     """Publish a `map` with only the source points, one per relation, and return them."""
-    numbered = with_lines(with_feature_ids(relations, "row_no"))
-    points = materialize(numbered.select("row_no", "feature_id", *SOURCE_PROPERTIES))
+    sources = relations.select("row_no", *SOURCE_PROPERTIES).withColumns(numbers("source_lat", "source_lon"))
+    points, _ = store_with_feature_ids(sources, "row_no")
     with publish(relations.sparkSession, output) as folder:
         write_layers(*_source_layer(points, 0), f"{folder}/map", ZOOM)
     return points.withColumns({"layer": F.lit(SOURCE_LAYER), "geometry": source_point()})
 
 
-def line_features(lines: DataFrame, property_names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def line_features(lines: DataFrame, property_names: Sequence[str] = (), by: Sequence[str] = ()) -> DataFrame:
     """Render the styled lines that belong to a layer. Colour and weight are both properties and the `style`."""
+    if _has_property_map(lines):
+        added = F.expr("map('color', CAST(color AS VARIANT), 'weight', CAST(weight AS VARIANT))")
+        members = F.map_concat("properties", F.map_filter(added, lambda name, _: ~F.map_contains_key("properties", name)))
+    else:
+        members = properties(lines.schema, [*property_names, "color", "weight"])
     style = feature_style(F.col("color"), F.col("weight"))
-    return layer_features(lines.where("layer_order IS NOT NULL"), [*property_names, "color", "weight"], by, style=style)
+    return layer_features(lines.where("layer_order IS NOT NULL"), members, by, style=style)
+
+
+def source_features(relations: DataFrame, layer_order: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Render the relations' source points, with the first four properties."""
+    if _has_property_map(relations):
+        members = F.map_from_entries(F.slice(F.map_entries("properties"), 1, len(SOURCE_PROPERTIES)))
+    else:
+        members = properties(relations.schema, SOURCE_PROPERTIES)
+    return layer_features(relations.withColumns({"layer_order": layer_order, "geometry": source_point()}), members, by)
+
+
+def _has_property_map(relations: DataFrame) -> bool:
+    return ("properties", "map<string,variant>") in relations.dtypes
 
 
 def _source_layer(relations: DataFrame, layer_order: int) -> tuple[DataFrame, DataFrame]:
     layer = {"layer_order": F.lit(layer_order).cast("bigint"), "layer": F.lit(SOURCE_LAYER)}
     description = describe_layers(relations.sparkSession.range(1, numPartitions=1).withColumns(layer), POINT)
-    return description, layer_features(relations.withColumns({**layer, "geometry": source_point()}), SOURCE_PROPERTIES)
+    return description, source_features(relations, layer["layer_order"])

@@ -1,16 +1,20 @@
 """Queries that start from the working folders' raw workbooks and CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from siteatlas.jobs import loading
+from siteatlas.functions.geometry import LINE, POINT, point
+from siteatlas.jobs import loading, working_folders
 from siteatlas.jobs.folder_maps import map_folders
 from siteatlas.jobs.folder_reports import align_folders, report_folders
+from siteatlas.jobs.relation_map import SOURCE_PROPERTIES
+from siteatlas.operators.casting import INFERRED_TYPES
 from siteatlas.plans.tables import TAG_HEADER, TAG_VALUE
 from siteatlas.schema import MEASURES, READING_FILE, READING_HEADERS, RELATION_FILE, SITE_FILE, SNAPSHOT_FILES
 from siteatlas.sources.csv_files import audit_csv_files, infer_file_schemas
 from siteatlas.sources.files import in_folders
 from siteatlas.sources.tables import read_table, read_tables
-from siteatlas.storage.scratch import new_location
+from siteatlas.storage.scratch import output_location
 
 
 def _csv_files(spark: SparkSession, data_dir: str, pattern: str) -> DataFrame:
@@ -19,24 +23,24 @@ def _csv_files(spark: SparkSession, data_dir: str, pattern: str) -> DataFrame:
 
 def read_excel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids and memos of all workbooks, every cell as text."""
-    return loading.load_id_workbooks(read_table(spark, data_dir, "workbook_files"), new_location(spark, "read_excel"))
+    return loading.load_id_workbooks(read_table(spark, data_dir, "workbook_files"), output_location(spark, "read_excel"))
 
 
 def read_csv_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all location files, every field as text."""
-    return loading.load_site_files(_csv_files(spark, data_dir, SITE_FILE), new_location(spark, "read_csv_strings"))
+    return loading.load_site_files(_csv_files(spark, data_dir, SITE_FILE), output_location(spark, "read_csv_strings"))
 
 
 def read_csv_glob(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all dated files, found by name pattern, each with its file."""
     files = _csv_files(spark, data_dir, SNAPSHOT_FILES)
-    return loading.load_snapshot_files(files, new_location(spark, "read_csv_glob"))
+    return loading.load_snapshot_files(files, output_location(spark, "read_csv_glob"))
 
 
 def read_csv_duplicate_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all relation files, typed, with both columns that share a header."""
     files = _csv_files(spark, data_dir, RELATION_FILE)
-    return loading.load_relation_files(files, new_location(spark, "read_csv_duplicate_headers"))
+    return loading.load_relation_files(files, output_location(spark, "read_csv_duplicate_headers"))
 
 
 def read_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +55,7 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_and_transcode_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading files converted to UTF-8 with a constant column added, as read back."""
-    files, output = _csv_files(spark, data_dir, READING_FILE), new_location(spark, "tag_and_transcode_csv")
+    files, output = _csv_files(spark, data_dir, READING_FILE), output_location(spark, "tag_and_transcode_csv")
     written = loading.transcode_reading_files(files, output, {TAG_HEADER: TAG_VALUE})
     return written.toDF("folder", *READING_HEADERS, "tag")
 
@@ -59,18 +63,56 @@ def tag_and_transcode_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each working folder's report, built from its raw files and exported."""
     inputs = read_tables(spark, data_dir, "workbook_files", "csv_files")
-    report = report_folders(*inputs, new_location(spark, "entity_report_from_files"))
+    report = report_folders(*inputs, output_location(spark, "entity_report_from_files"))
     return report.selectExpr("folder", "row_no AS sheet_row", "site_id", "lat", "lon", *MEASURES)
 
 
 def align_snapshots_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each working folder's dated files, stacked and aligned to the ids of its workbook."""
     inputs = read_tables(spark, data_dir, "workbook_files", "csv_files")
-    return align_folders(*inputs, new_location(spark, "align_snapshots_from_files"))
+    return align_folders(*inputs, output_location(spark, "align_snapshots_from_files"))
 
 
 def relation_map_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each working folder's relations with their style and both ends, exported as that folder's map."""
-    files, output = read_table(spark, data_dir, "csv_files"), new_location(spark, "relation_map_from_files")
+    files, output = read_table(spark, data_dir, "csv_files"), output_location(spark, "relation_map_from_files")
+    points = {end: point(F.col(f"{end}_lon"), F.col(f"{end}_lat")) for end in ("source", "target")}
+    lines = map_folders(files, output).withColumns(points)
     ends = ("source.x1 AS x1", "source.y1 AS y1", "target.x1 AS x2", "target.y1 AS y2")
-    return map_folders(files, output).selectExpr("folder", "feature_id", "layer", "color", "weight", *ends)
+    return lines.selectExpr("folder", "feature_id", "rel_type AS layer", "color", "weight", *ends)
+
+
+def export_report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each folder's report exported with every column of its workbook and location file; the result lists its cells."""
+    inputs = read_tables(spark, data_dir, "workbook_files", "csv_files")
+    report = report_folders(*inputs, output_location(spark, "export_report_columns"), all_columns=True, with_map=False)
+    cells = report.select("folder", "feature_id", "header", F.posexplode("cells").alias("place", "cell"))
+    return cells.withColumn("is_mean", F.col("place") >= F.size("header") - len(MEASURES)).selectExpr(
+        "folder",
+        "bigint(feature_id) + 1 AS record_no",
+        "place + 1 AS column_no",
+        "header[place] AS column_name",
+        "IF(is_mean, NULL, cell) AS cell_text",
+        "double(IF(is_mean, cell, NULL)) AS cell_number",
+    )
+
+
+def export_relation_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each folder's layers exported as GeoJSON with its file's own columns; the result lists the typed properties."""
+    files, output = read_table(spark, data_dir, "csv_files"), output_location(spark, "export_relation_properties")
+    lines = map_folders(files, output, all_columns=True, collections=True)
+    entries = lines.select("folder", "feature_id", "rel_type", "types", F.posexplode("properties"))
+    shapes = F.array(F.when(F.col("pos") < len(SOURCE_PROPERTIES), POINT), F.when(F.isnotnull("rel_type"), LINE))
+    values = (
+        F.when(F.expr("types[pos]") == kind, F.col("value").cast(kind)).alias(name)
+        for kind, name in zip(INFERRED_TYPES, ("int_value", "double_value", "text_value"))
+    )
+    geometry_type = F.explode(F.array_compact(shapes)).alias("geometry_type")
+    return entries.select("folder", geometry_type, "feature_id", F.col("key").alias("property_name"), *values)
+
+
+def run_working_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every folder's report, aligned files and map published together; the result sums each folder up."""
+    inputs = read_tables(spark, data_dir, "workbook_files", "csv_files")
+    folders = working_folders.run_working_folders(*inputs, output_location(spark, "run_working_folders"))
+    return folders.drop("fingerprint", "version")

@@ -7,7 +7,6 @@ from siteatlas.analysis.maps import with_lines
 from siteatlas.analysis.reports import with_site_point
 from siteatlas.functions import geometry
 from siteatlas.functions.geojson import feature
-from siteatlas.functions.names import columns
 from siteatlas.jobs.cleaning import project_sites
 from siteatlas.jobs.exports import export_geojson
 from siteatlas.operators.extents import extents
@@ -16,7 +15,7 @@ from siteatlas.plans import sql_terms as sql
 from siteatlas.schema import RELATION_HEADERS
 from siteatlas.sinks.geojson import read_geojson
 from siteatlas.sources.tables import read_table
-from siteatlas.storage.scratch import new_location
+from siteatlas.storage.scratch import output_location
 
 _POINT_COLUMNS = ("row_no", "site_id", "geometry.x1 AS x", "geometry.y1 AS y", "geometry.srid")
 
@@ -54,7 +53,7 @@ LEFT JOIN (SELECT row_no, x, y, 6668 AS srid FROM {sql.SITES} WHERE has_point) U
 
 def to_crs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every location reprojected from degrees to Web Mercator metres."""
-    projected = project_sites(read_table(spark, data_dir, "site_info"), new_location(spark, "to_crs"))
+    projected = project_sites(read_table(spark, data_dir, "site_info"), output_location(spark, "to_crs"))
     return projected.selectExpr(*_POINT_COLUMNS)
 
 
@@ -68,7 +67,7 @@ SELECT row_no, site_id, east AS x, north AS y, srid FROM site_info LEFT JOIN (
 def write_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location table exported as GeoJSON collections, as read back from the files."""
     sites = read_table(spark, data_dir, "site_info")
-    folder = export_geojson(with_site_point(sites), new_location(spark, "write_geojson"), "sites")
+    folder = export_geojson(with_site_point(sites), output_location(spark, "write_geojson"), "sites")
     features = read_geojson(spark, folder, sites.schema).withColumn("xy", F.col("coordinates").cast("array<double>"))
     position = ("geometry_type", "xy[0] AS x", "xy[1] AS y")
     return features.selectExpr(*sites.columns, *position, "collection_name", "crs_name")
@@ -146,5 +145,5 @@ FROM relations LEFT JOIN (
 def to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every relation as a GeoJSON Feature with id, bounding box and typed properties."""
     lines = with_lines(with_feature_ids(read_table(spark, data_dir, "relations"), "row_no"))
-    text = feature(F.col("geometry"), columns(list(RELATION_HEADERS)), bbox=True, id=F.col("feature_id"))
+    text = feature(F.col("geometry"), F.struct(*RELATION_HEADERS), bbox=True, id=F.col("feature_id"))
     return lines.select("row_no", "feature_id", *geometry.bounds(F.col("geometry")), text.alias("feature"))

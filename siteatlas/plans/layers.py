@@ -12,7 +12,7 @@ from siteatlas.operators import ranking, styling
 from siteatlas.operators.joins import lookup
 from siteatlas.plans import sql_terms as sql
 from siteatlas.sources.tables import read_table, read_tables
-from siteatlas.storage.scratch import materialize, new_location
+from siteatlas.storage.scratch import materialize, output_location
 
 
 def _strengths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def _strengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every relation as a line, coloured by type and weighted by strength, exported as one layer per type."""
-    relations, output = read_table(spark, data_dir, "relations"), new_location(spark, "relation_lines")
+    relations, output = read_table(spark, data_dir, "relations"), output_location(spark, "relation_lines")
     lines = export_relation_map(relations, output, with_sources=False).lines
     ends = ("geometry.x1", "geometry.y1", "geometry.x2", "geometry.y2")
     return lines.selectExpr("row_no", "feature_id", "rel_type AS layer", "layer_order", "color", "weight", *ends)
@@ -37,7 +37,7 @@ FROM {sql.LINES} LEFT JOIN {sql.LEGEND} USING (rel_type)
 
 def source_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """One point at the source of every relation, exported as a layer."""
-    points = export_source_points(read_table(spark, data_dir, "relations"), new_location(spark, "source_points"))
+    points = export_source_points(read_table(spark, data_dir, "relations"), output_location(spark, "source_points"))
     position = ("geometry.x1 AS x", "geometry.y1 AS y", "geometry.srid")
     return points.selectExpr("row_no", "feature_id", "layer", "source_id", "source_type", *position)
 
@@ -50,7 +50,7 @@ LEFT JOIN (SELECT row_no, x1 AS x, y1 AS y, 4326 AS srid FROM {sql.LINES} WHERE
 
 def write_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole relation map exported; the result is its manifest of layers with sizes, bounds and centres."""
-    exported = export_relation_map(read_table(spark, data_dir, "relations"), new_location(spark, "write_layers"))
+    exported = export_relation_map(read_table(spark, data_dir, "relations"), output_location(spark, "write_layers"))
     return exported.manifest.drop("crs", "popup_fields", "view_centre", "zoom")
 
 
@@ -72,7 +72,7 @@ FROM layers LEFT JOIN shapes USING (layer, geometry_type) GROUP BY ALL
 def listed_relation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that leave listed sites, with the mean value1 at both ends, exported as one layer per type."""
     listed = materialize(listed_relations(*read_tables(spark, data_dir, "id_list", "measurements", "relations")))
-    lines = export_relation_map(listed, new_location(spark, "listed_relation_lines"), with_sources=False).lines
+    lines = export_relation_map(listed, output_location(spark, "listed_relation_lines"), with_sources=False).lines
     return lines.select(
         "row_no", "source_id", "target_id", "rel_type", "target_listed", "source_value1", "target_value1", "weight"
     )

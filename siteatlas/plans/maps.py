@@ -7,7 +7,7 @@ from siteatlas.jobs.exports import export_partitioned
 from siteatlas.operators.spatial.segments import Box
 from siteatlas.plans import sql_terms as sql
 from siteatlas.sources.tables import read_table, read_tables
-from siteatlas.storage.scratch import new_location
+from siteatlas.storage.scratch import output_location
 
 CENTRAL_HONSHU = Box(min_x=137.0, min_y=35.5, max_x=139.0, max_y=37.0)
 
@@ -27,7 +27,7 @@ FROM {sql.PLACED} JOIN {sql.MEANS} USING (site_id) WHERE value1 IS NOT NULL
 def tile_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites and their means per map tile at zooms 0 to 12, stored with a folder per zoom."""
     tiles = maps.tile_pyramid(*read_tables(spark, data_dir, "site_info", "measurements"))
-    return export_partitioned(tiles, new_location(spark, "tile_pyramid"), "tiles", "zoom")
+    return export_partitioned(tiles, output_location(spark, "tile_pyramid"), "tiles", "zoom")
 
 
 TILE_PYRAMID_SQL = f"""

@@ -7,7 +7,7 @@ from siteatlas.jobs.cleaning import validate_relations
 from siteatlas.plans import sql_terms as sql
 from siteatlas.schema import RELATION_HEADERS, TABLE_COLUMNS
 from siteatlas.sources.tables import read_table, read_tables
-from siteatlas.storage.scratch import new_location
+from siteatlas.storage.scratch import output_location
 
 _ORDERED_TABLES = ("id_list", "site_info", "snapshot_rows", "relations")
 _TEXT_TABLES = (*_ORDERED_TABLES, "measurements")
@@ -101,7 +101,7 @@ FROM {sql.FIRST_SITES} f ANTI JOIN {sql.PLACED} USING (site_id) LEFT JOIN usable
 def relation_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each relation with every rule that it breaks, after splitting them into clean ones and a quarantine."""
     inputs = read_tables(spark, data_dir, "relations", "site_info")
-    _, quarantine = validate_relations(*inputs, new_location(spark, "relation_validation"))
+    _, quarantine = validate_relations(*inputs, output_location(spark, "relation_validation"))
     return quarantine.selectExpr("row_no", "explode(rules) AS rule_name")
 
 

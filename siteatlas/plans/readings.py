@@ -6,7 +6,7 @@ from siteatlas.analysis import readings
 from siteatlas.jobs.exports import export_tables
 from siteatlas.plans import sql_terms as sql
 from siteatlas.sources.tables import read_table, read_tables
-from siteatlas.storage.scratch import new_location
+from siteatlas.storage.scratch import output_location
 
 
 def rolling_site_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,5 +105,5 @@ QUALIFY site_mad > 0 AND abs(v1 - site_median) > 6 * site_mad
 def approx_reporting_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different sites reported per day, per month and in all, from stored daily sketches."""
     sketches = readings.daily_site_sketches(*read_tables(spark, data_dir, "measurements", "snapshot_rows"))
-    (stored,) = export_tables(new_location(spark, "approx_reporting_sites"), daily_sketches=sketches)
+    (stored,) = export_tables(output_location(spark, "approx_reporting_sites"), daily_sketches=sketches)
     return readings.reporting_sites(stored)

@@ -18,7 +18,7 @@ from siteatlas.operators.joins import attach_totals
 from siteatlas.plans import sql_terms as sql
 from siteatlas.schema import MEASURES
 from siteatlas.sources.tables import read_table, read_tables, table_location
-from siteatlas.storage.scratch import new_location
+from siteatlas.storage.scratch import output_location
 
 _INPUTS = ("id_list", "site_info", "measurements")
 
@@ -34,7 +34,7 @@ def _popup() -> Column:
 def entity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed id with its first location and mean measures, exported as CSV, GeoJSON and a map layer."""
     inputs = (table_location(data_dir, name) for name in _INPUTS)
-    report = run_entity_report(spark, *inputs, new_location(spark, "entity_report"))
+    report = run_entity_report(spark, *inputs, output_location(spark, "entity_report"))
     return report.select("row_no", *REPORT_COLUMNS.values(), *_point_columns())
 
 
@@ -44,7 +44,7 @@ ENTITY_REPORT_SQL = f"SELECT * FROM {sql.REPORT}"
 def entity_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report exported as a map layer: numbered points, what their popups show, and the view's centre."""
     report = numbered_report(*read_tables(spark, data_dir, *_INPUTS))
-    manifest = export_report_layer(report, new_location(spark, "entity_map_layer"))
+    manifest = export_report_layer(report, output_location(spark, "entity_map_layer"))
     points = report.select("feature_id", "site_id", "value1", *_point_columns(), _popup())
     return attach_totals(points, manifest.select("centre_lat", "centre_lon"))
 

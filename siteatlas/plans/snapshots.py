@@ -10,7 +10,7 @@ from siteatlas.jobs.exports import export_tables
 from siteatlas.operators import alignment
 from siteatlas.plans import sql_terms as sql
 from siteatlas.sources.tables import read_table, read_tables
-from siteatlas.storage.scratch import new_location
+from siteatlas.storage.scratch import output_location
 
 
 def align_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ LEFT JOIN snapshot_rows r ON r.file_name = k.file_name AND site_id = source_id A
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base measurements and all dated rows, stored as one history table."""
     history = snapshots.reading_history(*read_tables(spark, data_dir, "measurements", "snapshot_rows"))
-    return export_tables(new_location(spark, "union_all"), history=history)[0]
+    return export_tables(output_location(spark, "union_all"), history=history)[0]
 
 
 UNION_ALL_SQL = """
@@ -95,7 +95,7 @@ FROM versions LEFT JOIN shared USING (site_id, obs_day, file_name, previous_file
 def entity_report_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report once per dated file, each exported as CSV of its own."""
     inputs = read_tables(spark, data_dir, "id_list", "site_info", "snapshot_files", "snapshot_rows")
-    output = new_location(spark, "entity_report_per_snapshot")
+    output = output_location(spark, "entity_report_per_snapshot")
     jobs.report_new_snapshots(*inputs, output)
     return jobs.read_snapshot_reports(spark, output)
 
@@ -114,7 +114,7 @@ def upsert_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     The backlog of files is merged in order of arrival and in at least two runs, so a stop loses at most half.
     """
     measurements, files, rows = read_tables(spark, data_dir, "measurements", "snapshot_files", "snapshot_rows")
-    location = new_location(spark, "upsert_snapshots")
+    location = output_location(spark, "upsert_snapshots")
     jobs.store_base_readings(measurements, location)
     n_waiting = files.count()
     per_run = min(math.ceil(n_waiting / 2), jobs.MAX_FILES_PER_MERGE)
@@ -135,7 +135,7 @@ QUALIFY file_name IS NOT DISTINCT FROM max(file_name) OVER (PARTITION BY site_id
 def upsert_site_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location table, brought up to date with each site's newest position in the dated files."""
     sites, rows = read_tables(spark, data_dir, "site_info", "snapshot_rows")
-    location = new_location(spark, "upsert_site_locations")
+    location = output_location(spark, "upsert_site_locations")
     jobs.store_base_locations(sites, location)
     jobs.merge_locations(rows, location)
     return jobs.current_locations(spark, location).read().drop("last_report")

@@ -11,7 +11,7 @@ from siteatlas.plans import sql_terms as sql
 from siteatlas.schema import MEASURES
 from siteatlas.sinks.csv import read_csv_bom
 from siteatlas.sources.tables import read_table
-from siteatlas.storage.scratch import new_location
+from siteatlas.storage.scratch import output_location
 
 # The constant column that marks converted files: its header and its value.
 TAG_HEADER = "テスト"
@@ -71,7 +71,7 @@ HEAD_SQL = "SELECT * FROM relations ORDER BY row_no LIMIT 5"
 
 def cast_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its measures as numbers, after splitting them into a typed table and a quarantine."""
-    typed, quarantine = type_readings(read_table(spark, data_dir, "measurements"), new_location(spark, "cast_measures"))
+    typed, quarantine = type_readings(read_table(spark, data_dir, "measurements"), output_location(spark, "cast_measures"))
     both = casting.cast_measures(quarantine, MEASURES).unionByName(
         typed.withColumn("quarantined", F.lit(False)), allowMissingColumns=True
     )
@@ -89,7 +89,7 @@ FROM (SELECT *, CASE WHEN v1 IS NULL THEN value1 END AS bad_value1, CASE WHEN v2
 def write_csv_bom(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id list exported as CSV for spreadsheets, as read back from the files."""
     ids = read_table(spark, data_dir, "id_list")
-    return read_csv_bom(spark, export_csv(ids, new_location(spark, "write_csv_bom")), ids.schema)
+    return read_csv_bom(spark, export_csv(ids, output_location(spark, "write_csv_bom")), ids.schema)
 
 
 WRITE_CSV_BOM_SQL = "SELECT row_no, site_id, memo FROM id_list"

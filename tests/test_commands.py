@@ -1,6 +1,7 @@
 """The jobs from files to files, through the command line, on three sites in Tokyo with known results."""
 
 import json
+import shutil
 
 import pytest
 
@@ -104,23 +105,45 @@ def assert_tokyo_map(published):
 
 def test_report_and_its_rerun(run, folder):
     first = run("report", *report_inputs(folder))
-    second = run("report", *report_inputs(folder), "--srid", "3857")
+    second = run("report", *report_inputs(folder), "--standard-columns", "--srid", "3857")
     assert first != second
     assert_tokyo_report(second)
     assert json_documents(f"{second}/geojson")[0]["crs"]["properties"]["name"] == "urn:ogc:def:crs:EPSG::3857"
 
 
-def test_further_columns_of_the_id_list_can_be_carried_along(run, folder, tmp_path, output):
-    sheet = sheet_rows([("担当 No.", "ID", "LAT"), ("007", "2", "x")])
-    write_files(tmp_path / "root/tokyo", {"input/id.xlsx": workbook_bytes({"sample": sheet})})
-    assert main(["report", *report_inputs(folder), "--carry", "LAT", "--output", output]) == 1
-    published = run("report", *report_inputs(folder), "--carry", "担当 No.")
-    assert csv_records(f"{published}/csv") == [["2", None, *SITES["2"], "250.0", "75.0", "007"]]
-    assert [point["properties"]["担当 No."] for point in json_lines(f"{published}/map/features")] == ["007"]
+@pytest.mark.parametrize("command", ["report", "report-folders"])
+def test_the_report_keeps_every_input_column_in_list_order(run, folder, tmp_path, command):
+    sheet = sheet_rows([("担当 No.", None, "ID", "LAT", "lat"), ("007", "unnamed", "2", "x", "y"), (None, None, "9"), ("a", None, "1")])
+    sites = csv_bytes("LAT,ID,,LONG,VALUE1,LAT_right", [("35", "1", "?", "139", "", "n"), ("36", "2", "?", "140", "v", None)])
+    write_files(tmp_path / "root/tokyo", {"input/id.xlsx": workbook_bytes({"sample": sheet}), "model/info.csv": sites})
+    published = run(command, *(report_inputs(folder) if command == "report" else ["--root", str(tmp_path / "root")]))
+
+    header = ["担当 No.", "ID", "LAT", "lat", "LAT_right", "LONG", "VALUE1", "LAT_right_right", "VALUE1_right", "VALUE2"]
+    rows = [
+        ["007", "2", "x", "y", "36", "140", "v", None, 250.0, 75.0],
+        [None, "9", *[None] * 8],
+        ["a", "1", None, None, "35", "139", "", "n", 150.0, 85.0],
+    ]
+    assert parse_csv(part_files(f"{published}/csv")[0].read_bytes(), "utf-8-sig")[1][0] == header
+    assert csv_records(f"{published}/csv") == [[cell and str(cell) for cell in row] for row in rows]
+    expected = [list(zip(header, row)) for row in rows]
+    collected = [point for item in json_documents(f"{published}/geojson") for point in item["features"]]
+    for points in (collected, sorted(json_lines(f"{published}/map/features"), key=lambda point: point["id"])):
+        assert [list(point["properties"].items()) for point in points] == expected
+        assert points[0]["geometry"]["coordinates"] == [140, 36]
 
 
 def test_report_of_every_folder(run, folder, tmp_path):
-    assert_tokyo_report(run("report-folders", "--root", str(tmp_path / "root")))
+    assert_tokyo_report(run("report-folders", "--root", str(tmp_path / "root"), "--standard-columns"))
+
+
+def test_an_unclosed_quote_stops_report_and_align(spark, folder, tmp_path, output):
+    # The file is damaged on purpose.
+    damaged = csv_bytes(READING_HEADER + '\n2026/1/1,1,10,1,35,"139', READINGS)
+    write_files(tmp_path / "root/tokyo/model", {"sample.csv": damaged, "sample/x_sample.csv": damaged})
+    assert main(["report", *report_inputs(folder), "--output", output]) == 1
+    assert main(["align", f"--ids={folder}/input/id.xlsx", f"--snapshots={folder}/model/sample", "--output", output]) == 1
+    assert versions.newest(spark, output) is None
 
 
 def test_malformed_measures_are_reported_or_stop_a_strict_run(spark, run, folder, tmp_path, output):
@@ -130,7 +153,7 @@ def test_malformed_measures_are_reported_or_stop_a_strict_run(spark, run, folder
     assert main(["report", *report_inputs(folder, "dirty.csv"), "--strict", "--output", output]) == 1
     assert versions.newest(spark, output) is None
     published = run("report", *report_inputs(folder, "dirty.csv"))
-    assert [record[4:] for record in csv_records(f"{published}/csv")] == [["4.0", "2.0"], [None, None], [None, None]]
+    assert [record[-2:] for record in csv_records(f"{published}/csv")] == [["4.0", "2.0"], [None, None], [None, None]]
     assert_same_rows(spark.read.parquet(f"{published}/malformed").select("site_id", "value1"), [("1", "N/A")])
 
 
@@ -154,6 +177,62 @@ def test_map_of_every_folder(run, folder, tmp_path):
     assert typed == ["1", "'B'", "100"]
 
 
+def test_one_relation_file_gives_the_properties_that_its_folder_does(run, folder, tmp_path):
+    records = [(*relation, "?", note, f"00{number}") for number, (relation, note) in enumerate(zip(RELATIONS, ["a", "", None, "1"]))]
+    write_files(tmp_path / "root/tokyo", {"model/id_id_relation.csv": csv_bytes(f"{RELATION_HEADER},,type,TYPE", records)})
+    layers = []
+    for command in (["map", f"--relations={folder}/model/id_id_relation.csv"], ["map-folders", f"--root={tmp_path}/root"]):
+        features = f"{run(*command, '--collections')}/map/features"
+        assert {path.suffix for path in part_files(features)} == {".geojson"}
+        layers.append({item["name"]: sorted(item["features"], key=lambda line: line["id"]) for item in json_documents(features)})
+    assert layers[0] == layers[1] and list(layers[0]) == ["A->B", "A->A", "loc"]
+    assert [repr(layers[0]["A->A"][0]["properties"][name]) for name in ("SOURCE_ID", "type", "TYPE.1")] == ["1", "None", "1"]
+    assert list(layers[0]["loc"][0]["properties"]) == RELATION_HEADER.split(",")[:4]
+
+
+def test_files_that_spark_would_skip_are_aligned_or_rejected(spark, run, folder, tmp_path, output):
+    root, one_folder = f"--root={tmp_path}/root", [f"--ids={folder}/input/id.xlsx", f"--snapshots={folder}/model/sample"]
+    content = csv_bytes(READING_HEADER, READINGS[:4])
+    write_files(tmp_path / "root/tokyo/model/sample", {"_b_sample.csv": content, ".hidden_sample.csv": content})
+    assert len(csv_records(f"{run('align', *one_folder)}/csv")) == len(READINGS) + 3 + 4
+    write_files(tmp_path / "root/tokyo/model/sample", {"c_sample.csv": b""})
+    published = run("align-folders", root)
+    assert spark.read.parquet(f"{published}/rows").count() == len(READINGS) + 3 + 4
+    assert_same_rows(spark.read.parquet(f"{published}/rejected"), [("tokyo/model/sample/c_sample.csv", "empty")])
+    for command in (["align-folders", root, "--strict"], ["align", *one_folder]):
+        assert main([*command, "--output", output]) == 1
+
+
+def test_only_folders_whose_inputs_changed_are_redone(spark, run, folder, tmp_path):
+    def versions_by_folder():
+        published = run("run-folders", "--root", str(tmp_path / "root"))
+        return published, dict(spark.read.parquet(f"{published}/folders").select("folder", "version").collect())
+
+    for name in ("osaka", "kyoto"):
+        shutil.copytree(folder, tmp_path / "root" / name)
+    first, found = versions_by_folder()
+    assert found == dict.fromkeys(["tokyo", "osaka", "kyoto"], "v000001")
+    layers = sorted((layer["layer_order"], layer["layer"]) for layer in json_lines(f"{first}/map/manifest"))
+    assert layers[::3] == list(enumerate(["id", "A->B", "A->A", "loc"]))
+    assert len(csv_records(f"{first}/aligned/folder=osaka")) == len(READINGS) + 3
+
+    write_files(tmp_path / "root", {"tokyo/notes.txt": b"no input"})
+    assert versions_by_folder() == (first, found)
+    write_files(tmp_path / "root", {"osaka/model/info.csv": b"ID,LAT,LONG\n", "kyoto/model/sample/x_sample.csv": b"ID\n"})
+    second, found = versions_by_folder()
+    assert found == {"tokyo": "v000001", "osaka": "v000002", "kyoto": None}
+    assert {path.parent.name for path in part_files(f"{second}/csv")} == {"folder=osaka"}
+    assert_same_rows(spark.read.parquet(f"{second}/bad_files"), [("kyoto", "kyoto/model/sample/x_sample.csv", "other_header: ID")])
+
+
+def test_a_query_keeps_its_exports_and_resumes_from_them(spark, run, sample_dir, output):
+    run("query", "--name", "write_layers", "--data", sample_dir)
+    assert part_files(f"{versions.current_folder(spark, f'{output}/exports/write_layers')}/map/features")
+    results = [run("query", "--name", "stream_layer_legend", "--data", sample_dir) for _ in range(2)]
+    assert_same_rows(*(spark.read.parquet(f"{published}/result") for published in results))
+    assert versions.newest(spark, f"{output}/exports/stream_layer_legend/table").number == 3
+
+
 def test_align(run, folder):
     published = run("align", "--ids", f"{folder}/input/id.xlsx", "--snapshots", f"{folder}/model/sample")
     full = [("2024-02-23_sample.csv", site, date, *map(str, rest)) for date, site, *rest in READINGS]

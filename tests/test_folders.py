@@ -11,11 +11,12 @@ from siteatlas.jobs.folder_reports import report_folders
 from siteatlas.plans import files as queries
 from siteatlas.sources.tables import read_table, read_tables
 from siteatlas.storage.versions import current_folder
-from tests.brute_force import grouped, mean, number, parse_csv
+from tests.brute_force import grouped, mean, number, parse_csv, parse_workbook
 from tests.building import READING_HEADER, RELATION_HEADER, json_documents, json_lines, part_files, stored_rows
 from tests.comparing import assert_same_rows
 
 READING_NAMES = READING_HEADER.split(",")
+READERS = {"bigint": int, "double": float, "string": str}
 SNAPSHOTS = r"sample/(?!\.)[^/]*_sample\.csv"
 
 
@@ -54,6 +55,16 @@ def all_numbers(texts):
     return all(text is None or number(text) is not None for text in texts)
 
 
+def has_sound_numbers(relations):
+    return all_numbers(record[index] for record in relations for index in (2, 3, 6, 7, 9))
+
+
+def inferred(cells):
+    if cells and all(cell and re.fullmatch(" *[+-]?[0-9]+ *", cell) for cell in cells):
+        return "bigint"
+    return "double" if cells and all_numbers(filter(None, cells)) else "string"
+
+
 def test_audit(spark, data_dir):
     expected = []
     for path, content in stored_rows(data_dir, "csv_files"):
@@ -84,16 +95,11 @@ def test_relation_files(spark, data_dir):
 
 
 def test_inferred_schemas(spark, data_dir):
-    def kind(cells):
-        if cells and all(cell and re.fullmatch(" *[+-]?[0-9]+ *", cell) for cell in cells):
-            return "bigint"
-        return "double" if cells and all_numbers(filter(None, cells)) else "string"
-
     expected = []
     for path, header, records in sound_files(data_dir, r"id_id_relation\.csv"):
         for index, name in enumerate(number_repeats(header)):
             cells = [record[index] for record in records]
-            expected.append((path, index + 1, name, kind(cells), sum(not cell for cell in cells)))
+            expected.append((path, index + 1, name, inferred(cells), sum(not cell for cell in cells)))
     assert_same_rows(queries.read_csv_inferred(spark, data_dir), expected)
 
 
@@ -136,7 +142,7 @@ def test_relation_maps(spark, data_dir):
 
     expected = []
     for path, records in with_header(data_dir, r"id_id_relation\.csv", RELATION_HEADER).items():
-        if not all_numbers(record[index] for record in records for index in (2, 3, 6, 7, 9)):
+        if not has_sound_numbers(records):
             continue
         types = dict.fromkeys(record[8] for record in records if record[8] is not None)
         colors = {name: PALETTE[index % 10] for index, name in enumerate(types)}
@@ -150,6 +156,65 @@ def test_relation_maps(spark, data_dir):
     assert_same_rows(queries.relation_map_from_files(spark, data_dir), expected)
 
 
+def test_report_columns(spark, data_dir):
+    sites = {path: (header, records) for path, header, records in sound_files(data_dir, r"info\.csv")}
+    sheets = {folder_of(path): parse_workbook(content) for path, content in stored_rows(data_dir, "workbook_files") if path.endswith("/input/id.xlsx")}
+    reports, expected = grouped((row.folder, row) for row in queries.entity_report_from_files(spark, data_dir).collect()), []
+    for folder, rows in reports.items():
+        sheet, (header, records) = sheets[folder], sites[f"{folder}/model/info.csv"]
+        key = header.index("ID")
+        kept, names = [place for place, name in enumerate(header) if name and place != key], []
+        for name in [*sheet[6].values(), *(header[place] for place in kept), "VALUE1", "VALUE2"]:
+            while name in names:
+                name += "_right"
+            names.append(name)
+        for record_no, row in enumerate(sorted(rows), 1):
+            first = next((record for record in records if row.site_id is not None and record[key] == row.site_id), None)
+            texts = [*map(sheet[row.sheet_row].get, sheet[6]), *(first and first[place] for place in kept)]
+            cells = [*((text, None) for text in texts), (None, row.value1), (None, row.value2)]
+            expected += [(folder, record_no, place, name, *cell) for place, (name, cell) in enumerate(zip(names, cells), 1)]
+    assert_same_rows(queries.export_report_columns(spark, data_dir), expected)
+
+
+def test_relation_properties(spark, data_dir):
+    expected = []
+    for path, header, records in sound_files(data_dir, r"id_id_relation\.csv"):
+        if header[:10] != RELATION_HEADER.split(",") or not has_sound_numbers(records):
+            continue
+        for place, name in enumerate(number_repeats(header)):
+            cells = [record[place] or None for record in records]
+            kind = inferred(cells)
+            for feature_id, (record, cell) in enumerate(zip(records, cells)):
+                values = [cell and read(cell) if kind == wanted else None for wanted, read in READERS.items()]
+                shapes = ["Point"] * (place < 4) + ["LineString"] * (record[8] is not None)
+                expected += [(folder_of(path), shape, str(feature_id), name, *values) for shape in shapes]
+    assert_same_rows(queries.export_relation_properties(spark, data_dir), expected)
+
+
+def test_whole_working_folders(spark, data_dir):
+    sheets = {path: parse_workbook(content) for path, content in stored_rows(data_dir, "workbook_files")}
+    sites, readings = by_name(data_dir, r"info\.csv", ["ID", "LAT", "LONG"]), by_name(data_dir, r"sample\.csv", ["ID", "VALUE1", "VALUE2"])
+    relations, snapshots = with_header(data_dir, r"id_id_relation\.csv", RELATION_HEADER), with_header(data_dir, SNAPSHOTS, READING_HEADER)
+    usable = {*sites, *snapshots, *(path for path, sheet in sheets.items() if "ID" in sheet[6].values())}
+    usable |= {path for path, records in readings.items() if all(all_numbers(record[1:]) for record in records)}
+    usable |= {path for path, records in relations.items() if has_sound_numbers(records)}
+
+    listed, expected = listed_rows(spark, data_dir), []
+    for folder, paths in grouped((folder_of(path), path) for path in [*sheets, *dict(stored_rows(data_dir, "csv_files"))]).items():
+        dated = [path for path in paths if re.fullmatch(f"[^/]+/model/{SNAPSHOTS}", path)]
+        required = [f"{folder}/{name}" for name in ("input/id.xlsx", "model/sample.csv", "model/info.csv", "model/id_id_relation.csv")]
+        if n_bad := len({*required, *dated} - usable):
+            expected.append((folder, n_bad, *[None] * 6))
+            continue
+        ids, links = [row.site_id for row in listed[folder]], relations[required[3]]
+        firsts = {site: (number(lat), number(lon)) for site, lat, lon in reversed(sites[required[2]]) if site is not None}
+        spots = [firsts[site] for site in ids if None not in firsts.get(site, [None])]
+        matches = (sum(site is not None and record[1] == site for record in snapshots[path]) for path in dated for site in set(ids))
+        n_layers, centre = len({link[8] for link in links} - {None}) + 2, (mean(spot[axis] for spot in spots) for axis in (0, 1))
+        expected.append((folder, 0, len(ids), sum(max(1, count) for count in matches), len(links), n_layers, *centre))
+    assert_same_rows(queries.run_working_folders(spark, data_dir), expected)
+
+
 def subfolders(folder):
     return {unquote(path.name.partition("=")[2]): path for path in Path(folder).glob("folder=*")}
 

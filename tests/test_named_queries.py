@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from siteatlas.operators import ranking
 from siteatlas.plans.catalog import named_queries, sql_statement
@@ -15,14 +16,24 @@ CASES += [(name, "empty_dir") for name in QUERIES]
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def assert_scalable(rows):
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
+def checked_writer(rows):
+    """Most of a job's work lies behind the tables that it writes, not behind the one that it returns."""
+    assert_scalable(rows)
+    return DataFrameWriter(rows)
+
+
 def check(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
     if name in STATED:
         assert_matches_sql(result, sql_statement(QUERIES[name]), data_dir)
     else:
         assert result.collect() == []
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    assert_scalable(result)
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +43,7 @@ def checks(spark, request):
     folders = {folder: request.getfixturevalue(folder) for _, folder in selected}
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
         patch.setattr(ranking, "MIN_ROWS_PER_RANGE", 10)
+        patch.setattr(type(spark.range(0)), "write", property(checked_writer))
         yield {(name, folder): pool.submit(check, spark, name, folders[folder]) for name, folder in selected}
         pool.shutdown(cancel_futures=True)
 
