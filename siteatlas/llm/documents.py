@@ -60,6 +60,16 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def single_spaced(text: Column | str) -> Column:
+    """The words of a text with one space between them. A lone space is left unmatched, which saves most of the work."""
+    return F.trim(F.regexp_replace(text, rf"{SPACE}(?:(?<! )|{SPACE}){SPACE}*+", " "))
+
+
+def digest(text: Column | str) -> Column:
+    """128 bits that stand for a text in a comparison."""
+    return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
+
+
 def word_count(text: Column | str) -> Column:
     """The number of words in a text."""
     return F.size(words(text)).cast("long")

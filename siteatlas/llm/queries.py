@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteatlas.llm.decontamination import find_leaks
-from siteatlas.llm.documents import words
+from siteatlas.llm.documents import single_spaced
 from siteatlas.llm.language import identify_languages, train_language_model
 from siteatlas.llm.mixing import plan_mix
 from siteatlas.llm.near_duplicates import find_near_duplicates
@@ -61,9 +61,10 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses as repeats of earlier ones, with a digest of the words that it keeps."""
-    digest = F.sha2(F.array_join(words("kept_text"), " "), 256).alias("kept_sha256")
+    digest = F.sha2(single_spaced("kept_text"), 256).alias("kept_sha256")
     n_repeats = F.size("repeats").cast("long").alias("n_repeats")
-    return remove_repeats(read_corpus_table(spark, data_dir)).select("doc_id", "n_words", "n_removed", digest, n_repeats)
+    cleaned = remove_repeats(read_corpus_table(spark, data_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", digest, n_repeats)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +94,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of exact and near copies, named by its lowest id."""
-    return find_near_duplicates(read_corpus_table(spark, data_dir)).select("doc_id", "class_id", "class_size", "is_duplicate")
+    classed = find_near_duplicates(read_corpus_table(spark, data_dir))
+    return classed.select("doc_id", "class_id", "class_size", "is_duplicate")
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

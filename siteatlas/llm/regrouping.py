@@ -1,22 +1,22 @@
 """Bringing together the word positions of a corpus that belong to one group, without a Spark row per word.
 
 An *item* is a position in a document, with whatever is needed to examine it. Items travel through the shuffle in
-compressed Arrow packets, one per group and chunk of input. With very many groups those packets would be nearly
-empty, so items then go in several hops, each of which narrows their range of groups by at most `FAN_OUT`.
+compressed Arrow packets, one per group and chunk of input, and the positions that are found travel back to their
+documents in the same way. With very many groups those packets would be nearly empty, so each journey then takes
+several hops, every one of which narrows the range of groups by at most `FAN_OUT`.
 
 Items are examined before every hop as well as in their group, like a combiner. What is found early needn't
-travel, so a group stays small even if a third of the corpus is one passage.
+travel on, so a group stays small even if a third of the corpus is one passage.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from siteatlas.llm.batches import opens_run
 from siteatlas.session import shuffle_partitions
@@ -28,18 +28,8 @@ Produce = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Table]]
 # Marks the items that are found, and those that other items may still need to meet.
 Examine = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 
-# A row is a packet of items on its way to a slot, or some found positions of a document.
-_ROWS = "slot int, origin long, packet binary, doc long, content long, positions array<int>"
-_ARROW_ROWS = pa.schema(
-    {
-        "slot": pa.int32(),
-        "origin": pa.int64(),
-        "packet": pa.binary(),
-        "doc": pa.int64(),
-        "content": pa.int64(),
-        "positions": pa.list_(pa.int32()),
-    }
-)
+RUN = ("doc", "content", "start", "end")
+_PACKETS = "slot int, origin long, is_found boolean, packet binary"
 
 
 def group_count(rows: DataFrame, n_items: int, group_size: int) -> int:
@@ -49,85 +39,104 @@ def group_count(rows: DataFrame, n_items: int, group_size: int) -> int:
 
 
 def find_in_groups(rows: DataFrame, produce: Produce, examine: Examine, n_groups: int) -> DataFrame:
-    """The sorted `positions` that `examine` finds in each (`doc`, `content`).
+    """The positions that `examine` finds in each (`doc`, `content`), as maximal runs from `start` to before `end`.
 
     The rows must come in the same order when a task is retried, since their chunks decide which items travel.
     """
     widths = [1]
     while widths[0] * FAN_OUT < n_groups:
         widths.insert(0, widths[0] * FAN_OUT)
+    outward = [_Hop(examine, n_groups, width, n_groups) for width in widths]
+    first, *later = outward + [_Hop(examine, n_groups, None, width) for width in widths]
 
-    def first_hop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partition = TaskContext.get().partitionId()
+    def set_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, items in enumerate(produce(batches)):
-            yield from _examine_and_send(items, examine, partition * (2**31 - 1) + number, widths[0], n_groups)
-
-    moving = rows.mapInArrow(first_hop, _ROWS)
-    for width in [*widths[1:], None]:
-        arrived = moving.repartitionById(shuffle_partitions(rows.sparkSession), "slot")
-        hop = partial(_later_hop, examine=examine, width=width, n_groups=n_groups)
-        moving = arrived.sortWithinPartitions("slot", "origin").mapInArrow(hop, _ROWS)
-    positions = F.sort_array(F.array_distinct(F.flatten(F.collect_set("positions"))))
-    return moving.groupBy("doc", "content").agg(positions.alias("positions"))
-
-
-def _later_hop(
-    batches: Iterator[pa.RecordBatch], examine: Examine, width: int | None, n_groups: int
-) -> Iterator[pa.RecordBatch]:
-    for slot, parts in groupby(_by_slot(batches), key=lambda part: part["slot"][0].as_py()):
-        tables = []
-        for part in parts:
-            if part["packet"].null_count:
-                yield part.filter(part["packet"].is_null()).cast(_ARROW_ROWS)
-            tables += [_unpacked(packet.as_buffer()) for packet in part["packet"].drop_null()]
-        if tables:
-            yield from _examine_and_send(pa.concat_tables(tables).combine_chunks(), examine, slot, width, n_groups)
-
-
-def _by_slot(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        cuts = [*np.flatnonzero(opens_run(batch["slot"].to_numpy())), len(batch)]
-        yield from (batch[start:end] for start, end in zip(cuts, cuts[1:]))
-
-
-def _examine_and_send(
-    items: pa.Table, examine: Examine, origin: int, width: int | None, n_groups: int
-) -> Iterator[pa.RecordBatch]:
-    """A range of `width` groups has as many slots, which share its items by their origin. None ends the journey."""
-    if not len(items):
-        return
-    found, needed = examine(items)
-    if found.any():
-        yield _found_rows(items.select(["doc", "content", "position"]).filter(found), n_groups)
-    if width and needed.any():
-        rows = np.flatnonzero(needed)
-        ranges = items["group"].to_numpy()[rows] // width
+            yield from first.send(TaskContext.get().partitionId() * (2**31 - 1) + number, [items], [])
+
+    def shuffled(packets: DataFrame) -> DataFrame:
+        dealt = packets.repartitionById(shuffle_partitions(rows.sparkSession), "slot")
+        return dealt.sortWithinPartitions("slot", "origin")
+
+    packets = rows.mapInArrow(set_out, _PACKETS)
+    for hop in later:
+        packets = shuffled(packets).mapInArrow(hop.relay, _PACKETS)
+    return shuffled(packets).mapInArrow(_arrive, "doc long, content long, start int, end int")
+
+
+@dataclass(frozen=True)
+class _Hop:
+    """Sends items and found runs to ranges of so many groups. Items that have no width have reached their own."""
+
+    examine: Examine
+    n_groups: int
+    item_width: int | None
+    found_width: int
+
+    def relay(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slot, items, found in _slots(batches):
+            yield from self.send(slot, items, found)
+
+    def send(self, origin: int, item_parts: list[pa.Table], found: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+        if any(map(len, item_parts)):
+            items = pa.concat_tables(item_parts).combine_chunks()
+            is_found, is_needed = self.examine(items)
+            doc, content, position = (items[name].to_numpy()[is_found] for name in ("doc", "content", "position"))
+            found = [*found, _joined_runs(doc, content, position, position + 1)]
+            if self.item_width and is_needed.any():
+                yield self._packets(items, np.flatnonzero(is_needed), origin, self.item_width)
+        if any(map(len, found)):
+            runs = pa.concat_tables(part.select(RUN) for part in found).combine_chunks()
+            homes = (runs["doc"].to_numpy() ^ runs["content"].to_numpy()) % self.n_groups
+            yield self._packets(runs.append_column("group", [homes]), np.arange(len(runs)), origin, self.found_width)
+
+    def _packets(self, table: pa.Table, rows: np.ndarray, origin: int, width: int) -> pa.RecordBatch:
+        """A range of `width` groups has as many slots, which share its packets by their origin."""
+        ranges = table["group"].to_numpy()[rows] // width
         order = np.argsort((ranges - ranges.min()).astype(np.uint16), kind="stable")
-        items, ranges = items.take(rows[order]), ranges[order]
-        cuts = [*np.flatnonzero(opens_run(ranges)), len(items)]
+        table, ranges = table.take(rows[order]), ranges[order]
+        cuts = [*np.flatnonzero(opens_run(ranges)), len(table)]
         firsts = ranges[cuts[:-1]].astype(np.int64) * width
-        packets = [_packed(items[start:end]) for start, end in zip(cuts, cuts[1:])]
-        yield _rows(firsts + origin % np.minimum(width, n_groups - firsts), origin=[origin] * len(firsts), packet=packets)
-
-
-def _found_rows(found: pa.Table, n_groups: int) -> pa.RecordBatch:
-    doc, content, position = (values.to_numpy() for values in found.columns)
-    firsts = np.flatnonzero(opens_run(doc) | opens_run(content))
-    positions = pa.ListArray.from_arrays(np.append(firsts, len(doc)), position)
-    slots = (doc[firsts] ^ content[firsts]) % n_groups
-    return _rows(slots, doc=doc[firsts], content=content[firsts], positions=positions)
-
-
-def _rows(slots: np.ndarray, **values) -> pa.RecordBatch:
-    values["slot"] = slots.astype(np.int32)
-    columns = [values.get(field.name, pa.nulls(len(slots), field.type)) for field in _ARROW_ROWS]
-    return pa.record_batch(columns, schema=_ARROW_ROWS)
-
-
-def _packed(items: pa.Table) -> bytes:
+        return pa.record_batch(
+            {
+                "slot": (firsts + origin % np.minimum(width, self.n_groups - firsts)).astype(np.int32),
+                "origin": np.full(len(firsts), origin),
+                "is_found": np.full(len(firsts), "position" not in table.column_names),
+                "packet": [_packed(table[start:end]) for start, end in zip(cuts, cuts[1:])],
+            }
+        )
+
+
+def _arrive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, _, found in _slots(batches):
+        doc, content, start, end = (values.to_numpy() for values in pa.concat_tables(found).select(RUN).columns)
+        order = np.lexsort((start, content, doc))
+        yield from _joined_runs(doc[order], content[order], start[order], end[order]).to_batches()
+
+
+def _joined_runs(doc: np.ndarray, content: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Table:
+    """Join each run to those just before it that it touches, as long as they ascend within one document."""
+    breaks = opens_run(doc) | opens_run(content) | (np.diff(start, prepend=0) < 0)
+    shift = np.cumsum(breaks) << 32
+    reach = np.maximum.accumulate(end + shift) - shift
+    firsts = np.flatnonzero(breaks | (start > np.roll(reach, 1)))
+    return pa.table([doc[firsts], content[firsts], start[firsts], np.maximum.reduceat(end, firsts)], list(RUN))
+
+
+def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[pa.Table], list[pa.Table]]]:
+    """Each slot with the items and the found runs that have come to it."""
+    by_batch = (zip(batch["slot"].to_pylist(), batch["is_found"].to_pylist(), batch["packet"]) for batch in batches)
+    rows = (row for of_batch in by_batch for row in of_batch)
+    for slot, packets in groupby(rows, key=lambda row: row[0]):
+        items, found = [], []
+        for _, is_found, packet in packets:
+            (found if is_found else items).append(_unpacked(packet.as_buffer()))
+        yield slot, items, found
+
+
+def _packed(table: pa.Table) -> bytes:
     sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, items.schema, options=options) as writer:
-        writer.write_table(items)
+    with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
+        writer.write_table(table)
     return sink.getvalue().to_pybytes()
 
 

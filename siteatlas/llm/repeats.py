@@ -10,112 +10,153 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siteatlas.llm.batches import chunks, opens_run, split_words, window_hashes
-from siteatlas.llm.documents import SPACE, WORD, materialize_and_free, result_form, words, working_form
+from siteatlas.llm.batches import (
+    chunk_slices,
+    chunks,
+    offsets_of,
+    opens_run,
+    owners,
+    ranges,
+    split_words,
+    window_hashes,
+)
+from siteatlas.llm.documents import materialize_and_free, result_form, working_form
 from siteatlas.llm.regrouping import find_in_groups, group_count
 from siteatlas.llm.suffix_trees import later_leaves
-from siteatlas.operators.frames import derive
 from siteatlas.operators.joins import lookup
 
-# A fingerprint takes about an eighth of the memory of a suffix with its words.
-FINGERPRINTS_PER_SUFFIX = 8
+# A fingerprint takes far less memory than a suffix with its words.
+FINGERPRINTS_PER_SUFFIX = 6
 TYPICAL_WORD_BYTES = 6
-FINGERPRINT_CHUNK_BYTES = 1 << 22
+FINGERPRINT_CHUNK_BYTES = 5 << 19
 MAX_STRETCH_SUFFIXES = 8192
 
 _DOCUMENT = ["doc", "content"]
+_RESULTS = {
+    "n_words": "long",
+    "n_removed": "long",
+    "repeats": "array<struct<start: long, end: long>>",
+    "kept_text": "string",
+}
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 13, group_size: int = 250_000) -> DataFrame:
     """Remove every word within `min_words` consecutive ones that a document with a lower `doc_id` has too.
 
     Adds `n_words`, `n_removed`, `repeats` (the maximal removed runs, as word numbers `start` and `end`, end
-    exclusive) and `kept_text`, in which every kept word has the white space that followed it. Words compare
-    exactly, and against the input, not against what is left of it. `group_size` suffixes are in memory at a time.
+    exclusive) and `kept_text`, which lacks those words and the white space after them. Words compare exactly,
+    and against the input, not against what is left of it. `group_size` suffixes are in memory at a time.
 
     A passage that only recurs within its first document stays, and so does one that only rows with the same id
     share. A null id comes after all others. Null, empty and shorter texts lose nothing.
     """
-    work = working_form(docs).withColumns({"doc": F.coalesce("doc_id", F.lit(2**63 - 1)), "content": F.xxhash64("text")})
+    identity = {"doc": F.coalesce("doc_id", F.lit(2**63 - 1)), "content": F.xxhash64("text")}
+    work = working_form(docs).withColumns(identity)
     texts = work.select(*_DOCUMENT, "text")
-    candidates = materialize_and_free(_possible_repeats(texts, min_words, group_size * FINGERPRINTS_PER_SUFFIX))
+    candidates = _runs_per_document(_possible_repeats(texts, min_words, group_size * FINGERPRINTS_PER_SUFFIX))
     stretches = materialize_and_free(_stretches(lookup(texts, candidates, _DOCUMENT, "inner"), min_words))
-    # Windows that overlap or touch are parts of one repeat.
-    joined = _runs("positions", min_words, lambda before, after: after > before + min_words)
-    repeats = later_leaves(stretches, min_words, group_size).select(*_DOCUMENT, joined.alias("repeats"))
-
-    marked = lookup(work, materialize_and_free(repeats), _DOCUMENT)
-    spaced_words = F.regexp_extract_all("text", F.lit(f"{WORD}{SPACE}*"), 0)
-    split = derive(marked, spaced_words=spaced_words, repeats=F.coalesce("repeats", F.array()))
-    n_removed = F.aggregate("repeats", F.lit(0), lambda total, run: total + run["end"] - run["start"])
-    return result_form(
-        split,
-        docs,
-        n_words=F.size("spaced_words").cast("long"),
-        n_removed=n_removed.cast("long"),
-        repeats=F.col("repeats"),
-        kept_text=_outside(F.col("spaced_words"), F.col("repeats")),
-    )
+    repeats = _runs_per_document(later_leaves(stretches, min_words, group_size))
+
+    def without_runs(texts: pa.Array, runs: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_cut(texts[part], runs[part], min_words) for part in chunk_slices(texts)])
+
+    cut = F.arrow_udf(without_runs, ", ".join(map(" ".join, _RESULTS.items())))
+    done = lookup(work, repeats, _DOCUMENT).withColumn("cut", cut("text", "runs"))
+    return result_form(done, docs, **{name: F.col("cut")[name] for name in _RESULTS})
+
+
+def _runs_per_document(runs: DataFrame) -> DataFrame:
+    return materialize_and_free(runs.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("runs")))
 
 
 def _possible_repeats(texts: DataFrame, width: int, group_size: int) -> DataFrame:
-    """Each document's `runs` of words in which every window has the fingerprint of some other window."""
+    """The runs of positions whose window of words has the fingerprint of some other window."""
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_groups = group_count(texts, n_bytes // TYPICAL_WORD_BYTES, group_size)
 
     def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for chunk in chunks(batches, FINGERPRINT_CHUNK_BYTES):
-            split = split_words(chunk["text"])
-            row, starts = split.windows(width)
-            hashes = window_hashes(split.hashes(), width)[starts]
+            words = split_words(chunk["text"])
+            row, starts = words.windows(width)
+            hashes = window_hashes(words.hashes(), width)[starts]
             yield pa.table(
                 {
                     "group": ((hashes >> np.uint64(32)) * np.uint64(n_groups) >> np.uint64(32)).astype(np.int32),
                     "doc": chunk["doc"].take(row),
                     "content": chunk["content"].take(row),
-                    "position": (starts - split.offsets[row]).astype(np.int32),
+                    "position": (starts - words.offsets[row]).astype(np.int32),
                     "fingerprint": hashes.astype(np.uint32),
                 }
             )
 
-    found = find_in_groups(texts.sortWithinPartitions(*_DOCUMENT), fingerprints, _shared_fingerprints, n_groups)
-    runs = _runs("positions", width, lambda before, after: (after > before + 1) | (after % MAX_STRETCH_SUFFIXES == 0))
-    return found.select(*_DOCUMENT, runs.alias("runs"))
+    return find_in_groups(texts.sortWithinPartitions(*_DOCUMENT), fingerprints, _shared_fingerprints, n_groups)
 
 
 def _shared_fingerprints(items: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """All items that have a twin are found. One of them is enough to meet the items from elsewhere."""
     keys = items["group"].to_numpy().astype(np.int64) << 32 | items["fingerprint"].to_numpy()
     ordered = np.sort(keys)
-    shared = pc.is_in(keys, pa.array(ordered[~opens_run(ordered)])).to_numpy(zero_copy_only=False)
-    needed = ~shared
-    needed[np.flatnonzero(shared)[np.unique(keys[shared], return_index=True)[1]]] = True
-    return shared, needed
-
-
-def _runs(starts: str, width: int, apart) -> Column:
-    """The words (`start`, `end`) that sorted windows cover, cut between the starts for which `apart` holds."""
-
-    def is_cut(index: Column) -> Column:
-        return F.coalesce(apart(F.get(starts, index - 1), F.get(starts, index)), F.lit(True))
-
-    firsts, lasts = F.filter(starts, lambda _, i: is_cut(i)), F.filter(starts, lambda _, i: is_cut(i + 1))
-    return F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("start"), (last + width).alias("end")))
+    twins = ordered[~opens_run(ordered)]
+    twin = pc.index_in(keys, pa.array(twins)).fill_null(-1).to_numpy()
+    shared = np.flatnonzero(twin >= 0)
+    first = np.full(len(twins), len(keys))
+    np.minimum.at(first, twin[shared], shared)
+    is_needed = twin < 0
+    is_needed[first[twin[shared]]] = True
+    return twin >= 0, is_needed
 
 
 def _stretches(candidates: DataFrame, width: int) -> DataFrame:
-    def stretch(run: Column) -> Column:
-        n_words = run["end"] - run["start"]
-        text = F.array_join(F.transform(F.sequence(run["start"], run["end"] - 1), lambda i: F.col("words")[i]), " ")
-        return F.struct(run["start"].alias("position"), (n_words - width + 1).alias("n_suffixes"), text.alias("text"))
-
-    return derive(candidates, words=words("text")).select(*_DOCUMENT, F.inline(F.transform("runs", stretch)))
-
+    """The `text` of the windows in each run of positions. A long run is cut, so that it can go to several tasks."""
+
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            words, (row, start, end) = split_words(chunk["text"]), _flattened(chunk["runs"])
+            n_parts = -((start - end) // MAX_STRETCH_SUFFIXES)
+            run = owners(n_parts)
+            row, start = row[run], start[run] + ranges(0, n_parts) * MAX_STRETCH_SUFFIXES
+            end = np.minimum(end[run], start + MAX_STRETCH_SUFFIXES)
+            bounds = zip(words.starts[words.offsets[row] + start], words.ends[words.offsets[row] + end + width - 2])
+            yield pa.record_batch(
+                {
+                    "doc": chunk["doc"].take(row),
+                    "content": chunk["content"].take(row),
+                    "start": start.astype(np.int32),
+                    "end": end.astype(np.int32),
+                    "text": pa.array([words.data[first:last].tobytes() for first, last in bounds], pa.string()),
+                }
+            )
 
-def _outside(parts: Column, runs: Column) -> Column:
-    starts, ends = F.array_prepend(runs["end"], 0), F.array_append(runs["start"], F.size(parts))
-    gaps = F.zip_with(starts, ends, lambda start, end: F.array_join(F.slice(parts, start + 1, end - start), ""))
-    return F.array_join(gaps, "")
+    return candidates.mapInArrow(cut_out, "doc long, content long, start int, end int, text string")
+
+
+def _cut(texts: pa.Array, runs: pa.Array, width: int) -> pa.Array:
+    """The results for some texts. Windows that overlap or touch are parts of one repeat."""
+    words, (row, start, end) = split_words(texts), _flattened(runs)
+    is_removed = np.zeros(len(words.starts), bool)
+    is_removed[ranges(words.offsets[row] + start, end - start + width - 1)] = True
+    removed = np.flatnonzero(is_removed)
+    row = np.searchsorted(words.offsets, removed, "right") - 1
+    opens = opens_run(row) | opens_run(removed - np.arange(len(removed)))
+    n_removed = np.bincount(row, minlength=len(texts))
+    row, first, last = row[opens], removed[opens], removed[np.roll(opens, -1)]
+    repeats = pa.StructArray.from_arrays([first - words.offsets[row], last + 1 - words.offsets[row]], ["start", "end"])
+
+    # What is kept lies between the ends of the texts and of the repeats, which alternate once they are sorted.
+    text_starts, text_ends = words.text_bounds()
+    resumes = np.minimum(np.append(words.starts, len(words.data))[last + 1], text_ends[row])
+    bounds = np.sort(np.concatenate([text_starts, words.starts[first], resumes, text_ends]))
+    pieces = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(words.data))
+    n_repeats = np.bincount(row, minlength=len(texts))
+    kept = pc.binary_join(pa.ListArray.from_arrays(offsets_of(n_repeats + 1), pieces[::2].cast(pa.string())), "")
+    results = [words.counts(), n_removed, pa.ListArray.from_arrays(offsets_of(n_repeats), repeats), kept]
+    return pa.StructArray.from_arrays(results, list(_RESULTS))
+
+
+def _flattened(runs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, start and end of every run."""
+    start, end = (values.to_numpy() for values in runs.flatten().flatten())
+    return owners(pc.list_value_length(runs).fill_null(0).to_numpy()), start, end

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteatlas.llm.batches import chunks, codes_of, mix, split_words
-from siteatlas.llm.regrouping import find_in_groups, group_count
+from siteatlas.llm.documents import digest, materialize_and_free
+from siteatlas.llm.regrouping import RUN, find_in_groups, group_count
+from siteatlas.operators.joins import hot_keys, lookup
 from siteatlas.storage.scratch import materialize
 
 # A prefix is lengthened if it would fill this share of a group.
@@ -42,12 +44,23 @@ class Prefixes(NamedTuple):
 
 
 def later_leaves(stretches: DataFrame, depth: int, group_size: int) -> DataFrame:
-    """The `positions` in each (`doc`, `content`) whose leaf shares a node `depth` words deep with a lower `doc`.
+    """The runs of positions in each (`doc`, `content`) whose leaf shares a node `depth` words deep with a lower `doc`.
 
-    `stretches` is a stored table of `text` with single spaces, which starts at the word `position` of its
-    document. Its `n_suffixes` suffixes that have `depth` words are the leaves.
+    `stretches` is a stored table of runs, from `start` to before `end`, whose suffixes are the leaves. Its `text`
+    goes on for `depth` words from the last of them. Stretches with the same text have the same paths in the tree,
+    so only those of the lowest document are put in, and the others are later leaves as they are.
     """
-    n_suffixes = stretches.agg(F.sum("n_suffixes")).first()[0] or 0
+    named = stretches.withColumn("digest", digest("text"))
+    spans = named.groupBy("digest").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
+    compared = lookup(named, materialize(spans.where("first_doc < last_doc")), "digest", hot=hot_keys(named, "digest"))
+    kept = F.when(F.col("doc") <= F.coalesce("first_doc", "doc"), F.col("text"))
+    thinned = materialize_and_free(compared.select(*RUN, kept.alias("text")))
+    later = _later_leaves(thinned.where("text IS NOT NULL"), depth, group_size)
+    return later.union(thinned.where("text IS NULL").select(*RUN))
+
+
+def _later_leaves(stretches: DataFrame, depth: int, group_size: int) -> DataFrame:
+    n_suffixes = stretches.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
     n_groups = group_count(stretches, n_suffixes, group_size)
     planned = plan_prefixes(stretches, depth, n_suffixes / n_groups * MAX_PREFIX_SHARE)
     shared = stretches.sparkSession.sparkContext.broadcast(tuple(planned))
@@ -56,14 +69,14 @@ def later_leaves(stretches: DataFrame, depth: int, group_size: int) -> DataFrame
         for chunk in chunks(batches, SUFFIX_CHUNK_BYTES):
             words = split_words(chunk["text"])
             row, starts = words.windows(depth)
-            path = pc.split_pattern(chunk["text"], " ").flatten().take((starts[:, None] + np.arange(depth)).ravel())
+            path = pc.ascii_split_whitespace(chunk["text"]).flatten().take((starts[:, None] + np.arange(depth)).ravel())
             prefixes = Prefixes(*shared.value).of_suffixes(words.hashes(), starts, depth)
             yield pa.table(
                 {
                     "group": (prefixes % np.uint64(n_groups)).astype(np.int32),
                     "doc": chunk["doc"].take(row),
                     "content": chunk["content"].take(row),
-                    "position": (chunk["position"].to_numpy()[row] + starts - words.offsets[row]).astype(np.int32),
+                    "position": (chunk["start"].to_numpy()[row] + starts - words.offsets[row]).astype(np.int32),
                     "path": pc.binary_join(pa.ListArray.from_arrays(np.arange(len(row) + 1) * depth, path), " "),
                 }
             )
