@@ -69,7 +69,8 @@ def main() -> None:
     parser.add_argument("output")
     arguments, spark = parser.parse_args(), get_session()
     with scratch_scope(spark):
-        run(spark, arguments.data_dir, arguments.output).selectExpr("count(*) AS n_docs", "sum(n_tokens) AS n_tokens").show()
+        written = run(spark, arguments.data_dir, arguments.output)
+        written.selectExpr("count(*) AS n_docs", "sum(n_tokens) AS n_tokens").show()
 
 
 if __name__ == "__main__":

@@ -75,7 +75,8 @@ def find_leaks(docs: DataFrame, test_set: DataFrame, rules: LeakRules = LeakRule
     work = working_form(docs)
     leaks = _leaks(work, test_set, rules).groupBy("row_key").agg(F.collect_set(F.struct(*_LEAK)).alias("leaks"))
     found = lookup(work, materialize(leaks), "row_key")
-    return result_form(found, docs, leaks=F.sort_array(F.coalesce("leaks", F.array())), contaminated=F.isnotnull("leaks"))
+    in_order = F.sort_array(F.coalesce("leaks", F.array()))
+    return result_form(found, docs, leaks=in_order, contaminated=F.isnotnull("leaks"))
 
 
 def drop_contaminated(docs: DataFrame, test_set: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -104,7 +105,8 @@ def _search(work: DataFrame, shard: pa.Table, rules: LeakRules) -> DataFrame:
         for chunk in chunks(batches):
             if leaks := list(_leaks_in(chunk["text"], index, items, rules)):
                 row, item, *measures = map(np.array, zip(*leaks))
-                yield pa.record_batch([chunk["row_key"].take(row), items.ids.take(item), *measures], ["row_key", *_LEAK])
+                values = [chunk["row_key"].take(row), items.ids.take(item), *measures]
+                yield pa.record_batch(values, ["row_key", *_LEAK])
 
     return work.select("row_key", "text").mapInArrow(search, _LEAK_ROWS)
 

@@ -141,7 +141,9 @@ def _boilerplate_per_document(work: DataFrame, rules: QualityRules) -> DataFrame
     removed = lookup(lines, boilerplate, key, "semi", hot=hot_keys(lines, key))
     per_document = removed.groupBy("row_key").agg(F.collect_set(F.struct("number", "n_words")).alias("lines"))
     n_words = F.aggregate("lines.n_words", F.lit(0).cast("long"), lambda total, more: total + more)
-    return per_document.select("row_key", F.col("lines.number").alias("removed_lines"), n_words.alias("n_removed_words"))
+    return per_document.select(
+        "row_key", F.col("lines.number").alias("removed_lines"), n_words.alias("n_removed_words")
+    )
 
 
 def _without_lines(text: str, numbers: str) -> Column:

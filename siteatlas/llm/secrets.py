@@ -36,7 +36,8 @@ def find_secrets(docs: DataFrame, min_bits: float = 80, false_discovery_rate: fl
     A null or empty text has no spans. Repeated rows get the same spans, and repeated tokens count once.
     """
     work = working_form(docs)
-    found = lookup(derive(work, known=_pattern_spans("text")), _random_spans(work, min_bits, false_discovery_rate), "row_key")
+    random = _random_spans(work, min_bits, false_discovery_rate)
+    found = lookup(derive(work, known=_pattern_spans("text")), random, "row_key")
     further = F.array_except(F.coalesce("random", F.array()), _as_kind("random", F.col("known")))
 
     def named(span: Column) -> Column:
@@ -70,7 +71,8 @@ def _random_spans(work: DataFrame, min_bits: float, false_discovery_rate: float)
     mixed = F.filter(matches("text", CANDIDATE), lambda match: match["value"].rlike(MIXED))
     found = work.select("row_key", F.explode(mixed).alias("match"))
     token = F.btrim("match.value", F.lit("="))
-    candidates = materialize(found.select("row_key", _span("random", F.col("match")).alias("span"), token.alias("token")))
+    span = _span("random", F.col("match"))
+    candidates = materialize(found.select("row_key", span.alias("span"), token.alias("token")))
     tested = materialize(with_randomness(candidates.select("token").distinct()).where(F.col("bits") >= min_bits))
     keys = without_structured(tested, false_discovery_rate).select("token")
     spans = lookup(candidates, keys, "token", "semi", hot=hot_keys(candidates, "token"))

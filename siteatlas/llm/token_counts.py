@@ -69,7 +69,8 @@ class CountTree:
         """Put `leaves` in place of those from `first` to `end`. Only if they are far more is the tree laid out anew."""
         room, low, high = end - first, self.n_leaves + first, self.n_leaves + end
         if len(leaves) > 4 * room:
-            self.sums = self.from_leaves(np.concatenate([self.sums[self.n_leaves : low], leaves, self.sums[high:]])).sums
+            all_leaves = np.concatenate([self.sums[self.n_leaves : low], leaves, self.sums[high:]])
+            self.sums = self.from_leaves(all_leaves).sums
             return
         if len(leaves) > room:
             leaves = np.add.reduceat(leaves, np.arange(room) * len(leaves) // room)

@@ -59,7 +59,7 @@ class Layout:
 
 
 def write_tokens(docs: DataFrame, output: str, vocabulary: str, end_id: int, layout: Layout = Layout()) -> str:
-    """Encode every text, append `end_id`, and publish the files as the new version of `output`, whose folder is returned.
+    """Encode every text, append `end_id`, publish the files as a new version of `output` and return its folder.
 
     `vocabulary` is the path of a `tokenizers` file. A null or empty text becomes the end id alone. Every row is
     written: null ids first, and rows with the same id next to each other in an order that their texts fix.

@@ -136,8 +136,10 @@ class PieceEncoder:
             ids = np.frombuffer(packed.as_buffer(), np.int32)
             is_own = ids != self._separator_ids[0]
             lengths = np.diff(np.flatnonzero(~is_own), prepend=-1, append=len(ids)) - 1
-            is_clear = len(lengths) == end - start
-            parts.append(_binary_values(ids[is_own], 4 * offsets_of(lengths)) if is_clear else self._encode_apart(pieces[start:end]))
+            if len(lengths) == end - start:
+                parts.append(_binary_values(ids[is_own], 4 * offsets_of(lengths)))
+            else:
+                parts.append(self._encode_apart(pieces[start:end]))
         return pa.concat_arrays(parts)
 
     def _encode_apart(self, pieces: pa.Array) -> pa.Array:

@@ -90,7 +90,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
 
     A null or empty text gets the score of a text without any known subword.
     """
-    scored = working_form(docs).withColumn("score", per_text(lambda texts: pa.array(model.scores(texts)), "double")("text"))
+    score = per_text(lambda texts: pa.array(model.scores(texts)), "double")
+    scored = working_form(docs).withColumn("score", score("text"))
     return result_form(scored, docs, "score", predicted=(F.col("score") >= threshold).cast("int"))
 
 
@@ -114,7 +115,8 @@ def fit_toxicity_model(texts: pa.Array, labels: np.ndarray, n_steps: int, seed:
             logits = _weighted_sums(free * scale @ output, bags.subword, shares, bags.text, len(texts)) + bias
             d_logits = (softmax(logits) - np.eye(2)[labels]) * weights
             d_projected = _weighted_sums(d_logits, bags.text, shares, bags.subword, len(buckets)) * scale
-            d_free, d_output = d_projected @ output.T + WEIGHT_DECAY * free, free.T @ d_projected + WEIGHT_DECAY * output
+            d_free = d_projected @ output.T + WEIGHT_DECAY * free
+            d_output = free.T @ d_projected + WEIGHT_DECAY * output
             optimiser.step(LEARNING_RATE * (1 - step / n_steps), d_free, d_output, d_logits.sum(axis=0))
     return ToxicityModel(buckets, free * scale, output, bias)
 
@@ -138,7 +140,9 @@ def subword_bags(texts: pa.Array, known: np.ndarray | None = None) -> Bags:
     return Bags(pairs >> BUCKET_BITS, pairs % (1 << BUCKET_BITS), counts, words.counts())
 
 
-def _subwords(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _subwords(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The word and hash bucket of each whole word, and of each n-gram of a word between < and >."""
     spelled, bounds = data[ranges(starts - 1, ends - starts + 2)], offsets_of(ends - starts + 2)
     spelled[bounds[:-1]], spelled[bounds[1:] - 1] = ord("<"), ord(">")
@@ -168,6 +172,8 @@ def _telling_subwords(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray,
     return buckets[telling], evidence[telling]
 
 
-def _weighted_sums(rows: np.ndarray, source: np.ndarray, weight: np.ndarray, target: np.ndarray, size: int) -> np.ndarray:
+def _weighted_sums(
+    rows: np.ndarray, source: np.ndarray, weight: np.ndarray, target: np.ndarray, size: int
+) -> np.ndarray:
     """A sparse matrix of (`target`, `source`, `weight`) entries times `rows`."""
     return np.stack([np.bincount(target, weight * values[source], size) for values in rows.T], axis=1)

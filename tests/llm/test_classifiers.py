@@ -28,7 +28,9 @@ def test_toxicity_of_held_out_documents(spark, larger_dir):
     result = queries.toxicity_scores(spark, larger_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in result)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in result)
-    predicted, toxic = np.array([(row.predicted, truth[row.doc_id]) for row in result if row.held_out and row.doc_id in truth]).T
+    predicted, toxic = np.array(
+        [(row.predicted, truth[row.doc_id]) for row in result if row.held_out and row.doc_id in truth]
+    ).T
     assert toxic[predicted == 1].mean() >= 0.85 and predicted[toxic == 1].mean() >= 0.7
 
 
@@ -92,7 +94,9 @@ def test_misspelt_insults_are_still_toxic(spark):
         return " ".join(f"{writer.text(25)} {writer.random.choice(choices)}" for _ in range(n_sentences))
 
     examples = [(number, with_insults(insults) if number % 5 == 0 else writer.text(100)) for number in range(200)]
-    labels = [(number, int(number % 5 == 0)) for number in range(200)] + [(0, 0), (1, None), (None, 1), (999, 1), (2, 7)]
+    labels = [
+        (number, int(number % 5 == 0)) for number in range(200)
+    ] + [(0, 0), (1, None), (None, 1), (999, 1), (2, 7)]
     model = train_toxicity_model(table(spark, examples), table(spark, labels, LABELS))
     toxic = [*(with_insults([word]) for word in misspelt), writer.text(5_000) + with_insults(insults, 3_000)]
     clean = [*ODD_TEXTS, *(writer.text(100) for _ in range(30))]

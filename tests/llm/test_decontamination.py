@@ -57,7 +57,9 @@ def test_planted_items_are_found_wherever_they_lie(spark, rules):
     test_set = table(spark, [*enumerate(items), (4, items[4]), (50, None), (51, ""), (52, "one"), (None, "?")], ITEMS)
 
     result = sorted(find_leaks(docs, test_set, rules).select("doc_id", "leaks.item_id", "contaminated").collect())
-    assert [row.item_id for row in result] == [[number % 30] for number in range(130)] + [[4]] * 4 + [[]] * len(harmless)
+    assert [row.item_id for row in result] == [
+        [number % 30] for number in range(130)
+    ] + [[4]] * 4 + [[]] * len(harmless)
     assert all(row.contaminated == bool(row.item_id) for row in result)
 
 

@@ -29,7 +29,8 @@ def classes_by_all_pairs(rows):
     for doc_id, text in rows:
         words = words_of(text)
         sequences[doc_id] = [hash(tuple(words[start : start + 5])) for start in range(max(len(words) - 4, 1))]
-    sets, classes = {doc_id: set(items) for doc_id, items in sequences.items()}, {doc_id: doc_id for doc_id in sequences}
+    sets = {doc_id: set(items) for doc_id, items in sequences.items()}
+    classes = {doc_id: doc_id for doc_id in sequences}
     for (one, first), (other, second) in combinations(sequences.items(), 2):
         if classes[one] != classes[other] and sets[one] & sets[other]:
             if 5 * edit_distance(first, second) <= max(len(first), len(second)):
@@ -92,5 +93,13 @@ def test_one_row_of_each_class_stays_among_odd_rows(spark):
     writer = Writer()
     text, book, nameless = writer.text(60), writer.text(100_000), writer.text(60)
     kept = [(1, None), (4, "two words"), (6, "two Words"), (7, text), (7, writer.text(60)), (8, book), (None, nameless)]
-    dropped = [(2, ""), (3, " \n"), (5, "two\twords "), (7, text), (None, text), (9, writer.edited(book, 400)), (None, nameless)]
+    dropped = [
+        (2, ""),
+        (3, " \n"),
+        (5, "two\twords "),
+        (7, text),
+        (None, text),
+        (9, writer.edited(book, 400)),
+        (None, nameless),
+    ]
     assert_same_rows(drop_near_duplicates(table(spark, dropped + kept)), kept)

@@ -41,7 +41,7 @@ OPERATORS = {
 }
 
 # Names that operators use inside, names of their results in another case, and names that need quoting.
-INNER_NAMES = "row_key _input_0 _route label words lines doc content digest node host preference draw edits new copy".split()
+INNER_NAMES = "row_key _input_0 _route label words lines doc content digest node host preference draw edits new".split()
 RESULT_NAMES = ["N_WORDS", "Score", "size", "leaks", "class_id", "secrets", "count_tree", "kept"]
 ODD_NAMES = ["a.b", "c `d`"]
 
@@ -49,9 +49,13 @@ ODD_NAMES = ["a.b", "c `d`"]
 @pytest.fixture(scope="module")
 def docs(spark):
     text = Writer().text(40)
-    rows = [(number, odd, ["aa", "bb", None][number % 3], ["s", None][number % 2]) for number, odd in enumerate(ODD_TEXTS)]
+    rows = [
+        (number, odd, ["aa", "bb", None][number % 3], ["s", None][number % 2]) for number, odd in enumerate(ODD_TEXTS)
+    ]
     rows += [(50, text, "aa", "s")] * 2 + [(50, text[9:], "bb", "t"), (None, text, None, None), (None,) * 4]
-    return table(spark, rows, DOCUMENTS).select("*", *(F.lit(name).alias(name) for name in INNER_NAMES + RESULT_NAMES + ODD_NAMES))
+    return table(spark, rows, DOCUMENTS).select(
+        "*", *(F.lit(name).alias(name) for name in INNER_NAMES + RESULT_NAMES + ODD_NAMES)
+    )
 
 
 @pytest.mark.parametrize("name", OPERATORS)

@@ -34,7 +34,8 @@ def test_measures_of_odd_texts(spark):
 
 
 def test_the_query_on_sample_documents(spark, sample_dir):
-    docs, result = queries.read_corpus_table(spark, sample_dir).collect(), queries.quality_verdicts(spark, sample_dir).collect()
+    docs = queries.read_corpus_table(spark, sample_dir).collect()
+    result = queries.quality_verdicts(spark, sample_dir).collect()
     assert_same_rows([row[:7] for row in result], [(doc.doc_id, *measures(doc.text)) for doc in docs])
     assert not any(row.kept and row.base_failed for row in result)
 
@@ -43,7 +44,10 @@ def test_lines_are_removed_on_the_host_where_they_are_frequent(spark):
     writer = Writer()
     menu, copied = writer.text(30), writer.text(40)
     bodies = [writer.text(30) for _ in range(500)]
-    footers = [f"\n\n© {2000 + number}, ALL rights reserved!" if number % 2 else "\n\n1999 all Rights-reserved" for number in range(21)]
+    footers = [
+        f"\n\n© {2000 + number}, ALL rights reserved!" if number % 2 else "\n\n1999 all Rights-reserved"
+        for number in range(21)
+    ]
     rows = [(number, body + "".join(footers[number : number + 1]), "large") for number, body in enumerate(bodies)]
     rows += [(600 + number, f"{writer.text(30)}\nRead more", "large") for number in range(20)]
     rows += [(700 + number, f"{menu}\n{writer.text(n_own)}", None) for number, n_own in enumerate([0, 9, 12, 13, 50])]

@@ -20,7 +20,9 @@ def kept_words(rows, width):
         for window in zip(*(words[step:] for step in range(width))):
             first[window] = min(order, first.get(window, order))
     for doc_id, order, words in docs:
-        starts = [start for start in range(len(words) - width + 1) if first[tuple(words[start : start + width])] < order]
+        starts = [
+            start for start in range(len(words) - width + 1) if first[tuple(words[start : start + width])] < order
+        ]
         removed = {start + step for start in starts for step in range(width)}
         yield doc_id, len(words), [word for index, word in enumerate(words) if index not in removed]
 
@@ -36,7 +38,9 @@ def assert_as_listed(spark, rows, width, **options):
 def test_a_worked_example_keeps_its_layout(spark):
     rows = [(1, "a b c d  a b c"), (2, "x\ta b\nc d y\n\nz b c d"), (3, "a b"), (None, "x a b q")]
     result = {row.doc_id: row for row in remove_repeats(table(spark, rows), min_words=3).collect()}
-    assert {doc_id: row.kept_text for doc_id, row in result.items()} == {1: rows[0][1], 2: "x\ty\n\nz ", 3: "a b", None: "q"}
+    assert {
+        doc_id: row.kept_text for doc_id, row in result.items()
+    } == {1: rows[0][1], 2: "x\ty\n\nz ", 3: "a b", None: "q"}
     assert list(map(tuple, result[2].repeats)) == [(1, 5), (7, 10)]
 
 
@@ -46,7 +50,9 @@ def test_odd_rows_and_a_passage_in_a_third_of_the_documents(spark):
     texts = [writer.text(20) + f" {passage} " * (number % 3 == 0) + writer.text(20) for number in range(300)]
     rows = list(enumerate([*ODD_TEXTS, *texts, book, writer.edited(book, 5), *ODD_TEXTS]))
     twice = writer.text(30)
-    assert_as_listed(spark, [*rows, (-1, twice), (-1, twice), (-1, f"{twice} more"), (None, twice), (None, writer.text(30))], 13)
+    assert_as_listed(
+        spark, [*rows, (-1, twice), (-1, twice), (-1, f"{twice} more"), (None, twice), (None, writer.text(30))], 13
+    )
 
 
 def test_tiny_groups_reached_in_several_hops(spark, monkeypatch):

@@ -30,7 +30,8 @@ def pattern_spans(text):
 
 def test_patterns_match_plain_regular_expressions(spark):
     chance = random.Random(0)
-    parts = ["Token", "API_key", "paſſword", "secret", "=", ": ", '"', " ", "\n", "😀", "é", "abc", "AKIA", "Q7" * 4, "0f" * 6]
+    parts = ["Token", "API_key", "paſſword", "secret", "=", ": ", '"', " ", "\n", "😀", "é"]
+    parts += ["abc", "AKIA", "Q7" * 4, "0f" * 6]
     texts = [*ODD_TEXTS, "token=abcdef " * 20_000, *("".join(chance.choices(parts, k=120)) for _ in range(400))]
     result = sorted(find_secrets(table(spark, list(enumerate(texts)))).select("doc_id", "secrets").collect())
     found = [[tuple(span) for span in row.secrets if span.kind != "random"] for row in result]
@@ -50,7 +51,9 @@ def test_the_query_on_sample_documents(spark, larger_dir):
 
 def test_generated_keys_are_found_and_names_are_not(spark):
     chance = random.Random(0)
-    keys = ["".join(chance.choices(ENCODINGS[name], k=size)) for name in list(ENCODINGS)[1:] for size in (24, 40, 64) * 20]
+    keys = [
+        "".join(chance.choices(ENCODINGS[name], k=size)) for name in list(ENCODINGS)[1:] for size in (24, 40, 64) * 20
+    ]
     names = [
         "internationalizationandlocalization",
         "AbstractSingletonProxyFactoryBean",

@@ -69,7 +69,9 @@ def test_a_vocabulary_that_cannot_be_cut_gets_whole_texts():
     assert ids_by_pieces(PieceEncoder(json.dumps(definition)), [text]) == [expected]
 
 
-@pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+@pytest.mark.parametrize(
+    ("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
+)
 def test_token_files_round_trip_in_id_order(spark, output, encoding, stored_as):
     writer = Writer()
     texts = ODD_TEXTS + [writer.text(writer.random.randrange(400)) for _ in range(300)]
@@ -130,7 +132,10 @@ def test_counts_follow_rounds_of_edits(spark, name):
         history.append([])
         for row, text in zip(rows, history[-2]):
             starts = sorted({chance.randint(0, len(text)) for _ in range(chance.randrange(12))})
-            ends = [min(start + chance.choice([0, 1, 2, 90]), limit) for start, limit in zip(starts, [*starts[1:], len(text)])]
+            ends = [
+                min(start + chance.choice([0, 1, 2, 90]), limit)
+                for start, limit in zip(starts, [*starts[1:], len(text)])
+            ]
             row.append([(start, end, scrap(chance.choice([1, 3, 3, 3, 500]))) for start, end in zip(starts, ends)])
             for start, end, replacement in reversed(row[-1]):
                 text = text[:start] + replacement + text[end:]
@@ -155,7 +160,9 @@ def test_odd_edits_and_trees_have_their_stated_results(spark):
         (3, book, [(300_000, 300_004, " x ")], bytes(32)),
     ]
     docs = table(spark, rows, f"doc_id long, text string, edits {EDITS}, count_tree binary")
-    result = sorted(apply_edits(docs, F.col("edits"), vocabulary_path(VOCABULARIES[1])).collect(), key=lambda row: row.doc_id)
+    result = sorted(
+        apply_edits(docs, F.col("edits"), vocabulary_path(VOCABULARIES[1])).collect(), key=lambda row: row.doc_id
+    )
     assert [(row.text, row.n_edits) for row in result[:3]] == [("b-Z", 3), (None, 0), ("new", 1)]
     assert [row.n_tokens for row in result] == [len(ids_of(row.text, VOCABULARIES[1])) for row in result]
     assert 0 < result[3].n_reencoded_chars < 300
