@@ -118,10 +118,12 @@ def related_correlations(relations: DataFrame, readings: DataFrame, measure: str
     for end in "ab":
         pairs = lookup(pairs, series.toDF(f"site_{end}", f"days_{end}", f"unit_{end}"), f"site_{end}")
     side_by_side = "map_values(map_zip_with(days_a, days_b, (day, a, b) -> struct(a / unit_a AS a, b / unit_b AS b)))"
-    shared = pairs.selectExpr("site_a", "site_b", f"inline_outer(filter({side_by_side}, day -> day.a + day.b IS NOT NULL))")
+    on_both = f"filter({side_by_side}, day -> day.a + day.b IS NOT NULL)"
+    shared = pairs.select("site_a", "site_b", F.inline_outer(F.expr(on_both)))
     coefficient = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     return shared.groupBy("site_a", "site_b").agg(
-        F.count("a").alias("n_days"), F.when(F.abs(coefficient) > 1, F.sign(coefficient)).otherwise(coefficient).alias("correlation")
+        F.count("a").alias("n_days"),
+        F.when(F.abs(coefficient) > 1, F.sign(coefficient)).otherwise(coefficient).alias("correlation"),
     )
 
 
@@ -132,7 +134,8 @@ def listed_relations(ids: DataFrame, readings: DataFrame, relations: DataFrame)
     sources = facts.where("listed").selectExpr("site_id AS source_id", "value1 AS source_value1")
     targets = facts.toDF("target_id", "target_listed", "target_value1")
     leaving = salted_lookup(relations, sources, "source_id", "inner")
-    both_ends = lookup(leaving, targets, "target_id", hot=None if is_small(targets) else hot_keys(relations, "target_id"))
+    hubs = None if is_small(targets) else hot_keys(relations, "target_id")
+    both_ends = lookup(leaving, targets, "target_id", hot=hubs)
     return both_ends.fillna(False, ["target_listed"])
 
 
@@ -149,7 +152,8 @@ def communities(relations: DataFrame) -> DataFrame:
     """
     labels = find_communities(pair_strengths(relations).toDF("src", "dst", "weight"))
     sites = relations.selectExpr("explode(array(source_id, target_id)) AS node").where("node IS NOT NULL").distinct()
-    return _name_groups(lookup(sites, labels, "node").selectExpr("node", "coalesce(community, node) AS community"), "community")
+    every_site = lookup(sites, labels, "node").withColumn("community", F.coalesce("community", "node"))
+    return _name_groups(every_site, "community")
 
 
 def _name_groups(labels: DataFrame, label: str) -> DataFrame:

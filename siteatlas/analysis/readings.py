@@ -118,7 +118,8 @@ def outliers(readings: DataFrame, measure: str = "value1", threshold: float = 6.
     """The readings further than `threshold` median absolute deviations from their site's median."""
     identified = readings.where("site_id IS NOT NULL").select("site_id", "obs_date", measure)
     values = materialize(derive(identified, **numbers(measure)).where(F.isnotnull(measure)))
-    large, hot = run_together(values.sparkSession, partial(large_groups, values, "site_id"), partial(hot_keys, values, "site_id"))
+    sizing = (partial(find, values, "site_id") for find in (large_groups, hot_keys))
+    large, hot = run_together(values.sparkSession, *sizing)
 
     def medians(rows: DataFrame, value: str, name: str) -> DataFrame:
         quantiles = exact_quantiles(rows.select("site_id", value), "site_id", value, [0.5], large)

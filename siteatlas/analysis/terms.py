@@ -84,7 +84,8 @@ def means_from_totals(total: Callable[[str], Column] = F.col) -> list[Column]:
     """Each measure's mean from the columns of `totals`, or, with `F.sum`, from several rows of them."""
 
     def mean_of(name: str) -> Column:
-        return finite_mean(*(F.try_divide(total(f"{name}_{kind}"), total(f"{name}_count")) for kind in ("sum", "large_sum")))
+        count = total(f"{name}_count")
+        return finite_mean(F.try_divide(total(f"{name}_sum"), count), F.try_divide(total(f"{name}_large_sum"), count))
 
     return [mean_of(name).alias(name) for name in MEASURES]
 

@@ -51,6 +51,7 @@ def mark_repeats_in_array(header: Column, suffix: str = "_right") -> Column:
 def _free_names(header: Column, suffix: Callable[[Column], Column]) -> Column:
     def with_next(taken: Column, name: Column) -> Column:
         candidates = F.transform(F.sequence(F.lit(1), F.size(taken)), lambda number: F.concat(name, suffix(number)))
-        return F.array_append(taken, F.when(F.array_contains(taken, name), F.array_except(candidates, taken)[0]).otherwise(name))
+        first_free = F.when(F.array_contains(taken, name), F.array_except(candidates, taken)[0]).otherwise(name)
+        return F.array_append(taken, first_free)
 
     return F.aggregate(header, F.array().cast("array<string>"), with_next)

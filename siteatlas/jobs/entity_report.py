@@ -72,7 +72,8 @@ def run_entity_report(
         locations = locations.withColumn("cells", without_id(F.col("cells"), F.lit(site_header)))
     report = materialize(assemble_report(numbered, locations, means, ["site_id"]))
     if all_columns:
-        headers = spark.range(1, numPartitions=1).select(report_header(F.lit(id_header), F.lit(site_header)).alias("header"))
+        header = report_header(F.lit(id_header), F.lit(site_header))
+        headers = spark.range(1, numPartitions=1).select(header.alias("header"))
         report = with_all_columns(report, F.lit(headers.first().header))
     with publish(spark, output) as folder:
         write_malformed = partial(malformed.write.parquet, f"{folder}/malformed")
@@ -90,7 +91,8 @@ def _means_and_malformed(readings: DataFrame, ids: DataFrame) -> tuple[DataFrame
     if is_small(ids):
         listed = F.broadcast(listed_ids(ids).withColumn("is_listed", F.lit(True)))
         typed = lookup(typed, listed, "site_id").where("is_listed OR quarantined")
-    summed = materialize(typed.groupBy("site_id", F.when(F.col("quarantined"), F.col("original")).alias("malformed")).agg(*totals()))
+    own_text = F.when(F.col("quarantined"), F.col("original"))
+    summed = materialize(typed.groupBy("site_id", own_text.alias("malformed")).agg(*totals()))
     malformed = summed.where("malformed IS NOT NULL").selectExpr("malformed", "explode(sequence(1, n_rows))")
     return summed.groupBy("site_id").agg(*means_from_totals(F.sum)), malformed.select("malformed.*")
 
@@ -119,8 +121,10 @@ def report_writes(
         records = report.withColumn("record_no", F.expr("bigint(feature_id) + 1"))
         write_csv = partial(write_sheets, records, headers, f"{folder}/csv")
     else:
-        write_csv = partial(write_csv_bom, select_as(report, REPORT_COLUMNS, [*by, "row_no"]), f"{folder}/csv", groups, "row_no")
-    return [write_csv, partial(write_geojson, points, f"{folder}/geojson", COLLECTION_NAME, srid, groups, members=members)]
+        headed = select_as(report, REPORT_COLUMNS, keep=[*by, "row_no"])
+        write_csv = partial(write_csv_bom, headed, f"{folder}/csv", groups, order_by="row_no")
+    write_points = partial(write_geojson, points, f"{folder}/geojson", COLLECTION_NAME, srid, groups, members=members)
+    return [write_csv, write_points]
 
 
 def write_report_map(report: DataFrame, folder: str, groups: DataFrame | None = None) -> DataFrame:
@@ -134,7 +138,8 @@ def report_layer(report: DataFrame, groups: DataFrame | None = None) -> tuple[Da
     maps = report.sparkSession.range(1, numPartitions=1) if groups is None else groups
     layer = {"layer_order": F.lit(0).cast("bigint"), "layer": F.lit(LAYER_NAME)}
     points, members = _points(report, by)
-    return describe_layers(maps.withColumns(layer), POINT, POPUP_FIELDS, by), layer_features(points.withColumns(layer), members, by)
+    description = describe_layers(maps.withColumns(layer), POINT, POPUP_FIELDS, by)
+    return description, layer_features(points.withColumns(layer), members, by)
 
 
 def _points(report: DataFrame, by: Sequence[str]) -> tuple[DataFrame, Column]:

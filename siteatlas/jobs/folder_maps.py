@@ -34,7 +34,9 @@ class FolderMaps(NamedTuple):
     features: DataFrame
 
 
-def map_folders(csv_files: DataFrame, output: str, *, all_columns: bool = False, collections: bool = False) -> DataFrame:
+def map_folders(
+    csv_files: DataFrame, output: str, *, all_columns: bool = False, collections: bool = False
+) -> DataFrame:
     """Publish each folder's relation `map`, list the `failed` files, and return the styled lines.
 
     `all_columns` is for `read_relation_files`, and `collections` for `write_layers`.
@@ -63,7 +65,8 @@ def read_relation_files(csv_files: DataFrame, all_columns: bool = False) -> Load
     kept = ("folder", "record_no", "rel_type", *RELATION_NUMBERS, "cells")
     records = materialize(cast_measures(rows, RELATION_NUMBERS).select(*kept, "quarantined"))
     flaws = records.where("quarantined").selectExpr("folder", "'malformed_number' AS flaw").distinct()
-    judged = files.select("*", folder_name()).join(flaws, "folder", "left").join(infer_cell_types(records, "folder"), "folder", "left")
+    judged = files.select("*", folder_name()).join(flaws, "folder", "left")
+    judged = judged.join(infer_cell_types(records, "folder"), "folder", "left")
     added = {"reason": F.coalesce("reason", "flaw"), "names": number_repeats_in_array(F.col("header"))}
     return Loaded(records.select(*kept), materialize(judged.withColumns(added).drop("flaw", "header")))
 
@@ -91,7 +94,8 @@ def styled_maps(relations: Loaded, first_layer: int = 0) -> FolderMaps:
     source_layer = {"layer_order": F.col("n_types") + first_layer, "layer": F.lit(SOURCE_LAYER)}
     line_layers = describe_layers(legend.withColumnRenamed("rel_type", "layer"), LINE, by="folder")
     point_layers = describe_layers(maps.withColumns(source_layer), POINT, by="folder")
-    features = line_features(lines, by=["folder"]).unionByName(source_features(lines, source_layer["layer_order"], ["folder"]))
+    points = source_features(lines, source_layer["layer_order"], ["folder"])
+    features = line_features(lines, by=["folder"]).unionByName(points)
     return FolderMaps(lines, line_layers.unionByName(point_layers), features)
 
 

@@ -76,8 +76,10 @@ def report_folders(
     headers = materialize(_report_headers(inputs, sound)) if all_columns else None
     report = with_all_columns(inputs.report(headers), F.col("header")) if all_columns else inputs.report(sound)
     with publish(spark, output) as folder, scoped_settings(spark, MANY_SMALL_FILES):
-        writes = [partial(failed.write.parquet, f"{folder}/failed"), *report_writes(report, folder, groups=sound, headers=headers)]
-        run_together(spark, *writes, *[partial(write_report_map, report, f"{folder}/map", sound)] * with_map)
+        writes = report_writes(report, folder, groups=sound, headers=headers)
+        if with_map:
+            writes.append(partial(write_report_map, report, f"{folder}/map", sound))
+        run_together(spark, *writes, partial(failed.write.parquet, f"{folder}/failed"))
     return report
 
 

@@ -87,7 +87,8 @@ def line_features(lines: DataFrame, property_names: Sequence[str] = (), by: Sequ
     """Render the styled lines that belong to a layer. Colour and weight are both properties and the `style`."""
     if _has_property_map(lines):
         added = F.expr("map('color', CAST(color AS VARIANT), 'weight', CAST(weight AS VARIANT))")
-        members = F.map_concat("properties", F.map_filter(added, lambda name, _: ~F.map_contains_key("properties", name)))
+        not_taken = F.map_filter(added, lambda name, _: ~F.map_contains_key("properties", name))
+        members = F.map_concat("properties", not_taken)
     else:
         members = properties(lines.schema, [*property_names, "color", "weight"])
     style = feature_style(F.col("color"), F.col("weight"))

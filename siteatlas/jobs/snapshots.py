@@ -42,7 +42,8 @@ def align_snapshot_folder(
     """Align the dated CSV files in a folder on storage to `keys`. Fails if one is unsound or their columns differ."""
     spark = keys.sparkSession
     files = matching(read_files(spark, folder), pattern)
-    rows = scan_csv(spark, f"{folder}/{pattern}", encoding=encoding, file_column="file_name", also=skipped_by_spark(files))
+    path, skipped = f"{folder}/{pattern}", skipped_by_spark(files)
+    rows = scan_csv(spark, path, encoding=encoding, file_column="file_name", also=skipped)
     return align_snapshots(keys, materialize(files.select(file_name())), rows, left_on, right_on)
 
 

@@ -40,7 +40,8 @@ def run_working_folders(workbooks: DataFrame, csv_files: DataFrame, output: str)
     patterns = (*_REQUIRED_CSV, schema.SNAPSHOT_FILES)
     kinds = [in_folders(workbooks, schema.ID_WORKBOOK), *(in_folders(csv_files, pattern) for pattern in patterns)]
     inputs = union_all(files.select(folder_name(), "file_path", "file_bytes") for files in kinds)
-    current = materialize(_fingerprints(union_all(files.select("file_path") for files in (workbooks, csv_files)), inputs))
+    paths = workbooks.select("file_path").union(csv_files.select("file_path"))
+    current = materialize(_fingerprints(paths, inputs))
 
     stale, carried = current, {}
     if last is not None:
@@ -91,7 +92,9 @@ def _redo(folders: DataFrame, files: DataFrame, version: str) -> tuple[DataFrame
     headers = {header: name for name, header in schema.READING_HEADERS.items()}
     manifest, *_ = run_together(
         spark,
-        partial(write_layers, id_layer.union(maps.layers), points.union(maps.features), f"{version}/map", ZOOM, "folder"),
+        partial(
+            write_layers, id_layer.union(maps.layers), points.union(maps.features), f"{version}/map", ZOOM, "folder"
+        ),
         partial(write_csv_bom, select_as(aligned, headers, ["folder", "file_name"]), f"{version}/aligned", sound),
         *report_writes(report, version, groups=sound),
     )

@@ -38,7 +38,8 @@ def with_position(
     size = column(weight) if weight else F.lit(1)
     cuts = _cuts(rows, order_by, n_rows)
     ranged = _with_range(rows, order_by, "_range", cuts)
-    return ranged.withColumn(name, _range_offset(ranged, size, len(cuts)) + _before_in_range(order_by, size)).drop("_range")
+    position = _range_offset(ranged, size, len(cuts)) + _before_in_range(order_by, size)
+    return ranged.withColumn(name, position).drop("_range")
 
 
 def with_feature_ids(rows: DataFrame, order_by: Names) -> DataFrame:

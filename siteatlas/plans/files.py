@@ -23,7 +23,8 @@ def _csv_files(spark: SparkSession, data_dir: str, pattern: str) -> DataFrame:
 
 def read_excel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids and memos of all workbooks, every cell as text."""
-    return loading.load_id_workbooks(read_table(spark, data_dir, "workbook_files"), output_location(spark, "read_excel"))
+    files = read_table(spark, data_dir, "workbook_files")
+    return loading.load_id_workbooks(files, output_location(spark, "read_excel"))
 
 
 def read_csv_strings(spark: SparkSession, data_dir: str) -> DataFrame:

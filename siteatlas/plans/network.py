@@ -82,7 +82,7 @@ GROUP BY source_id, a.value2
 
 
 def related_site_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely the daily value1 of every two related sites moves together, which shows if a relation is borne out."""
+    """How closely the daily value1 of every two related sites moves together, and so bears their relation out."""
     return network.related_correlations(*read_tables(spark, data_dir, "relations", "measurements"))
 
 

@@ -71,7 +71,8 @@ HEAD_SQL = "SELECT * FROM relations ORDER BY row_no LIMIT 5"
 
 def cast_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its measures as numbers, after splitting them into a typed table and a quarantine."""
-    typed, quarantine = type_readings(read_table(spark, data_dir, "measurements"), output_location(spark, "cast_measures"))
+    readings = read_table(spark, data_dir, "measurements")
+    typed, quarantine = type_readings(readings, output_location(spark, "cast_measures"))
     both = casting.cast_measures(quarantine, MEASURES).unionByName(
         typed.withColumn("quarantined", F.lit(False)), allowMissingColumns=True
     )

@@ -66,7 +66,7 @@ def write_sheets(records: DataFrame, headers: DataFrame, folder: str, max_rows:
     by = headers.drop("header").columns
     rows = records.select(*by, F.expr(f"(record_no - 1) div {max_rows} AS file_no"), "record_no", "cells")
     files = rows.select(*by, "file_no").union(headers.select(*by, F.lit(0))).distinct()
-    marked = F.transform("header", lambda name, index: F.when(index == 0, F.concat(F.lit(BYTE_ORDER_MARK), name)).otherwise(name))
+    marked = F.transform("header", lambda name, place: F.concat_ws("", F.when(place == 0, BYTE_ORDER_MARK), name))
     headed = lookup(files, headers, by) if by else attach_totals(files, headers)
     lines = with_folder_labels(rows.union(headed.select(*by, "file_no", F.lit(0), marked)), by)
     # The writer takes a fixed number of columns, so it gets the tables of one width at a time.

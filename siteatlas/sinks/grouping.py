@@ -13,6 +13,8 @@ MAX_NAME_BYTES = 80
 # little data should use every core.
 MANY_SMALL_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+_INDEX_ENTRY = "struct<column: string, label: string, value: string>"
+
 
 def gather_groups(rows: DataFrame, by: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
     """Bring each group's rows together for `partitionBy`, under their labels. A large group takes several tasks."""
@@ -28,7 +30,7 @@ def with_folder_labels(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 def write_label_index(groups: DataFrame, folder: str) -> None:
     """If any subfolder of `folder` isn't named by its value, list those in `_labels`: `column`, `label` and `value`."""
     entries = (
-        F.struct(F.lit(name).alias("column"), _folder_label(name).alias("label"), column(name).cast("string").alias("value"))
+        F.struct(F.lit(name), _folder_label(name), column(name).cast("string")).cast(_INDEX_ENTRY)
         for name in groups.columns
     )
     replaced = groups.select(F.inline(F.array(*entries))).where("NOT label <=> value")

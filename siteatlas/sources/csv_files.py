@@ -143,4 +143,5 @@ def _stored_blocks(files: DataFrame, *carried: str) -> _Blocks:
 def _split(blocks: _Blocks) -> DataFrame:
     """One row per record with its still quoted `fields`. The header has `record_no` 0."""
     records = blocks.texts.select("*", F.posexplode(_records()))
-    return records.withColumns({"record_no": F.expr(f"block * {RECORDS_PER_BLOCK}L + pos"), "fields": raw_fields(F.col("col"))})
+    record_no = F.expr(f"block * {RECORDS_PER_BLOCK}L + pos")
+    return records.withColumns({"record_no": record_no, "fields": raw_fields(F.col("col"))})

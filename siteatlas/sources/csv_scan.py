@@ -9,10 +9,9 @@ and the lines of each record are joined. No task sees more than its split.
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from siteatlas.errors import InputError
 from siteatlas.functions.names import number_repeats
 from siteatlas.operators.casting import infer_types
-from siteatlas.operators.frames import derive, union_all
+from siteatlas.operators.frames import derive
 from siteatlas.operators.joins import lookup
 from siteatlas.operators.ranking import with_position
 from siteatlas.schema import CSV_ENCODING
@@ -59,7 +58,8 @@ def scan_cells(
 ) -> tuple[list[str], DataFrame]:
     """`scan_csv` as the header and each record's `cells`, with its `row_no` if `ordered`."""
     loaded = scan_files(spark, path, encoding, also).require_all_accepted()
-    return loaded.common_header(path), materialize(with_position(loaded.rows, _PLACE, "row_no")) if ordered else loaded.rows
+    header = loaded.common_header(path)
+    return header, materialize(with_position(loaded.rows, _PLACE, "row_no")) if ordered else loaded.rows
 
 
 def scan_files(spark: SparkSession, path: str, encoding: str = CSV_ENCODING, also: DataFrame | None = None) -> Loaded:
@@ -98,8 +98,9 @@ def _lines(spark: SparkSession, path: str, encoding: str, also: DataFrame | None
         held = also.selectExpr("file_path", "octet_length(file_bytes) AS file_size", "0 AS split", split)
         lines = lines.unionByName(held.withColumn("bytes", F.encode("bytes", "ISO-8859-1")))
     text = F.col("text")
-    effects = {name: F.coalesce(text.contains('"') & text.rlike(pattern), F.lit(False)) for name, pattern in (("opens", _OPENS), ("closes", _CLOSES))}
-    return with_text(lines, "bytes", encoding, F.expr("split = 0 AND line = 0")).withColumns({**effects, "bytes": F.octet_length("bytes")})
+    decoded = with_text(lines, "bytes", encoding, starts_file=F.expr("split = 0 AND line = 0"))
+    opens, closes = ((text.contains('"') & text.rlike(pattern)).eqNullSafe(True) for pattern in (_OPENS, _CLOSES))
+    return decoded.withColumns({"opens": opens, "closes": closes, "bytes": F.octet_length("bytes")})
 
 
 def _with_line_ends(lines: DataFrame) -> DataFrame:
@@ -121,8 +122,8 @@ def _joined_lines(lines: DataFrame) -> DataFrame:
     """The `text` of each record, at the place of its first line. A record that never ends is cut to that line."""
     # A line that only opens or only closes sets the state. One that could do either flips it.
     set_to = F.when(F.col("opens") != F.col("closes"), F.col("opens").cast("int"))
-    in_split = _chained(lines, set_to, (F.col("opens") & F.col("closes")).cast("int"), Window.partitionBy(*_SPLIT).orderBy("line"))
-    in_split = materialize(in_split)
+    flips = (F.col("opens") & F.col("closes")).cast("int")
+    in_split = materialize(_chained(lines, set_to, flips, Window.partitionBy(*_SPLIT).orderBy("line")))
 
     splits = in_split.groupBy(*_SPLIT).agg(F.max_by(F.struct("base", "flips"), "line").alias("last"))
     in_file = Window.partitionBy("file_path").orderBy("split")
@@ -138,14 +139,16 @@ def _joined_lines(lines: DataFrame) -> DataFrame:
     )
     is_whole = F.expr("starts = 1 AND NOT runs_on")
     parts = with_position(materialize(placed.where(~is_whole)), _PLACE, "record", weight="starts")
-    parts = materialize(parts.withColumns({"record": F.expr("record + starts"), "has_crlf": F.expr("has_crlf AND NOT runs_on")}))
+    in_record = {"record": F.expr("record + starts"), "has_crlf": F.expr("has_crlf AND NOT runs_on")}
+    parts = materialize(parts.withColumns(in_record))
     endless = materialize(parts.groupBy("record").agg(F.bool_and("runs_on").alias("endless")).where("endless"))
     parts = lookup(parts, endless, "record").where("endless IS NULL OR starts = 1 OR text IS NULL")
 
     part = F.expr("struct(split, line, IF(has_crlf, left(text, length(text) - 1), text) AS text)")
     joined = parts.groupBy("file_path", "record").agg(F.sort_array(F.collect_list(part)).alias("parts"))
     text = r"IF(exists(parts, part -> part.text IS NULL), NULL, array_join(parts.text, '\n')) AS text"
-    return union_all([_single_lines(placed.where(is_whole)), joined.selectExpr("file_path", "parts[0].split AS split", "parts[0].line AS line", text)])
+    records = joined.selectExpr("file_path", "parts[0].split AS split", "parts[0].line AS line", text)
+    return _single_lines(placed.where(is_whole)).unionByName(records)
 
 
 def _chained(steps: DataFrame, set_to: Column, n_flips: Column, order: WindowSpec) -> DataFrame:

@@ -35,7 +35,8 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
                 yield batch.drop_null().cast(_ENTRY)
                 for folder in batch["file_path"].filter(batch["n_bytes"].is_null()).to_pylist():
                     found = storage.get_file_info(fs.FileSelector(f"{base}/{folder}", recursive=recursive))
-                    yield pa.record_batch([[item.path[len(base) + 1 :] for item in found], [item.size for item in found]], schema=_ENTRY)
+                    paths = [item.path[len(base) + 1 :] for item in found]
+                    yield pa.record_batch([paths, [item.size for item in found]], schema=_ENTRY)
 
         return entries.mapInArrow(open_folders, "file_path string, n_bytes long")
 

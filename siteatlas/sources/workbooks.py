@@ -95,7 +95,9 @@ def read_workbooks(
 def _unpack_all(
     files: DataFrame, required: list[str], wanted: list[str], sheet: str | None, skip_rows: int, all_cells: bool = False
 ) -> DataFrame:
-    unpack = partial(_unpack, sheet=sheet, header_row=skip_rows + 1, required=required, wanted=wanted, all_cells=all_cells)
+    unpack = partial(
+        _unpack, sheet=sheet, header_row=skip_rows + 1, required=required, wanted=wanted, all_cells=all_cells
+    )
     workbooks = use_all_cores(files.select("file_path", "file_bytes"), "file_path")
     return workbooks.mapInArrow(unpack, from_arrow_schema(_ENTRY))
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from siteatlas.session import run_together
 from siteatlas.storage import filesystem, versions
 
+_INDEX = pa.schema({"day": pa.string(), "version": pa.string()})
+
 
 @dataclass(frozen=True)
 class DailyTable:
@@ -35,7 +37,8 @@ class DailyTable:
         index, no_rows = self._index(current), self.spark.read.parquet(f"{current}/columns")
         wanted = index.keys() if days is None else index.keys() & {f"day={day}" for day in days}
         folders = [f"{self.location}/{index[name]}/rows/{name}" for name in sorted(wanted)]
-        return self.spark.read.schema(no_rows.schema).parquet(*folders, recursiveFileLookup=True) if folders else no_rows
+        reader = self.spark.read.schema(no_rows.schema)
+        return reader.parquet(*folders, recursiveFileLookup=True) if folders else no_rows
 
     def replace_days(self, rows: DataFrame, logs: Mapping[str, DataFrame]) -> None:
         """Make `rows` the content of the days that they have, and add to the named `logs` in the same atomic step."""
@@ -47,7 +50,7 @@ class DailyTable:
             run_together(self.spark, partial(by_day.write.partitionBy("day").parquet, f"{folder}/rows"), *writes)
             written = (name for name in filesystem.child_names(self.spark, f"{folder}/rows") if name.startswith("day="))
             index |= dict.fromkeys(written, folder.rpartition("/")[2])
-            entries = pa.table([list(index), list(index.values())], schema=pa.schema({"day": "string", "version": "string"}))
+            entries = pa.table([list(index), list(index.values())], schema=_INDEX)
             self.spark.createDataFrame(entries).coalesce(1).write.parquet(f"{folder}/index")
 
     def log(self, name: str) -> DataFrame | None:

@@ -71,7 +71,8 @@ def maintain_readings(rows: DataFrame, ids: DataFrame, location: str, interval:
     spark, output = rows.sparkSession, result_location(location)
     listed = lookup(dated_readings(rows).select(*_READING), materialize(listed_ids(ids)), "site_id", "semi")
     fresh = listed.dropDuplicates().select(F.struct("*").alias("readings"))
-    sorted_out = fresh.unionByName(undated_readings(rows).select(F.struct("*").alias("quarantine")), allowMissingColumns=True)
+    undated = undated_readings(rows).select(F.struct("*").alias("quarantine"))
+    sorted_out = fresh.unionByName(undated, allowMissingColumns=True)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         # Also a batch that comes again has to be computed, since that is what puts it in the state store.

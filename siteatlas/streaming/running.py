@@ -34,7 +34,9 @@ def start(
     return writer.option("checkpointLocation", f"{location}/checkpoint").start()
 
 
-def backfill(spark: SparkSession, table: str, location: str, maintain: Callable[[DataFrame, str], StreamingQuery]) -> None:
+def backfill(
+    spark: SparkSession, table: str, location: str, maintain: Callable[[DataFrame, str], StreamingQuery]
+) -> None:
     """Replay the Parquet table at `table` through the stream that is kept at `location`, until it has caught up.
 
     Called again with the same location, also by another process, it goes on from where that stream stopped.

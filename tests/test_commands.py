@@ -113,8 +113,12 @@ def test_report_and_its_rerun(run, folder):
 
 @pytest.mark.parametrize("command", ["report", "report-folders"])
 def test_the_report_keeps_every_input_column_in_list_order(run, folder, tmp_path, command):
-    sheet = sheet_rows([("担当 No.", None, "ID", "LAT", "lat"), ("007", "unnamed", "2", "x", "y"), (None, None, "9"), ("a", None, "1")])
-    sites = csv_bytes("LAT,ID,,LONG,VALUE1,LAT_right", [("35", "1", "?", "139", "", "n"), ("36", "2", "?", "140", "v", None)])
+    sheet = sheet_rows(
+        [("担当 No.", None, "ID", "LAT", "lat"), ("007", "unnamed", "2", "x", "y"), (None, None, "9"), ("a", None, "1")]
+    )
+    sites = csv_bytes(
+        "LAT,ID,,LONG,VALUE1,LAT_right", [("35", "1", "?", "139", "", "n"), ("36", "2", "?", "140", "v", None)]
+    )
     write_files(tmp_path / "root/tokyo", {"input/id.xlsx": workbook_bytes({"sample": sheet}), "model/info.csv": sites})
     published = run(command, *(report_inputs(folder) if command == "report" else ["--root", str(tmp_path / "root")]))
 
@@ -142,7 +146,9 @@ def test_an_unclosed_quote_stops_report_and_align(spark, folder, tmp_path, outpu
     damaged = csv_bytes(READING_HEADER + '\n2026/1/1,1,10,1,35,"139', READINGS)
     write_files(tmp_path / "root/tokyo/model", {"sample.csv": damaged, "sample/x_sample.csv": damaged})
     assert main(["report", *report_inputs(folder), "--output", output]) == 1
-    assert main(["align", f"--ids={folder}/input/id.xlsx", f"--snapshots={folder}/model/sample", "--output", output]) == 1
+    assert main(
+        ["align", f"--ids={folder}/input/id.xlsx", f"--snapshots={folder}/model/sample", "--output", output]
+    ) == 1
     assert versions.newest(spark, output) is None
 
 
@@ -178,20 +184,32 @@ def test_map_of_every_folder(run, folder, tmp_path):
 
 
 def test_one_relation_file_gives_the_properties_that_its_folder_does(run, folder, tmp_path):
-    records = [(*relation, "?", note, f"00{number}") for number, (relation, note) in enumerate(zip(RELATIONS, ["a", "", None, "1"]))]
-    write_files(tmp_path / "root/tokyo", {"model/id_id_relation.csv": csv_bytes(f"{RELATION_HEADER},,type,TYPE", records)})
+    records = [
+        (*relation, "?", note, f"00{number}")
+        for number, (relation, note) in enumerate(zip(RELATIONS, ["a", "", None, "1"]))
+    ]
+    write_files(
+        tmp_path / "root/tokyo", {"model/id_id_relation.csv": csv_bytes(f"{RELATION_HEADER},,type,TYPE", records)}
+    )
     layers = []
-    for command in (["map", f"--relations={folder}/model/id_id_relation.csv"], ["map-folders", f"--root={tmp_path}/root"]):
+    for command in (
+        ["map", f"--relations={folder}/model/id_id_relation.csv"], ["map-folders", f"--root={tmp_path}/root"]
+    ):
         features = f"{run(*command, '--collections')}/map/features"
         assert {path.suffix for path in part_files(features)} == {".geojson"}
-        layers.append({item["name"]: sorted(item["features"], key=lambda line: line["id"]) for item in json_documents(features)})
+        layers.append(
+            {item["name"]: sorted(item["features"], key=lambda line: line["id"]) for item in json_documents(features)}
+        )
     assert layers[0] == layers[1] and list(layers[0]) == ["A->B", "A->A", "loc"]
-    assert [repr(layers[0]["A->A"][0]["properties"][name]) for name in ("SOURCE_ID", "type", "TYPE.1")] == ["1", "None", "1"]
+    assert [
+        repr(layers[0]["A->A"][0]["properties"][name]) for name in ("SOURCE_ID", "type", "TYPE.1")
+    ] == ["1", "None", "1"]
     assert list(layers[0]["loc"][0]["properties"]) == RELATION_HEADER.split(",")[:4]
 
 
 def test_files_that_spark_would_skip_are_aligned_or_rejected(spark, run, folder, tmp_path, output):
-    root, one_folder = f"--root={tmp_path}/root", [f"--ids={folder}/input/id.xlsx", f"--snapshots={folder}/model/sample"]
+    root = f"--root={tmp_path}/root"
+    one_folder = [f"--ids={folder}/input/id.xlsx", f"--snapshots={folder}/model/sample"]
     content = csv_bytes(READING_HEADER, READINGS[:4])
     write_files(tmp_path / "root/tokyo/model/sample", {"_b_sample.csv": content, ".hidden_sample.csv": content})
     assert len(csv_records(f"{run('align', *one_folder)}/csv")) == len(READINGS) + 3 + 4
@@ -218,11 +236,14 @@ def test_only_folders_whose_inputs_changed_are_redone(spark, run, folder, tmp_pa
 
     write_files(tmp_path / "root", {"tokyo/notes.txt": b"no input"})
     assert versions_by_folder() == (first, found)
-    write_files(tmp_path / "root", {"osaka/model/info.csv": b"ID,LAT,LONG\n", "kyoto/model/sample/x_sample.csv": b"ID\n"})
+    write_files(
+        tmp_path / "root", {"osaka/model/info.csv": b"ID,LAT,LONG\n", "kyoto/model/sample/x_sample.csv": b"ID\n"}
+    )
     second, found = versions_by_folder()
     assert found == {"tokyo": "v000001", "osaka": "v000002", "kyoto": None}
     assert {path.parent.name for path in part_files(f"{second}/csv")} == {"folder=osaka"}
-    assert_same_rows(spark.read.parquet(f"{second}/bad_files"), [("kyoto", "kyoto/model/sample/x_sample.csv", "other_header: ID")])
+    (bad_file,) = spark.read.parquet(f"{second}/bad_files").collect()
+    assert bad_file.file_path == "kyoto/model/sample/x_sample.csv" and bad_file.reason.startswith("missing_columns")
 
 
 def test_a_query_keeps_its_exports_and_resumes_from_them(spark, run, sample_dir, output):

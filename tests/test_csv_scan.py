@@ -42,14 +42,18 @@ def test_all_short_files_read_as_a_plain_parser_reads_them(spark, tmp_path):
     bodies = ["".join(letters).encode() for size in range(6) for letters in itertools.product('a,"\r\n', repeat=size)]
     contents = [header + body for header in (b"", b"X\n", b"X,Y\n") for body in bodies]
     with scoped_settings(spark, {"spark.sql.files.openCostInBytes": "1000"}):
-        assert_as_a_plain_parser(spark, tmp_path, {f"{'_' * (n % 7 == 0)}{n}.csv": text for n, text in enumerate(contents)})
+        assert_as_a_plain_parser(
+            spark, tmp_path, {f"{'_' * (n % 7 == 0)}{n}.csv": text for n, text in enumerate(contents)}
+        )
 
 
 def test_quoted_fields_may_run_over_many_splits(spark, tmp_path, many_ranges, split_files_at):
     chance = random.Random(0)
 
     def records():
-        return [["".join(chance.choices(['"', ",", "\n", "\r\n", "表", "a"], k=size)) for size in (3, 30)] for _ in range(6)]
+        return [
+            ["".join(chance.choices(['"', ",", "\n", "\r\n", "表", "a"], k=size)) for size in (3, 30)] for _ in range(6)
+        ]
 
     contents = {f"{number}.csv": csv_bytes("X,Y", records(), "\r\n") for number in range(3)}
     contents |= {"open.csv": contents["0.csv"] + b'1,"2\n3,4\n' * 9, "invalid.csv": b'X\n"a\n\x82 \nb"\n'}

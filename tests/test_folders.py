@@ -158,8 +158,13 @@ def test_relation_maps(spark, data_dir):
 
 def test_report_columns(spark, data_dir):
     sites = {path: (header, records) for path, header, records in sound_files(data_dir, r"info\.csv")}
-    sheets = {folder_of(path): parse_workbook(content) for path, content in stored_rows(data_dir, "workbook_files") if path.endswith("/input/id.xlsx")}
-    reports, expected = grouped((row.folder, row) for row in queries.entity_report_from_files(spark, data_dir).collect()), []
+    sheets = {
+        folder_of(path): parse_workbook(content)
+        for path, content in stored_rows(data_dir, "workbook_files")
+        if path.endswith("/input/id.xlsx")
+    }
+    reports = grouped((row.folder, row) for row in queries.entity_report_from_files(spark, data_dir).collect())
+    expected = []
     for folder, rows in reports.items():
         sheet, (header, records) = sheets[folder], sites[f"{folder}/model/info.csv"]
         key = header.index("ID")
@@ -172,7 +177,9 @@ def test_report_columns(spark, data_dir):
             first = next((record for record in records if row.site_id is not None and record[key] == row.site_id), None)
             texts = [*map(sheet[row.sheet_row].get, sheet[6]), *(first and first[place] for place in kept)]
             cells = [*((text, None) for text in texts), (None, row.value1), (None, row.value2)]
-            expected += [(folder, record_no, place, name, *cell) for place, (name, cell) in enumerate(zip(names, cells), 1)]
+            expected += [
+                (folder, record_no, place, name, *cell) for place, (name, cell) in enumerate(zip(names, cells), 1)
+            ]
     assert_same_rows(queries.export_report_columns(spark, data_dir), expected)
 
 
@@ -193,24 +200,38 @@ def test_relation_properties(spark, data_dir):
 
 def test_whole_working_folders(spark, data_dir):
     sheets = {path: parse_workbook(content) for path, content in stored_rows(data_dir, "workbook_files")}
-    sites, readings = by_name(data_dir, r"info\.csv", ["ID", "LAT", "LONG"]), by_name(data_dir, r"sample\.csv", ["ID", "VALUE1", "VALUE2"])
-    relations, snapshots = with_header(data_dir, r"id_id_relation\.csv", RELATION_HEADER), with_header(data_dir, SNAPSHOTS, READING_HEADER)
+    sites = by_name(data_dir, r"info\.csv", ["ID", "LAT", "LONG"])
+    readings = by_name(data_dir, r"sample\.csv", ["ID", "VALUE1", "VALUE2"])
+    relations = with_header(data_dir, r"id_id_relation\.csv", RELATION_HEADER)
+    snapshots = with_header(data_dir, SNAPSHOTS, READING_HEADER)
     usable = {*sites, *snapshots, *(path for path, sheet in sheets.items() if "ID" in sheet[6].values())}
     usable |= {path for path, records in readings.items() if all(all_numbers(record[1:]) for record in records)}
     usable |= {path for path, records in relations.items() if has_sound_numbers(records)}
 
     listed, expected = listed_rows(spark, data_dir), []
-    for folder, paths in grouped((folder_of(path), path) for path in [*sheets, *dict(stored_rows(data_dir, "csv_files"))]).items():
+    for folder, paths in grouped(
+        (folder_of(path), path) for path in [*sheets, *dict(stored_rows(data_dir, "csv_files"))]
+    ).items():
         dated = [path for path in paths if re.fullmatch(f"[^/]+/model/{SNAPSHOTS}", path)]
-        required = [f"{folder}/{name}" for name in ("input/id.xlsx", "model/sample.csv", "model/info.csv", "model/id_id_relation.csv")]
+        required = [
+            f"{folder}/{name}"
+            for name in ("input/id.xlsx", "model/sample.csv", "model/info.csv", "model/id_id_relation.csv")
+        ]
         if n_bad := len({*required, *dated} - usable):
             expected.append((folder, n_bad, *[None] * 6))
             continue
         ids, links = [row.site_id for row in listed[folder]], relations[required[3]]
-        firsts = {site: (number(lat), number(lon)) for site, lat, lon in reversed(sites[required[2]]) if site is not None}
+        firsts = {
+            site: (number(lat), number(lon)) for site, lat, lon in reversed(sites[required[2]]) if site is not None
+        }
         spots = [firsts[site] for site in ids if None not in firsts.get(site, [None])]
-        matches = (sum(site is not None and record[1] == site for record in snapshots[path]) for path in dated for site in set(ids))
-        n_layers, centre = len({link[8] for link in links} - {None}) + 2, (mean(spot[axis] for spot in spots) for axis in (0, 1))
+        matches = (
+            sum(site is not None and record[1] == site for record in snapshots[path])
+            for path in dated
+            for site in set(ids)
+        )
+        n_layers = len({link[8] for link in links} - {None}) + 2
+        centre = (mean(spot[axis] for spot in spots) for axis in (0, 1))
         expected.append((folder, 0, len(ids), sum(max(1, count) for count in matches), len(links), n_layers, *centre))
     assert_same_rows(queries.run_working_folders(spark, data_dir), expected)
 

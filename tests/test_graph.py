@@ -62,7 +62,9 @@ def sequential_louvain(weights):
         has_moved = False
         for node, degree in degrees.items():
             volumes[labels[node]] -= degree
-            offers = grouped([(labels[node], 0), *((labels[other], weight) for other, weight in ties[node] if other != node)])
+            offers = grouped(
+                [(labels[node], 0), *((labels[other], weight) for other, weight in ties[node] if other != node)]
+            )
             best = max(offers, key=lambda offer: round(sum(offers[offer]) - degree * volumes[offer] / total, 6))
             has_moved, labels[node] = has_moved or best != labels[node], best
             volumes[best] += degree
@@ -136,7 +138,9 @@ def test_communities_recover_cliques_joined_by_weak_ties(spark):
 def test_communities_hold_every_site_and_are_as_good_as_sequential_ones(spark, larger_dir):
     weights, rows = pair_strengths(larger_dir), network.relation_communities(spark, larger_dir).collect()
     members = grouped((row.community_id, row.site_id) for row in rows)
-    assert sorted(row.site_id for row in rows) == sorted({site for ends in relation_ends(larger_dir) for site in ends} - {None})
+    assert sorted(row.site_id for row in rows) == sorted(
+        {site for ends in relation_ends(larger_dir) for site in ends} - {None}
+    )
     assert all((min(members[name]), len(members[name])) == (name, size) for _, name, size in rows)
 
     found = modularity(weights, {row.site_id: row.community_id for row in rows})

@@ -30,7 +30,9 @@ def count_scans(folder, table):
 
     def visit(node):
         if f"/{table}.parquet" in node["metadata"].get("Location", ""):
-            of_table.update(metric["accumulatorId"] for metric in node["metrics"] if metric["name"] == "number of files read")
+            of_table.update(
+                metric["accumulatorId"] for metric in node["metrics"] if metric["name"] == "number of files read"
+            )
         for child in node["children"]:
             visit(child)
 

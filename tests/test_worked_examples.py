@@ -63,7 +63,11 @@ def test_monthly_entity_report(query):
     rows = [(date, "a", value, None, None, None) for date, value in values]
     assert_same_rows(
         query("monthly_entity_report", id_list=listed("a"), measurements=rows).drop("site_id", "value2"),
-        [(datetime.date(2025, 12, 1), 2, 2.0, None), (january(1), 2, 5.0, 2.5), (datetime.date(2026, 3, 1), 1, 7.0, None)],
+        [
+            (datetime.date(2025, 12, 1), 2, 2.0, None),
+            (january(1), 2, 5.0, 2.5),
+            (datetime.date(2026, 3, 1), 1, 7.0, None),
+        ],
     )
 
 
@@ -90,8 +94,9 @@ def test_stuck_readings(query):
 
 def test_unplaced_sites(query):
     sites = [(1, "fine", "35", "139"), (2, "turned", "139", "35"), (3, "zero", "0", "0"), (4, "zero", "36", "140")]
+    sites += [(5, "blank", None, "139"), (6, "fine", None, None)]
     assert_same_rows(
-        query("unplaced_sites", site_info=[*sites, (5, "blank", None, "139"), (6, "fine", None, None)]),
+        query("unplaced_sites", site_info=sites).drop("row_no", "lat", "lon"),
         [("turned", "swapped", 35.0, 139.0), ("zero", "zero", 36.0, 140.0), ("blank", "missing", None, None)],
     )
 
