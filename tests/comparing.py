@@ -7,8 +7,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-SQL_TABLES = ("id_list", "site_info", "measurements", "snapshot_files", "snapshot_rows", "relations")
-
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
@@ -35,10 +33,9 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over a data folder."""
     with duckdb.connect() as connection:
-        for table in SQL_TABLES:
-            path = Path(data_dir) / f"{table}.parquet"
-            if path.exists():
-                connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
         result = connection.execute(statement)
         return [column[0] for column in result.description], result.fetchall()
 
