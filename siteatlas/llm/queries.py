@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteatlas.llm.decontamination import find_leaks
-from siteatlas.llm.documents import single_spaced
+from siteatlas.llm.documents import WORD, single_spaced
 from siteatlas.llm.language import identify_languages, train_language_model
 from siteatlas.llm.mixing import plan_mix
 from siteatlas.llm.near_duplicates import find_near_duplicates
-from siteatlas.llm.quality import MEASURES, judge_quality
+from siteatlas.llm.quality import MEASURES, SYMBOL, judge_quality
 from siteatlas.llm.repeats import remove_repeats
 from siteatlas.llm.secrets import find_secrets
 from siteatlas.llm.token_counts import apply_edits, replacements
@@ -54,6 +54,15 @@ def _ids_crc32(ids: pa.Array) -> pa.Array:
     return pa.array([zlib.crc32(values[start:end]) for start, end in zip(offsets, offsets[1:])], pa.int64())
 
 
+def _windows_sql(width: int) -> str:
+    """The table `windows`: each `word` at its `place`, with the `run` of `width` words that starts there, if any."""
+    return f"""windows AS (
+    SELECT *, if(count(*) OVER ahead = {width}, string_agg(word, ' ') OVER ahead, NULL) AS run
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+        FROM (SELECT doc_id, regexp_extract_all(text, '{WORD}') AS words FROM documents))
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {width - 1} FOLLOWING))"""
+
+
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document lies in the written stream of token ids, with the CRC-32 of its ids as stored."""
     return export_tokens(read_corpus_table(spark, data_dir))
@@ -67,12 +76,56 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", digest, n_repeats)
 
 
+REPEATED_PASSAGES_SQL = f"""
+WITH {_windows_sql(13)},
+marked AS (SELECT *, run IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY run) AS is_repeat FROM windows),
+covered AS (
+    SELECT *, bool_or(is_repeat) OVER (in_doc ROWS 12 PRECEDING) AS removed,
+        bool_or(is_repeat) OVER (in_doc ROWS BETWEEN 13 PRECEDING AND 1 PRECEDING) AS follows_removed
+    FROM marked WINDOW in_doc AS (PARTITION BY doc_id ORDER BY place))
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256,
+    count(*) FILTER (removed AND follows_removed IS NOT TRUE) AS n_repeats
+FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+"""
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, whether it is kept, and how much boilerplate of its source it holds."""
     judged = judge_quality(read_corpus_table(spark, data_dir))
     return judged.select("doc_id", *MEASURES, "base_failed", "kept", "n_removed_lines", "n_removed_words")
 
 
+QUALITY_VERDICTS_SQL = rf"""
+WITH {_windows_sql(8)},
+marked AS (SELECT *, count(run) OVER (PARTITION BY doc_id, run) > 1 AS is_repeat FROM windows),
+per_word AS (
+    SELECT doc_id, count(word) AS n_words, coalesce(sum(length(word)), 0) AS word_chars,
+        count(*) FILTER (repeated) AS n_repeat_words
+    FROM documents LEFT JOIN (
+        SELECT *, bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 7 PRECEDING) AS repeated FROM marked
+    ) USING (doc_id) GROUP BY doc_id),
+lines AS (
+    SELECT *, len(regexp_extract_all(line, '{WORD}')) AS n_words,
+        trim(regexp_replace(regexp_replace(lower(line), '[0-9]+', '0', 'g'), '[^\pL\pM0]+', ' ', 'g')) AS form
+    FROM (SELECT doc_id, source, md5(text) AS content, unnest(string_split(text, chr(10))) AS line FROM documents)
+    WHERE regexp_matches(line, '{WORD}')),
+per_line AS (
+    SELECT doc_id, count(line) - count(DISTINCT line) AS n_dup_lines, count(*) FILTER (removed) AS n_removed_lines,
+        coalesce(sum(n_words) FILTER (removed), 0) AS n_removed_words
+    FROM documents LEFT JOIN (
+        SELECT *, count(DISTINCT content) OVER (PARTITION BY source, form) AS n_docs,
+            n_docs > 20 OR n_docs >= 4 AND n_docs > 0.05 * count(DISTINCT content) OVER (PARTITION BY source) AS removed
+        FROM lines
+    ) USING (doc_id) GROUP BY doc_id)
+SELECT doc_id, n_words, word_chars, len(regexp_extract_all(coalesce(text, ''), '{SYMBOL}')) AS n_symbols, n_dup_lines,
+    n_repeat_words, n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed,
+    NOT base_failed AND n_words - n_removed_words >= greatest(10, 0.3 * n_words) AS kept,
+    n_removed_lines, n_removed_words
+FROM documents JOIN per_word USING (doc_id) JOIN per_line USING (doc_id)
+"""
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when the sources, in order, weigh 1, 2, 3, 1 and so on."""
     planned = plan_mix(read_corpus_table(spark, data_dir), SOURCE_WEIGHTS)

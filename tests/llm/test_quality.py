@@ -2,7 +2,7 @@ from collections import Counter
 
 from siteatlas.llm import queries
 from siteatlas.llm.quality import MEASURES, judge_quality
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, Writer, table, words_of
 
 HOSTED = "doc_id long, text string, source string"
@@ -40,6 +40,10 @@ def test_the_query_on_sample_documents(spark, sample_dir):
     assert not any(row.kept and row.base_failed for row in result)
 
 
+def test_the_query_agrees_with_its_sql(spark, larger_dir):
+    assert_matches_sql(queries.quality_verdicts(spark, larger_dir), queries.QUALITY_VERDICTS_SQL, larger_dir)
+
+
 def test_lines_are_removed_on_the_host_where_they_are_frequent(spark):
     writer = Writer()
     menu, copied = writer.text(30), writer.text(40)

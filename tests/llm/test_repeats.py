@@ -6,9 +6,10 @@ import pytest
 
 from siteatlas.llm import queries, regrouping, repeats, suffix_trees
 from siteatlas.llm.batches import split_words
+from siteatlas.llm.documents import single_spaced
 from siteatlas.llm.repeats import remove_repeats
 from siteatlas.llm.suffix_trees import deep_nodes, plan_prefixes
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, Writer, table, words_of
 
 
@@ -71,7 +72,15 @@ def test_the_query_on_sample_documents(spark, sample_dir):
         (doc_id, n_words, n_words - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
         for doc_id, n_words, kept in kept_words(rows, 13)
     ]
-    assert_same_rows(queries.repeated_passages(spark, sample_dir).drop("n_repeats"), expected)
+    result = queries.repeated_passages(spark, sample_dir)
+    assert_same_rows(result.drop("n_repeats"), expected)
+    assert_matches_sql(result, queries.REPEATED_PASSAGES_SQL, sample_dir)
+
+
+def test_the_digest_sees_one_space_between_words(spark):
+    texts = [*ODD_TEXTS[1:], "a \tb\n c  d\ne \r"]
+    spaced = table(spark, list(enumerate(texts))).select("doc_id", single_spaced("text"))
+    assert_same_rows(spaced, [(doc_id, " ".join(words_of(text))) for doc_id, text in enumerate(texts)])
 
 
 def test_only_suffixes_that_agree_to_the_full_depth_share_a_deep_node():
