@@ -20,17 +20,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteatlas.llm.batches import chunk_slices, codes_of, per_text
-from siteatlas.llm.documents import materialize_and_free, result_form, working_form
+from siteatlas.llm.documents import digest, materialize_and_free, result_form, working_form
 from siteatlas.llm.sketches import are_similar, max_edits, order_sketches, shingles
 from siteatlas.operators.graph.components import connected_components
 from siteatlas.operators.joins import hot_keys, lookup
-from siteatlas.storage.scratch import materialize, materialize_counted
+from siteatlas.session import scoped_settings
+from siteatlas.storage.scratch import materialize, materialize_counted, new_location, scratch_scope, write_table
 
 CROWDED_BUCKET = 8
 # A tile is two blocks. A block has about this many texts, or fewer if they would pass this many bytes.
 BLOCK_TEXTS = 256
 BLOCK_BYTES = 4 << 20
 
+# A Bloom filter of the candidates, which Spark keeps within a fixed size, spares most other texts a shuffle.
+_FILTER_BEFORE_SHUFFLE = {
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "256m",
+}
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -53,15 +60,10 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     that row. Null ids come last. Words compare exactly, and white space doesn't matter. A text shorter than a
     shingle only matches the same words, so all null, empty and blank texts form one class.
     """
-    work = working_form(docs).withColumn("digest", F.substring(F.unhex(F.sha2("text", 256)), 1, 16))
-    texts = materialize_and_free(_distinct_texts(work, similarity))
-    labelled = _labelled(texts.drop("buckets"), _linked_texts(work, texts, similarity))
-    first = F.min("first")
-    classes = labelled.groupBy("label").agg(
-        first["doc_id"].alias("class_id"), first["row_key"].alias("kept_row"), F.sum("n_rows").alias("class_size")
-    )
+    work = _with_digest(docs)
+    labelled = _labelled_texts(work, similarity)
     # Most texts are alone in their class, which needs no entry.
-    classed = lookup(labelled, materialize(classes.where("class_size > 1")), "label", "inner")
+    classed = lookup(labelled, materialize(_classes(labelled).where("class_size > 1")), "label", "inner")
     by_text = materialize(classed.select("digest", "class_id", "kept_row", "class_size"))
     return result_form(
         lookup(work, by_text, "digest", hot=hot_keys(work, "digest")),
@@ -74,9 +76,29 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row, unchanged, of each class of `find_near_duplicates`: that with the lowest id."""
-    work = working_form(docs)
-    kept = find_near_duplicates(work, similarity).where("NOT is_duplicate")
-    return result_form(kept.dropDuplicates(["row_key"]), docs)
+    work = _with_digest(docs)
+    kept = materialize(_classes(_labelled_texts(work, similarity)).select(F.col("kept_row").alias("row_key")))
+    return result_form(work.join(kept, "row_key", "semi").dropDuplicates(["row_key"]), docs)
+
+
+def _with_digest(docs: DataFrame) -> DataFrame:
+    return working_form(docs).withColumn("digest", digest("text"))
+
+
+def _classes(labelled: DataFrame) -> DataFrame:
+    first = F.min("first")
+    return labelled.groupBy("label").agg(
+        first["doc_id"].alias("class_id"), first["row_key"].alias("kept_row"), F.sum("n_rows").alias("class_size")
+    )
+
+
+def _labelled_texts(work: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `digest` with its `first` row, `n_rows` and the `label` of its class. The tables on the way are removed."""
+    location = new_location(work.sparkSession, "labelled-texts")
+    with scratch_scope(work.sparkSession):
+        texts = materialize_and_free(_distinct_texts(work, similarity))
+        components = _linked_texts(work, texts, similarity)
+        return write_table(_labelled(texts, components).drop("node", "buckets"), location)
 
 
 def _distinct_texts(work: DataFrame, similarity: Similarity) -> DataFrame:
@@ -98,9 +120,7 @@ def _linked_texts(work: DataFrame, texts: DataFrame, similarity: Similarity) ->
     entries = texts.select("node", F.explode("buckets").alias("bucket"))
     shared = materialize_and_free(entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"))
     members = materialize_and_free(lookup(entries, shared, "bucket", "inner"))
-    wanted = lookup(members.groupBy("node").agg(F.max("crowd").alias("crowd")), texts.select("node", "first.row_key"), "node")
-    fetched = work.select("row_key", "text").join(materialize(wanted), "row_key").dropDuplicates(["row_key"])
-    candidates = materialize_and_free(fetched.drop("row_key"))
+    candidates = _candidates(work, texts, members)
 
     may_match = (F.col("crowd") < CROWDED_BUCKET) | (F.col("own_share") <= 1 - similarity.min_similarity + 1e-9)
     viable = materialize(lookup(members, _own_shares(candidates, similarity), "node", "inner").where(may_match))
@@ -116,6 +136,16 @@ def _linked_texts(work: DataFrame, texts: DataFrame, similarity: Similarity) ->
     return materialize(merged.selectExpr("text_node AS node", "label AS component"))
 
 
+def _candidates(work: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The `text` of each `node` that shares a bucket, and the largest `crowd` that it is in."""
+    crowds = members.groupBy("node").agg(F.max("crowd").alias("crowd"))
+    wanted = materialize(lookup(crowds, texts.select("node", "first.row_key"), "node"))
+    # Spark makes a Bloom filter only from a side that has a filter itself.
+    fetched = work.select("row_key", "text").join(wanted.where("crowd > 1"), "row_key").dropDuplicates(["row_key"])
+    with scoped_settings(work.sparkSession, _FILTER_BEFORE_SHUFFLE):
+        return materialize_and_free(fetched.drop("row_key"))
+
+
 def _components(links: DataFrame) -> DataFrame:
     stored, n_links = materialize_counted(links)
     return materialize(connected_components(stored, n_edges=n_links))
@@ -139,7 +169,9 @@ def _own_shares(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     crowded = candidates.where(F.col("crowd") >= CROWDED_BUCKET)
     shingled = crowded.select("node", per_text(labelled_shingles, "array<long>")("text").alias("shingles"))
     uses = shingled.select("node", F.size("shingles").alias("n_shingles"), F.explode_outer("shingles").alias("shingle"))
-    users = uses.groupBy("shingle").agg(*(F.min(name).alias(name) for name in ("node", "n_shingles")), F.count("*").alias("n"))
+    users = uses.groupBy("shingle").agg(
+        F.count("*").alias("n"), F.min("node").alias("node"), F.min("n_shingles").alias("n_shingles")
+    )
     own = users.where("n = 1").groupBy("node").agg((F.count("*") / F.min("n_shingles")).alias("own_share"))
     load = F.greatest(F.lit(1 / BLOCK_TEXTS), F.octet_length("text") / BLOCK_BYTES)
     return lookup(candidates.select("node", load.alias("load")), materialize_and_free(own), "node").fillna(0.0)
@@ -216,7 +248,8 @@ def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
         longer = np.maximum(sizes, sizes[stray])
         least_edits = longer - np.add.reduceat(its_own[codes], texts.offsets[:-1], dtype=np.int32)
         for other in np.flatnonzero(untried & (least_edits <= max_edits(longer, similarity.min_similarity))):
-            if labels[other] != labels[stray] and are_similar(texts.of(stray), texts.of(other), similarity.min_similarity):
+            is_apart = labels[other] != labels[stray]
+            if is_apart and are_similar(texts.of(stray), texts.of(other), similarity.min_similarity):
                 links.append((labels[stray], labels[other]))
                 labels[labels == labels[stray]] = labels[other]
     src, dst = np.array(links, np.int64).reshape(-1, 2).T.copy()
