@@ -22,6 +22,8 @@ from siteatlas.llm.batches import opens_run
 from siteatlas.session import shuffle_partitions
 
 FAN_OUT = 512
+# A group may be this share of its full size, for the sake of more tasks.
+MIN_GROUP_SHARE = 1 / 64
 
 # Makes tables of items, which have at least the columns `group`, `doc`, `content` and `position`.
 Produce = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Table]]
@@ -33,8 +35,8 @@ _PACKETS = "slot int, origin long, is_found boolean, packet binary"
 
 
 def group_count(rows: DataFrame, n_items: int, group_size: int) -> int:
-    """How many groups keep to `group_size` and give every shuffle partition the same number of them."""
-    n_partitions = shuffle_partitions(rows.sparkSession)
+    """How many groups keep to `group_size` and give every shuffle partition that is worth a task as many."""
+    n_partitions = min(shuffle_partitions(rows.sparkSession), int(n_items / (group_size * MIN_GROUP_SHARE)) + 1)
     return (n_items // (group_size * n_partitions) + 1) * n_partitions
 
 
@@ -54,7 +56,7 @@ def find_in_groups(rows: DataFrame, produce: Produce, examine: Examine, n_groups
             yield from first.send(TaskContext.get().partitionId() * (2**31 - 1) + number, [items], [])
 
     def shuffled(packets: DataFrame) -> DataFrame:
-        dealt = packets.repartitionById(shuffle_partitions(rows.sparkSession), "slot")
+        dealt = packets.repartitionById(min(shuffle_partitions(rows.sparkSession), n_groups), "slot")
         return dealt.sortWithinPartitions("slot", "origin")
 
     packets = rows.mapInArrow(set_out, _PACKETS)

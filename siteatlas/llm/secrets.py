@@ -21,7 +21,7 @@ LONG_HEX = r"[0-9a-f]{24,}"
 
 # A whole run of the characters that keys are written in, with any padding.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}"
-# Words, names and numbers, perhaps joined by signs. A key mixes letters and digits or cases within a part.
+# Unlike a word, a plain name or a number, a key goes back and forth between letters and digits or between cases.
 MIXED = r"[A-Za-z][0-9]+[A-Za-z]|[0-9][A-Za-z]+[0-9]|[a-z][A-Z]{2}|[A-Z][a-z][A-Z]"
 
 
