@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from siteatlas.functions.globe import distance_m
 from siteatlas.operators.frames import derive
-from siteatlas.operators.joins import lookup
+from siteatlas.operators.joins import join_in_blocks
 from siteatlas.operators.ranking import with_sort_range
 from siteatlas.operators.spatial.grid import EQUATOR_M, cell_of, cells_within
-from siteatlas.storage.scratch import materialize_counted, materialize_measured
+from siteatlas.storage.scratch import materialize, materialize_counted, materialize_measured
 
 # The finest grid has 4**15 columns, which makes its cells under 4 cm wide.
 FINEST_LEVEL = 15
@@ -48,9 +48,9 @@ def nearest_neighbours(points: DataFrame, wanted: DataFrame, k: int) -> DataFram
         .select("neighbour_id", "lat", "lon", F.explode(F.lit(sorted(grids)).cast("array<bigint>")).alias("n_columns"))
         .withColumn("cell", cell_of("n_columns"))
     )
-    # Spark's size estimates don't grow with `explode`, so it could take either side for small enough to broadcast.
-    probes = cells_within(searches, "radius_m", "n_columns").hint("merge")
-    pairs = lookup(candidates, probes, ["n_columns", "cell"], "inner")
+    # Any number of searches may start from one spot, and each meets all the candidates of its cells.
+    probes = materialize(cells_within(searches, "radius_m", "n_columns"))
+    pairs = join_in_blocks(materialize(candidates), probes, ["n_columns", "cell"])
     pairs = derive(pairs.where("id != neighbour_id"), distance_m=distance_m("lat_right", "lon_right", "lat", "lon"))
     rank = F.row_number().over(Window.partitionBy("id").orderBy("distance_m", "neighbour_id"))
     return (
