@@ -120,7 +120,7 @@ def test_a_tree_finds_leaves_and_keeps_its_sums():
 
 
 @pytest.mark.parametrize("name", VOCABULARIES)
-def test_counts_follow_rounds_of_edits(spark, name):
+def test_counts_follow_successive_edits(spark, name):
     chance, writer = random.Random(1), Writer()
 
     def scrap(most):
