@@ -117,12 +117,12 @@ def report_writes(
     """
     by = [] if groups is None else groups.columns
     points, members = _points(report.sortWithinPartitions(*by, "row_no"), by)
+    records = report.withColumn("position", F.col("feature_id").cast("bigint"))
     if headers is not None:
-        records = report.withColumn("record_no", F.expr("bigint(feature_id) + 1"))
         write_csv = partial(write_sheets, records, headers, f"{folder}/csv")
     else:
-        headed = select_as(report, REPORT_COLUMNS, keep=[*by, "row_no"])
-        write_csv = partial(write_csv_bom, headed, f"{folder}/csv", groups, order_by="row_no")
+        headed = select_as(records, REPORT_COLUMNS, keep=[*by, "position"])
+        write_csv = partial(write_csv_bom, headed, f"{folder}/csv", groups, position="position")
     write_points = partial(write_geojson, points, f"{folder}/geojson", COLLECTION_NAME, srid, groups, members=members)
     return [write_csv, write_points]
 

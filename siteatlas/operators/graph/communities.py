@@ -42,15 +42,15 @@ def _settle(graph: DataFrame, total: float) -> DataFrame | None:
     nodes may move at a time.
     """
     members = graph.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-    members, best, share = materialize(members.withColumn("community", F.col("node"))), float("-inf"), 1.0
+    members, before, share = materialize(members.withColumn("community", F.col("node"))), float("-inf"), 1.0
     # Up to a constant, the modularity before a sweep is the sum of the pulls of the nodes' own communities.
     measures = F.struct(F.sum("own_pull") / total, F.count_if("had_better"))
     for sweep in count():
         moved, (modularity, n_unsettled) = materialize_measured(_move(graph, members, total, sweep, share), measures)
         if n_unsettled == 0:
             return members if sweep else None
-        share = min(share * 1.5, 1.0) if modularity > best + TOLERANCE else max(share / 2, 0.5 / n_unsettled)
-        members, best = moved.drop("own_pull", "had_better"), max(modularity, best)
+        share = min(share * 1.5, 1.0) if modularity > before + TOLERANCE else max(share / 2, 0.5 / n_unsettled)
+        members, before = moved.drop("own_pull", "had_better"), modularity
 
 
 def _move(graph: DataFrame, members: DataFrame, total: float, sweep: int, share: float) -> DataFrame:

@@ -30,7 +30,7 @@ def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFr
     nodes, n_nodes = materialize_counted(totals.withColumn("number", F.monotonically_increasing_id()))
     links = _links(edges, nodes, n_nodes, damping)
 
-    held = edges.sparkSession.range(1, numPartitions=1).selectExpr(f"bigint({_POOL}) AS src", "1D AS amount")
+    held = edges.sparkSession.range(_POOL, _POOL + 1, numPartitions=1).selectExpr("id AS src", "1D AS amount")
     for done in range(1, iterations + 1):
         sent = lookup(links, held, "src", "inner")
         held = sent.groupBy(F.col("dst").alias("src")).agg(F.expr("sum(share * amount) AS amount"))

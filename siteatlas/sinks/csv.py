@@ -28,16 +28,17 @@ _READ_OPTIONS = {
 }
 
 
-def write_csv_bom(rows: DataFrame, folder: str, groups: DataFrame | None = None, order_by: str | None = None) -> None:
+def write_csv_bom(rows: DataFrame, folder: str, groups: DataFrame | None = None, position: str | None = None) -> None:
     """Write files that each start with the mark and the header. An empty table gives a header-only file.
 
     Null is an unquoted empty field and empty text a quoted one. `groups` lists values of some of the columns:
     each then gets a subfolder of its own, also if it has no rows, and those columns stay out of the files.
-    So does `order_by`, which orders the rows within and across the files, taken by name.
+    So does `position`, a row's number from 0, which orders the rows within and across the files, taken by name.
     """
     by = [] if groups is None else groups.columns
-    if order_by:
-        arranged = with_folder_labels(rows, by).orderBy(*by, order_by).drop(order_by)
+    if position:
+        in_files = with_folder_labels(rows, by).repartitionByRange(*by, F.floor(F.col(position) / MAX_ROWS_PER_FILE))
+        arranged = in_files.sortWithinPartitions(*by, position).drop(position)
     else:
         arranged = gather_groups(rows, by) if by else rows
     first, *others = (name for name in arranged.columns if name not in by)
@@ -60,20 +61,20 @@ def write_sheets(records: DataFrame, headers: DataFrame, folder: str, max_rows:
     """`write_csv_bom` for tables whose columns are data, in order within and across their files, taken by name.
 
     `headers` has each table's `header`. Its other columns, if any, name the table and its subfolder. `records`
-    has those too, and each record's text `cells` and its `record_no`, which counts from 1 without gaps.
+    has those too, and each record's text `cells` and its `position`, which counts from 0 without gaps.
     A first name that needs quotes gets the byte-order mark inside them.
     """
     by = headers.drop("header").columns
-    rows = records.select(*by, F.expr(f"(record_no - 1) div {max_rows} AS file_no"), "record_no", "cells")
+    rows = records.select(*by, F.expr(f"position div {max_rows} AS file_no"), "position", "cells")
     files = rows.select(*by, "file_no").union(headers.select(*by, F.lit(0))).distinct()
     marked = F.transform("header", lambda name, place: F.concat_ws("", F.when(place == 0, BYTE_ORDER_MARK), name))
     headed = lookup(files, headers, by) if by else attach_totals(files, headers)
-    lines = with_folder_labels(rows.union(headed.select(*by, "file_no", F.lit(0), marked)), by)
+    lines = with_folder_labels(rows.union(headed.select(*by, "file_no", F.lit(-1), marked)), by)
     # The writer takes a fixed number of columns, so it gets the tables of one width at a time.
     for (width,) in headers.select(F.size("header")).distinct().collect():
         in_files = lines.where(F.size("cells") == width).repartitionByRange(*by, "file_no")
         cells = (F.col("cells")[index].alias(f"_{index}") for index in range(width))
-        writer = in_files.sortWithinPartitions(*by, "file_no", "record_no").select(*by, *cells).write.partitionBy(*by)
+        writer = in_files.sortWithinPartitions(*by, "file_no", "position").select(*by, *cells).write.partitionBy(*by)
         writer.options(**_OPTIONS | {"maxRecordsPerFile": max_rows + 1}).csv(folder, mode="append")
     if by:
         write_label_index(headers.drop("header"), folder)

@@ -71,7 +71,10 @@ def write_layers(
         if maps:
             write_label_index(layers.select(*maps), location)
 
-    measured = layers.join(extents(features, layer), layer, "left").fillna(0, ["features", "drawn"])
+    # A join on the constant number of a single layer would be planned as a nested loop.
+    facts = layers.unionByName(extents(features, layer), allowMissingColumns=True)
+    merged = (F.max(name).alias(name) for name in facts.columns if name not in layer)
+    measured = facts.groupBy(*layer).agg(*merged).fillna(0, ["features", "drawn"])
     manifest = measured.selectExpr(
         "*",
         "IF(layer_order = 0, array(centre_lat, centre_lon), NULL) AS view_centre",

@@ -11,6 +11,7 @@ from siteatlas.jobs.exports import export_csv, export_geojson
 from siteatlas.plans.geometry import to_features
 from siteatlas.schema import RELATION_HEADERS, RELATION_NUMBERS
 from siteatlas.session import scoped_settings
+from siteatlas.sinks import csv
 from siteatlas.sinks.csv import read_csv_bom, write_csv_bom, write_sheets
 from siteatlas.sinks.geojson import write_geojson
 from tests.brute_force import number, parse_csv
@@ -36,6 +37,15 @@ def test_each_csv_file_can_be_read_by_itself(spark, output):
     assert_same_rows(read_csv_bom(spark, output, rows.schema), records)
 
 
+def test_numbered_rows_keep_their_order_across_files(spark, output, monkeypatch):
+    monkeypatch.setattr(csv, "MAX_ROWS_PER_FILE", 20)
+    rows = spark.range(100).repartition(5).selectExpr("id", "id AS position")
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_csv_bom(rows, output, position="position")
+    files = [path.read_text().split()[1:] for path in part_files(output)]
+    assert len(files) == 5 and [int(line) for lines in files for line in lines] == list(range(100))
+
+
 def test_an_empty_table_gives_a_header_only_file(spark, output):
     folder = export_csv(spark.range(5).where("false"), output)
     assert [path.read_bytes() for path in part_files(folder)] == [b"\xef\xbb\xbfid\n"]
@@ -52,8 +62,8 @@ def test_groups_whose_values_cannot_name_a_folder_stay_apart(spark, output):
 
 def test_sheets_of_different_columns_keep_their_order_across_files(spark, output):
     headers = [("wide", ["ID", "id", "a,b"]), ("narrow", ["N"]), ("bare", ["X"])]
-    records = [("wide", n + 1, [str(n), text, None]) for n, text in enumerate(AWKWARD)] + [("narrow", 1, ["1"])]
-    rows = spark.createDataFrame(records[::-1], "name string, record_no long, cells array<string>")
+    records = [("wide", n, [str(n), text, None]) for n, text in enumerate(AWKWARD)] + [("narrow", 0, ["1"])]
+    rows = spark.createDataFrame(records[::-1], "name string, position long, cells array<string>")
     with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_sheets(rows, spark.createDataFrame(headers, ["name", "header"]), output, max_rows=3)
     for name, (first, *others) in headers:

@@ -71,13 +71,16 @@ def test_publishing_and_reading_take_no_more_file_calls_after_many_versions(spar
     calls, locate = [], filesystem._locate
     monkeypatch.setattr(filesystem, "_locate", lambda *arguments: calls.append(arguments) or locate(*arguments))
     counts = []
-    for _ in range(200):
+    for n_versions in (20, 200):
+        for number in range(1, n_versions):
+            Path(output, f"v{number:06d}").mkdir(parents=True, exist_ok=True)
+            Path(output, f"v{number:06d}", "_PUBLISHED").touch()
         calls.clear()
-        versions.newest(spark, output)
+        assert versions.newest(spark, output).number == n_versions - 1
         with versions.publish(spark, output):
             assert versions.read_accumulated(spark, output, "rows") is None
         counts.append(len(calls))
-    assert counts[199] == counts[19]
+    assert counts[0] == counts[1]
 
 
 def test_a_setting_holds_until_the_last_overlapping_scope_ends(spark):
