@@ -4,6 +4,9 @@
 
 DATA_DIR holds `documents.parquet` and `benchmark.parquet`, and the environment variable TOKENIZER_DIR names the
 folder of the vocabulary. Each stage reads a stored table, so a lost executor repeats at most part of one stage.
+
+Every stage reads whole texts, however long, and gives an empty result for an empty table. All but the last
+return their input's rows unchanged, with any further columns, whatever those are called.
 """
 
 import argparse
@@ -21,27 +24,39 @@ from siteatlas.storage.scratch import scratch_scope
 
 
 def language_id(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the languages that the corpus is labelled with."""
+    """Keep the documents that are clearly in one of the languages that the corpus is labelled with.
+
+    Null texts and those without a letter go, and so do all if no text has a label. Repeated rows stay repeated.
+    """
     return keep_identified(docs, train_language_model(docs))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each class of exact and near copies."""
+    """Keep the first document of each class of exact and near copies.
+
+    Of repeated rows one stays, and so does one of all null and blank texts. Null ids come last.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that leak an item of the benchmark."""
+    """Drop the documents that leak an item of the benchmark. Null and empty texts stay, and so do repeats."""
     return drop_contaminated(docs, read_corpus_table(spark, data_dir, "benchmark"))
 
 
 def mixing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop and repeat documents so that each source has its share of the words."""
+    """Drop and repeat documents so that each source has its share of the words.
+
+    Null sources are one source, a null text has no words, and repeated rows are taken equally often.
+    """
     return mix_sources(docs, SOURCE_WEIGHTS)
 
 
 def token_output(spark: SparkSession, docs: DataFrame, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the token files, and list each row's place in them."""
+    """Write the token files, and list each row's place in them.
+
+    Every repeat of a row is written, null ids come first, and a null text is the end id alone.
+    """
     return export_tokens(docs, output)
 
 

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from siteatlas.llm.decontamination import drop_contaminated, find_leaks
 from siteatlas.llm.language import identify_languages, train_language_model
 from siteatlas.llm.mixing import mix_sources, plan_mix
@@ -73,5 +74,12 @@ def test_an_empty_table_gives_an_empty_result(spark, name):
     assert OPERATORS[name](table(spark, [], DOCUMENTS)).collect() == []
 
 
+@pytest.mark.parametrize(("stage", "n_rows"), [("language_id", 10), ("near_duplicates", 9)])
+def test_a_filtering_stage_returns_odd_rows_unchanged(spark, docs, stage, n_rows):
+    kept = dict(corpus_pipeline.STAGES)[stage](spark, docs, "")
+    rows = kept.collect()
+    assert kept.dtypes == docs.dtypes and len(rows) == n_rows and set(rows) <= set(docs.collect())
+
+
 def test_token_files_hold_every_odd_row(docs):
     assert export_tokens(docs).count() == docs.count()
