@@ -37,11 +37,7 @@ def run_working_folders(workbooks: DataFrame, csv_files: DataFrame, output: str)
     A folder with any bad file has no outputs, and nulls after its count of them. One that is gone is left out.
     """
     spark, last = workbooks.sparkSession, versions.newest(workbooks.sparkSession, output)
-    patterns = (*_REQUIRED_CSV, schema.SNAPSHOT_FILES)
-    kinds = [in_folders(workbooks, schema.ID_WORKBOOK), *(in_folders(csv_files, pattern) for pattern in patterns)]
-    inputs = union_all(files.select(folder_name(), "file_path", "file_bytes") for files in kinds)
-    paths = workbooks.select("file_path").union(csv_files.select("file_path"))
-    current = materialize(_fingerprints(paths, inputs))
+    current = materialize(_fingerprints(workbooks, csv_files))
 
     stale, carried = current, {}
     if last is not None:
@@ -50,30 +46,35 @@ def run_working_folders(workbooks: DataFrame, csv_files: DataFrame, output: str)
         if n_unchanged == current.count() == before["folders"].count():
             return before["folders"]
         stale = materialize(current.join(unchanged, "folder", "anti"))
-        inputs = lookup(inputs, stale, "folder", "semi")
+        workbooks, csv_files = _of_folders(workbooks, stale), _of_folders(csv_files, stale)
         carried = {name: [table.join(unchanged, "folder", "semi")] for name, table in before.items()}
 
     with versions.publish(spark, output) as folder, scoped_settings(spark, MANY_SMALL_FILES):
-        redone, bad_files = _redo(stale, inputs.drop("folder"), folder)
+        redone, bad_files = _redo(stale, workbooks, csv_files, folder)
         union_all([bad_files, *carried.get("bad_files", [])]).write.parquet(f"{folder}/bad_files")
         return write_table(union_all([redone, *carried.get("folders", [])]), f"{folder}/folders")
 
 
-def _fingerprints(paths: DataFrame, inputs: DataFrame) -> DataFrame:
+def _fingerprints(workbooks: DataFrame, csv_files: DataFrame) -> DataFrame:
     """Every `folder`, with a `fingerprint` that only its input files affect."""
-    named = paths.select(folder_name(), F.lit(0).cast("long").alias("hash"))
-    hashed = inputs.select("folder", F.xxhash64("file_path", "file_bytes"))
-    return named.union(hashed).groupBy("folder").agg(F.bit_xor("hash").alias("fingerprint"))
+    inputs = in_folders(workbooks, schema.ID_WORKBOOK), in_folders(csv_files, *_REQUIRED_CSV, schema.SNAPSHOT_FILES)
+    named = [files.select(folder_name(), F.lit(0).cast("long").alias("hash")) for files in (workbooks, csv_files)]
+    hashed = [files.select(folder_name(), F.xxhash64("file_path", "file_bytes").alias("hash")) for files in inputs]
+    return union_all(named + hashed).groupBy("folder").agg(F.bit_xor("hash").alias("fingerprint"))
 
 
-def _redo(folders: DataFrame, files: DataFrame, version: str) -> tuple[DataFrame, DataFrame]:
+def _of_folders(files: DataFrame, folders: DataFrame) -> DataFrame:
+    return lookup(files.select("*", folder_name()), folders, "folder", "semi").drop("folder")
+
+
+def _redo(folders: DataFrame, workbooks: DataFrame, csv_files: DataFrame, version: str) -> tuple[DataFrame, DataFrame]:
     """Write the outputs of the folders that have no bad file. Returns their rows of the two tables."""
-    spark = files.sparkSession
+    spark = folders.sparkSession
     inputs, snapshots, relations = run_together(
         spark,
-        partial(read_report_inputs, files, files),
-        lambda: folder_snapshots(files).stored(),
-        partial(read_relation_files, files),
+        partial(read_report_inputs, workbooks, csv_files),
+        lambda: folder_snapshots(csv_files).stored(),
+        partial(read_relation_files, csv_files),
     )
     required = F.array(*(F.concat("folder", F.lit(f"/{path}")) for path in (schema.ID_WORKBOOK, *_REQUIRED_CSV)))
     present = union_all(loaded.files.select("file_path") for loaded in (*inputs, relations))

@@ -1,6 +1,8 @@
 """Many delivered files as one table of `file_path` and `file_bytes`, each file judged by itself."""
 
 import re
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,20 +72,24 @@ def skipped_by_spark(files: DataFrame) -> DataFrame:
     return files.where((F.col("n_bytes") == 0) | file_name().startswith("_"))
 
 
-def matching(files: DataFrame, pattern: str, prefix: str = "") -> DataFrame:
-    """The files at `pattern`, after a regular expression. As in a shell, `*` matches no slash or leading dot."""
-    segments = (
-        (r"(?!\.)" if segment.startswith("*") else "") + "[^/]*".join(map(re.escape, segment.split("*")))
-        for segment in pattern.split("/")
-    )
-    # Unlike the full pattern, its fixed end reaches a Parquet scan.
-    narrowed = files.where(F.col("file_path").endswith(pattern.rpartition("*")[2]))
-    return narrowed.where(F.col("file_path").rlike(rf"\A{prefix}" + "/".join(segments) + r"\z"))
+def matching(files: DataFrame, *patterns: str, prefix: str = "") -> DataFrame:
+    """The files at any of the patterns, after a regular expression. `*` matches neither a slash nor a leading dot."""
 
+    def is_at(pattern: str) -> Column:
+        segments = (
+            (r"(?!\.)" if segment.startswith("*") else "") + "[^/]*".join(map(re.escape, segment.split("*")))
+            for segment in pattern.split("/")
+        )
+        # Unlike the full pattern, its fixed end reaches a Parquet scan.
+        path, fixed_end = F.col("file_path"), pattern.rpartition("*")[2]
+        return path.endswith(fixed_end) & path.rlike(rf"\A{prefix}" + "/".join(segments) + r"\z")
 
-def in_folders(files: DataFrame, pattern: str) -> DataFrame:
+    return files.where(reduce(or_, map(is_at, patterns)))
+
+
+def in_folders(files: DataFrame, *patterns: str) -> DataFrame:
     """The files that are `matching` a pattern within any one folder."""
-    return matching(files, pattern, prefix="[^/]+/")
+    return matching(files, *patterns, prefix="[^/]+/")
 
 
 def folder_name() -> Column:

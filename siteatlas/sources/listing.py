@@ -42,7 +42,9 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
     # A folder is an entry without a size.
     top = opened(spark.range(1, numPartitions=1).selectExpr("'' AS file_path", "bigint(NULL) AS n_bytes"), False)
-    return opened(top.repartition(shuffle_partitions(spark), "file_path"), True).where("n_bytes IS NOT NULL")
+    files = opened(top.repartition(shuffle_partitions(spark), "file_path"), True).where("n_bytes IS NOT NULL")
+    # The tasks that read this list go on to read the files, so it is dealt out by those and not by its own size.
+    return files.repartition(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism), "file_path")
 
 
 def with_content(listed: DataFrame, root: str) -> DataFrame:
@@ -55,9 +57,7 @@ def with_content(listed: DataFrame, root: str) -> DataFrame:
             with storage.open_input_stream(f"{base}/{path}", compression=None) as file:
                 yield pa.array([file.read()], pa.binary())
 
-    # A path is far smaller than its file, so the listing's own partitions would be too few.
-    spread = listed.repartition(shuffle_partitions(listed.sparkSession), "file_path")
-    return spread.withColumn("file_bytes", F.arrow_udf(contents, "binary")("file_path"))
+    return listed.withColumn("file_bytes", F.arrow_udf(contents, "binary")("file_path"))
 
 
 def _uri(spark: SparkSession, root: str) -> str:
