@@ -39,7 +39,7 @@ def with_position(
     cuts = _cuts(rows, order_by, n_rows)
     ranged = _with_range(rows, order_by, "_range", cuts)
     position = _range_offset(ranged, size, len(cuts)) + _before_in_range(order_by, size)
-    return ranged.withColumn(name, position).drop("_range")
+    return _dealt_by_range(ranged, len(cuts)).withColumn(name, position).drop("_range")
 
 
 def with_feature_ids(rows: DataFrame, order_by: Names) -> DataFrame:
@@ -53,7 +53,8 @@ def store_with_feature_ids(rows: DataFrame, order_by: Names, *measures: Column)
     The rows are counted, sampled and then read once. The sizes of the ranges come from the stored copy.
     """
     cuts, one = _cuts(rows, order_by, None), F.lit(1)
-    numbered = _with_range(rows, order_by, "_range", cuts).withColumn("feature_id", _before_in_range(order_by, one))
+    ranged = _dealt_by_range(_with_range(rows, order_by, "_range", cuts), len(cuts))
+    numbered = ranged.withColumn("feature_id", _before_in_range(order_by, one))
     stored, measured = materialize_measured(numbered, F.struct(F.count("*").alias("n_rows"), *measures))
     feature_id = (_range_offset(stored, one, len(cuts)) + F.col("feature_id")).cast("string")
     return stored.withColumn("feature_id", feature_id).drop("_range"), measured
@@ -110,6 +111,11 @@ def _with_range(rows: DataFrame, order_by: Names, name: str, cuts: list[str]) ->
     return rows
 
 
+def _dealt_by_range(ranged: DataFrame, n_ranges: int) -> DataFrame:
+    """The ranges go to the tasks in turn, since hashing so few would put several in one task and none in others."""
+    return ranged.repartitionById(min(n_ranges, shuffle_partitions(ranged.sparkSession)), "_range")
+
+
 def _before_in_range(order_by: Names, size: Column) -> Column:
     in_range = Window.partitionBy("_range").orderBy(*map(quoted, name_list(order_by)))
     return F.sum(size).over(in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - size
