@@ -21,7 +21,7 @@ from siteatlas.operators.joins import hot_keys, lookup
 from siteatlas.storage.scratch import materialize
 
 # A prefix is lengthened if it would fill this share of a group.
-MAX_PREFIX_SHARE = 1 / 8
+MAX_PREFIX_SHARE = 1 / 32
 SAMPLES_PER_PREFIX = 32
 MAX_CROWDED_PREFIXES = 4_000_000
 SUFFIX_CHUNK_BYTES = 1 << 20
@@ -62,7 +62,7 @@ def later_leaves(stretches: DataFrame, depth: int, group_size: int) -> DataFrame
 def _later_leaves(stretches: DataFrame, depth: int, group_size: int) -> DataFrame:
     n_suffixes = stretches.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
     n_groups = group_count(stretches, n_suffixes, group_size)
-    planned = plan_prefixes(stretches, depth, n_suffixes / n_groups * MAX_PREFIX_SHARE)
+    planned = plan_prefixes(stretches, depth, group_size * MAX_PREFIX_SHARE)
     shared = stretches.sparkSession.sparkContext.broadcast(tuple(planned))
 
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
