@@ -23,9 +23,16 @@ from siteatlas.llm.batches import chunk_slices, codes_of, per_text
 from siteatlas.llm.documents import digest, materialize_and_free, result_form, working_form
 from siteatlas.llm.sketches import are_similar, max_edits, order_sketches, shingles
 from siteatlas.operators.graph.components import connected_components
-from siteatlas.operators.joins import hot_keys, lookup
+from siteatlas.operators.joins import counted_hot_keys, hot_keys, lookup
 from siteatlas.session import scoped_settings
-from siteatlas.storage.scratch import materialize, materialize_counted, new_location, scratch_scope, write_table
+from siteatlas.storage.scratch import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    new_location,
+    scratch_scope,
+    write_table,
+)
 
 CROWDED_BUCKET = 8
 # A tile is two blocks. A block has about this many texts, or fewer if they would pass this many bytes.
@@ -63,10 +70,11 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     work = _with_digest(docs)
     labelled = _labelled_texts(work, similarity)
     # Most texts are alone in their class, which needs no entry.
-    classed = lookup(labelled, materialize(_classes(labelled).where("class_size > 1")), "label", "inner")
-    by_text = materialize(classed.select("digest", "class_id", "kept_row", "class_size"))
+    classed = lookup(labelled, _classes(labelled).where("class_size > 1"), "label", "inner")
+    entries = classed.selectExpr("digest", "n_rows AS count", "class_id", "kept_row", "class_size")
+    by_text, n_rows = materialize_measured(entries, F.sum("count"))
     return result_form(
-        lookup(work, by_text, "digest", hot=hot_keys(work, "digest")),
+        lookup(work, by_text, "digest", hot=counted_hot_keys(by_text, "digest", n_rows or 0)),
         docs,
         class_id=F.coalesce("class_id", "doc_id"),
         class_size=F.coalesce("class_size", F.lit(1)),
@@ -118,7 +126,7 @@ def _distinct_texts(work: DataFrame, similarity: Similarity) -> DataFrame:
 def _linked_texts(work: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The `component` of each `node` that has a link."""
     entries = texts.select("node", F.explode("buckets").alias("bucket"))
-    shared = materialize_and_free(entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"))
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
     members = materialize_and_free(lookup(entries, shared, "bucket", "inner"))
     candidates = _candidates(work, texts, members)
 
@@ -128,12 +136,14 @@ def _linked_texts(work: DataFrame, texts: DataFrame, similarity: Similarity) ->
     spokes = materialize(lookup(viable, pivots, "bucket", "inner").where("node != pivot"))
     components = _components(_links_to_pivots(spokes, candidates, similarity))
 
-    tiles, n_tiled = materialize_counted(_tiles(materialize(_labelled(spokes, components))))
-    if not n_tiled:
+    labelled = _labelled(spokes, components)
+    open_buckets, n_open = materialize_counted(_open_buckets(labelled))
+    if not n_open:
         return components
-    further = _components(_links_in_tiles(tiles, candidates, similarity))
-    merged = _labelled(_labelled(candidates.select("node"), components).toDF("text_node", "node"), further)
-    return materialize(merged.selectExpr("text_node AS node", "label AS component"))
+    further = _components(_links_in_tiles(_tiles(labelled, open_buckets), candidates, similarity))
+    # Further links join labels, each of which is a component so far or a node that had no link.
+    linked = components.union(further.join(components, "node", "anti").select("node", "node"))
+    return _labelled(linked.toDF("member", "node"), further).selectExpr("member AS node", "label AS component")
 
 
 def _candidates(work: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
@@ -148,7 +158,7 @@ def _candidates(work: DataFrame, texts: DataFrame, members: DataFrame) -> DataFr
 
 def _components(links: DataFrame) -> DataFrame:
     stored, n_links = materialize_counted(links)
-    return materialize(connected_components(stored, n_edges=n_links))
+    return connected_components(stored, n_edges=n_links)
 
 
 def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -174,7 +184,7 @@ def _own_shares(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     )
     own = users.where("n = 1").groupBy("node").agg((F.count("*") / F.min("n_shingles")).alias("own_share"))
     load = F.greatest(F.lit(1 / BLOCK_TEXTS), F.octet_length("text") / BLOCK_BYTES)
-    return lookup(candidates.select("node", load.alias("load")), materialize_and_free(own), "node").fillna(0.0)
+    return lookup(candidates.select("node", load.alias("load")), own, "node").fillna(0.0)
 
 
 def _links_to_pivots(spokes: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -186,18 +196,17 @@ def _links_to_pivots(spokes: DataFrame, candidates: DataFrame, similarity: Simil
             verdicts += [are_similar(ours.of(i), theirs.of(i), similarity.min_similarity) for i in range(n_pairs)]
         return pa.array(verdicts, pa.bool_())
 
-    texts, pairs = candidates.select("node", "text"), materialize(spokes.select("node", "pivot").distinct())
-    with_pivots = lookup(pairs, texts.toDF("pivot", "pivot_text"), "pivot", "inner", hot=hot_keys(pairs, "pivot"))
+    texts, pairs = candidates.select("node", "text"), spokes.select("node", "pivot").distinct()
+    with_pivots = lookup(pairs, texts.toDF("pivot", "pivot_text"), "pivot", "inner", hot=hot_keys(spokes, "pivot"))
     both = lookup(with_pivots, texts, "node", "inner")
     link = F.when(F.arrow_udf(aligned, "boolean")("text", "pivot_text"), F.array("pivot"))
     return both.select(F.col("node").alias("src"), F.explode(link).alias("dst"))
 
 
-def _tiles(spokes: DataFrame) -> DataFrame:
-    """Deal the nodes into `tile`s, so that any two of a bucket that have different labels meet in one.
+def _open_buckets(spokes: DataFrame) -> DataFrame:
+    """The buckets whose nodes have several labels, once for each set of nodes.
 
-    The nodes with a bucket's commonest label are its core, and needn't meet each other. The rest are strays.
-    Both are cut into blocks, and there is a tile for each stray block with each later block.
+    The nodes with a bucket's commonest label are its `core`, and the rest are strays. Both are cut into blocks.
     """
     parts = spokes.groupBy("bucket", "label").agg(
         F.sum("load").alias("load"), F.bit_xor(F.xxhash64("node")).alias("members")
@@ -209,7 +218,14 @@ def _tiles(spokes: DataFrame) -> DataFrame:
         F.ceil(F.max("load")).alias("core_blocks"),
         F.ceil(F.sum("load") - F.max("load")).alias("stray_blocks"),
     )
-    open_buckets = materialize(buckets.where("n_labels > 1").dropDuplicates(["members", "core"]))
+    return buckets.where("n_labels > 1").dropDuplicates(["members", "core"])
+
+
+def _tiles(spokes: DataFrame, open_buckets: DataFrame) -> DataFrame:
+    """Deal the nodes into `tile`s, so that any two of a bucket that have different labels meet in one.
+
+    There is a tile for each stray block with each later block. The blocks of the core needn't meet each other.
+    """
     in_core, n_core, n_stray = F.col("label") == F.col("core"), F.col("core_blocks"), F.col("stray_blocks")
 
     def block_among(n_blocks: Column) -> Column:
