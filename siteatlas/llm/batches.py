@@ -48,6 +48,12 @@ def chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES) -> I
     for batch in batches:
         for part in chunk_slices(batch["text"], max_bytes):
             yield batch[part]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give back what Arrow has freed. A worker outlives its task, and would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

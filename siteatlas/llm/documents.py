@@ -13,7 +13,11 @@ from siteatlas.storage.scratch import materialize
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_LARGE_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts on its way to Python is held several times, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "5m",
+}
 
 
 def working_form(docs: DataFrame, **inputs: Column) -> DataFrame:
@@ -51,7 +55,7 @@ def _set_aside(index: int) -> str:
 
 def materialize_and_free(rows: DataFrame) -> DataFrame:
     """`materialize`, letting Spark drop the step's shuffle files at once, so that large steps don't add up on disk."""
-    with scoped_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    with scoped_settings(rows.sparkSession, _LARGE_STEP_SETTINGS):
         return materialize(rows)
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from siteatlas.llm.batches import opens_run
+from siteatlas.llm.batches import opens_run, release_memory
 from siteatlas.session import shuffle_partitions
 
 FAN_OUT = 512
@@ -133,6 +133,7 @@ def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[pa.Tab
         for _, is_found, packet in packets:
             (found if is_found else items).append(_unpacked(packet.as_buffer()))
         yield slot, items, found
+    release_memory()
 
 
 def _packed(table: pa.Table) -> bytes:

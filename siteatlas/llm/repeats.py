@@ -43,7 +43,7 @@ _RESULTS = {
 }
 
 
-def remove_repeats(docs: DataFrame, min_words: int = 13, group_size: int = 250_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_words: int = 13, group_size: int = 125_000) -> DataFrame:
     """Remove every word within `min_words` consecutive ones that a document with a lower `doc_id` has too.
 
     Adds `n_words`, `n_removed`, `repeats` (the maximal removed runs, as word numbers `start` and `end`, end

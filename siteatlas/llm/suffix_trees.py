@@ -21,10 +21,10 @@ from siteatlas.operators.joins import hot_keys, lookup
 from siteatlas.storage.scratch import materialize
 
 # A prefix is lengthened if it would fill this share of a group.
-MAX_PREFIX_SHARE = 1 / 32
+MAX_PREFIX_SHARE = 1 / 16
 SAMPLES_PER_PREFIX = 32
 MAX_CROWDED_PREFIXES = 4_000_000
-SUFFIX_CHUNK_BYTES = 1 << 20
+SUFFIX_CHUNK_BYTES = 1 << 19
 
 
 class Prefixes(NamedTuple):
