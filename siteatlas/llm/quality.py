@@ -84,13 +84,21 @@ def normalised_line(line: Column | str) -> Column:
 def _with_measures(work: DataFrame, rules: QualityRules) -> DataFrame:
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     split = derive(work, words=words("text"), lines=lines)
-    measured = derive(split, windows=_windows(F.col("words"), rules.repeat_window)).withColumns(
+    # Hashes of windows, by doubling their width. Only a text in which two are equal has its windows spelled out.
+    hashed, span = split.withColumn("hashes", F.col("words")), 1
+    while span < rules.repeat_window:
+        step = min(span, rules.repeat_window - span)
+        ahead = F.slice("hashes", step + 1, F.size("words"))
+        hashed, span = derive(hashed, hashes=F.zip_with("hashes", ahead, lambda a, b: F.xxhash64(a, b))), span + step
+    may_repeat = F.size(F.array_distinct("hashes")) < F.size("hashes")
+    counted = derive(hashed, may_repeat=may_repeat, word_chars=F.length(F.concat_ws("", "words")))
+    n_repeat_words = _words_in_repeats(_windows(F.col("words"), rules.repeat_window), rules.repeat_window)
+    measured = counted.withColumns(
         {
             "n_words": F.size("words"),
-            "word_chars": F.length(F.concat_ws("", "words")),
             "n_symbols": F.regexp_count("text", F.lit(SYMBOL)),
             "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-            "n_repeat_words": _words_in_repeats(F.col("windows"), rules.repeat_window),
+            "n_repeat_words": F.when(F.col("may_repeat"), n_repeat_words).otherwise(0),
         }
     )
     return measured.select(*work.columns, *(F.col(name).cast("long") for name in MEASURES))
@@ -117,8 +125,7 @@ def _words_in_repeats(windows: Column, width: int) -> Column:
 
     placed = F.transform(windows, lambda window, index: F.struct(window.alias("window"), index.alias("start")))
     # Each step is applied to an array of one item, so that its input is computed once and not per mention.
-    n_covered = F.transform(F.transform(F.array(F.sort_array(placed)), repeated_starts), covered)[0]
-    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), n_covered).otherwise(0)
+    return F.transform(F.transform(F.array(F.sort_array(placed)), repeated_starts), covered)[0]
 
 
 def _boilerplate_per_document(work: DataFrame, rules: QualityRules) -> DataFrame:
