@@ -10,9 +10,10 @@ from siteatlas.analysis.reports import assemble_report, entity_report, report_he
 from siteatlas.analysis.terms import listed_ids, means_from_totals, totals
 from siteatlas.functions.geojson import properties
 from siteatlas.functions.geometry import POINT, WGS84
-from siteatlas.operators.casting import cast_measures, require_numbers
-from siteatlas.operators.frames import select_as
-from siteatlas.operators.joins import is_small, lookup
+from siteatlas.functions.text import number
+from siteatlas.operators.casting import require_numbers
+from siteatlas.operators.frames import derive, select_as
+from siteatlas.operators.joins import is_small
 from siteatlas.operators.keyed import dedupe_by_key
 from siteatlas.operators.ranking import with_feature_ids
 from siteatlas.schema import CSV_ENCODING, MEASURES
@@ -87,12 +88,14 @@ def _means_and_malformed(readings: DataFrame, ids: DataFrame) -> tuple[DataFrame
 
     A malformed reading is summed apart, under its own text, and so can be restored from the totals.
     """
-    typed = cast_measures(readings.withColumn("original", F.struct("*")), MEASURES)
+    parsed = derive(readings, **{f"{name}_number": number(name) for name in MEASURES})
+    is_malformed = F.expr(" OR ".join(f"{name} IS NOT NULL AND {name}_number IS NULL" for name in MEASURES))
     if is_small(ids):
         listed = F.broadcast(listed_ids(ids).withColumn("is_listed", F.lit(True)))
-        typed = lookup(typed, listed, "site_id").where("is_listed OR quarantined")
-    own_text = F.when(F.col("quarantined"), F.col("original"))
-    summed = materialize(typed.groupBy("site_id", own_text.alias("malformed")).agg(*totals()))
+        parsed = parsed.join(listed, "site_id", "left").where(F.col("is_listed") | is_malformed)
+    own_text = F.when(is_malformed, F.struct(*readings.columns)).alias("malformed")
+    typed = parsed.select("site_id", own_text, *(F.col(f"{name}_number").alias(name) for name in MEASURES))
+    summed = materialize(typed.groupBy("site_id", "malformed").agg(*totals()))
     malformed = summed.where("malformed IS NOT NULL").selectExpr("malformed", "explode(sequence(1, n_rows))")
     return summed.groupBy("site_id").agg(*means_from_totals(F.sum)), malformed.select("malformed.*")
 

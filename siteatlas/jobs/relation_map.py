@@ -17,7 +17,7 @@ from siteatlas.operators.ranking import store_with_feature_ids, with_position
 from siteatlas.schema import RELATION_NUMBERS
 from siteatlas.session import run_together
 from siteatlas.sinks.layers import describe_layers, layer_features, write_layers
-from siteatlas.storage.scratch import materialize_counted
+from siteatlas.storage.scratch import materialize, materialize_counted
 from siteatlas.storage.versions import publish
 
 # The layer of source points: its name and properties. Then the map's opening zoom.
@@ -47,7 +47,7 @@ def export_relation_map(
     numbered, (_, *strength_range) = store_with_feature_ids(typed, "row_no", F.min("strength"), F.max("strength"))
     types = numbered.where("rel_type IS NOT NULL").groupBy("rel_type").agg(F.min("row_no").alias("first_row"))
     types, n_types = materialize_counted(types)
-    legend = with_position(types, "first_row", "layer_order", n_rows=n_types).drop("first_row")
+    legend = materialize(with_position(types, "first_row", "layer_order", n_rows=n_types).drop("first_row"))
     lines = salted_lookup(numbered, legend, "rel_type").withColumns(
         {
             "geometry": relation_line(),

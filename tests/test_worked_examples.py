@@ -97,7 +97,7 @@ def test_unplaced_sites(query):
     sites += [(5, "blank", None, "139"), (6, "fine", None, None)]
     assert_same_rows(
         query("unplaced_sites", site_info=sites).drop("row_no", "lat", "lon"),
-        [("turned", "swapped", 35.0, 139.0), ("zero", "zero", 36.0, 140.0), ("blank", "missing", None, None)],
+        [("turned", "swapped", "35", "139"), ("zero", "zero", "36", "140"), ("blank", "missing", None, None)],
     )
 
 
