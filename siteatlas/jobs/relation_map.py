@@ -17,7 +17,7 @@ from siteatlas.operators.ranking import store_with_feature_ids, with_position
 from siteatlas.schema import RELATION_NUMBERS
 from siteatlas.session import run_together
 from siteatlas.sinks.layers import describe_layers, layer_features, write_layers
-from siteatlas.storage.scratch import materialize, materialize_counted
+from siteatlas.storage.scratch import materialize, materialize_measured
 from siteatlas.storage.versions import publish
 
 # The layer of source points: its name and properties. Then the map's opening zoom.
@@ -44,10 +44,13 @@ def export_relation_map(
     are the map `properties`, if the relations have one, and else every column but `row_no`.
     """
     spark, typed = relations.sparkSession, relations.withColumns(numbers(*RELATION_NUMBERS))
-    numbered, (_, *strength_range) = store_with_feature_ids(typed, "row_no", F.min("strength"), F.max("strength"))
-    types = numbered.where("rel_type IS NOT NULL").groupBy("rel_type").agg(F.min("row_no").alias("first_row"))
-    types, n_types = materialize_counted(types)
-    legend = materialize(with_position(types, "first_row", "layer_order", n_rows=n_types).drop("first_row"))
+    types = relations.groupBy("rel_type").agg(F.min("row_no").alias("first_row"), F.count("*").alias("n_rows"))
+    types, (n_types, n_rows) = materialize_measured(types, F.struct(F.count("rel_type"), F.sum("n_rows")))
+    (numbered, strength_range), legend = run_together(
+        spark,
+        partial(store_with_feature_ids, typed, "row_no", F.min("strength"), F.max("strength"), n_rows=n_rows),
+        partial(_store_legend, types, n_types),
+    )
     lines = salted_lookup(numbered, legend, "rel_type").withColumns(
         {
             "geometry": relation_line(),
@@ -104,6 +107,11 @@ def source_features(relations: DataFrame, layer_order: Column, by: Sequence[str]
     return layer_features(relations.withColumns({"layer_order": layer_order, "geometry": source_point()}), members, by)
 
 
+def _store_legend(types: DataFrame, n_types: int) -> DataFrame:
+    ordered = with_position(types.where("rel_type IS NOT NULL"), "first_row", "layer_order", n_rows=n_types)
+    return materialize(ordered.select("rel_type", "layer_order"))
+
+
 def _has_property_map(relations: DataFrame) -> bool:
     return ("properties", "map<string,variant>") in relations.dtypes
 

@@ -7,9 +7,10 @@ cluster. They enter the plan as constants, so a retried task puts every row in t
 The table is read several times, mostly just its sort columns, so it should be a stored one.
 """
 
+from collections.abc import Mapping
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -38,7 +39,8 @@ def with_position(
     size = column(weight) if weight else F.lit(1)
     cuts = _cuts(rows, order_by, n_rows)
     ranged = _with_range(rows, order_by, "_range", cuts)
-    position = _range_offset(ranged, size, len(cuts)) + _before_in_range(order_by, size)
+    sizes = dict(ranged.groupBy("_range").agg(F.sum(size)).collect()) if len(cuts) > 1 else {}
+    position = _range_offset(sizes) + _before_in_range(order_by, size)
     return _dealt_by_range(ranged, len(cuts)).withColumn(name, position).drop("_range")
 
 
@@ -47,17 +49,22 @@ def with_feature_ids(rows: DataFrame, order_by: Names) -> DataFrame:
     return with_position(rows, order_by, "feature_id").withColumn("feature_id", F.expr("string(feature_id)"))
 
 
-def store_with_feature_ids(rows: DataFrame, order_by: Names, *measures: Column) -> tuple[DataFrame, Row]:
+def store_with_feature_ids(
+    rows: DataFrame, order_by: Names, *measures: Column, n_rows: int | None = None
+) -> tuple[DataFrame, list]:
     """`with_feature_ids` as a stored table, and some aggregates of the rows, taken while they are written.
 
-    The rows are counted, sampled and then read once. The sizes of the ranges come from the stored copy.
+    The rows are counted unless `n_rows` is given, sampled and then read once. The last row of each range tells
+    its size on the way, so that takes no pass of its own.
     """
-    cuts, one = _cuts(rows, order_by, None), F.lit(1)
+    cuts, in_range = _cuts(rows, order_by, n_rows), _in_range(order_by)
     ranged = _dealt_by_range(_with_range(rows, order_by, "_range", cuts), len(cuts))
-    numbered = ranged.withColumn("feature_id", _before_in_range(order_by, one))
-    stored, measured = materialize_measured(numbered, F.struct(F.count("*").alias("n_rows"), *measures))
-    feature_id = (_range_offset(stored, one, len(cuts)) + F.col("feature_id")).cast("string")
-    return stored.withColumn("feature_id", feature_id).drop("_range"), measured
+    is_last = F.lead("_range").over(in_range).isNull()
+    numbered = ranged.withColumns({"_number": F.row_number().over(in_range), "_is_last": is_last})
+    range_ends = F.collect_list(F.when(F.col("_is_last"), F.struct("_range", "_number")))
+    stored, (sizes, *measured) = materialize_measured(numbered, F.struct(range_ends, *measures))
+    feature_id = (_range_offset(dict(sizes)) + F.col("_number") - 1).cast("string")
+    return stored.withColumn("feature_id", feature_id).drop("_range", "_number", "_is_last"), measured
 
 
 def first_rows(rows: DataFrame, order_by: str, n_rows: int) -> DataFrame:
@@ -116,14 +123,17 @@ def _dealt_by_range(ranged: DataFrame, n_ranges: int) -> DataFrame:
     return ranged.repartitionById(min(n_ranges, shuffle_partitions(ranged.sparkSession)), "_range")
 
 
+def _in_range(order_by: Names) -> WindowSpec:
+    return Window.partitionBy("_range").orderBy(*map(quoted, name_list(order_by)))
+
+
 def _before_in_range(order_by: Names, size: Column) -> Column:
-    in_range = Window.partitionBy("_range").orderBy(*map(quoted, name_list(order_by)))
-    return F.sum(size).over(in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - size
+    return F.sum(size).over(_in_range(order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)) - size
 
 
-def _range_offset(ranged: DataFrame, size: Column, n_ranges: int) -> Column:
-    if n_ranges == 1:
+def _range_offset(sizes: Mapping[int, int]) -> Column:
+    """The total size of the ranges before the row's, from the sizes of those that have rows."""
+    if len(sizes) < 2:
         return F.lit(0)
-    sizes = dict(ranged.groupBy("_range").agg(F.sum(size)).collect())
-    offsets = accumulate((sizes.get(number, 0) for number in range(n_ranges)), initial=0)
+    offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes))), initial=0)
     return F.get(array_literal(list(map(str, offsets)), LongType()), "_range")
