@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from siteatlas.functions.style import PALETTE
 from siteatlas.operators import quantiles
-from siteatlas.operators.ranking import with_position, with_sort_range
+from siteatlas.operators.ranking import store_with_feature_ids, with_position, with_sort_range
 from siteatlas.operators.styling import assign_palette, scale_min_max
 from siteatlas.plans.catalog import sql_statement
 from siteatlas.plans.readings import measurement_outliers, site_value_distribution
@@ -21,6 +21,14 @@ def test_positions_follow_code_points_however_rows_are_stored(spark, many_ranges
     assert_same_rows(with_position(rows, "key", "position"), [(key, place) for place, key in enumerate(keys)])
 
 
+@pytest.mark.parametrize("n_rows", [0, 1, 700])
+def test_stored_feature_ids_run_on_across_ranges(spark, many_ranges, n_rows):
+    rows = spark.range(n_rows).selectExpr("id * id - 50 AS key").repartition(3)
+    numbered, measured = store_with_feature_ids(rows, "key", F.count("key"))
+    assert_same_rows(numbered, [(place * place - 50, str(place)) for place in range(n_rows)])
+    assert measured == [n_rows]
+
+
 def test_ranges_stay_even_when_one_group_and_a_narrow_band_hold_most_rows(spark):
     rows = spark.range(200_000).selectExpr("IF(id % 3 = 0, 0, id) AS site", "1 + id * 1e-12 AS value")
     sizes = [size for _, size in with_sort_range(rows, ["site", "value"], "range").groupBy("range").count().collect()]
