@@ -1,8 +1,9 @@
 """The working form of a table of documents, and column expressions over texts."""
 
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteatlas.functions.names import column
@@ -53,9 +54,14 @@ def _set_aside(index: int) -> str:
     return f"_input_{index}"
 
 
+def large_step(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose actions send Python small batches and drop their shuffle files, which would add up on disk."""
+    return scoped_settings(spark, _LARGE_STEP_SETTINGS)
+
+
 def materialize_and_free(rows: DataFrame) -> DataFrame:
-    """`materialize`, letting Spark drop the step's shuffle files at once, so that large steps don't add up on disk."""
-    with scoped_settings(rows.sparkSession, _LARGE_STEP_SETTINGS):
+    """`materialize` as a `large_step`."""
+    with large_step(rows.sparkSession):
         return materialize(rows)
 
 

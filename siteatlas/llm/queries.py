@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteatlas.llm.decontamination import find_leaks
-from siteatlas.llm.documents import WORD, single_spaced
+from siteatlas.llm.documents import WORD, materialize_and_free, single_spaced
 from siteatlas.llm.language import identify_languages, train_language_model
 from siteatlas.llm.mixing import plan_mix
 from siteatlas.llm.near_duplicates import find_near_duplicates
@@ -45,8 +45,8 @@ def export_tokens(docs: DataFrame, output: str | None = None) -> DataFrame:
     """Write token files, by default to the shared folder, and read back each document's place, size and checksum."""
     output = output or new_location(docs.sparkSession, "tokens")
     write_tokens(docs, output, vocabulary_path(OUTPUT_VOCABULARY), END_OF_DOCUMENT_ID)
-    checksum = F.arrow_udf(_ids_crc32, "long")("ids")
-    return read_tokens(docs.sparkSession, output).select("doc_id", "start", "n_tokens", checksum.alias("ids_crc32"))
+    checksum = F.arrow_udf(_ids_crc32, "long")("ids").alias("ids_crc32")
+    return materialize_and_free(read_tokens(docs.sparkSession, output).select("doc_id", "start", "n_tokens", checksum))
 
 
 def _ids_crc32(ids: pa.Array) -> pa.Array:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siteatlas.llm.batches import chunks
-from siteatlas.llm.documents import working_form
+from siteatlas.llm.documents import large_step, working_form
 from siteatlas.llm.tokenizing import ENCODE_CHUNK_BYTES, shared_encoder
 from siteatlas.storage import versions
 
@@ -89,7 +89,7 @@ def write_tokens(docs: DataFrame, output: str, vocabulary: str, end_id: int, lay
     order = ("doc_id", "row_key")
     ordered = working_form(docs).select(*order, "text").repartitionByRange(*order).sortWithinPartitions(*order)
     tokens = ordered.select("doc_id", "text").mapInArrow(encode_shard, _TOKENS)
-    with versions.publish(spark, output) as folder:
+    with versions.publish(spark, output) as folder, large_step(spark):
         tokens.write.options(**layout.writer_options()).parquet(f"{folder}/tokens")
         _shard_index(_stored_tokens(spark, folder)).write.parquet(f"{folder}/shards")
     return folder
