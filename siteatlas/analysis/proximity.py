@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from siteatlas.analysis.terms import listed_ids, placed_sites, site_means
 from siteatlas.operators.joins import lookup
 from siteatlas.operators.spatial.density import density_clusters
-from siteatlas.operators.spatial.grid import pairs_within
+from siteatlas.operators.spatial.grid import pairs_among, pairs_within
 from siteatlas.operators.spatial.nearest import nearest_neighbours
 from siteatlas.storage.scratch import materialize
 
@@ -19,9 +19,8 @@ def nearest_sites(ids: DataFrame, sites: DataFrame, k: int = 3) -> DataFrame:
 
 def unrelated_close_sites(sites: DataFrame, relations: DataFrame, radius_m: float = 1_000) -> DataFrame:
     """The pairs of sites within the radius that no relation joins in either direction."""
-    placed = materialize(placed_sites(sites))
-    sides = (placed.withColumnRenamed("site_id", name) for name in ("site_a", "site_b"))
-    close = pairs_within(*sides, radius_m).where("site_a < site_b").select("site_a", "site_b", "distance_m")
+    points = materialize(placed_sites(sites).withColumnRenamed("site_id", "id"))
+    close = pairs_among(points, radius_m).toDF("site_a", "site_b", "distance_m")
     related = relations.where("source_id != target_id").selectExpr(
         "least(source_id, target_id) AS site_a", "greatest(source_id, target_id) AS site_b"
     )

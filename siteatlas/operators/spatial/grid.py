@@ -52,7 +52,22 @@ def pairs_within(points: DataFrame, others: DataFrame, radius_m: float) -> DataF
     """
     n_columns = columns_for(radius_m)
     probes = cells_within(points, radius_m, n_columns)
-    candidates = join_in_blocks(probes, others.withColumn("cell", cell_of(n_columns)), "cell").drop("cell")
+    return _close(join_in_blocks(probes, others.withColumn("cell", cell_of(n_columns)), "cell").drop("cell"), radius_m)
+
+
+def pairs_among(points: DataFrame, radius_m: float) -> DataFrame:
+    """Every two points at most `radius_m` apart, once: the smaller of their unique `id`s, `id_right`, `distance_m`.
+
+    A point only looks into its own cell and those with higher numbers, since the others' points look into its own.
+    """
+    n_columns = columns_for(radius_m)
+    placed = points.select("id", "lat", "lon", cell_of(n_columns).alias("cell"))
+    probes = cells_within(placed.withColumnRenamed("cell", "home"), radius_m, n_columns).where("cell >= home")
+    close = _close(join_in_blocks(probes, placed, "cell").where("cell > home OR id < id_right"), radius_m)
+    return close.selectExpr("least(id, id_right) AS id", "greatest(id, id_right) AS id_right", "distance_m")
+
+
+def _close(candidates: DataFrame, radius_m: float) -> DataFrame:
     measured = derive(candidates, distance_m=distance_m("lat", "lon", "lat_right", "lon_right"))
     return measured.where(F.col("distance_m") <= radius_m)
 

@@ -76,6 +76,8 @@ def test_pairs_within_a_radius(spark, scattered, monkeypatch, radius):
     pairs = grid.pairs_within(points, points, radius).select("id", "id_right").collect()
     near = [(a, b) for a, b in itertools.product(scattered, repeat=2) if distance(scattered[a], scattered[b]) <= radius]
     assert sorted(map(tuple, pairs)) == sorted(near)
+    once = grid.pairs_among(points, radius).select("id", "id_right")
+    assert_same_rows(once, [pair for pair in pairs if pair.id < pair.id_right])
 
 
 def test_nearest_neighbours(spark, scattered, many_ranges):
