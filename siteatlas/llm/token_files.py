@@ -86,8 +86,9 @@ def write_tokens(docs: DataFrame, output: str, vocabulary: str, end_id: int, lay
             )
             written += len(ids)
 
-    order = ("doc_id", "row_key")
-    ordered = working_form(docs).select(*order, "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    # Repeats of a row may come in any order, so the partition that they are read from can part a great many.
+    order, work = ("doc_id", "row_key", "origin"), working_form(docs).select("doc_id", "row_key", "text")
+    ordered = work.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order).sortWithinPartitions(*order)
     tokens = ordered.select("doc_id", "text").mapInArrow(encode_shard, _TOKENS)
     with versions.publish(spark, output) as folder, large_step(spark):
         tokens.write.options(**layout.writer_options()).parquet(f"{folder}/tokens")

@@ -20,6 +20,7 @@ from siteatlas.llm import queries, tokenizing
 from siteatlas.llm.token_counts import CountTree, apply_edits, count_tokens
 from siteatlas.llm.token_files import Layout, read_token_range, read_tokens, write_tokens
 from siteatlas.llm.tokenizing import PieceEncoder, vocabulary_path
+from siteatlas.session import scoped_settings
 from tests.llm.corpus import ODD_TEXTS, Writer, table
 
 VOCABULARIES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
@@ -104,6 +105,15 @@ def test_null_ids_come_first_and_repeated_rows_are_all_written(spark):
     assert stored[0].ids_crc32 == zlib.crc32(struct.pack("<2I", *ids_of("z"), 1))
 
 
+def test_a_row_that_fills_half_the_table_is_shared_between_files(spark, output):
+    docs = spark.range(1_600, numPartitions=16).selectExpr("IF(id % 2 = 0, 801, id) AS doc_id", "'b' AS text")
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        folder = write_tokens(docs, output, vocabulary_path(VOCABULARIES[0]), 1)
+    assert max(pq.read_table(f"{folder}/shards")["n_docs"].to_pylist()) < 400
+    stored = sorted(read_tokens(spark, output).select("start", "doc_id").collect())
+    assert stored == list(zip(range(0, 3_200, 2), sorted([*range(1, 1_600, 2), *[801] * 800])))
+
+
 def test_no_documents_make_empty_token_files(spark):
     assert queries.export_tokens(table(spark, [])).collect() == []
 
