@@ -2,89 +2,116 @@
 
 In a sweep, nodes move to the neighbouring community that raises modularity most. When sweeps no longer raise
 it, every community becomes one node of a smaller graph, and the same is done there.
+
+A level's edges are dealt into blocks once and stay there, each node's in one block. A sweep shuffles only the
+nodes' communities and volumes.
 """
 
-from itertools import count
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Observation
 from pyspark.sql import functions as F
 
+from siteatlas.operators.graph.moves import Pace, move_block, pack_block, send_offers, settle_block
 from siteatlas.operators.joins import lookup
-from siteatlas.storage.scratch import materialize, materialize_measured
+from siteatlas.operators.ranking import with_position
+from siteatlas.storage.scratch import materialize, materialize_counted, materialize_measured
 
-# A smaller change of modularity is rounding.
-TOLERANCE = 1e-12
+EDGES_PER_BLOCK = 1_000_000
+# A level that has been counted to fill at most this share of a block is swept inside one task.
+SMALL_LEVEL = 0.2
 
 
-def find_communities(edges: DataFrame) -> DataFrame:
-    """Label every `node` with a `community`. Edges have a positive `weight`; direction doesn't matter.
+def find_communities(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
+    """Label every `node` with a `community`. Edges have no null end and a positive `weight`; direction doesn't matter.
 
     Each level is swept until no node has a better community, and levels are added until one changes nothing.
+    `edges_per_block` sets how much a task holds, and not the result.
     """
-    both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
-    graph, total = materialize_measured(_merge_parallel(both_ways), F.sum("weight"))
-    labels = graph.selectExpr("src AS node", "src AS community").distinct()
-    while total is not None and (members := _settle(graph, total)) is not None:
-        merged = members.selectExpr("node AS community", "community AS merged")
-        labels = lookup(labels, merged, "community").selectExpr("node", "merged AS community")
-        graph = materialize(_contract(graph, members))
-    return labels
-
-
-def _merge_parallel(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-
-
-def _settle(graph: DataFrame, total: float) -> DataFrame | None:
-    """Start with every node alone and sweep until none has a better community. None if none ever had.
-
-    Moves that are good one by one can be bad together. So after a sweep that hasn't raised modularity, fewer
-    nodes may move at a time.
-    """
-    members = graph.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-    members, before, share = materialize(members.withColumn("community", F.col("node"))), float("-inf"), 1.0
-    # Up to a constant, the modularity before a sweep is the sum of the pulls of the nodes' own communities.
-    measures = F.struct(F.sum("own_pull") / total, F.count_if("had_better"))
-    for sweep in count():
-        moved, (modularity, n_unsettled) = materialize_measured(_move(graph, members, total, sweep, share), measures)
-        if n_unsettled == 0:
-            return members if sweep else None
-        share = min(share * 1.5, 1.0) if modularity > before + TOLERANCE else max(share / 2, 0.5 / n_unsettled)
-        members, before = moved.drop("own_pull", "had_better"), modularity
-
-
-def _move(graph: DataFrame, members: DataFrame, total: float, sweep: int, share: float) -> DataFrame:
-    """One sweep of a `share` of the nodes. A community's `pull` on a node is what it gains by having the node."""
-    others_volume = F.col("volume") - F.expr("IF(offer = community, degree, 0)")
-    pull = F.col("tie") - F.col("degree") * (others_volume / total)
-    options = lookup(_ties(graph, members), members, "node", "inner").withColumn("pull", pull)
-    choices = options.groupBy("node", "degree").agg(
-        F.expr("max(struct(pull, volume, offer)) FILTER (WHERE offer = community) AS own"),
-        F.expr("max(struct(pull, volume, offer)) AS best"),
-    )
-    # If all nodes moved at once, neighbours would swap places for ever. So a node joins a smaller community only
-    # half as readily as a larger one, and not at all in the first sweep.
-    upward = F.expr("best.volume > own.volume OR (best.volume = own.volume AND best.offer < own.offer)")
-    chance = F.when(upward, share).otherwise(share / 2 if sweep else 0.0)
-    may_move = F.shiftrightunsigned(F.xxhash64("node", F.lit(sweep)), 1) < chance * 2.0**63
-    had_better = F.nanvl(F.expr("best.pull - own.pull"), F.lit(0.0)) > TOLERANCE * total
-    chosen = F.when(had_better & may_move, F.col("best.offer")).otherwise(F.col("own.offer"))
-    return choices.select(
-        "node", "degree", chosen.alias("community"), F.col("own.pull").alias("own_pull"), had_better.alias("had_better")
-    )
-
-
-def _ties(graph: DataFrame, members: DataFrame) -> DataFrame:
-    """Each node's `tie` to every community on `offer`, which includes its own, and that community's `volume`."""
+    edges = materialize(edges.select("src", "dst", F.col("weight").cast("double")))
+    names, n_nodes = materialize_counted(edges.selectExpr("explode(array(src, dst)) AS name").distinct())
+    # Numbers in the order of the names break ties as the names would.
+    nodes = materialize(with_position(names, "name", "node", n_rows=n_nodes))
+    seeds = nodes.select("node", F.xxhash64("name").alias("seed"))
+
+    pairs, levels = _rename_ends(edges, nodes.select("name", "node")), []
+    sizes = F.struct(2 * F.count("*"), 2 * F.sum("weight"))
+    graph, (n_edges, total) = materialize_measured(pairs, sizes)
+    while n_edges and math.isfinite(total):
+        members = _settle(graph, seeds, total, n_edges / edges_per_block)
+        if members is None:
+            break
+        levels.append(members)
+        graph, (n_edges, _) = materialize_measured(_rename_ends(graph, members), sizes)
+
+    labels = levels.pop() if levels else nodes.selectExpr("node", "node AS community")
+    for members in reversed(levels):
+        merged = lookup(members, labels.toDF("community", "merged"), "community")
+        labels = merged.selectExpr("node", "merged AS community")
+    named = lookup(labels, nodes.selectExpr("node AS community", "name AS label"), "community")
+    return named.join(nodes, "node").selectExpr("name AS node", "label AS community")
+
+
+def _rename_ends(edges: DataFrame, renamed: DataFrame) -> DataFrame:
+    """Replace both ends by way of a table of old and new nodes, and sum the weights of each unordered pair."""
+    for end in ("src", "dst"):
+        edges = lookup(edges, renamed.toDF(end, "new"), end, "inner").drop(end).withColumnRenamed("new", end)
+    pairs = edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst", "weight")
+    return pairs.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+
+
+def _settle(graph: DataFrame, seeds: DataFrame, total: float, n_blocks: float) -> DataFrame | None:
+    """Start with every node alone and sweep until none has a better community. None if none ever had."""
+    both_ways = graph.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
+    degrees = both_ways.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
+    edges, members = both_ways.where("src != dst"), degrees.join(seeds, "node")
+    if n_blocks > SMALL_LEVEL:
+        cores = graph.sparkSession.sparkContext.defaultParallelism
+        members, n_sweeps = _sweep_blocks(edges, materialize(members), total, math.ceil(n_blocks / cores) * cores)
+    else:
+        block = _by_block(edges, "src", 1).cogroup(_by_block(members, "node", 1))
+        settled = block.applyInArrow(lambda a, b: settle_block(a, b, total), "node long, community long, sweeps long")
+        members, n_sweeps = materialize_measured(settled, F.max("sweeps"))
+    return members.select("node", "community") if n_sweeps else None
+
+
+def _sweep_blocks(edges: DataFrame, members: DataFrame, total: float, n_blocks: int) -> tuple[DataFrame, int]:
+    """The settled members of a graph of several blocks, and the number of sweeps that this took."""
+    dealt = _by_block(edges, "src", n_blocks).cogroup(_by_block(members, "node", n_blocks))
+    packed = dealt.applyInArrow(lambda a, b: pack_block(a, b, n_blocks), "block int, edges binary, routes binary")
+    # Unlike a written table, a filled cache keeps its partitioning. A lost block is rebuilt from the stored graph.
+    blocks = packed.repartitionById(n_blocks, "block").persist()
+    members, pace = members.selectExpr("node", "degree", "node AS community"), Pace()
+    try:
+        blocks.count()
+        while True:
+            moved, modularity, n_unsettled = _sweep(blocks, n_blocks, members, total, pace)
+            if n_unsettled == 0:
+                return members, pace.sweep
+            members, pace = moved, pace.after(modularity, n_unsettled)
+    finally:
+        blocks.unpersist()
+
+
+def _sweep(
+    blocks: DataFrame, n_blocks: int, members: DataFrame, total: float, pace: Pace
+) -> tuple[DataFrame, float, int]:
+    """The members after one sweep, the modularity before it, and how many nodes had a better community."""
     volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
-    offers = lookup(members, volumes, "community").selectExpr("node AS dst", "community AS offer", "volume")
-    neighbours = graph.where("src != dst").union(members.selectExpr("node", "node", "0D"))
-    per_offer = lookup(neighbours, offers, "dst").groupBy(F.col("src").alias("node"), "offer")
-    return per_offer.agg(F.sum("weight").alias("tie"), F.max("volume").alias("volume"))
+    offers = _by_block(lookup(members.drop("degree"), volumes, "community"), "node", n_blocks)
+    routes, edges = (blocks.selectExpr("block AS block", name).groupBy("block") for name in ("routes", "edges"))
+    sent = routes.cogroup(offers).applyInArrow(send_offers, "block int, sender int, offers binary")
+    moved = edges.cogroup(sent.repartitionById(n_blocks, "block").groupBy("block")).applyInArrow(
+        lambda block, messages: move_block(block, messages, total, pace),
+        "node long, degree double, community long, own_pull double, had_better boolean",
+    )
+    # Up to a constant, the modularity before a sweep is the sum of the pulls of the nodes' own communities.
+    observation = Observation()
+    measured = moved.observe(observation, F.sum("own_pull").alias("pull"), F.count_if("had_better").alias("unsettled"))
+    stored = materialize(measured.drop("own_pull", "had_better"))
+    return stored, observation.get["pull"] / total, observation.get["unsettled"]
 
 
-def _contract(graph: DataFrame, members: DataFrame) -> DataFrame:
-    for end in ("src", "dst"):
-        labelled = lookup(graph, members.selectExpr(f"node AS {end}", "community"), end, "inner")
-        graph = labelled.drop(end).withColumnRenamed("community", end)
-    return _merge_parallel(graph)
+def _by_block(rows: DataFrame, node: str, n_blocks: int) -> GroupedData:
+    placed = rows.withColumn("block", (F.col(node) % n_blocks).cast("int"))
+    return placed.repartitionById(n_blocks, "block").groupBy("block")

@@ -11,6 +11,7 @@ from siteatlas.session import scoped_settings
 from tests.brute_force import grouped, pair_strengths
 from tests.building import stored_rows
 from tests.comparing import assert_same_rows
+from tests.measuring import shuffled_rows, task_metrics
 
 
 def plain_components(edges):
@@ -146,3 +147,16 @@ def test_communities_hold_every_site_and_are_as_good_as_sequential_ones(spark, l
     found = modularity(weights, {row.site_id: row.community_id for row in rows})
     assert found > modularity(weights, {node: min(group) for node, group in plain_components(weights).items()})
     assert found > modularity(weights, sequential_louvain(weights)) - 0.005
+
+
+def test_sweeps_do_not_shuffle_the_edges_again(spark, tmp_path):
+    rng = random.Random(5)
+    pairs = itertools.combinations(range(150), 2)
+    edges = [(a, b, float(rng.randint(1, 9) * (20 if a // 50 == b // 50 else 1))) for a, b in pairs]
+    graph = spark.createDataFrame(edges, ["src", "dst", "weight"])
+    with task_metrics(spark, tmp_path) as tasks:
+        whole = find_communities(graph).collect()
+    assert shuffled_rows(tasks) < 10 * len(edges)
+    with task_metrics(spark, tmp_path) as tasks:
+        assert_same_rows(find_communities(graph, edges_per_block=5_000), whole)
+    assert shuffled_rows(tasks) < 10 * len(edges)
