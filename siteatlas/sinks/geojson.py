@@ -1,13 +1,10 @@
 """GeoJSON for GIS tools: a table as many `.geojson` files, each a complete FeatureCollection of bounded size."""
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +15,7 @@ from siteatlas.functions.geojson import feature, properties
 from siteatlas.functions.geometry import WGS84, crs_name
 from siteatlas.session import ship_with_tasks
 from siteatlas.sinks.grouping import gather_groups, write_label_index
+from siteatlas.sinks.small_files import Files, cut_files, is_mounted, write_files
 
 ship_with_tasks(__name__)
 
@@ -72,47 +70,34 @@ def write_collections(
     A collection is called by the column `name`, if there is one. A null feature asks for a collection without
     adding to it.
     """
-    wrap = partial(_wrap, name=name, crs=crs_name(srid), limit=max_bytes, schema=to_arrow_schema(features.schema))
-    documents = features.mapInArrow(wrap, features.schema).select(*by, "feature")
-    documents.write.options(**_VERBATIM).partitionBy(*by).csv(folder)
+    schema = to_arrow_schema(features.schema)
+    wrap = partial(_wrap, name=name, crs=crs_name(srid), limit=max_bytes, grouped=len(schema) > 1)
 
+    def files(batches: Iterator[pa.RecordBatch]) -> Files:
+        return ((group, [*pieces, "\n"]) for group, pieces in wrap(batches))
 
-def _wrap(
-    batches: Iterator[pa.RecordBatch], name: str | None, crs: str, limit: int, schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    def collection(group: dict, parts: list[str]) -> pa.RecordBatch:
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group, pieces in wrap(batches):
+            yield pa.RecordBatch.from_pylist([{**group, "feature": "".join(pieces)}], schema)
+
+    if by and is_mounted(features.sparkSession, folder):
+        write_files(features, files, folder, by, "geojson")
+    else:
+        wrapped = features.mapInArrow(documents, features.schema).select(*by, "feature")
+        wrapped.write.options(**_VERBATIM).partitionBy(*by).csv(folder)
+
+
+def _wrap(batches: Iterator[pa.RecordBatch], name: str | None, crs: str, limit: int, grouped: bool) -> Files:
+    def collection(group: dict, parts: Iterable[str]) -> list[str]:
         labels = {"name": group.get("name", name), "crs": {"type": "name", "properties": {"name": crs}}}
-        text = f'{{"type": "FeatureCollection", {json.dumps(labels)[1:-1]}, "features": [{",".join(parts)}]}}'
-        return pa.RecordBatch.from_pylist([{**group, "feature": text}], schema)
+        return [f'{{"type": "FeatureCollection", {json.dumps(labels)[1:-1]}, "features": [', ",".join(parts), "]}"]
 
     group = None
-    for (group, _), slices in groupby(_slices(batches, limit), key=lambda part: part[:2]):
-        filled = (features.drop_null() for *_, features in slices if features.null_count < len(features))
-        joined = (pc.binary_join(pa.ListArray.from_arrays([0, len(features)], features), ",") for features in filled)
-        yield collection(group, [text[0].as_py() for text in joined])
+    for group, parts in cut_files(batches, "feature", ",", limit):
+        yield group, collection(group, parts)
     # An ungrouped write always makes a file for the first task, and that file must be a collection too.
-    if group is None and len(schema) == 1 and TaskContext.get().partitionId() == 0:
-        yield collection({}, [])
-
-
-def _slices(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[dict, int, pa.Array]]:
-    """Cut the features where their group changes or a file is full. Each slice has its group and its file's number."""
-    group, written = None, 0
-    for batch in batches:
-        keys = batch.drop_columns("feature")
-        codes = [pc.dictionary_encode(values, "encode").indices.to_numpy() for values in keys.columns]
-        for first, end in _runs(len(batch), *codes):
-            key = {name: keys[name][first].as_py() for name in keys.column_names}
-            group, written, features = key, written if key == group else 0, batch["feature"][first:end]
-            sizes = pc.binary_length(features).fill_null(0).to_numpy()
-            numbers = (written + np.cumsum(sizes) - sizes) // limit
-            yield from ((group, numbers[start], features[start:stop]) for start, stop in _runs(len(sizes), numbers))
-            written += sizes.sum()
-
-
-def _runs(n_rows: int, *columns: np.ndarray) -> Iterator[tuple[int, int]]:
-    cuts = np.unique(np.concatenate([[0, n_rows], *(np.flatnonzero(np.diff(values)) + 1 for values in columns)]))
-    return zip(cuts, cuts[1:])
+    if group is None and not grouped and TaskContext.get().partitionId() == 0:
+        yield {}, collection({}, [])
 
 
 def read_geojson(spark: SparkSession, folder: str, property_schema: StructType) -> DataFrame:
