@@ -3,6 +3,7 @@
 One site may send a large share of all readings. Windows therefore only ever see one row per site and day.
 """
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -28,6 +29,7 @@ from siteatlas.storage.scratch import materialize
 
 # 2**14 registers: at most 16 KB per day, with a standard error of 0.8 %.
 SKETCH_PRECISION = 14
+READINGS_PER_TASK = 500_000
 
 
 def rolling_means(readings: DataFrame, window_days: int = 7) -> DataFrame:
@@ -81,11 +83,8 @@ def location_history(readings: DataFrame) -> DataFrame:
 
 def stuck_periods(readings: DataFrame, measure: str = "value1", min_days: int = 4) -> DataFrame:
     """The runs of a site's successive reporting days on which a measure never changed, as from a frozen sensor."""
-    values = dated_readings(readings).withColumn("value", number(measure))
-    daily = values.groupBy("site_id", "obs_day").agg(F.min("value").alias("low"), F.max("value").alias("high"))
-
     days = Window.partitionBy("site_id").orderBy("obs_day")
-    steady = daily.where("low IS NOT NULL").withColumn(measure, F.expr("IF(low = high, low, NULL)"))
+    steady = _daily_ranges(readings, measure).withColumn(measure, F.expr("IF(low = high, low, NULL)"))
     marked = steady.withColumn("changed", ~F.col(measure).eqNullSafe(F.lag(measure).over(days)))
     runs = marked.withColumn("run", F.count_if("changed").over(days)).groupBy("site_id", "run", measure)
     periods = runs.agg(
@@ -94,6 +93,23 @@ def stuck_periods(readings: DataFrame, measure: str = "value1", min_days: int =
     return periods.where(F.col(measure).isNotNull() & (F.col("n_days") >= min_days)).drop("run")
 
 
+def _daily_ranges(readings: DataFrame, measure: str) -> DataFrame:
+    """The `low` and `high` of each site and day with a number, dealt by site to tasks of bounded size.
+
+    There are nearly as many such days as readings, and they compress so well that Spark, which goes by bytes,
+    would give one task many millions. So the number of tasks goes by rows, and nothing is grouped in the scan.
+    """
+    cores = readings.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil(readings.count() / READINGS_PER_TASK), cores)
+    values = derive(dated_readings(readings), value=number(measure)).where("value IS NOT NULL")
+    # Grouping first by the partition that a row comes from spreads a day with very many readings.
+    part = ["site_id", "obs_day", "origin"]
+    dealt = values.withColumn("origin", F.spark_partition_id()).select(*part, "value").repartition(n_tasks, *part)
+    parts = dealt.groupBy(*part).agg(F.min("value").alias("low"), F.max("value").alias("high")).drop("origin")
+    daily = parts.repartition(n_tasks, "site_id").groupBy("site_id", "obs_day")
+    return daily.agg(F.min("low").alias("low"), F.max("high").alias("high"))
+
+
 def value_distribution(readings: DataFrame) -> DataFrame:
     """Per site and measure: count, extremes, mean, exact median and 95th percentile, and sample deviation."""
     values = readings.where("site_id IS NOT NULL").select("site_id", *MEASURES).withColumns(numbers(*MEASURES))
