@@ -1,33 +1,41 @@
 """Jobs over the dated files. Those that keep something current do only what earlier runs haven't done."""
 
 import datetime
+import math
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siteatlas.analysis.snapshots import snapshot_reports
 from siteatlas.analysis.terms import dated_readings, first_locations, undated_readings, with_day
+from siteatlas.functions.constants import map_values
 from siteatlas.functions.globe import is_valid_position
 from siteatlas.functions.names import Names
 from siteatlas.functions.text import number
 from siteatlas.operators.alignment import align_snapshots
 from siteatlas.operators.frames import derive
-from siteatlas.operators.joins import salted_lookup
+from siteatlas.operators.joins import hot_keys, lookup, salted_hash
 from siteatlas.operators.keyed import dedupe_by_key
 from siteatlas.schema import CSV_ENCODING, MEASURES, READING_HEADERS, SNAPSHOT_NAMES
-from siteatlas.session import run_together
+from siteatlas.session import run_together, scoped_settings
 from siteatlas.sinks.csv import write_csv_bom
 from siteatlas.sources.csv_scan import scan_csv
 from siteatlas.sources.files import file_name, matching, read_files, skipped_by_spark
 from siteatlas.storage import versions
 from siteatlas.storage.daily import DailyTable
-from siteatlas.storage.scratch import materialize, materialize_counted, materialize_measured, write_table
+from siteatlas.storage.scratch import materialize, materialize_counted, write_table
 from siteatlas.storage.upserts import UpsertTable
 
 MAX_FILES_PER_MERGE = 1_000
+READINGS_PER_TASK = 1_000_000
+MAX_BROADCAST_KEYS = 250_000
+SMALL_FILE_BYTES = 128_000
 
 _READING_KEY = ("site_id", "obs_day")
 _CURRENT_READING = (*_READING_KEY, *MEASURES, "lat", "lon", "file_name")
+# A task sorts what it copies by day, and readings take ten times their stored size in memory.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
 
 
 def align_snapshot_folder(
@@ -103,17 +111,59 @@ def merge_snapshots(files: DataFrame, rows: DataFrame, location: str, max_files:
     (names,) = taken.agg(F.collect_list("file_name")).first()
     delivered = rows.where(F.col("file_name").isin(names)).select("file_name", *READING_HEADERS)
 
-    parsed, days = materialize_measured(with_day(delivered), F.collect_set(F.col("obs_day").cast("string")))
-    is_dated = F.expr("site_id IS NOT NULL AND obs_day IS NOT NULL")
-    stored = table.read([datetime.date.fromisoformat(day) for day in days])
-    # In a struct, the null name of the base measurements joins like any other and is the least.
-    rivals = stored.union(parsed.where(is_dated).select(*stored.columns)).withColumn("origin", F.struct("file_name"))
-    winners = rivals.groupBy(*_READING_KEY).agg(F.max("origin").alias("origin"))
+    parsed, is_dated = materialize(with_day(delivered)), F.expr("site_id IS NOT NULL AND obs_day IS NOT NULL")
+    dated = parsed.where(is_dated).select(*_CURRENT_READING)
     logs = {"applied": taken, "quarantine": parsed.where(~is_dated).drop("obs_day")}
-    table.replace_days(salted_lookup(rivals, winners, winners.columns, "semi").drop("origin"), logs)
+    with scoped_settings(table.spark, _SMALL_SPLITS):
+        contested, untouched = _stored_readings(table, dated)
+        table.replace_days(_of_newest_files(contested.union(dated)).union(untouched), logs, gathered=True)
     return max(n_waiting - max_files, 0)
 
 
+def _stored_readings(table: DailyTable, delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows of the delivered days: those that may be replaced, and those that can be copied unshuffled.
+
+    Late corrections touch a few sites on each of many days. So the keys of the days with the fewest delivered
+    rows are broadcast, up to `MAX_BROADCAST_KEYS`. On the other days, any row may be replaced.
+    """
+    sizes = sorted(delivered.groupBy(F.col("obs_day").cast("string")).count().collect(), key=lambda day: day[::-1])
+    days = [datetime.date.fromisoformat(day) for day, _ in sizes]
+    n_light = sum(total <= MAX_BROADCAST_KEYS for total in accumulate(size for _, size in sizes))
+    corrections = delivered.where(F.col("obs_day").cast("string").isin([day for day, _ in sizes[:n_light]]))
+    keys = corrections.select(*_READING_KEY, F.lit(True).alias("is_corrected")).distinct()
+    # The rows of small files are shuffled too, or a day would gain a file with every merge.
+    light = table.read(days[:n_light]).withColumn("is_stray", F.col("_metadata.file_size") < SMALL_FILE_BYTES)
+    marked, moves = lookup(light, F.broadcast(keys), _READING_KEY), F.expr("is_stray OR is_corrected IS NOT NULL")
+    contested = materialize(marked.where(moves).select(*_CURRENT_READING))
+    return table.read(days[n_light:]).union(contested), marked.where(~moves).select(*_CURRENT_READING)
+
+
+def _of_newest_files(rivals: DataFrame) -> DataFrame:
+    """Each site and day's rows of the greatest `file_name`, null being the least, gathered by day in one shuffle."""
+    newest, is_newest = F.max("file_name"), F.expr("file_name <=> newest")
+    if hot := hot_keys(rivals, _READING_KEY):
+        # The few keys that fill more than a task are decided first, so that their rows needn't meet.
+        crowded = rivals.where(salted_hash(_READING_KEY, None).isin(list(hot)))
+        winners = crowded.groupBy(*_READING_KEY).agg(newest.alias("newest"))
+        rivals = lookup(rivals, F.broadcast(winners), _READING_KEY).where(F.isnull("newest") | is_newest)
+    same_reading = Window.partitionBy("task", "obs_day", "site_id")
+    judged = _dealt_by_day(rivals, salted_hash(_READING_KEY, hot)).withColumn("newest", newest.over(same_reading))
+    return judged.where(is_newest).drop("task", "newest")
+
+
+def _dealt_by_day(rows: DataFrame, key: Column) -> DataFrame:
+    """Lay the days end to end and cut them into equal pieces, one per `task`. A day's rows of a `key` stay together."""
+    sizes = dict(rows.groupBy(F.unix_date("obs_day")).count().collect())
+    if not sizes:
+        return rows.withColumn("task", F.lit(0))
+    n_rows, cores = sum(sizes.values()), rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil(n_rows / READINGS_PER_TASK), cores)
+    starts = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
+    start, size = (map_values(F.unix_date("obs_day"), per_day) for per_day in (starts, sizes))
+    task = (start + F.pmod(F.xxhash64(key), size)) / math.ceil(n_rows / n_tasks)
+    return rows.withColumn("task", task.cast("int")).repartitionById(n_tasks, "task")
+
+
 def current_locations(spark: SparkSession, location: str) -> UpsertTable:
     """The table that `merge_locations` keeps."""
     return UpsertTable(spark, location, ("site_id",))

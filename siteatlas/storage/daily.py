@@ -40,14 +40,19 @@ class DailyTable:
         reader = self.spark.read.schema(no_rows.schema)
         return reader.parquet(*folders, recursiveFileLookup=True) if folders else no_rows
 
-    def replace_days(self, rows: DataFrame, logs: Mapping[str, DataFrame]) -> None:
-        """Make `rows` the content of the days that they have, and add to the named `logs` in the same atomic step."""
+    def replace_days(self, rows: DataFrame, logs: Mapping[str, DataFrame], *, gathered: bool = False) -> None:
+        """Make `rows` the content of the days that they have, and add to the named `logs` in the same atomic step.
+
+        Rows that are already `gathered`, with few days in each partition, aren't shuffled again.
+        """
         index = self._index(versions.current_folder(self.spark, self.location)) if self.exists() else {}
-        by_day = rows.withColumn("day", F.col(self.day).cast("string")).hint("rebalance", "day")
+        labelled = rows.withColumn("day", F.col(self.day).cast("string"))
+        by_day = labelled if gathered else labelled.hint("rebalance", "day")
         with versions.publish(self.spark, self.location) as folder:
             tables = {"columns": rows.limit(0), **logs}
             writes = (partial(table.write.parquet, f"{folder}/{name}") for name, table in tables.items())
-            run_together(self.spark, partial(by_day.write.partitionBy("day").parquet, f"{folder}/rows"), *writes)
+            write_rows = partial(by_day.write.parquet, f"{folder}/rows", partitionBy="day", compression="zstd")
+            run_together(self.spark, write_rows, *writes)
             written = (name for name in filesystem.child_names(self.spark, f"{folder}/rows") if name.startswith("day="))
             index |= dict.fromkeys(written, folder.rpartition("/")[2])
             entries = pa.table([list(index), list(index.values())], schema=_INDEX)
