@@ -1,11 +1,14 @@
 """CSV that spreadsheets open correctly: UTF-8, and a byte-order mark at the start of every file."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from siteatlas.functions.names import columns
 from siteatlas.operators.joins import attach_totals, lookup
 from siteatlas.sinks.grouping import gather_groups, with_folder_labels, write_label_index
+from siteatlas.sinks.lines import write_lines
+from siteatlas.sinks.small_files import is_mounted
 
 BYTE_ORDER_MARK = "\ufeff"
 # A spreadsheet holds 1,048,576 rows.
@@ -47,16 +50,27 @@ def write_csv_bom(rows: DataFrame, folder: str, groups: DataFrame | None = None,
     # As part of the first header, the mark reaches every file without a pass over the written bytes.
     header = [BYTE_ORDER_MARK + first, *others]
     marked = arranged.toDF(*(header[0] if name == first else name for name in arranged.columns))
-    marked.write.options(**_OPTIONS).partitionBy(*by).csv(folder, header=True)
     if groups is None:
+        marked.write.options(**_OPTIONS).csv(folder, header=True)
         return
 
-    empty_groups = lookup(groups, rows.select(*by).distinct(), by, "anti")
-    header_lines = with_folder_labels(empty_groups, by).select(*by, *(F.lit(name).alias(name) for name in header))
-    header_lines.write.options(**_OPTIONS).partitionBy(*by).csv(folder, mode="append")
+    empty_groups = with_folder_labels(lookup(groups, rows.select(*by).distinct(), by, "anti"), by)
+    names = [F.lit(name).alias(name) for name in header]
+    # A lone null field makes no line, which only Spark's writer allows for.
+    if others and is_mounted(rows.sparkSession, folder):
+        (header_line,) = rows.sparkSession.range(1, numPartitions=1).select(_line(names)).first()
+        lines = marked.select(*by, _line(columns(header))).unionByName(empty_groups, allowMissingColumns=True)
+        write_lines(lines, folder, by, "csv", header_line, MAX_ROWS_PER_FILE)
+    else:
+        marked.write.options(**_OPTIONS).partitionBy(*by).csv(folder, header=True)
+        empty_groups.select(*by, *names).write.options(**_OPTIONS).partitionBy(*by).csv(folder, mode="append")
     write_label_index(groups, folder)
 
 
+def _line(fields: list[Column]) -> Column:
+    return F.to_csv(F.struct(*fields), {name: str(value) for name, value in _OPTIONS.items()}).alias("_line")
+
+
 def write_sheets(records: DataFrame, headers: DataFrame, folder: str, max_rows: int = MAX_ROWS_PER_FILE) -> None:
     """`write_csv_bom` for tables whose columns are data, in order within and across their files, taken by name.
 

@@ -19,6 +19,8 @@ from siteatlas.operators.joins import lookup
 from siteatlas.session import run_together
 from siteatlas.sinks.geojson import write_collections
 from siteatlas.sinks.grouping import gather_groups, write_label_index
+from siteatlas.sinks.lines import write_lines
+from siteatlas.sinks.small_files import is_mounted
 
 
 def layer_features(rows: DataFrame, members: Column, by: Names = (), **extras: Column) -> DataFrame:
@@ -65,7 +67,11 @@ def write_layers(
             named = lookup(texts, names, layer).unionByName(names, allowMissingColumns=True)
             write_collections(gather_groups(named, maps or layer, ["layer_order"]), location, maps or layer)
         elif maps:
-            gather_groups(texts, maps, ["layer_order"]).drop("layer_order").write.partitionBy(*maps).text(location)
+            lines = gather_groups(texts, maps, ["layer_order"]).drop("layer_order")
+            if is_mounted(spark, location):
+                write_lines(lines, location, maps, "txt")
+            else:
+                lines.write.partitionBy(*maps).text(location)
         else:
             texts.write.partitionBy("layer_order").text(location)
         if maps:
