@@ -2,6 +2,7 @@
 
 import datetime
 import math
+from collections import Counter
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -108,37 +109,58 @@ def merge_snapshots(files: DataFrame, rows: DataFrame, location: str, max_files:
         return 0
     taken = waiting.orderBy("arrived_at", "file_name").limit(max_files).select("file_name", "arrived_at")
     # As constants, the few names let the scan skip the rows of all other files.
-    (names,) = taken.agg(F.collect_list("file_name")).first()
+    entries = taken.toArrow()
+    names = entries["file_name"].drop_null().to_pylist()
     delivered = rows.where(F.col("file_name").isin(names)).select("file_name", *READING_HEADERS)
+    may_win = F.col("file_name") >= min(names, default="")
+    is_late = applied is not None and not applied.where(may_win).isEmpty()
 
     parsed, is_dated = materialize(with_day(delivered)), F.expr("site_id IS NOT NULL AND obs_day IS NOT NULL")
     dated = parsed.where(is_dated).select(*_CURRENT_READING)
-    logs = {"applied": taken, "quarantine": parsed.where(~is_dated).drop("obs_day")}
+    logs = {
+        "applied": table.spark.createDataFrame(entries, taken.schema).coalesce(1),
+        "quarantine": parsed.where(~is_dated).drop("obs_day"),
+    }
     with scoped_settings(table.spark, _SMALL_SPLITS):
-        contested, untouched = _stored_readings(table, dated)
-        table.replace_days(_of_newest_files(contested.union(dated)).union(untouched), logs, gathered=True)
+        sizes = _day_sizes(dated)
+        contested, untouched = _stored_readings(table, dated, sizes, may_win if is_late else None)
+        merged = _of_newest_files(contested.union(dated), sizes + _day_sizes(contested))
+        table.replace_days(merged.union(untouched), logs, gathered=True)
     return max(n_waiting - max_files, 0)
 
 
-def _stored_readings(table: DailyTable, delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored rows of the delivered days: those that may be replaced, and those that can be copied unshuffled.
+def _day_sizes(rows: DataFrame) -> Counter[int]:
+    """The number of rows by their day's `unix_date`."""
+    return Counter(dict(rows.groupBy(F.unix_date("obs_day")).count().collect()))
+
+
+def _stored_readings(
+    table: DailyTable, delivered: DataFrame, sizes: Counter[int], may_win: Column | None
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows of the delivered days: those that are still to be judged, and those that are copied unshuffled.
 
     Late corrections touch a few sites on each of many days. So the keys of the days with the fewest delivered
-    rows are broadcast, up to `MAX_BROADCAST_KEYS`. On the other days, any row may be replaced.
+    rows are broadcast, up to `MAX_BROADCAST_KEYS`, and their stored rows are dropped during the copy. Only those
+    that `may_win` against a late file are looked up. On the other days, every row is judged.
     """
-    sizes = sorted(delivered.groupBy(F.col("obs_day").cast("string")).count().collect(), key=lambda day: day[::-1])
-    days = [datetime.date.fromisoformat(day) for day, _ in sizes]
-    n_light = sum(total <= MAX_BROADCAST_KEYS for total in accumulate(size for _, size in sizes))
-    corrections = delivered.where(F.col("obs_day").cast("string").isin([day for day, _ in sizes[:n_light]]))
-    keys = corrections.select(*_READING_KEY, F.lit(True).alias("is_corrected")).distinct()
+    by_size = sorted(sizes, key=lambda day: (sizes[day], day))
+    days = [datetime.date(1970, 1, 1) + datetime.timedelta(day) for day in by_size]
+    n_light = sum(total <= MAX_BROADCAST_KEYS for total in accumulate(sizes[day] for day in by_size))
+    corrections = delivered.where(F.unix_date("obs_day").isin(by_size[:n_light]))
+    keys = corrections.select(*_READING_KEY).distinct()
     # The rows of small files are shuffled too, or a day would gain a file with every merge.
-    light = table.read(days[:n_light]).withColumn("is_stray", F.col("_metadata.file_size") < SMALL_FILE_BYTES)
-    marked, moves = lookup(light, F.broadcast(keys), _READING_KEY), F.expr("is_stray OR is_corrected IS NOT NULL")
-    contested = materialize(marked.where(moves).select(*_CURRENT_READING))
-    return table.read(days[n_light:]).union(contested), marked.where(~moves).select(*_CURRENT_READING)
-
-
-def _of_newest_files(rivals: DataFrame) -> DataFrame:
+    light, is_stray = table.read(days[:n_light]), F.col("_metadata.file_size") < SMALL_FILE_BYTES
+    # Spark applies these filters to the list of files, so each file is read on one side only.
+    contested, settled = light.where(is_stray), light.where(~is_stray)
+    if may_win is not None:
+        keys = materialize(keys)
+        # Parquet's statistics let this scan skip the base measurements and the rows of older files.
+        contested = contested.union(lookup(settled.where(may_win), F.broadcast(keys), _READING_KEY, "semi"))
+    untouched = lookup(settled, F.broadcast(keys), _READING_KEY, "anti")
+    return table.read(days[n_light:]).union(materialize(contested)), untouched
+
+
+def _of_newest_files(rivals: DataFrame, sizes: Counter[int]) -> DataFrame:
     """Each site and day's rows of the greatest `file_name`, null being the least, gathered by day in one shuffle."""
     newest, is_newest = F.max("file_name"), F.expr("file_name <=> newest")
     if hot := hot_keys(rivals, _READING_KEY):
@@ -147,13 +169,12 @@ def _of_newest_files(rivals: DataFrame) -> DataFrame:
         winners = crowded.groupBy(*_READING_KEY).agg(newest.alias("newest"))
         rivals = lookup(rivals, F.broadcast(winners), _READING_KEY).where(F.isnull("newest") | is_newest)
     same_reading = Window.partitionBy("task", "obs_day", "site_id")
-    judged = _dealt_by_day(rivals, salted_hash(_READING_KEY, hot)).withColumn("newest", newest.over(same_reading))
-    return judged.where(is_newest).drop("task", "newest")
+    dealt = _dealt_by_day(rivals, salted_hash(_READING_KEY, hot), sizes)
+    return dealt.withColumn("newest", newest.over(same_reading)).where(is_newest).drop("task", "newest")
 
 
-def _dealt_by_day(rows: DataFrame, key: Column) -> DataFrame:
+def _dealt_by_day(rows: DataFrame, key: Column, sizes: Counter[int]) -> DataFrame:
     """Lay the days end to end and cut them into equal pieces, one per `task`. A day's rows of a `key` stay together."""
-    sizes = dict(rows.groupBy(F.unix_date("obs_day")).count().collect())
     if not sizes:
         return rows.withColumn("task", F.lit(0))
     n_rows, cores = sum(sizes.values()), rows.sparkSession.sparkContext.defaultParallelism

@@ -2,7 +2,7 @@
 
 import datetime
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 import pyarrow as pa
@@ -26,6 +26,7 @@ class DailyTable:
     spark: SparkSession
     location: str
     day: str
+    _opened: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
         """Whether anything has been stored."""
@@ -33,8 +34,7 @@ class DailyTable:
 
     def read(self, days: Collection[datetime.date] | None = None) -> DataFrame:
         """The current rows, or only those of some `days`."""
-        current = versions.current_folder(self.spark, self.location)
-        index, no_rows = self._index(current), self.spark.read.parquet(f"{current}/columns")
+        index, no_rows = self._current()
         wanted = index.keys() if days is None else index.keys() & {f"day={day}" for day in days}
         folders = [f"{self.location}/{index[name]}/rows/{name}" for name in sorted(wanted)]
         reader = self.spark.read.schema(no_rows.schema)
@@ -45,7 +45,7 @@ class DailyTable:
 
         Rows that are already `gathered`, with few days in each partition, aren't shuffled again.
         """
-        index = self._index(versions.current_folder(self.spark, self.location)) if self.exists() else {}
+        index = dict(self._current()[0]) if self.exists() else {}
         labelled = rows.withColumn("day", F.col(self.day).cast("string"))
         by_day = labelled if gathered else labelled.hint("rebalance", "day")
         with versions.publish(self.spark, self.location) as folder:
@@ -62,5 +62,12 @@ class DailyTable:
         """Everything that changes added to a log; None if none did."""
         return versions.read_accumulated(self.spark, self.location, name)
 
+    def _current(self) -> tuple[Mapping[str, str], DataFrame]:
+        """The newest version's index and columns. A published version never changes, so it is opened only once."""
+        folder = versions.current_folder(self.spark, self.location)
+        if folder not in self._opened:
+            self._opened[folder] = self._index(folder), self.spark.read.parquet(f"{folder}/columns")
+        return self._opened[folder]
+
     def _index(self, folder: str) -> dict[str, str]:
         return dict(self.spark.read.schema("day string, version string").parquet(f"{folder}/index").collect())

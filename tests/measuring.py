@@ -21,3 +21,7 @@ def task_metrics(spark, parent):
 
 def shuffled_rows(tasks):
     return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
+def scanned_rows(tasks):
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)

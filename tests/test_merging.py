@@ -9,7 +9,7 @@ from siteatlas.operators import joins
 from siteatlas.session import scoped_settings
 from tests.building import table
 from tests.comparing import assert_same_rows
-from tests.measuring import shuffled_rows, task_metrics
+from tests.measuring import scanned_rows, shuffled_rows, task_metrics
 
 
 def store_base(spark, output, n_sites):
@@ -44,3 +44,40 @@ def test_a_site_with_most_rows_of_a_day_keeps_only_its_newest_file(spark, output
     merge(spark, output, "b", ["7"] * 500 + ["8"])
     merge(spark, output, "a", ["7", "9"] + ["8"] * 500)
     assert_same_rows(value_counts(spark, output), [("base", 47), ("b", 501), ("a", 1)])
+
+
+@pytest.mark.parametrize(("name", "expected"), [("c", [("b", 1), ("c", 2)]), ("a", [("b", 2), ("a", 1)])])
+def test_a_corrected_day_is_read_once(spark, output, tmp_path, monkeypatch, name, expected):
+    monkeypatch.setattr(snapshots, "SMALL_FILE_BYTES", 0)
+    store_base(spark, output, 5_000)
+    merge(spark, output, "b", ["7", "8"])
+    with task_metrics(spark, tmp_path) as tasks:
+        merge(spark, output, name, ["8", "9"])
+    assert_same_rows(value_counts(spark, output), [("base", 4_997), *expected])
+    assert scanned_rows(tasks) < 5_500
+
+
+@pytest.mark.parametrize(("max_keys", "small_file_bytes"), [(100, 0), (100, 1_000_000), (1, 0), (0, 0)])
+def test_late_repeated_and_undated_rows_on_every_route(spark, output, monkeypatch, max_keys, small_file_bytes):
+    monkeypatch.setattr(snapshots, "MAX_BROADCAST_KEYS", max_keys)
+    monkeypatch.setattr(snapshots, "SMALL_FILE_BYTES", small_file_bytes)
+    sites = {"c": ["0", "1", "1"], "empty": [], "a": ["0", "1", "2", "2", "", None], "d": ["0"]}
+    sent = [(name, "2024/1/1", site) for name in sites for site in sites[name]]
+    sent += [("c", "0001/1/1", "0"), ("a", "0001/01/01", "0"), ("d", "2024/2/30", "3"), ("d", None, "3")]
+    rows = table(spark, "snapshot_rows", [(row_no, *row, None, None, None, None) for row_no, row in enumerate(sent)])
+    files = table(spark, "snapshot_files", [(name, datetime.datetime(2024, 2, 1, n)) for n, name in enumerate(sites)])
+    store_base(spark, output, 4)
+    current = snapshots.current_readings(spark, output)
+    assert current.read().count() == 4
+    assert [snapshots.merge_snapshots(files, rows, output, max_files=2) for _ in range(2)] == [2, 0]
+
+    winners = [("0", "d"), ("1", "c"), ("1", "c"), ("2", "a"), ("2", "a"), ("", "a"), ("3", None)]
+    assert_same_rows(
+        current.read().selectExpr("string(obs_day)", "site_id", "file_name"),
+        [("0001-01-01", "0", "c"), *(("2024-01-01", *winner) for winner in winners)],
+    )
+    assert_same_rows(
+        current.log("quarantine").select("file_name", "obs_date", "site_id"),
+        [("a", "2024/1/1", None), ("d", "2024/2/30", "3"), ("d", None, "3")],
+    )
+    assert_same_rows(current.log("applied"), files)
