@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from siteatlas.analysis.by_site import split_by_site
 from siteatlas.analysis.terms import (
     dated_readings,
     drawable_relations,
@@ -16,7 +17,7 @@ from siteatlas.analysis.terms import (
 )
 from siteatlas.functions.means import mean
 from siteatlas.functions.text import number
-from siteatlas.operators.frames import derive
+from siteatlas.operators.frames import derive, union_all
 from siteatlas.operators.graph.communities import find_communities
 from siteatlas.operators.graph.components import connected_components
 from siteatlas.operators.graph.pagerank import pagerank
@@ -106,13 +107,7 @@ def related_correlations(relations: DataFrame, readings: DataFrame, measure: str
     travel as one map, so a pair is shuffled once and not once per day.
     """
     values = derive(dated_readings(readings), value=number(measure)).where("value IS NOT NULL")
-    # Held within the day's range, the mean of equal readings is exactly that reading.
-    daily_mean = F.least(F.greatest(mean(F.col("value")), F.min("value")), F.max("value"))
-    daily = values.groupBy("site_id", "obs_day").agg(daily_mean.alias("value"))
-    # Counting in a power of two near the site's largest value keeps squares from overflowing.
-    unit = F.pow(2.0, F.coalesce(F.floor(F.log2(F.max(F.abs("value")) / 4)), F.lit(0)))
-    days = F.map_from_entries(F.collect_list(F.struct("obs_day", "value")))
-    series = materialize(daily.groupBy("site_id").agg(days.alias("days"), unit.alias("unit")))
+    series = materialize(union_all(map(_daily_series, split_by_site(values, readings))))
 
     pairs = two_way_pairs(relations).select("site_a", "site_b")
     for end in "ab":
@@ -127,6 +122,17 @@ def related_correlations(relations: DataFrame, readings: DataFrame, measure: str
     )
 
 
+def _daily_series(values: DataFrame) -> DataFrame:
+    """Per site: its `days` as a map to their mean `value`, and the `unit` to count them in."""
+    # Held within the day's range, the mean of equal readings is exactly that reading.
+    daily_mean = F.least(F.greatest(mean(F.col("value")), F.min("value")), F.max("value"))
+    daily = values.groupBy("site_id", "obs_day").agg(daily_mean.alias("value"))
+    # Counting in a power of two near the site's largest value keeps squares from overflowing.
+    unit = F.pow(2.0, F.coalesce(F.floor(F.log2(F.max(F.abs("value")) / 4)), F.lit(0)))
+    days = F.map_from_entries(F.collect_list(F.struct("obs_day", "value")))
+    return daily.groupBy("site_id").agg(days.alias("days"), unit.alias("unit"))
+
+
 def listed_relations(ids: DataFrame, readings: DataFrame, relations: DataFrame) -> DataFrame:
     """The relations that leave a listed site, with `target_listed` and the mean value1 at both ends."""
     listed = listed_ids(ids).withColumn("listed", F.lit(True))

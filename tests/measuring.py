@@ -25,3 +25,7 @@ def shuffled_rows(tasks):
 
 def scanned_rows(tasks):
     return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
+def most_rows_fetched(tasks):
+    return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
