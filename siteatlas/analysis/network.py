@@ -129,7 +129,8 @@ def _daily_series(values: DataFrame) -> DataFrame:
     daily = values.groupBy("site_id", "obs_day").agg(daily_mean.alias("value"))
     # Counting in a power of two near the site's largest value keeps squares from overflowing.
     unit = F.pow(2.0, F.coalesce(F.floor(F.log2(F.max(F.abs("value")) / 4)), F.lit(0)))
-    days = F.map_from_entries(F.collect_list(F.struct("obs_day", "value")))
+    # In calendar order, the sites' lists of days are so alike that a shuffle compresses most of them away.
+    days = F.map_from_entries(F.sort_array(F.collect_list(F.struct("obs_day", "value"))))
     return daily.groupBy("site_id").agg(days.alias("days"), unit.alias("unit"))
 
 

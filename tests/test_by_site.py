@@ -2,8 +2,7 @@
 
 import pytest
 
-from siteatlas.analysis import by_site
-from siteatlas.analysis.network import related_correlations
+from siteatlas.analysis import by_site, network
 from siteatlas.analysis.terms import dated_readings
 from siteatlas.plans.catalog import named_queries, sql_statement
 from tests.building import write_tables
@@ -26,7 +25,7 @@ def readings_over_20_days(spark, n_sites, per_day=1):
 
 def correlate(readings):
     relations = readings.sparkSession.createDataFrame([("0", "1", "1")], ["source_id", "target_id", "strength"])
-    assert_same_rows(related_correlations(relations, readings), [("0", "1", 20, 1.0)])
+    assert_same_rows(network.related_correlations(relations, readings), [("0", "1", 20, 1.0)])
 
 
 @pytest.fixture(params=[correlate])
@@ -55,6 +54,12 @@ def test_the_number_of_tasks_grows_with_the_readings(spark, monkeypatch):
     assert dealt.rdd.getNumPartitions() >= 100
 
 
+def test_a_series_travels_in_calendar_order_whatever_the_order_of_its_readings(spark):
+    values = spark.range(20).selectExpr("'a' AS site_id", "date_from_unix_date(id * 7 % 20) AS obs_day", "1D AS value")
+    (days,) = network._daily_series(values).selectExpr("map_keys(days)").first()
+    assert len(days) == 20 and days == sorted(days)
+
+
 @pytest.mark.parametrize("route", ROUTES)
 @pytest.mark.parametrize("name", ["related_site_correlation"])
 def test_null_repeated_and_malformed_rows_on_every_route(spark, tmp_path, monkeypatch, name, route):
