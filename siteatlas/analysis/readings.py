rolling_site_means: shuffle the readings once, by site

Symptom: rolling_site_means wrote 218 MB of shuffle for 0.06 GB of input.
Evidence: 4.2 million rows of seven totals each were shuffled by site and day (105 MB) and again by site (114 MB); grouping in the scan removed only an eighth of the rows.
Fix: deal site, day and the two numbers by site once, and take the daily totals and the window behind that shuffle. Busy sites are still combined in the scan, as are all sites where that halves the rows.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 673 -> 666 s, shuffle 2.61 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.74 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 604 -> 336 MB; at 6 GB of input CPU 2851 -> 2484 s, shuffle 15.99 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 4.42 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 638 -> 436 MB; with hot keys, at 1 GB of input CPU 599 -> 645 s, shuffle 2.20 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.71 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 503 -> 302 MB.

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from siteatlas.analysis.by_site import split_by_site
 from siteatlas.analysis.terms import (
     at_valid_position,
     dated_readings,
@@ -34,7 +35,13 @@ READINGS_PER_TASK = 500_000
 
 def rolling_means(readings: DataFrame, window_days: int = 7) -> DataFrame:
     """For each day on which a site reported: its means over all readings of the trailing window."""
-    daily = measure_totals(dated_readings(readings), "site_id", "obs_day")
+    # Numbers take less room in the shuffle than their text.
+    values = dated_readings(readings).withColumns(numbers(*MEASURES))
+    return union_all(_trailing_means(sites, window_days) for sites in split_by_site(values, readings))
+
+
+def _trailing_means(values: DataFrame, window_days: int) -> DataFrame:
+    daily = measure_totals(values, "site_id", "obs_day", parsed=True)
     trailing = Window.partitionBy("site_id").orderBy(F.unix_date("obs_day")).rangeBetween(1 - window_days, 0)
     sums = {name: F.sum(name).over(trailing) for name in daily.columns[2:]}
     windowed = daily.withColumns({**sums, "n_days": F.count("*").over(trailing).cast("int")})

@@ -61,9 +61,10 @@ def undated_readings(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("site_id").isNull() | day("obs_date").isNull())
 
 
-def measure_totals(readings: DataFrame, *keys: str) -> DataFrame:
-    """Per key: the `totals` of the readings' text measures."""
-    return readings.withColumns(numbers(*MEASURES)).groupBy(*keys).agg(*totals())
+def measure_totals(readings: DataFrame, *keys: str, parsed: bool = False) -> DataFrame:
+    """Per key: the `totals` of the readings' measures, which are text unless already `parsed` by `numbers`."""
+    values = readings if parsed else readings.withColumns(numbers(*MEASURES))
+    return values.groupBy(*keys).agg(*totals())
 
 
 def totals() -> list[Column]:

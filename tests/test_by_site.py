@@ -3,12 +3,15 @@
 import pytest
 
 from siteatlas.analysis import by_site, network
+from siteatlas.analysis.readings import rolling_means
 from siteatlas.analysis.terms import dated_readings
 from siteatlas.plans.catalog import named_queries, sql_statement
+from siteatlas.session import scoped_settings
 from tests.building import write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.measuring import most_rows_fetched, shuffled_rows, task_metrics
 
+AS_ON_LARGE_TABLES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 ROUTES = {
     "dealt": {"BUSY_SHARE_OF_TASK": float("inf"), "MAX_READINGS_PER_DAY": 1_000},
     "one_busy": {"MAX_BUSY_SITES": 1, "MAX_READINGS_PER_DAY": 1_000},
@@ -28,14 +31,19 @@ def correlate(readings):
     assert_same_rows(network.related_correlations(relations, readings), [("0", "1", 20, 1.0)])
 
 
-@pytest.fixture(params=[correlate])
+def smooth(readings):
+    last_day = [row for row in rolling_means(readings).collect() if row.obs_day.day == 20]
+    assert [(row.n_days, row.value1, row.value2) for row in last_day] == [(7, 17.0, 1.0)] * 1_000
+
+
+@pytest.fixture(params=[correlate, smooth])
 def analyse(request):
     return request.param
 
 
 def test_daily_readings_are_shuffled_once_and_a_busy_site_crowds_no_task(spark, tmp_path, analyse):
     readings = readings_over_20_days(spark, 1_000).union(readings_over_20_days(spark, 1, per_day=500))
-    with task_metrics(spark, tmp_path) as tasks:
+    with scoped_settings(spark, AS_ON_LARGE_TABLES), task_metrics(spark, tmp_path) as tasks:
         analyse(readings)
     assert shuffled_rows(tasks) < 23_000
     assert most_rows_fetched(tasks) < 20_000 / spark.sparkContext.defaultParallelism + 2_000
@@ -61,7 +69,7 @@ def test_a_series_travels_in_calendar_order_whatever_the_order_of_its_readings(s
 
 
 @pytest.mark.parametrize("route", ROUTES)
-@pytest.mark.parametrize("name", ["related_site_correlation"])
+@pytest.mark.parametrize("name", ["related_site_correlation", "rolling_site_means"])
 def test_null_repeated_and_malformed_rows_on_every_route(spark, tmp_path, monkeypatch, name, route):
     for setting, value in ROUTES[route].items():
         monkeypatch.setattr(by_site, setting, value)
