@@ -23,6 +23,7 @@ from siteatlas.operators.graph.components import connected_components
 from siteatlas.operators.graph.pagerank import pagerank
 from siteatlas.operators.graph.reach import shortest_reach
 from siteatlas.operators.joins import hot_keys, is_small, lookup, salted_lookup
+from siteatlas.session import PARTITION_BYTES, partition_bytes, scoped_settings
 from siteatlas.storage.scratch import materialize
 
 LENGTH_BANDS_M = (0, 100, 1_000, 10_000, 100_000)
@@ -116,10 +117,14 @@ def related_correlations(relations: DataFrame, readings: DataFrame, measure: str
     on_both = f"filter({side_by_side}, day -> day.a + day.b IS NOT NULL)"
     shared = pairs.select("site_a", "site_b", F.inline_outer(F.expr(on_both)))
     coefficient = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    return shared.groupBy("site_a", "site_b").agg(
+    correlations = shared.groupBy("site_a", "site_b").agg(
         F.count("a").alias("n_days"),
         F.when(F.abs(coefficient) > 1, F.sign(coefficient)).otherwise(coefficient).alias("correlation"),
     )
+    # Spark sizes tasks by compressed bytes, and sorted series take several times as many in memory.
+    spark = readings.sparkSession
+    with scoped_settings(spark, {PARTITION_BYTES: str(partition_bytes(spark) // 2 + 1)}):
+        return materialize(correlations)
 
 
 def _daily_series(values: DataFrame) -> DataFrame:

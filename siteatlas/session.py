@@ -13,6 +13,7 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+PARTITION_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 DEFAULT_SETTINGS = {
     # Joins on a hot key rely on adaptive execution to split it.
@@ -47,6 +48,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def partition_bytes(spark: SparkSession) -> int:
+    """The compressed size up to which adaptive execution merges a shuffle's partitions."""
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(PARTITION_BYTES))
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a `with` block and restore the session afterwards.

@@ -6,7 +6,7 @@ from siteatlas.analysis import by_site, network
 from siteatlas.analysis.readings import rolling_means
 from siteatlas.analysis.terms import dated_readings
 from siteatlas.plans.catalog import named_queries, sql_statement
-from siteatlas.session import scoped_settings
+from siteatlas.session import PARTITION_BYTES, partition_bytes, scoped_settings
 from tests.building import write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.measuring import most_rows_fetched, shuffled_rows, task_metrics
@@ -68,6 +68,20 @@ def test_a_series_travels_in_calendar_order_whatever_the_order_of_its_readings(s
     assert len(days) == 20 and days == sorted(days)
 
 
+def test_series_are_joined_in_tasks_of_half_the_usual_size(spark, tmp_path):
+    relations = spark.range(8_000).selectExpr("string(id) source_id", "string(id + 1) target_id", "'1' strength")
+    settings = {
+        PARTITION_BYTES: "200000",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with scoped_settings(spark, settings), task_metrics(spark, tmp_path) as tasks:
+        assert len(network.related_correlations(relations, readings_over_20_days(spark, 1_000)).collect()) == 8_000
+        assert partition_bytes(spark) == 200_000
+    assert max(task["Shuffle Read Metrics"]["Local Bytes Read"] for task in tasks) < 110_000
+
+
 @pytest.mark.parametrize("route", ROUTES)
 @pytest.mark.parametrize("name", ["related_site_correlation", "rolling_site_means"])
 def test_null_repeated_and_malformed_rows_on_every_route(spark, tmp_path, monkeypatch, name, route):
